@@ -1,0 +1,14 @@
+"""Projections that the optimizer would otherwise make expensive."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly ``columns`` so that each is evaluated once per row.
+
+    A filter on a plain projection is pushed below it, with a copy of the expression for every
+    mention. Filters do not cross the generator used here, which emits exactly one row per row.
+    """
+    parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(parsed)))
