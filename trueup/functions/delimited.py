@@ -15,8 +15,8 @@ _UTC_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\+00\z"
 
 def split_fields(line: Column) -> Column:
     """The fields of ``line``, quotes still on, or null if a quote is out of place."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.rlike(_LINE), fields)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
 
 
 def field_value(field: Column) -> Column:

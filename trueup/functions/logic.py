@@ -1,35 +1,9 @@
-"""Null-aware building blocks for comparing measures."""
-
-import operator
-from collections.abc import Iterable
-from functools import reduce
+"""Conditions over several columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
 def filled(*columns: str) -> Column:
     """True where none of ``columns`` is null."""
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-
-
-def or_zero(value: Column | str) -> Column:
-    return F.zeroifnull(value)
-
-
-def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
-    """``minuend - subtrahend`` with null counting as 0, so the result is never null."""
-    return or_zero(minuend) - or_zero(subtrahend)
-
-
-def differs(left: Column | str, right: Column | str) -> Column:
-    """True where the values differ; null equals null and differs from everything else."""
-    return ~F.equal_null(left, right)

@@ -31,6 +31,7 @@ def lacking_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def replace_keys(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` with ``rows`` in place of everything it held under their keys."""
-    return lacking_keys(table, rows, keys).unionByName(rows)
+def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """All ``rows``, with a ``flag`` that tells whether their key occurs in ``other``."""
+    present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, present, keys).fillna(False, flag)

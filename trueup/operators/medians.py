@@ -1,25 +1,57 @@
-"""Exact medians for groups that are too large for one task."""
+"""Exact medians per group, also for groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trueup.operators.joins import lookup
 
+LARGEST_WINDOW = 10_000
+
+
+def _by_window(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
 
-def median_by(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, accuracy: int = 100_000
-) -> DataFrame:
-    """The exact median of the non-null ``value`` per key, as column ``name``.
 
-    Spark's own median holds every distinct value of a group in one task. So a sketch first
-    finds two values that are sure to enclose the middle, and all values are clamped to them.
-    That cannot move the median, and leaves about ``8 / accuracy`` of the values at most.
+def _by_clamping(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Spark's own median holds every distinct value of a group in one task.
+
+    So a sketch first finds two values that are sure to enclose the middle, and all values are
+    clamped to them. That cannot move the median, and leaves under a ten-thousandth of the values.
     """
+    accuracy = 100_000
     margin = 3 / accuracy
     bounds = rows.groupBy(*keys).agg(
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bounds")
     )
     clamped = F.least(F.greatest(value, F.col("_bounds")[0]), F.col("_bounds")[1])
-    return lookup(rows, bounds, keys, "inner").groupBy(*keys).agg(F.median(clamped).alias(name))
+    medians = lookup(rows, bounds, keys).groupBy(*keys).agg(F.median(clamped).alias(name))
+    return lookup(rows, medians, keys)
+
+
+def _describe(
+    rows: DataFrame, keys: Sequence[str], value: str, with_median: Callable[..., DataFrame]
+) -> DataFrame:
+    rows = with_median(rows.withColumn("_value", F.col(value).cast("double")), keys, "_value", "median")
+    rows = rows.withColumn("_value", F.expr("abs(_value - median)"))
+    return with_median(rows, keys, "_value", "spread").drop("_value")
+
+
+def with_median_and_spread(
+    rows: DataFrame, keys: Sequence[str], value: str, largest_window: int = LARGEST_WINDOW
+) -> DataFrame:
+    """Add each key's ``group_size``, ``median`` and median absolute deviation, ``spread``.
+
+    Groups of up to ``largest_window`` rows share one shuffle. Larger ones, if there are any, take
+    several passes that stay spread over the cluster. ``value`` is never null, and ``rows`` should
+    be cheap to read more than once.
+    """
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size"))
+    is_large = F.col("group_size") > largest_window
+    if sizes.where(is_large).isEmpty():
+        sized = rows.withColumn("group_size", F.count("*").over(Window.partitionBy(*keys)))
+        return _describe(sized, keys, value, _by_window)
+    sized = lookup(rows, sizes, keys)
+    small = _describe(sized.where(~is_large), keys, value, _by_window)
+    return small.unionByName(_describe(sized.where(is_large), keys, value, _by_clamping))

@@ -66,19 +66,14 @@ def with_previous(
     )
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, *, descending: bool = False
-) -> DataFrame:
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
     """Add ``running_total``: the sum of ``value`` up to and including each row of a key.
 
     ``order`` is a number, unique within a key. Neither it, the keys nor ``value`` may be null.
     """
-    direction = F.desc if descending else F.asc
     rows = _with_blocks(rows, order, None)
     earlier_blocks = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("_block"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = (
         rows.groupBy(*keys, "_block")
@@ -87,7 +82,7 @@ def with_running_total(
     )
     in_block = (
         Window.partitionBy(*keys, "_block")
-        .orderBy(direction(order))
+        .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -1,0 +1,46 @@
+"""Upserts and deletes as rows, so that a small change to a large table is a small write."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trueup.operators.joins import lacking_keys, lookup
+from trueup.operators.totals import stack
+
+REMOVED = "_removed"
+
+
+@dataclass(frozen=True)
+class Patch:
+    """``rows`` take the place of all that a table holds under their ``keys``.
+
+    The keys in ``removed`` are deleted, unless ``rows`` has them too. Without keys the rows are
+    simply appended.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str] = ()
+    removed: DataFrame | None = None
+
+    def entries(self) -> DataFrame:
+        """The rows, and a marker for each removed key."""
+        rows = self.rows.withColumn(REMOVED, F.lit(False))
+        if self.removed is None:
+            return rows
+        return stack(rows, self.removed.select(*self.keys, F.lit(True).alias(REMOVED)))
+
+
+def combine_patches(entries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The entries of one patch that does the work of several, which are given oldest first."""
+    if len(entries) == 1 or not keys:
+        return stack(*entries)
+    numbered = stack(*(rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(entries)))
+    newest = numbered.groupBy(*keys).agg(F.max("_patch").alias("_patch"))
+    return lookup(numbered, newest, [*keys, "_patch"], "left_semi").drop("_patch")
+
+
+def apply_patch(table: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    untouched = lacking_keys(table, entries, keys) if keys else table
+    return untouched.unionByName(entries.where(f"NOT {REMOVED}").drop(REMOVED))

@@ -1,33 +1,47 @@
-"""Line up stored totals with freshly computed ones, and carry sums up to a parent level."""
+"""Line up stored totals with freshly computed ones, and carry sums up to a parent level.
+
+A measure ``m`` goes by three names: ``stored_m`` is what the totals table holds, ``live_m`` is
+what the facts add up to, and plain ``m`` is what is to be written.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import lacking_keys, lookup
+from trueup.operators.joins import lookup
 from trueup.operators.totals import stack, sums
 
 
+def prefixed(rows: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumnsRenamed({column: f"{prefix}_{column}" for column in columns})
+
+
 def match(
-    stored: DataFrame, live: DataFrame, keys: Sequence[str], *, unique: bool = False
+    stored: DataFrame,
+    live: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    *,
+    unique: bool = False,
 ) -> DataFrame:
     """Every stored row beside its live totals, and every live key that has no stored row.
 
-    ``live`` has one row per key, and no key is null. Its other columns gain the prefix
-    ``live_``. The flags ``is_stored`` and ``is_live`` say which sides a row has; they, not
-    nulls, tell a missing side from a measure that has no value.
+    ``live`` has one row per key, and no key is null. The flags ``is_stored`` and ``is_live`` say
+    which sides a row has; they, not nulls, tell a missing side from a measure without a value.
 
     With ``unique`` stored keys this is one full outer join. Otherwise one key may be hot, and
     as Spark cannot split a full outer join, its two halves are joined separately.
     """
-    prefixed = {name: f"live_{name}" for name in live.columns if name not in keys}
-    live = live.withColumnsRenamed(prefixed).withColumn("is_live", F.lit(True))
-    stored = stored.withColumn("is_stored", F.lit(True))
+    stored = prefixed(stored, "stored", measures).withColumn("is_stored", F.lit(True))
+    live = prefixed(live, "live", measures).withColumn("is_live", F.lit(True))
     if unique:
         matched = stored.join(live, list(keys), "full")
     else:
-        matched = stack(lookup(stored, live, keys), lacking_keys(live, stored, keys))
+        # Not an anti join: Spark may push that below the aggregate and read the facts again.
+        stored_keys = stored.select(*keys, "is_stored").distinct()
+        new = live.join(stored_keys, list(keys), "left").where("is_stored IS NULL")
+        matched = stack(lookup(stored, live, keys), new)
     return matched.withColumns(
         {flag: F.expr(f"{flag} IS NOT NULL") for flag in ("is_stored", "is_live")}
     )
@@ -36,14 +50,12 @@ def match(
 def roll_up(
     parents: DataFrame, children: DataFrame, key: str, measures: Sequence[str]
 ) -> DataFrame:
-    """Give each parent the sums of its children's ``measures``.
+    """Give each parent the sums of its children's ``measures``, beside its stored values.
 
-    The previous values move to ``old_<measure>``. A parent without children keeps its values
-    and has ``has_children`` false. No parent is added.
+    A parent without children keeps its values and has ``has_children`` false. No parent is added.
     """
     totals = children.groupBy(key).agg(*sums(measures), F.lit(True).alias("has_children"))
-    parents = parents.withColumnsRenamed({name: f"old_{name}" for name in measures})
-    return lookup(parents, totals, [key]).withColumns(
-        {name: F.expr(f"IF(has_children, `{name}`, `old_{name}`)") for name in measures}
+    return lookup(prefixed(parents, "stored", measures), totals, [key]).withColumns(
+        {name: F.expr(f"IF(has_children, `{name}`, `stored_{name}`)") for name in measures}
         | {"has_children": F.expr("has_children IS NOT NULL")}
     )

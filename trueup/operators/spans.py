@@ -35,13 +35,19 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, *measures: Colu
     )
 
 
-def spans_in_reach(known: DataFrame, new: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """The ``known`` spans that ``new`` ones may extend or unite; all others are settled."""
+def extend_spans(
+    known: DataFrame, new: DataFrame, keys: Sequence[str], gap: int, *measures: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The ``known`` spans within reach of ``new`` ones, and the spans that take their place.
+
+    All other known spans are settled, and are not shuffled by time or written again.
+    """
     reach = new.groupBy(*keys).agg(
         (F.min("first") - gap).alias("_from"), (F.max("last") + gap).alias("_to")
     )
-    return (
+    reopened = (
         lookup(known, reach, keys, "inner")
         .where("last >= _from AND first <= _to")
         .drop("_from", "_to")
     )
+    return reopened, merge_spans(new.unionByName(reopened), keys, gap, *measures)

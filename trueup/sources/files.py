@@ -1,8 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,25 +25,39 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return [name for name in names if not name.startswith((".", "_"))]
 
-    def read(self, path: str) -> bytes:
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes())
-
-    def create(self, path: str, content: bytes) -> bool:
-        """Make ``path`` appear whole, unless it exists. Tell whether this call made it."""
-        folder, _, name = path.rpartition("/")
-        draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
-        with closing(self._system.create(draft, False)) as stream:
-            stream.write(content)
-        if not self.exists(path) and self._system.rename(draft, self._path(path)):
-            return True
-        self._system.delete(draft, False)
-        if not self.exists(path):
-            raise OSError(f"cannot create {path}")
-        return False
-
-    def temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
-        """A new folder under ``parent``, and the function that removes that folder again."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A new folder under ``parent``, which is removed again at the end of the block."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(folder))
-        return folder, lambda: self._system.delete(self._path(folder), True)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def create_once(self, folder: str, fill: Callable[[str], None]) -> bool:
+        """Make ``folder`` appear whole, unless it exists. Tell whether this call made it.
+
+        ``fill`` writes the content to a hidden draft, which one rename then puts in place. When
+        two callers race, Hadoop moves the loser's draft into the winner's folder. It stays
+        hidden there, and tells the loser that it lost.
+        """
+        if self.exists(folder):
+            return False
+        with self.temporary_folder(folder.rpartition("/")[0], "_draft") as draft:
+            fill(draft)
+            renamed = self._system.rename(self._path(draft), self._path(folder))
+        if not self.exists(folder):
+            raise OSError(f"cannot create {folder}")
+        return renamed and not self.exists(f"{folder}/{draft.rpartition('/')[2]}")

@@ -2,75 +2,43 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    IntegerType,
-    LongType,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
-
-from trueup.sources.schemas import Table
+from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
+
+from trueup.concurrency import map_together
+from trueup.sources.schemas import INT, LONG, TIME, Table
 
 # Stored type and declared type of the conversions that lose nothing. Zoneless times are UTC.
-_WIDENINGS = ((IntegerType(), LongType()), (TimestampNTZType(), TimestampType()))
+_WIDENINGS = ((INT, LONG), (TimestampNTZType(), TIME))
 
 
 class InputError(Exception):
     """An input table is missing, or does not fit its declared schema."""
 
 
-class Inputs:
-    """The input tables of a run.
-
-    Each table is listed and checked once, so every step of the run sees the same files.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self._tables: dict[str, DataFrame] = {}
-
-    def read(self, table: Table) -> DataFrame:
-        if table.name not in self._tables:
-            self._check(table)
-            self._tables[table.name] = self.spark.read.schema(table.schema).parquet(
-                self._path(table)
-            )
-        return self._tables[table.name]
-
-    def stream(self, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream: the files it has now, then those that are added to it."""
-        self._check(table)
-        reader = self.spark.readStream.schema(table.schema)
-        if max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A plain path must be a folder; as a pattern it may also be a single file.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
-
-    def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
-
-    def _check(self, table: Table) -> None:
-        """Fail on a missing column, which Parquet would otherwise read as nulls without a word."""
-        try:
-            found = self.spark.read.parquet(self._path(table)).schema
-        except AnalysisException as error:
-            raise InputError(f"cannot read {table.name}: {error.getMessage()}") from error
-        problems = schema_problems(found, table.schema, table.name)
-        if problems:
-            raise InputError("; ".join(problems))
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The files that the table has now, read against its declared schema."""
+    _check(spark, folder, table)
+    return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    inputs = Inputs(spark, folder)
-    return [inputs.read(table) for table in tables]
+    return map_together(spark, lambda table: read_table(spark, folder, table), tables)
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return Inputs(spark, folder).read(table)
+def stream_table(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """The table as a stream: the files it has now, then those that are added to it."""
+    _check(spark, folder, table)
+    reader = spark.readStream.schema(table.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A plain path must be a folder; as a pattern it may also be a single file.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}.parquet}}")
+
+
+def table_path(folder: str, table: Table) -> str:
+    return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
 def schema_problems(found: DataType, declared: DataType, name: str) -> list[str]:
@@ -89,3 +57,14 @@ def schema_problems(found: DataType, declared: DataType, name: str) -> list[str]
     if found == declared or (found, declared) in _WIDENINGS:
         return []
     return [f"{name} is {found.simpleString()}, not {declared.simpleString()}"]
+
+
+def _check(spark: SparkSession, folder: str, table: Table) -> None:
+    """Fail on a missing column, which Parquet would otherwise read as nulls without a word."""
+    try:
+        found = spark.read.parquet(table_path(folder, table)).schema
+    except AnalysisException as error:
+        raise InputError(f"cannot read {table.name}: {error.getMessage()}") from error
+    problems = schema_problems(found, table.schema, table.name)
+    if problems:
+        raise InputError("; ".join(problems))

@@ -2,9 +2,12 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -24,12 +27,17 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return spark.createDataFrame([], self.schema).limit(0)
+
 
 def struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-TEXT, LONG, INT, TIME = StringType(), LongType(), IntegerType(), TimestampType()
+TEXT, LONG, INT, FLAG = StringType(), LongType(), IntegerType(), BooleanType()
+TIME, DATE = TimestampType(), DateType()
 
 # A space is numbered within its customer, so it takes both columns to name one.
 SPACE = ("customer_id", "space_id")

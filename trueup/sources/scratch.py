@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
 
-import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_output_folder(spark: SparkSession) -> str:
-    """An unused folder in the shared folder, for a run that was given no output folder."""
-    return f"{shared_folder(spark)}/trueup-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, given: str | None) -> str:
+    """The ``given`` output folder or, without one, an unused one in the shared folder."""
+    return given.rstrip("/") if given else f"{shared_folder(spark)}/trueup-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -37,20 +39,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@dataclass(frozen=True)
 class Scratch:
-    """Tables that are needed only inside a ``with`` block, and are removed at its end."""
+    """Room for tables that are needed only until a job has written its results."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._numbers = itertools.count(1)
-
-    def __enter__(self) -> "Scratch":
-        parent = shared_folder(self._spark)
-        self._folder, self._remove = Files(self._spark, parent).temporary_folder(parent)
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._remove()
+    spark: SparkSession
+    folder: str
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for several uses.
@@ -58,6 +52,14 @@ class Scratch:
         As Parquet, each use reads only its own columns, and Spark knows the true size when it
         decides whether to broadcast.
         """
-        path = f"{self._folder}/{next(self._numbers)}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A new scratch folder, which is removed with its tables at the end of the block."""
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent, "scratch") as folder:
+        yield Scratch(spark, folder)
