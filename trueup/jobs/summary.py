@@ -1,0 +1,26 @@
+"""Counting what a recalculation did to its table."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from trueup.sources.schemas import Table
+
+
+def summarise(
+    outcome: DataFrame, table: Table, kinds: Mapping[str, str], *, inserted: str, changed: str
+) -> DataFrame:
+    """One row per kind of row, also for kinds that do not occur. All conditions are SQL."""
+    rows = (
+        f"""struct(
+            '{table.name}' AS table_name,
+            '{kind}' AS row_kind,
+            count_if(({is_kind}) AND NOT is_inserted) AS rows_before,
+            count_if(({is_kind}) AND is_inserted) AS rows_inserted,
+            count_if(({is_kind}) AND NOT is_inserted AND is_changed) AS rows_changed,
+            count_if({is_kind}) AS rows_after
+        )"""
+        for kind, is_kind in kinds.items()
+    )
+    flagged = outcome.selectExpr("*", f"{inserted} AS is_inserted", f"{changed} AS is_changed")
+    return flagged.selectExpr(f"inline(array({', '.join(rows)}))")
