@@ -39,8 +39,7 @@ def _store(spark: SparkSession, output_dir: str | None) -> Store:
 
 
 def _last_finished(version: Version) -> date:
-    """Each commit is labelled with the date of its last run."""
-    return date.fromisoformat(version.label) if version.number else date.min
+    return date.fromisoformat(version.notes["last_night"]) if version.number else date.min
 
 
 def _replay(
@@ -52,6 +51,7 @@ def _replay(
     draft.write(space_totals=Patch(totals))
     written = draft.read("space_totals").where(F.col("run_date") >= nights[0])
     draft.write(runs=Patch(plan.nightly_drift(written, nights)))
+    draft.notes["last_night"] = nights[-1].isoformat()
 
 
 def daily_run_replay(
@@ -78,7 +78,7 @@ def daily_run_replay(
     pending = [night for night in dates if _last_finished(version) < night <= until]
     for start in range(0, len(pending), nights_per_commit):
         nights = pending[start : start + nights_per_commit]
-        with store.draft(nights[-1].isoformat()) as draft:
+        with store.draft(f"{nights[0]} to {nights[-1]}") as draft:
             _replay(draft, nights, assets, changes, stored)
         version = draft.commit()
     return version.read_or_empty(RUNS).orderBy("run_date")

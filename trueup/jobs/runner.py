@@ -32,12 +32,16 @@ class Job:
 
     Jobs that maintain the same table commit to the same store, so each starts from what the last
     one left and none can overwrite another unseen. Any other job has a store of its own.
+
+    ``deliver`` hands a committed version on to another system. A restart calls it again, and a dry
+    run does not call it at all.
     """
 
     name: str
     reads: Sequence[Table]
     build: Callable[..., None]
     maintains: Table | None = None
+    deliver: Callable[[Version], None] | None = None
 
 
 class Run:
@@ -46,7 +50,7 @@ class Run:
     def __init__(
         self,
         spark: SparkSession,
-        input_dir: str,
+        input_dir: str | None,
         output_dir: str | None = None,
         options: Options | None = None,
     ):
@@ -97,6 +101,8 @@ class Run:
         done = next((version for version in store.history() if version.label == label), None)
         version = done or self.prepare(job).commit()
         log.info("%s is version %d of %s", label, version.number, store.folder)
+        if job.deliver and not self.options.dry_run:
+            job.deliver(version)
         self._publish(store)
         return version
 

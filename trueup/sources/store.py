@@ -46,13 +46,20 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """All tables of a store at one moment, and which of them were ``written`` to get there."""
+    """All tables of a store at one moment.
+
+    Attributes:
+        label: Names the run or the batch that made the version.
+        written: The tables that it wrote. The others carried over from the version before.
+        notes: Small facts that its writer will need again after a restart.
+    """
 
     store: Store
     number: int
     label: str
     layouts: dict[str, Layout]
     written: list[str]
+    notes: dict[str, int | str]
 
     def __contains__(self, name: str) -> bool:
         return name in self.layouts
@@ -82,7 +89,7 @@ class Draft(Version):
         self.written.extend(names)
 
     def commit(self) -> Version:
-        return self.store.add(Version(self.store, self.number, self.label, self.layouts, self.written))
+        return self.store.add(self)
 
 
 class Store:
@@ -99,11 +106,11 @@ class Store:
 
     def version(self, number: int) -> Version:
         if number == 0:
-            return Version(self, 0, "", {}, [])
+            return Version(self, 0, "", {}, [], {})
         path = f"{self.folder}/versions/{number}/manifest.json"
         manifest = json.loads(self._files.read_text(path))
-        layouts = {name: Layout(**layout) for name, layout in manifest["tables"].items()}
-        return Version(self, number, manifest["label"], layouts, manifest["written"])
+        layouts = {name: Layout(**layout) for name, layout in manifest.pop("tables").items()}
+        return Version(self, number, layouts=layouts, **manifest)
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
@@ -117,17 +124,21 @@ class Store:
         """Start the next version from the latest. Its scratch space lasts as long as the block."""
         latest = self.latest()
         with scratch_space(self.spark) as scratch:
-            yield Draft(self, latest.number + 1, label, latest.layouts, [], scratch)
-
-    def add(self, version: Version) -> Version:
-        tables = {name: asdict(layout) for name, layout in version.layouts.items()}
-        manifest = {"label": version.label, "written": version.written, "tables": tables}
+            yield Draft(self, latest.number + 1, label, latest.layouts, [], {}, scratch)
+
+    def add(self, draft: Draft) -> Version:
+        manifest = {
+            "label": draft.label,
+            "written": draft.written,
+            "notes": draft.notes,
+            "tables": {name: asdict(layout) for name, layout in draft.layouts.items()},
+        }
         if not self._files.create_once(
-            f"{self.folder}/versions/{version.number}",
+            f"{self.folder}/versions/{draft.number}",
             lambda folder: self._files.write_text(f"{folder}/manifest.json", json.dumps(manifest)),
         ):
-            raise ConflictError(f"{self.folder} already has a version {version.number}; run again")
-        return version
+            raise ConflictError(f"{self.folder} already has a version {draft.number}; run again")
+        return self.version(draft.number)
 
     def load(self, layout: Layout) -> DataFrame:
         base = self._read(layout.base, StructType.fromJson(layout.schema))

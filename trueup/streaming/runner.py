@@ -19,8 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_BATCH = "batch-"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -80,10 +78,10 @@ class StreamRun:
     def _commit(
         self, batch: DataFrame, number: int, apply: Callable[[Draft, DataFrame], None]
     ) -> None:
-        label = self._store.latest().label
-        last = int(label.removeprefix(_BATCH)) if label.startswith(_BATCH) else -1
+        last = self._store.latest().notes.get("batch", -1)
         if number == last + 1:
-            with self._store.draft(f"{_BATCH}{number}") as draft:
+            with self._store.draft(f"batch-{number}") as draft:
+                draft.notes["batch"] = number
                 apply(draft, batch)
             draft.commit()
         elif number == last:
