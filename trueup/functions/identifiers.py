@@ -11,7 +11,7 @@ def read_integer(text: Column) -> Column:
     """The 64-bit integer that ``text`` spells, or null; never an error.
 
     A sign, leading zeros and outer ASCII white space are accepted. The pattern comes first
-    because a bare cast also accepts control characters, and fractions when ANSI mode is off.
+    because a bare cast also accepts control characters around the digits.
     """
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
@@ -22,6 +22,15 @@ def read_decimal_text(text: Column) -> Column:
     return F.when(number.cast("string") == text, number)
 
 
-def id_part(asset_id: Column, position: int) -> Column:
-    """The integer at 1-based ``position`` of a ``customer/space/name`` id, or null."""
-    return read_integer(F.split_part(asset_id, F.lit("/"), F.lit(position)))
+def customer_in_id(asset_id: Column) -> Column:
+    """The customer that a ``customer/space/name`` id names, or null."""
+    return read_integer(F.substring_index(asset_id, "/", 1))
+
+
+def space_in_id(asset_id: Column) -> Column:
+    """The space that a ``customer/space/name`` id names, or null.
+
+    Unlike splitting the id, this never looks at the name, which is most of its length.
+    """
+    space = F.substring_index(F.substring_index(asset_id, "/", 2), "/", -1)
+    return F.when(asset_id.contains("/"), read_integer(space))

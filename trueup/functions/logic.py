@@ -1,9 +1,36 @@
-"""Conditions over several columns."""
+"""Combining conditions, and comparing values that may be null."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def filled(*columns: str) -> Column:
     """True where none of ``columns`` is null."""
-    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+    return all_of(map(F.isnotnull, columns))
+
+
+def is_true(condition: Column | str) -> Column:
+    """``condition``, but false where it is null."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def differs(left: Column | str, right: Column | str) -> Column:
+    """Inequality that is never null: null equals null, and differs from every value."""
+    return ~F.equal_null(left, right)
+
+
+def delta(left: Column | str, right: Column | str) -> Column:
+    """``left`` minus ``right``, with null counting as 0."""
+    return F.zeroifnull(left) - F.zeroifnull(right)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trueup.jobs.runner import Job, Run
 from trueup.operators.totals import stack
-from trueup.options import Options
+from trueup.options import DEFAULTS, Options
 from trueup.plans.export import bad_lines, good_lines, last_listing, parse_lines
 from trueup.sources.schemas import IMAGE_STORAGE, STORAGE_EXPORT
 from trueup.sources.store import Draft
@@ -23,7 +23,7 @@ LOAD = Job("storage_export_load", [STORAGE_EXPORT], _load)
 
 
 def storage_export_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Load the lines of a backup into a typed table, and quarantine bad lines with the reason.
 

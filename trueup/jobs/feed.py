@@ -3,30 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trueup.jobs.runner import Job, Run
-from trueup.operators.joins import having_keys, with_presence
-from trueup.operators.totals import stack
-from trueup.options import Options
-from trueup.plans import feed, storage
-from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE, SPACE, STORAGE_CHANGES
+from trueup.options import DEFAULTS, Options
+from trueup.plans.feed import merge
+from trueup.plans.measures import short_names, table_names
+from trueup.plans.touched import refresh, touched_spaces
+from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE, STORAGE_CHANGES
 from trueup.sources.store import Draft
 
 
 def _merge(draft: Draft, _: Options, assets: DataFrame, changes: DataFrame) -> None:
-    draft.write(image_storage=feed.merge(assets, changes))
+    draft.write(image_storage=merge(assets, changes))
 
 
 def _recalculate_touched(
     draft: Draft, options: Options, assets: DataFrame, changes: DataFrame, stored: DataFrame
 ) -> None:
-    touched = with_presence(feed.touched_space_totals(assets, changes), stored, SPACE, "had_stored_row")
-    draft.write(touched_spaces=storage.table_names(touched, "had_stored_row"))
-
-    fresh = storage.short_names(draft.read("touched_spaces")).drop("had_stored_row")
-    spaces = storage.refresh_spaces(stored, fresh, options.run_time)
-    totals = storage.roll_up_customers(
-        stored, having_keys(spaces, fresh, ["customer_id"]), options.run_time
-    )
-    draft.write(customer_storage=storage.table_names(stack(spaces, totals)))
+    spaces = touched_spaces(assets, changes, stored)
+    draft.write(touched_spaces=table_names(spaces, "had_stored_row"))
+    written = short_names(draft.read("touched_spaces"))
+    draft.write(customer_storage=refresh(stored, written, options.run_time))
 
 
 MERGE = Job(
@@ -41,7 +36,7 @@ TOUCHED_SPACES = Job(
 
 
 def storage_changes_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Merge the change feed into the copy of the storage facts, to spare a new copy.
 
@@ -51,7 +46,7 @@ def storage_changes_merge(
 
 
 def touched_spaces_recalculation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Recalculate only the spaces that the change feed touched, and return their new totals.
 

@@ -1,9 +1,9 @@
 """Boiling a drift report down to metrics, and adding them to the metrics table exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.options import Options
@@ -16,18 +16,23 @@ class PublishError(Exception):
     """Metrics could not be published. They are kept with the commit, for the next attempt."""
 
 
+def absolute_sum(delta: str) -> Column:
+    """Errors of opposite sign do not cancel, and no drift gives 0."""
+    return F.zeroifnull(F.sum(F.abs(delta)))
+
+
+def null_count(delta: str) -> Column:
+    return F.count_if(F.isnull(delta))
+
+
 @dataclass(frozen=True)
 class Metric:
-    """``aggregate`` is the SQL that computes the value from the rows of a report."""
+    """Its value is the ``aggregate`` of one ``column`` of a report."""
 
     name: str
     unit: str
-    aggregate: str
-
-
-def absolute_sum(column: str) -> str:
-    """Errors of opposite sign do not cancel, and no drift gives 0."""
-    return f"zeroifnull(sum(abs({column})))"
+    column: str
+    aggregate: Callable[[str], Column] = absolute_sum
 
 
 def measure(
@@ -40,8 +45,8 @@ def measure(
     values = (
         F.struct(
             F.lit(settings.names.get(metric.name, metric.name)).alias("metric_name"),
-            F.expr(f"'{metric.unit}' AS metric_unit"),
-            F.expr(f"{metric.aggregate} AS metric_value"),
+            F.lit(metric.unit).alias("metric_unit"),
+            metric.aggregate(metric.column).alias("metric_value"),
         )
         for metric in metrics
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trueup.functions.money import cents
 from trueup.jobs.runner import Job, Run
-from trueup.options import Options
+from trueup.options import DEFAULTS, Options
 from trueup.plans.reconciliation import Field, Reconciliation
 from trueup.sources.schemas import ORDER_LINES, ORDERS
 from trueup.sources.store import Draft
@@ -16,7 +16,6 @@ ORDER_TOTALS = Reconciliation(
     keys=[Field("order_key", "l_orderkey", "o_orderkey")],
     measures=[Field("cents", "l_extendedprice", "o_totalprice", cents)],
     count_name="line_count",
-    unique_keys=True,
 )
 
 
@@ -25,7 +24,7 @@ def reconcile(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: Options | None = None,
+    options: Options = DEFAULTS,
 ) -> DataFrame:
     """Commit the comparison that ``spec`` describes and the corrected totals; return the former."""
 
@@ -38,7 +37,7 @@ def reconcile(
 
 
 def order_totals_reconciliation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Compare each order's stored price with the sum of its lines, in whole cents."""
     return reconcile(ORDER_TOTALS, spark, input_dir, output_dir, options)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trueup.operators.patches import Patch
 from trueup.plans import replay as plan
-from trueup.plans.storage import space_rows
+from trueup.plans.measures import space_rows
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import (
     CUSTOMER_STORAGE,
@@ -45,8 +45,10 @@ def _last_finished(version: Version) -> date:
 def _replay(
     draft: Draft, nights: Sequence[date], assets: DataFrame, changes: DataFrame, stored: DataFrame
 ) -> None:
-    resumed = "space_totals" in draft
-    opening = plan.totals_on(draft.read("space_totals"), nights[0]) if resumed else space_rows(stored)
+    if "space_totals" in draft:
+        opening = plan.totals_on(draft.read("space_totals"), nights[0])
+    else:
+        opening = space_rows(stored)
     totals = plan.nightly_totals(assets, changes, opening, nights[0], nights[-1])
     draft.write(space_totals=Patch(totals))
     written = draft.read("space_totals").where(F.col("run_date") >= nights[0])

@@ -5,6 +5,8 @@ After it, the metrics lie in the committed version, measured against the old tab
 run comes next publishes them.
 """
 
+from __future__ import annotations
+
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trueup.concurrency import map_together
 from trueup.jobs.metrics import MetricsTable, PublishError
-from trueup.options import Options
+from trueup.options import DEFAULTS, Options
 from trueup.sources.inputs import read_table, table_path
 from trueup.sources.schemas import PUBLISHED_METRICS, Table
 from trueup.sources.scratch import output_folder
@@ -25,16 +27,21 @@ from trueup.sources.store import Draft, Store, Version
 
 log = logging.getLogger(__name__)
 
+# How many commits a run looks back for an attempt of its own, and for unpublished metrics.
+RECENT_COMMITS = 100
+
 
 @dataclass(frozen=True)
 class Job:
-    """``build(draft, options, *tables)`` writes the results for the tables that it ``reads``.
-
-    Jobs that maintain the same table commit to the same store, so each starts from what the last
-    one left and none can overwrite another unseen. Any other job has a store of its own.
-
-    ``deliver`` hands a committed version on to another system. A restart calls it again, and a dry
-    run does not call it at all.
+    """A unit of work that is committed whole or not at all.
+
+    Attributes:
+        build: ``build(draft, options, *tables)`` writes the results for the tables it ``reads``.
+        maintains: Jobs that maintain the same table commit to the same store, so each starts from
+            what the last one left and none can overwrite another unseen. Any other job has a
+            store of its own.
+        deliver: Hands a committed version on to another system. A restart calls it again, and a
+            dry run does not call it at all.
     """
 
     name: str
@@ -52,9 +59,8 @@ class Run:
         spark: SparkSession,
         input_dir: str | None,
         output_dir: str | None = None,
-        options: Options | None = None,
+        options: Options = DEFAULTS,
     ):
-        options = options or Options()
         self.spark = spark
         self.input_dir = input_dir
         self.output_dir = output_folder(spark, output_dir)
@@ -64,7 +70,7 @@ class Run:
         )
         self._inputs: dict[str, DataFrame] = {}
 
-    def with_options(self, **changes: object) -> "Run":
+    def with_options(self, **changes: object) -> Run:
         return Run(self.spark, self.input_dir, self.output_dir, replace(self.options, **changes))
 
     def read(self, table: Table) -> DataFrame:
@@ -98,15 +104,16 @@ class Run:
     def execute(self, job: Job) -> Version:
         """Take the job to its end, from wherever an earlier attempt of this run stopped."""
         store, label = self.store(job), self.label(job)
-        done = next((version for version in store.history() if version.label == label), None)
-        version = done or self.prepare(job).commit()
+        attempts = (version for version in store.history(RECENT_COMMITS) if version.label == label)
+        version = next(attempts, None) or self.prepare(job).commit()
         log.info("%s is version %d of %s", label, version.number, store.folder)
         if job.deliver and not self.options.dry_run:
             job.deliver(version)
-        self._publish(store)
+        if self.options.metrics.enabled:
+            self._publish(store)
         return version
 
-    def recalculated(self, job: Job) -> DataFrame:
+    def maintained(self, job: Job) -> DataFrame:
         """Execute the job and return the table that it maintains, as that stands afterwards."""
         version = self.execute(job)
         table = job.maintains
@@ -118,12 +125,12 @@ class Run:
 
     def _publish(self, store: Store) -> None:
         """Publish, oldest first, the metrics of every commit since the last that was published."""
-        if not self.options.metrics.enabled:
-            return
-        measured = (version for version in store.history() if "metrics" in version.written)
+        recent = store.history(RECENT_COMMITS)
+        measured = (version for version in recent if "metrics" in version.written)
         try:
             pending = list(takewhile(lambda version: not self.metrics.has(version.label), measured))
             for version in reversed(pending):
                 self.metrics.publish(version.label, version.read("metrics"))
+                log.info("published the metrics of %s", version.label)
         except (OSError, Py4JError, PySparkException) as error:
             raise PublishError(f"cannot publish the metrics of {store.folder}") from error

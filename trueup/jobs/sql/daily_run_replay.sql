@@ -12,7 +12,9 @@ WITH changes AS (FROM ${change_effects}), nights AS (
     FROM changes
 ), facts AS (
     FROM nights JOIN history ON change_date <= run_date
-    QUALIFY row_number() OVER (PARTITION BY run_date, asset_id ORDER BY change_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run_date, asset_id ORDER BY change_id DESC NULLS LAST
+    ) = 1
 ), live AS (
     SELECT run_date, next_date, customer_id, space_id, count(*) AS images, sum(image_size) AS bytes
     FROM facts

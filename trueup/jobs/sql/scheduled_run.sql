@@ -14,7 +14,9 @@ WITH kinds (table_name, row_kind) AS (
     UNION ALL
     SELECT 'customer_storage',
         if(space_id IS NULL, 'customer', 'space'),
-        CASE WHEN write_type = 'insert' THEN 'insert' WHEN measure_changed THEN 'update' ELSE 'kept' END
+        CASE
+            WHEN write_type = 'insert' THEN 'insert' WHEN measure_changed THEN 'update' ELSE 'kept'
+        END
     FROM ${storage_outcome}
 )
 SELECT table_name, row_kind,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trueup.jobs import counters, storage
 from trueup.jobs.runner import Job, Run
-from trueup.options import Options
+from trueup.options import DEFAULTS, Options
 from trueup.plans.validation import offences, tally
 from trueup.sources.store import Draft
 
@@ -21,7 +21,7 @@ VALIDATION = Job("input_validation_report", INPUTS, _validate)
 
 
 def input_validation_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Count the rows that break each assumption of the recalculations, and write those rows.
 

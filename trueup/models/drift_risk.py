@@ -9,64 +9,68 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueup.functions.times import days_between
 from trueup.jobs.runner import Job, Run
-from trueup.models.holdout import IS_HELD_OUT
+from trueup.models.holdout import is_held_out
 from trueup.operators.totals import sums
-from trueup.options import Options
-from trueup.plans.drift import IS_DRIFTED, row_drift
-from trueup.plans.storage import space_rows
+from trueup.options import DEFAULTS, Options
+from trueup.plans.drift import is_drifted, row_drift
+from trueup.plans.measures import MAIN_MEASURES, space_rows
 from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE, SPACE
 from trueup.sources.store import Draft
 
-FEATURES = {
-    "age_doublings": "floor(log2(1 + greatest(age_days, 0)))",
-    "never_calculated": "age_days IS NULL",
-    "image_doublings": "floor(log2(1D + greatest(image_count, 0)))",
-    "is_empty": "image_count <=> 0",
-    "is_implausible": """(
-        image_count < 0 OR image_size < 0
-        OR zeroifnull(image_count) = 0 AND (image_size <> 0 OR thumbnail_size <> 0)
-    ) IS TRUE""",
-}
-
 REGULARISATION = 1e-3
 
 
+def _doublings(amount: Column) -> Column:
+    return F.floor(F.log2(F.greatest(amount, F.lit(0)) + 1.0))
+
+
+def _features() -> dict[str, Column]:
+    age, images, size = F.col("age_days"), F.col("image_count"), F.col("image_size")
+    has_bytes = (size != 0) | (F.col("thumbnail_size") != 0)
+    return {
+        "age_doublings": _doublings(age),
+        "never_calculated": age.isNull(),
+        "image_doublings": _doublings(images),
+        "is_empty": images == 0,
+        "is_implausible": (images < 0) | (size < 0) | ((F.zeroifnull(images) == 0) & has_bytes),
+    }
+
+
 def describe_spaces(customer_storage: DataFrame, run_time: datetime) -> DataFrame:
     """One row per stored space, with its repeated rows added up and its ``features``."""
-    features = ", ".join(f"DOUBLE({feature})" for feature in FEATURES.values())
+    features = F.array(*(F.zeroifnull(value.cast("double")) for value in _features().values()))
     return (
         space_rows(customer_storage)
         .groupBy(*SPACE)
         .agg(
-            *sums(["image_count", "image_size", "thumbnail_size"]),
+            *sums([*MAIN_MEASURES, "thumbnail_size"]),
             days_between(F.max("last_calculated"), F.lit(run_time)).alias("age_days"),
         )
-        .selectExpr(*SPACE, "image_count", "image_size", f"array({features}) AS features")
+        .select(*SPACE, *MAIN_MEASURES, features.alias("features"))
     )
 
 
 def fit(training: DataFrame) -> DataFrame:
     """The model, as one row: an ``intercept`` and one of the ``weights`` per feature."""
-    cells = training.groupBy("features", "drifted").agg(F.expr("DOUBLE(count(*)) AS spaces"))
+    spark, names = training.sparkSession, list(_features())
+    cells = training.groupBy("features", F.col("drifted").cast("int").alias("label")).count()
     # Half a space of either kind keeps the fit finite when the data has only one kind, or none.
-    prior = training.sparkSession.range(2, numPartitions=1).selectExpr(
-        f"array_repeat(0D, {len(FEATURES)}) AS features", "id = 1 AS drifted", "0.5D AS spaces"
-    )
+    prior = spark.range(2, numPartitions=1).select(F.lit([0.0] * len(names)), "id", F.lit(0.5))
     # The cells are few. In a fixed order they give the very same floating-point sums every time.
     examples = (
-        cells.unionByName(prior)
+        cells.union(prior)
         .repartition(1)
-        .sortWithinPartitions("features", "drifted", "spaces")
-        .select(array_to_vector("features").alias("features"), F.expr("INT(drifted) AS label"), "spaces")
+        .sortWithinPartitions(*cells.columns)
+        .withColumn("features", array_to_vector(F.col("features")))
     )
-    fitted = LogisticRegression(weightCol="spaces", regParam=REGULARISATION, tol=1e-4).fit(examples)
-    return training.sparkSession.range(1, numPartitions=1).select(
-        F.lit(list(FEATURES)).alias("feature_names"),
+    fitted = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4).fit(examples)
+    return spark.range(1, numPartitions=1).select(
+        F.lit(names).alias("feature_names"),
         F.lit(fitted.coefficients.toArray().tolist()).alias("weights"),
         F.lit(fitted.intercept).alias("intercept"),
     )
@@ -75,36 +79,37 @@ def fit(training: DataFrame) -> DataFrame:
 def with_risk(spaces: DataFrame, model: DataFrame) -> DataFrame:
     """Add the probability of drift, ``risk``, to described spaces."""
     fitted = model.first()
-    if fitted.feature_names != list(FEATURES):
+    if fitted.feature_names != list(_features()):
         raise ValueError(f"the model was fitted on other features: {fitted.feature_names}")
-    terms = (f"{weight!r}D * features[{place}]" for place, weight in enumerate(fitted.weights))
-    log_odds = " + ".join([f"{fitted.intercept!r}D", *terms])
-    return spaces.withColumn("risk", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(fitted.weights))
+    return spaces.withColumn("risk", 1 / (1 + F.exp(-sum(terms, fitted.intercept))))
 
 
 def quality(scored: DataFrame) -> DataFrame:
     """How well the risks rank and match the held-out spaces. There is one risk per cell."""
+    drifted, intact = F.col("drifted"), F.col("intact")
     cells = (
         scored.where("held_out")
         .groupBy("risk")
-        .agg(F.expr("count_if(drifted) AS drifted"), F.expr("count_if(NOT drifted) AS intact"))
-        .selectExpr("*", "sum(intact) OVER (ORDER BY risk) - intact / 2 AS intact_below")
+        .agg(F.count_if(drifted).alias("drifted"), F.count_if(~drifted).alias("intact"))
+        .withColumn("intact_below", F.sum(intact).over(Window.orderBy("risk")) - intact / 2)
     )
-    return cells.selectExpr(
-        "zeroifnull(sum(drifted + intact)) AS held_out_spaces",
-        "try_divide(sum(drifted * intact_below), DOUBLE(sum(drifted)) * sum(intact)) AS roc_area",
-        "sum(risk * (drifted + intact)) / sum(drifted + intact) AS mean_risk",
-        "sum(drifted) / sum(drifted + intact) AS drifted_share",
+    spaces, pairs = F.sum(drifted + intact), F.sum(drifted).cast("double") * F.sum(intact)
+    return cells.agg(
+        F.zeroifnull(spaces).alias("held_out_spaces"),
+        F.try_divide(F.sum(drifted * F.col("intact_below")), pairs).alias("roc_area"),
+        (F.sum(F.col("risk") * (drifted + intact)) / spaces).alias("mean_risk"),
+        (F.sum(drifted) / spaces).alias("drifted_share"),
     )
 
 
 def _build(draft: Draft, options: Options, stored: DataFrame, assets: DataFrame) -> None:
     labelled = draft.scratch.keep(
-        row_drift(describe_spaces(stored, options.run_time), assets).selectExpr(
-            *SPACE, f"{IS_HELD_OUT} AS held_out", f"{IS_DRIFTED} AS drifted", "features"
+        row_drift(describe_spaces(stored, options.run_time), assets).select(
+            *SPACE, is_held_out().alias("held_out"), is_drifted().alias("drifted"), "features"
         )
     )
-    model = fit(labelled.where("NOT held_out"))
+    model = fit(labelled.where(~F.col("held_out")))
     scored = with_risk(labelled, model).drop("features")
     draft.write(model=model, risks=scored, quality=quality(scored))
 
@@ -113,7 +118,7 @@ TRAINING = Job("drift_risk_model", (CUSTOMER_STORAGE, IMAGE_STORAGE), _build)
 
 
 def drift_risk_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Train the model, and return every stored space with its true label and its risk.
 
@@ -123,7 +128,7 @@ def drift_risk_model(
 
 
 def drift_risks(
-    spark: SparkSession, input_dir: str, output_dir: str, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The risk of every stored space by the model saved in ``output_dir``. No facts are read."""
     run = Run(spark, input_dir, output_dir, options)

@@ -21,37 +21,34 @@ def month_ends(run_time: datetime) -> list[datetime]:
 
 
 def storage_growth_forecast(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME, months_ahead: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    months_ahead: int = 3,
 ) -> DataFrame:
     """Fit a least-squares line through each customer's last twelve month-end sizes, and extend it.
 
-    The months are the same for everyone, so the fit is a fixed weighted sum of the twelve sizes.
-    It is taken in decimals, which makes the slope of an unchanging customer exactly 0.
+    The fit is linear in the sizes, so each asset's part in it can be summed in one pass. An asset
+    that is there at the last ``k`` of ``n`` month ends adds ``k / n`` of its size to their mean,
+    and ``6 k (n - k) / (n^3 - n)`` of it to the slope. So old assets add exactly no slope.
     """
     images, assets = read_tables(spark, input_dir, IMAGES, IMAGE_STORAGE)
-    ends = dict(enumerate(month_ends(run_time), 1))
-    created = images.where(F.col("created_at") < ends[FITTED_MONTHS]).select("asset_id", "created_at")
-    usage = (
-        assets.where("customer_id IS NOT NULL")
-        .join(created, "asset_id")
+    ends, created = month_ends(run_time), F.col("created_at")
+    aged = images.where(created < ends[-1]).select(
+        "asset_id", sum((created < end).cast("int") for end in ends).alias("months")
+    )
+    # Weighted sizes are summed as decimals, which neither overflow nor depend on the row order.
+    n, k, size = FITTED_MONTHS, F.col("months"), F.col("size").cast("decimal(19, 0)")
+    mean = F.sum(size * k).cast("double") / n
+    slope = F.sum(size * (k * (n - k))).cast("double") * 6 / (n**3 - n)
+    return (
+        assets.where(F.isnotnull("customer_id"))
+        .join(aged, "asset_id")
+        .withColumn("size", F.zeroifnull("image_size"))
         .groupBy("customer_id")
         .agg(
-            *(
-                F.expr(f"sum(IF(created_at < TIMESTAMP '{end}', image_size, 0)) AS month_{month}")
-                for month, end in ends.items()
-            )
+            F.sum("size").alias("current_bytes"),
+            slope.alias("bytes_per_month"),
+            (mean + slope * ((n - 1) / 2 + months_ahead)).alias("forecast_bytes"),
         )
-        .fillna(0)
-    )
-    middle = (FITTED_MONTHS + 1) / 2
-    squares = sum((month - middle) ** 2 for month in ends)
-    weighted = " + ".join(f"{month - middle}BD * month_{month}" for month in ends)
-    total = " + ".join(f"1BD * month_{month}" for month in ends)
-    slope = f"DOUBLE({weighted}) / {squares}"
-    return usage.selectExpr(
-        "customer_id",
-        f"month_{FITTED_MONTHS} AS current_bytes",
-        f"{slope} AS bytes_per_month",
-        f"""DOUBLE({total}) / {FITTED_MONTHS}
-            + {slope} * {FITTED_MONTHS + months_ahead - middle} AS forecast_bytes""",
     )

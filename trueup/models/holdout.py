@@ -1,5 +1,13 @@
 """Which rows a model must not learn from."""
 
-# Whole customers are held out, as the rows of one customer resemble each other and would
-# otherwise make a model look better than it is. They are still scored like all others.
-IS_HELD_OUT = "customer_id % 5 = 0"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_held_out() -> Column:
+    """Every fifth customer. Its rows are scored like all others, and measure the model's quality.
+
+    Whole customers are held out because the rows of one customer resemble each other, and would
+    otherwise make a model look better than it is.
+    """
+    return F.col("customer_id") % 5 == 0

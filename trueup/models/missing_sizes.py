@@ -5,16 +5,17 @@ table of typical bytes per pixel by media type, or per asset where there are no
 is the geometric mean, which a few huge files do not move.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trueup.functions.logic import is_true
 from trueup.jobs.runner import Job, Run
-from trueup.models.holdout import IS_HELD_OUT
+from trueup.models.holdout import is_held_out
 from trueup.operators.joins import lookup
-from trueup.options import Options
+from trueup.options import DEFAULTS, Options
 from trueup.plans.assets import placed
 from trueup.sources.schemas import IMAGE_STORAGE, IMAGES, SPACE
-from trueup.sources.store import Draft
+from trueup.sources.store import Draft, Version
 
 _KIND = ("media_kind", "has_pixels")
 
@@ -22,28 +23,30 @@ _KIND = ("media_kind", "has_pixels")
 _LOG_STEP = 1e-4
 
 
-def _with_features(images: DataFrame) -> DataFrame:
-    return images.selectExpr(
-        "*",
-        "lower(media_type) AS media_kind",
-        "(width > 0 AND height > 0) IS TRUE AS has_pixels",
-        "IF(width > 0 AND height > 0, BIGINT(width) * height, 1) AS units",
-    )
+def _has_role(role: str) -> Column:
+    return F.col("row_role") == role
 
 
-def with_roles(images: DataFrame, image_storage: DataFrame) -> DataFrame:
-    """Add ``measured_size``, and the ``row_role``: unmeasured, held out or for training."""
-    measured = image_storage.where("image_size >= 0").selectExpr(
-        "asset_id", "image_size AS measured_size"
+def describe_images(images: DataFrame, image_storage: DataFrame) -> DataFrame:
+    """Each image with its kind, its ``units`` of size, its ``measured_size`` and ``row_role``."""
+    measured = image_storage.where(F.col("image_size") >= 0).select(
+        "asset_id", F.col("image_size").alias("measured_size")
+    )
+    width, height = F.col("width").cast("bigint"), F.col("height")
+    has_pixels = is_true((width > 0) & (height > 0))
+    role = (
+        F.when(F.isnull("measured_size"), "unmeasured")
+        .when(is_held_out(), "held_out")
+        .otherwise("training")
     )
-    return images.join(measured, "asset_id", "left").selectExpr(
-        "*",
-        f"""CASE
-            WHEN measured_size IS NULL THEN 'unmeasured'
-            WHEN {IS_HELD_OUT} THEN 'held_out'
-            ELSE 'training'
-        END AS row_role""",
+    described = images.select(
+        "asset_id",
+        *SPACE,
+        F.lower("media_type").alias("media_kind"),
+        has_pixels.alias("has_pixels"),
+        F.when(has_pixels, width * height).otherwise(1).alias("units"),
     )
+    return described.join(measured, "asset_id", "left").withColumn("row_role", role)
 
 
 def fit(training: DataFrame) -> DataFrame:
@@ -51,75 +54,70 @@ def fit(training: DataFrame) -> DataFrame:
 
     Stubs of size 0 say nothing about how large a real file is, and are left out.
     """
+    size = F.col("measured_size")
+    log_steps = F.rint(F.ln(size / F.col("units")) / _LOG_STEP).cast("bigint")
     return (
-        _with_features(training.where("measured_size > 0"))
+        training.where(size > 0)
         .groupBy(*_KIND)
-        .agg(
-            F.expr("count(*) AS examples"),
-            F.expr(f"sum(BIGINT(rint(ln(measured_size / units) / {_LOG_STEP}))) AS log_steps"),
-        )
+        .agg(F.count("*").alias("examples"), F.sum(log_steps).alias("log_steps"))
     )
 
 
-def estimate(images: DataFrame, model: DataFrame) -> DataFrame:
+def estimate(described: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``estimated_size``. A media type that the model has not seen gets the rate of all."""
-    overall = model.selectExpr(
-        *(
-            f"sum(log_steps) FILTER (WHERE {rows}) / sum(examples) FILTER (WHERE {rows}) AS {name}"
-            for name, rows in {"per_pixel": "has_pixels", "per_asset": "NOT has_pixels"}.items()
-        )
-    )
-    log_rate = "coalesce(log_steps / examples, IF(has_pixels, overall.per_pixel, overall.per_asset))"
-    return (
-        lookup(_with_features(images), model, _KIND)
-        .withColumn("overall", overall.selectExpr("struct(*)").scalar())
-        .selectExpr(
-            *images.columns, f"zeroifnull(units * exp({log_rate} * {_LOG_STEP})) AS estimated_size"
-        )
+    has_pixels, log_steps, examples = F.col("has_pixels"), F.col("log_steps"), F.col("examples")
+    per_pixel, per_asset = (
+        model.select(F.sum(F.when(kinds, log_steps)) / F.sum(F.when(kinds, examples))).scalar()
+        for kinds in (has_pixels, ~has_pixels)
     )
+    steps = F.coalesce(log_steps / examples, F.when(has_pixels, per_pixel).otherwise(per_asset))
+    size = F.zeroifnull(F.col("units") * F.exp(steps * _LOG_STEP))
+    return lookup(described, model, _KIND).select(*described.columns, size.alias("estimated_size"))
 
 
 def quality(estimates: DataFrame) -> DataFrame:
     """The median relative error on the held-out images that have pixels and a size."""
-    return estimates.where(
-        "row_role = 'held_out' AND measured_size > 0 AND width > 0 AND height > 0"
-    ).selectExpr(
-        "count(*) AS held_out_images",
-        "percentile_approx(abs(estimated_size / measured_size - 1), 0.5, 1000) AS median_error",
+    size = F.col("measured_size")
+    error = F.abs(F.col("estimated_size") / size - 1)
+    return estimates.where(_has_role("held_out") & F.col("has_pixels") & (size > 0)).agg(
+        F.count("*").alias("held_out_images"),
+        F.percentile_approx(error, 0.5, 1000).alias("median_error"),
     )
 
 
 def unmeasured_bytes(estimates: DataFrame) -> DataFrame:
     """Per space, the images without a size and the bytes that they probably take."""
     return (
-        placed(estimates.where("row_role = 'unmeasured'"))
+        placed(estimates.where(_has_role("unmeasured")))
         .groupBy(*SPACE)
         .agg(
-            F.expr("count(*) AS unmeasured_images"),
-            F.expr("sum(rint(estimated_size)) AS estimated_bytes"),
+            F.count("*").alias("unmeasured_images"),
+            F.sum(F.rint("estimated_size")).alias("estimated_bytes"),
         )
     )
 
 
+def _estimates(tables: Version) -> DataFrame:
+    """Estimating is far cheaper than writing every image a second time, so it is done on read."""
+    return estimate(tables.read("described_images"), tables.read("model"))
+
+
 def _build(draft: Draft, _: Options, images: DataFrame, assets: DataFrame) -> None:
-    rows = draft.scratch.keep(with_roles(images.drop("created_at"), assets))
-    draft.write(model=fit(rows.where("row_role = 'training'")))
-    estimates = estimate(rows, draft.read("model"))
-    draft.write(
-        estimates=estimates.select("asset_id", "row_role", "measured_size", "estimated_size"),
-        unmeasured_bytes=unmeasured_bytes(estimates),
-        quality=quality(estimates),
-    )
+    draft.write(described_images=describe_images(images, assets))
+    draft.write(model=fit(draft.read("described_images").where(_has_role("training"))))
+    estimates = _estimates(draft)
+    draft.write(unmeasured_bytes=unmeasured_bytes(estimates), quality=quality(estimates))
 
 
 ESTIMATION = Job("missing_size_estimates", (IMAGES, IMAGE_STORAGE), _build)
 
 
 def missing_size_estimates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """Estimate the size of every image from its media type and pixels.
 
     The model, its held-out quality and the unmeasured bytes per space are committed too.
     """
-    return Run(spark, input_dir, output_dir, options).execute(ESTIMATION).read("estimates")
+    estimates = _estimates(Run(spark, input_dir, output_dir, options).execute(ESTIMATION))
+    return estimates.select("asset_id", "row_role", "measured_size", "estimated_size")

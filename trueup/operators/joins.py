@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trueup.operators.totals import stack
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key. Null keys are equal.
@@ -13,14 +15,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     adaptive execution splits a hot key of ``rows`` over many tasks. It does so only when both
     sides come straight from a shuffle and no later step relies on the join's partitioning.
     Null-safe keys see to both: they hash differently from plain ones, so the join shares its
-    partitioning with no aggregate before or after it. A ``table`` that Spark finds to be under
-    its broadcast threshold is broadcast instead.
+    partitioning with no aggregate before or after it. For the same reason, do not chain two
+    lookups on the same keys. A ``table`` that Spark finds to be under its broadcast threshold is
+    broadcast instead.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def outer_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, unmatched: Column
+) -> DataFrame:
+    """A full outer join, for a ``table`` that knows which of its keys ``rows`` lacks.
+
+    Spark cannot split a hot key of a full outer join. So this is a left join, followed by the
+    rows of ``table`` for which ``unmatched`` holds.
+    """
+    return stack(lookup(rows, table, keys), table.where(unmatched))
+
+
 def having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

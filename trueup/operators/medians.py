@@ -5,53 +5,63 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import lookup
+from trueup.session import shuffle_partitions
 
-LARGEST_WINDOW = 10_000
+# A group of up to this many rows is never worth splitting.
+SMALL_GROUP = 10_000
 
+_SKETCH_ACCURACY = 10_000
 
-def _by_window(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
 
+def _by_window(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return rows.withColumn(name, F.median("_value").over(Window.partitionBy(*keys)))
 
-def _by_clamping(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Spark's own median holds every distinct value of a group in one task.
+
+def _by_clamping(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For a few large groups. Spark's own median holds all their distinct values in one task.
 
     So a sketch first finds two values that are sure to enclose the middle, and all values are
-    clamped to them. That cannot move the median, and leaves under a ten-thousandth of the values.
+    clamped to them. That cannot move the median, and leaves under a thousandth of the values.
     """
-    accuracy = 100_000
-    margin = 3 / accuracy
+    margin = 3 / _SKETCH_ACCURACY
     bounds = rows.groupBy(*keys).agg(
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bounds")
+        F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY).alias("_ends")
     )
-    clamped = F.least(F.greatest(value, F.col("_bounds")[0]), F.col("_bounds")[1])
-    medians = lookup(rows, bounds, keys).groupBy(*keys).agg(F.median(clamped).alias(name))
-    return lookup(rows, medians, keys)
+    clamped = F.least(F.greatest("_value", F.col("_ends")[0]), F.col("_ends")[1])
+    medians = rows.join(F.broadcast(bounds), keys).groupBy(*keys).agg(F.median(clamped).alias(name))
+    return rows.join(F.broadcast(medians), keys)
 
 
 def _describe(
-    rows: DataFrame, keys: Sequence[str], value: str, with_median: Callable[..., DataFrame]
+    rows: DataFrame, keys: list[str], value: str, with_median: Callable[..., DataFrame]
 ) -> DataFrame:
-    rows = with_median(rows.withColumn("_value", F.col(value).cast("double")), keys, "_value", "median")
-    rows = rows.withColumn("_value", F.expr("abs(_value - median)"))
-    return with_median(rows, keys, "_value", "spread").drop("_value")
+    rows = with_median(rows.withColumn("_value", F.col(value).cast("double")), keys, "median")
+    rows = rows.withColumn("_value", F.abs(F.col("_value") - F.col("median")))
+    return with_median(rows, keys, "spread").drop("_value")
 
 
 def with_median_and_spread(
-    rows: DataFrame, keys: Sequence[str], value: str, largest_window: int = LARGEST_WINDOW
+    rows: DataFrame, keys: Sequence[str], value: str, small_group: int = SMALL_GROUP
 ) -> DataFrame:
     """Add each key's ``group_size``, ``median`` and median absolute deviation, ``spread``.
 
-    Groups of up to ``largest_window`` rows share one shuffle. Larger ones, if there are any, take
-    several passes that stay spread over the cluster. ``value`` is never null, and ``rows`` should
+    Most groups share one shuffle. A group that outweighs an average shuffle partition is not
+    shuffled, and takes several passes instead. There are fewer such groups than partitions, which
+    bounds all that is broadcast. Neither the keys nor ``value`` may be null, and ``rows`` should
     be cheap to read more than once.
     """
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size"))
-    is_large = F.col("group_size") > largest_window
-    if sizes.where(is_large).isEmpty():
-        sized = rows.withColumn("group_size", F.count("*").over(Window.partitionBy(*keys)))
+    keys = list(keys)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    total, largest = sizes.agg(F.sum("group_size"), F.max("group_size")).fillna(0).first()
+    limit = max(small_group, total / shuffle_partitions(rows.sparkSession))
+
+    def describe_small(small: DataFrame) -> DataFrame:
+        sized = small.withColumn("group_size", F.count("*").over(Window.partitionBy(*keys)))
         return _describe(sized, keys, value, _by_window)
-    sized = lookup(rows, sizes, keys)
-    small = _describe(sized.where(~is_large), keys, value, _by_window)
-    return small.unionByName(_describe(sized.where(is_large), keys, value, _by_clamping))
+
+    if largest <= limit:
+        return describe_small(rows)
+    large = F.broadcast(sizes.where(F.col("group_size") > limit))
+    return describe_small(rows.join(large, keys, "left_anti")).unionByName(
+        _describe(rows.join(large, keys), keys, value, _by_clamping)
+    )

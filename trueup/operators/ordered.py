@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trueup.operators.totals import stack
+from trueup.session import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
+_MOST_BLOCKS = 4096
 
 
 def _with_blocks(rows: DataFrame, order: str, spread_like: DataFrame | None) -> DataFrame:
     """Add ``_block``, which never falls as ``order`` rises. Results hold for any cut points."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = partitions * _BLOCKS_PER_PARTITION
+    blocks = min(shuffle_partitions(rows.sparkSession) * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
     shares = [step / blocks for step in range(1, blocks)]
     measured = rows if spread_like is None else spread_like
     cuts = sorted(set(measured.approxQuantile(order, shares, 0.25 / blocks))) or [0.0]
@@ -33,14 +34,15 @@ def with_previous(
     order: str,
     value: str,
     *,
-    opening: DataFrame | None = None,
+    opening: DataFrame,
     spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before, by ``order``, within the key.
 
-    ``order`` is a number, never null and unique within a key. The first row of a key takes its
-    value from ``opening``, which has the keys, ``value`` and at most one row per key, or gets
-    null. ``spread_like`` is a cheaper table from which to learn the spread of ``order``.
+    Args:
+        order: A number that is never null, and unique within a key.
+        opening: At most one row per key, with the ``value`` that comes before its first row.
+        spread_like: A cheaper table from which to learn how ``order`` is spread.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     rows = _with_blocks(rows, order, spread_like).withColumns(
@@ -51,42 +53,55 @@ def with_previous(
         }
     )
     # The rows at the ends of a key's blocks meet in one lane; all others stay spread by block.
-    at_edge = F.col("_opens_block") | F.col("_closes_block")
-    rows = rows.withColumn("_block", F.when(~at_edge, F.col("_block")))
-    if opening is not None:
-        rows = stack(rows, opening.select(*keys, value))
-    in_lane = Window.partitionBy(*keys, "_block").orderBy(F.col(order).asc_nulls_first())
-    previous = F.when(F.col("_opens_block"), F.lag(value).over(in_lane)).otherwise(
-        F.col("previous")
-    )
+    opens_block = F.col("_opens_block")
+    rows = rows.withColumn("_lane", F.when(~opens_block & ~F.col("_closes_block"), F.col("_block")))
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(F.asc_nulls_first(order))
+    previous = F.when(opens_block, F.lag(value).over(in_lane)).otherwise(F.col("previous"))
     return (
-        rows.withColumn("previous", previous)
-        .where(F.col(order).isNotNull())
-        .drop("_block", "_opens_block", "_closes_block")
+        stack(rows, opening.select(*keys, value))
+        .withColumn("previous", previous)
+        .where(F.isnotnull(order))
+        .drop("_block", "_lane", "_opens_block", "_closes_block")
     )
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
-    """Add ``running_total``: the sum of ``value`` up to and including each row of a key.
+def with_running_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    *,
+    opening: DataFrame,
+    spread_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``running_total``: the key's opening total plus ``value`` up to and including each row.
 
-    ``order`` is a number, unique within a key. Neither it, the keys nor ``value`` may be null.
+    Args:
+        order: A number that is unique within a key. Neither it nor ``value`` may be null.
+        opening: At most one row per key, with the ``running_total`` before its first row. Keys
+            that it lacks are left out, and its other columns are added to the rows.
+        spread_like: A cheaper table from which to learn how ``order`` is spread.
     """
-    rows = _with_blocks(rows, order, None)
+    rows = _with_blocks(rows, order, spread_like)
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = (
-        rows.groupBy(*keys, "_block")
-        .agg(F.sum(value).alias("_offset"))
-        .withColumn("_offset", F.zeroifnull(F.sum("_offset").over(earlier_blocks)))
-    )
     in_block = (
         Window.partitionBy(*keys, "_block")
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    total = F.col("running_total")
+    block_openings = (
+        rows.groupBy(*keys, "_block")
+        .agg(F.sum(value).alias("_block_total"))
+        .join(opening, list(keys))
+        .withColumn(
+            "running_total", total + F.zeroifnull(F.sum("_block_total").over(earlier_blocks))
+        )
+    )
     return (
-        rows.join(offsets, [*keys, "_block"])
-        .withColumn("running_total", F.col("_offset") + F.sum(value).over(in_block))
-        .drop("_block", "_offset")
+        rows.join(block_openings, [*keys, "_block"])
+        .withColumn("running_total", total + F.sum(value).over(in_block))
+        .drop("_block", "_block_total")
     )

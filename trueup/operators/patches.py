@@ -42,5 +42,6 @@ def combine_patches(entries: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
 
 
 def apply_patch(table: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``table`` as it is after the patch with these ``entries``."""
     untouched = lacking_keys(table, entries, keys) if keys else table
-    return untouched.unionByName(entries.where(f"NOT {REMOVED}").drop(REMOVED))
+    return untouched.unionByName(entries.where(~F.col(REMOVED)).drop(REMOVED))

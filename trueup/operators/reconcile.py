@@ -10,41 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trueup.operators.joins import lookup
-from trueup.operators.totals import stack, sums
+from trueup.operators.totals import sums
 
 
 def prefixed(rows: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
     return rows.withColumnsRenamed({column: f"{prefix}_{column}" for column in columns})
 
 
-def match(
-    stored: DataFrame,
-    live: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    *,
-    unique: bool = False,
+def side_by_side(
+    stored: DataFrame, live: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Every stored row beside its live totals, and every live key that has no stored row.
+    """One row per key of either side. Each side has a key at most once, and never as null.
 
-    ``live`` has one row per key, and no key is null. The flags ``is_stored`` and ``is_live`` say
-    which sides a row has; they, not nulls, tell a missing side from a measure without a value.
-
-    With ``unique`` stored keys this is one full outer join. Otherwise one key may be hot, and
-    as Spark cannot split a full outer join, its two halves are joined separately.
+    The flags ``is_stored`` and ``is_live`` say which sides a row has. They, not nulls, tell a
+    missing side from a measure without a value.
     """
     stored = prefixed(stored, "stored", measures).withColumn("is_stored", F.lit(True))
     live = prefixed(live, "live", measures).withColumn("is_live", F.lit(True))
-    if unique:
-        matched = stored.join(live, list(keys), "full")
-    else:
-        # Not an anti join: Spark may push that below the aggregate and read the facts again.
-        stored_keys = stored.select(*keys, "is_stored").distinct()
-        new = live.join(stored_keys, list(keys), "left").where("is_stored IS NULL")
-        matched = stack(lookup(stored, live, keys), new)
-    return matched.withColumns(
-        {flag: F.expr(f"{flag} IS NOT NULL") for flag in ("is_stored", "is_live")}
-    )
+    return stored.join(live, list(keys), "full").fillna(False, ["is_stored", "is_live"])
 
 
 def roll_up(
@@ -55,7 +38,11 @@ def roll_up(
     A parent without children keeps its values and has ``has_children`` false. No parent is added.
     """
     totals = children.groupBy(key).agg(*sums(measures), F.lit(True).alias("has_children"))
+    has_children = F.isnotnull("has_children")
+    values = {
+        name: F.when(has_children, F.col(name)).otherwise(F.col(f"stored_{name}"))
+        for name in measures
+    }
     return lookup(prefixed(parents, "stored", measures), totals, [key]).withColumns(
-        {name: F.expr(f"IF(has_children, `{name}`, `stored_{name}`)") for name in measures}
-        | {"has_children": F.expr("has_children IS NOT NULL")}
+        {**values, "has_children": has_children}
     )

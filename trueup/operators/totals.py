@@ -1,6 +1,6 @@
 """Aggregations that shrink on the map side, so a hot key reaches the shuffle once per task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,14 @@ def stack(*sources: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), sources)
 
 
-def sums(columns: Sequence[str]) -> list[Column]:
+def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return [F.expr(f"sum(`{column}`) AS `{column}`") for column in columns]
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def counted_as(name: str) -> Column:
+    """A column of ones, whose sum counts the rows."""
+    return F.lit(1).alias(name)
 
 
 def sum_across(keys: Sequence[str], *sources: DataFrame) -> DataFrame:
@@ -24,19 +29,14 @@ def sum_across(keys: Sequence[str], *sources: DataFrame) -> DataFrame:
     shuffle. A sum is null where no source has a value for the key.
     """
     rows = stack(*sources)
-    return rows.groupBy(*keys).agg(*sums([name for name in rows.columns if name not in keys]))
+    return rows.groupBy(*keys).agg(*sums(name for name in rows.columns if name not in keys))
 
 
-def latest_by(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+def latest_by(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the row that is greatest in ``order``. Rows that tie must be copies.
 
     Taking each column on its own, instead of one struct, lets fixed-width rows use a hash
     aggregate. Unlike a window, it never gathers the rows of a key in one task.
     """
-    position = ", ".join(f"`{column}`" for column in order)
-    if len(order) > 1:
-        position = f"struct({position})"
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(
-        *(F.expr(f"max_by(`{name}`, {position}) AS `{name}`") for name in others)
-    )
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in others))

@@ -80,6 +80,9 @@ class Options:
         )
 
 
+DEFAULTS = Options()
+
+
 def is_on(switch: str) -> bool:
     return switch.lower() in _SWITCHED_ON
 

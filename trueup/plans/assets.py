@@ -1,27 +1,32 @@
 """Which space a fact row counts for, and the rows for which that cannot be told."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trueup.functions.identifiers import id_part
-from trueup.functions.logic import filled
+from trueup.functions.identifiers import customer_in_id, space_in_id
+from trueup.functions.logic import filled, is_true
 from trueup.operators.projection import with_parsed
 from trueup.sources.schemas import SPACE
 
-# Null is not hosted either, as it makes the comparison unknown.
-IS_HOSTED = "origin_url <> ''"
+# Nearly every id starts like this, and is then sure to be readable.
+_PLAIN_ID = r"^\d{1,18}/\d{1,18}/"
+
+
+def is_hosted() -> Column:
+    """Whether an adjunct takes up storage. A null origin makes this null, which filters drop."""
+    return F.col("origin_url") != ""
 
 
 def with_id_keys(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Add the customer and the space that ``asset_id`` names; each is null if unreadable."""
     asset_id = F.col("asset_id")
-    keys = {f"{prefix}{key}": id_part(asset_id, place) for place, key in enumerate(SPACE, 1)}
-    return with_parsed(rows, **keys)
+    keys = {"customer_id": customer_in_id(asset_id), "space_id": space_in_id(asset_id)}
+    return with_parsed(rows, **{prefix + name: key for name, key in keys.items()})
 
 
 def hosted_adjuncts(adjuncts: DataFrame) -> DataFrame:
     """The adjuncts that take up storage, with their customer and space."""
-    return with_id_keys(adjuncts.where(IS_HOSTED))
+    return with_id_keys(adjuncts.where(is_hosted()))
 
 
 def placed(facts: DataFrame) -> DataFrame:
@@ -36,4 +41,5 @@ def unplaced(facts: DataFrame) -> DataFrame:
 
 def unreadable_adjuncts(adjuncts: DataFrame) -> DataFrame:
     """The hosted adjuncts whose id names no space. The ids of the others do not matter."""
-    return unplaced(hosted_adjuncts(adjuncts)).drop(*SPACE)
+    doubtful = adjuncts.where(~is_true(F.col("asset_id").rlike(_PLAIN_ID)))
+    return unplaced(hosted_adjuncts(doubtful)).drop(*SPACE)

@@ -8,94 +8,106 @@ The recalculation gives one *outcome* row per counter, with its value before and
 table, the drift report and the change set are all projections of it, so they cannot disagree.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trueup.functions.identifiers import read_decimal_text, read_integer
+from trueup.functions.logic import differs
 from trueup.operators.joins import lookup
-from trueup.operators.reconcile import match, roll_up
-from trueup.operators.totals import stack, sum_across
+from trueup.operators.reconcile import roll_up, side_by_side
+from trueup.operators.totals import counted_as, stack, sum_across
 from trueup.plans.assets import placed
+from trueup.plans.summary import summarise
 from trueup.sources.schemas import ENTITY_COUNTERS, SPACE
 
 # The two counter types that count images.
 SPACE_COUNTER = "space-images"
 CUSTOMER_COUNTER = "customer-images"
 
-IS_SPACE_COUNTER = f"counter_type = '{SPACE_COUNTER}'"
-IS_CUSTOMER_COUNTER = f"counter_type = '{CUSTOMER_COUNTER}'"
-IS_OTHER_COUNTER = f"counter_type NOT IN ('{SPACE_COUNTER}', '{CUSTOMER_COUNTER}')"
-
 COUNTER_KEY = ("counter_type", "counter_scope", "customer_id")
 SPACE_COUNTER_KEY = ("customer_id", "counter_scope")
 
-IS_CHANGED = "next_value IS DISTINCT FROM stored_next_value"
+# The column for the customer that a customer counter's scope names.
+COUNTED = "counted_customer_id"
+
+
+def is_space_counter() -> Column:
+    return F.col("counter_type") == SPACE_COUNTER
+
+
+def is_customer_counter() -> Column:
+    return F.col("counter_type") == CUSTOMER_COUNTER
+
+
+def is_other_counter() -> Column:
+    return ~F.col("counter_type").isin(SPACE_COUNTER, CUSTOMER_COUNTER)
+
+
+def is_changed() -> Column:
+    """Whether an outcome row has to be written."""
+    return differs("next_value", "stored_next_value")
 
 
 def count_images(images: DataFrame) -> DataFrame:
     """``image_count`` per customer and space, null keys included."""
-    return images.groupBy(*SPACE).agg(F.expr("count(*) AS image_count"))
+    return images.groupBy(*SPACE).agg(F.count("*").alias("image_count"))
 
 
 def live_space_counters(image_counts: DataFrame) -> DataFrame:
-    """The space counters that the images call for, each with its ``space_id``."""
-    return placed(image_counts).selectExpr(
-        f"'{SPACE_COUNTER}' AS counter_type",
-        "CAST(space_id AS STRING) AS counter_scope",
+    """The space counters that the images call for."""
+    return placed(image_counts).select(
+        F.lit(SPACE_COUNTER).alias("counter_type"),
+        F.col("space_id").cast("string").alias("counter_scope"),
         "customer_id",
-        "image_count AS next_value",
-        "space_id",
+        F.col("image_count").alias("next_value"),
     )
 
 
-def numbered_space_counters(counters: DataFrame) -> DataFrame:
-    """The space counters whose scope names a space, with that ``space_id``."""
+def space_counters(counters: DataFrame) -> DataFrame:
+    """The space counters, with ``space_id``: null unless the scope is a space's decimal text."""
     space_id = read_decimal_text(F.col("counter_scope"))
-    return placed(counters.where(IS_SPACE_COUNTER).withColumn("space_id", space_id))
+    return counters.where(is_space_counter()).withColumn("space_id", space_id)
 
 
 def customer_counters(counters: DataFrame) -> DataFrame:
     """The customer counters, with ``counted_customer_id``: null if the scope is unreadable."""
-    return counters.where(IS_CUSTOMER_COUNTER).withColumn(
-        "counted_customer_id", read_integer(F.col("counter_scope"))
-    )
+    counted = read_integer(F.col("counter_scope"))
+    return counters.where(is_customer_counter()).withColumn(COUNTED, counted)
+
+
+def readable_customer_counters(counters: DataFrame) -> DataFrame:
+    return customer_counters(counters).where(F.isnotnull(COUNTED))
 
 
 def recount_spaces(counters: DataFrame, image_counts: DataFrame) -> DataFrame:
     """The outcome for space counters. Missing ones are added; those without images are kept."""
-    matched = match(
-        counters.where(IS_SPACE_COUNTER).drop("counter_type"),
+    matched = side_by_side(
+        counters.where(is_space_counter()).drop("counter_type"),
         live_space_counters(image_counts).drop("counter_type"),
         SPACE_COUNTER_KEY,
         ["next_value"],
-        unique=True,
     )
-    return matched.selectExpr(
-        f"'{SPACE_COUNTER}' AS counter_type",
+    return matched.select(
+        F.lit(SPACE_COUNTER).alias("counter_type"),
         *SPACE_COUNTER_KEY,
-        "IF(is_live, live_next_value, stored_next_value) AS next_value",
+        F.coalesce("live_next_value", "stored_next_value").alias("next_value"),
         "stored_next_value",
         "is_stored",
-        "space_id",
-        "live_next_value AS live_count",
+        F.col("live_next_value").alias("live_count"),
     )
 
 
-def roll_up_customers(counters: DataFrame, space_counters: DataFrame) -> DataFrame:
-    """The customer counters of ``counters``, set to the sums of ``space_counters``."""
-    return roll_up(
-        customer_counters(counters),
-        space_counters.withColumnRenamed("customer_id", "counted_customer_id"),
-        "counted_customer_id",
-        ["next_value"],
-    )
+def roll_up_customers(counters: DataFrame, spaces: DataFrame) -> DataFrame:
+    """The customer counters of ``counters``, set to the sums of the space counters ``spaces``."""
+    children = spaces.withColumnRenamed("customer_id", COUNTED)
+    return roll_up(customer_counters(counters), children, COUNTED, ["next_value"])
 
 
 def recalculate(counters: DataFrame, image_counts: DataFrame) -> DataFrame:
     """The outcome for every counter: spaces are recounted, then customers are summed from them."""
     spaces = recount_spaces(counters, image_counts)
-    customers = roll_up_customers(counters, spaces).drop("counted_customer_id", "has_children")
-    others = counters.where(IS_OTHER_COUNTER).selectExpr("*", "next_value AS stored_next_value")
+    customers = roll_up_customers(counters, spaces).drop(COUNTED, "has_children")
+    others = counters.where(is_other_counter()).withColumn("stored_next_value", F.col("next_value"))
     return stack(spaces, stack(customers, others).withColumn("is_stored", F.lit(True)))
 
 
@@ -103,22 +115,22 @@ def new_table(outcome: DataFrame) -> DataFrame:
     return outcome.select(*ENTITY_COUNTERS.columns)
 
 
-def drift_report(outcome: DataFrame) -> DataFrame:
-    """The stored space counters that were wrong; ``delta`` is live minus stored.
+def _out_of_step(counters: DataFrame) -> DataFrame:
+    """A counter without images or without a value has a null ``delta``, and is always kept."""
+    compared = counters.withColumn("delta", F.col("live_count") - F.col("next_value"))
+    return compared.where(differs("delta", F.lit(0)))
 
-    A counter without images or without a value has a null delta, and is always reported.
-    """
-    return (
-        outcome.where(f"{IS_SPACE_COUNTER} AND is_stored")
-        .selectExpr(
-            *SPACE_COUNTER_KEY,
-            "space_id",
-            "live_count",
-            "stored_next_value AS next_value",
-            "live_count - stored_next_value AS delta",
-        )
-        .where("delta IS DISTINCT FROM 0")
+
+def drift_report(outcome: DataFrame) -> DataFrame:
+    """The stored space counters that were wrong; ``delta`` is live minus stored."""
+    space_id = F.when(F.isnotnull("live_count"), F.col("counter_scope").try_cast("bigint"))
+    stored = outcome.where(is_space_counter() & F.col("is_stored")).select(
+        *SPACE_COUNTER_KEY,
+        space_id.alias("space_id"),
+        "live_count",
+        F.col("stored_next_value").alias("next_value"),
     )
+    return _out_of_step(stored)
 
 
 def customer_drift_report(counters: DataFrame, images: DataFrame) -> DataFrame:
@@ -127,49 +139,51 @@ def customer_drift_report(counters: DataFrame, images: DataFrame) -> DataFrame:
     ``space_counter_sum`` shows whether the error lies in the space counters or in their rollup.
     """
     actual = sum_across(
-        ["counted_customer_id"],
-        images.selectExpr("customer_id AS counted_customer_id", "1L AS live_count"),
-        counters.where(IS_SPACE_COUNTER).selectExpr(
-            "customer_id AS counted_customer_id", "next_value AS space_counter_sum"
+        ["customer_id"],
+        images.select("customer_id", counted_as("live_count")),
+        counters.where(is_space_counter()).select(
+            "customer_id", F.col("next_value").alias("space_counter_sum")
         ),
-    )
-    readable = customer_counters(counters).where("counted_customer_id IS NOT NULL")
-    return (
-        lookup(readable, actual, ["counted_customer_id"])
-        .selectExpr(
-            "counter_scope",
-            "customer_id",
-            "counted_customer_id",
-            "next_value",
-            "live_count",
-            "live_count - next_value AS delta",
-            "space_counter_sum",
-        )
-        .where("delta IS DISTINCT FROM 0")
+    ).withColumnRenamed("customer_id", COUNTED)
+    return _out_of_step(lookup(readable_customer_counters(counters), actual, [COUNTED])).select(
+        "counter_scope",
+        "customer_id",
+        COUNTED,
+        "next_value",
+        "live_count",
+        "delta",
+        "space_counter_sum",
     )
 
 
 def change_set(outcome: DataFrame) -> DataFrame:
     """The inserts and updates that turn the stored table into the new one."""
-    return outcome.where(IS_CHANGED).selectExpr(
+    return outcome.where(is_changed()).select(
         *COUNTER_KEY,
-        "IF(is_stored, 'update', 'insert') AS write_type",
-        "stored_next_value AS old_value",
-        "next_value AS new_value",
+        F.when(F.col("is_stored"), "update").otherwise("insert").alias("write_type"),
+        F.col("stored_next_value").alias("old_value"),
+        F.col("next_value").alias("new_value"),
     )
 
 
+def summary(outcome: DataFrame) -> DataFrame:
+    """How many counters of each kind there were, and how many are new or changed."""
+    kinds = {
+        "space": is_space_counter(),
+        "customer": is_customer_counter(),
+        "other": is_other_counter(),
+    }
+    is_new = ~F.col("is_stored")
+    return summarise(outcome, ENTITY_COUNTERS, kinds, inserted=is_new, changed=is_changed())
+
+
 def rebuild(counters: DataFrame, image_counts: DataFrame) -> DataFrame:
     """A counter table whose space and customer counters come from the images alone."""
-    spaces = new_table(live_space_counters(image_counts))
-    customers = (
-        spaces.groupBy("customer_id")
-        .agg(F.expr("sum(next_value) AS next_value"))
-        .selectExpr(
-            f"'{CUSTOMER_COUNTER}' AS counter_type",
-            "CAST(customer_id AS STRING) AS counter_scope",
-            "0L AS customer_id",
-            "next_value",
-        )
+    spaces = live_space_counters(image_counts)
+    customers = sum_across(["customer_id"], spaces.select("customer_id", "next_value")).select(
+        F.lit(CUSTOMER_COUNTER).alias("counter_type"),
+        F.col("customer_id").cast("string").alias("counter_scope"),
+        F.lit(0).alias("customer_id"),
+        "next_value",
     )
-    return stack(spaces, customers, counters.where(IS_OTHER_COUNTER))
+    return stack(spaces, customers, counters.where(is_other_counter()))

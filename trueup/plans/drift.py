@@ -2,42 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from trueup.functions.logic import any_of, delta
 from trueup.operators.joins import lookup
+from trueup.operators.reconcile import prefixed
 from trueup.operators.totals import sum_across
-from trueup.plans.storage import asset_totals, space_rows
+from trueup.plans.measures import MAIN_MEASURES, asset_facts, space_rows
 from trueup.sources.schemas import SPACE
 
-# The two measures that quotas are set on, and that decide whether a space counts as drifted.
-MAIN_MEASURES = ("image_count", "image_size")
-IS_DRIFTED = "(image_count_delta <> 0 OR image_size_delta <> 0)"
+
+def is_drifted() -> Column:
+    return any_of(F.col(f"{name}_delta") != 0 for name in MAIN_MEASURES)
+
+
+def with_deltas(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add ``m_delta``, which is ``stored_m`` minus ``live_m``, for each measure ``m``."""
+    return rows.withColumns(
+        {f"{name}_delta": delta(f"stored_{name}", f"live_{name}") for name in measures}
+    )
 
 
 def _side(rows: DataFrame, side: str, measures: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*SPACE, *(f"{name} AS {side}_{name}" for name in measures))
+    return prefixed(rows.select(*SPACE, *measures), side, measures)
 
 
 def space_drift(
-    customer_storage: DataFrame, live: DataFrame, measures: Sequence[str] = MAIN_MEASURES
+    customer_storage: DataFrame, facts: DataFrame, measures: Sequence[str] = MAIN_MEASURES
 ) -> DataFrame:
     """One row per space of either side, with its repeated stored rows added up.
 
-    ``live`` may have any number of rows per space. Both sides are summed in the same shuffle, so
-    there is no join.
+    Both sides are summed in the same shuffle, so there is no join.
     """
     stored = _side(space_rows(customer_storage), "stored", measures)
-    return (
-        sum_across(SPACE, stored, _side(live, "live", measures))
-        .fillna(0)
-        .selectExpr("*", *(f"stored_{name} - live_{name} AS {name}_delta" for name in measures))
-    )
+    return with_deltas(sum_across(SPACE, stored, _side(facts, "live", measures)), measures)
 
 
 def row_drift(stored_rows: DataFrame, image_storage: DataFrame) -> DataFrame:
     """Each of the stored space rows with its own deltas, however often its space is repeated."""
-    live = _side(asset_totals(image_storage), "live", MAIN_MEASURES)
-    return lookup(stored_rows, live, SPACE).selectExpr(
-        "*",
-        *(f"zeroifnull({m}) - zeroifnull(live_{m}) AS {m}_delta" for m in MAIN_MEASURES),
-    )
+    stored = prefixed(stored_rows, "stored", MAIN_MEASURES)
+    live = sum_across(SPACE, _side(asset_facts(image_storage), "live", MAIN_MEASURES))
+    return with_deltas(lookup(stored, live, SPACE), MAIN_MEASURES)

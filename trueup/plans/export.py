@@ -1,57 +1,63 @@
 """Turning the raw lines of a CSV backup into storage facts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trueup.functions.delimited import field_value, read_utc_time, split_fields
 from trueup.functions.identifiers import read_integer
 from trueup.operators.projection import with_parsed
-from trueup.operators.totals import latest_by
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, SPACE, STORAGE_EXPORT
 
 LINE_KEY = ("file_name", "line_number")
 
 _READERS = {**dict.fromkeys((*SPACE, *SIZES), read_integer), "last_checked": read_utc_time}
 
-# Why a line is bad, with the condition that shows it. The first that applies is given.
-_REASONS = {
-    "stray_quote": "fields IS NULL",
-    "field_count": f"size(fields) <> {len(IMAGE_STORAGE.columns)}",
-    "empty_asset_id": "asset_id_text IS NULL",
-    **{f"bad_{name}": f"{name} IS NULL AND {name}_text IS NOT NULL" for name in _READERS},
-}
+
+def _reason() -> Column:
+    """The first thing that is wrong with a line, or null."""
+    reason = (
+        F.when(F.isnull("fields"), "stray_quote")
+        .when(F.size("fields") != len(IMAGE_STORAGE.columns), "field_count")
+        .when(F.isnull("asset_id_text"), "empty_asset_id")
+    )
+    for name in _READERS:
+        reason = reason.when(F.isnull(name) & F.isnotnull(f"{name}_text"), f"bad_{name}")
+    return reason
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line but the headers, as typed fields. Only bad lines keep their text and a reason."""
-    rows = with_parsed(lines.where("line_number <> 1"), fields=split_fields(F.col("line_text")))
-    rows = rows.withColumns(
-        {
-            f"{name}_text": field_value(F.get("fields", place))
-            for place, name in enumerate(IMAGE_STORAGE.columns)
-        }
-    )
-    rows = with_parsed(
-        rows, **{name: read(F.col(f"{name}_text")) for name, read in _READERS.items()}
-    )
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _REASONS.items())
-    return rows.withColumn("reason", F.expr(f"CASE {cases} END")).selectExpr(
+    records = lines.where(F.col("line_number") != 1)
+    texts = {
+        f"{name}_text": field_value(F.get("fields", place))
+        for place, name in enumerate(IMAGE_STORAGE.columns)
+    }
+    values = {name: read(F.col(f"{name}_text")) for name, read in _READERS.items()}
+    split = with_parsed(records, fields=split_fields(F.col("line_text"))).withColumns(texts)
+    judged = with_parsed(split, **values).withColumn("reason", _reason())
+    return judged.select(
         *LINE_KEY,
-        "IF(reason IS NULL, NULL, line_text) AS line_text",
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         "reason",
-        "asset_id_text AS asset_id",
-        *_READERS,
+        F.col("asset_id_text").alias("asset_id"),
+        *values,
     )
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NULL").select(*IMAGE_STORAGE.columns, *LINE_KEY)
+    return parsed.where(F.isnull("reason")).select(*IMAGE_STORAGE.columns, *LINE_KEY)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").select(*STORAGE_EXPORT.columns, "reason")
+    return parsed.where(F.isnotnull("reason")).select(*STORAGE_EXPORT.columns, "reason")
 
 
 def last_listing(good: DataFrame) -> DataFrame:
-    """One row per asset: the last of its good lines, by file name and line number."""
-    return latest_by(good, ["asset_id"], *LINE_KEY)
+    """One row per asset: the last of its good lines, by file name and line number.
+
+    Spark applies a limit on a row number before the shuffle too, so an asset that is listed
+    very often reaches the window once per task.
+    """
+    last_first = Window.partitionBy("asset_id").orderBy(*map(F.desc, LINE_KEY))
+    ranked = good.withColumn("rank", F.row_number().over(last_first))
+    return ranked.where(F.col("rank") == 1).drop("rank")

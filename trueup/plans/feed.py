@@ -4,80 +4,56 @@ The feed delivers late, out of order and sometimes twice. Only ``change_id`` say
 the changes of an asset happened, and rows with the same ``change_id`` are copies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trueup.operators.totals import latest_by, stack, sums
-from trueup.plans.assets import placed
+from trueup.functions.logic import delta
+from trueup.operators.totals import latest_by
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, SPACE
 
-# What a change adds to each measure of its space.
-NET_EFFECT = {
-    "image_count": "CASE change_type WHEN 'insert' THEN 1L WHEN 'delete' THEN -1L ELSE 0L END",
-    **{size: f"zeroifnull(new_sizes.{size}) - zeroifnull(old_sizes.{size})" for size in SIZES},
-}
 
+def is_change(change_type: str) -> Column:
+    return F.col("change_type") == change_type
 
-def net_effects(*measures: str) -> list[str]:
-    return [f"{NET_EFFECT[name]} AS {name}" for name in measures]
 
+def net_effect(measure: str) -> Column:
+    """What a change adds to that ``measure`` of its space."""
+    if measure == "image_count":
+        effect = F.when(is_change("insert"), 1).when(is_change("delete"), -1).otherwise(0)
+    else:
+        effect = delta(f"new_sizes.{measure}", f"old_sizes.{measure}")
+    return effect.alias(measure)
 
-def once_each(changes: DataFrame, *columns: str) -> DataFrame:
-    """``change_id`` and the SQL expressions ``columns``, for each change once.
+
+def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    """``change_id`` and the given ``columns``, for each change once.
 
     Projecting first keeps the shuffle narrow. A stream remembers nothing but the ids.
     """
-    rows = changes.selectExpr("change_id", *columns)
+    rows = changes.select("change_id", *columns)
     return rows.dropDuplicates(["change_id"]) if rows.isStreaming else rows.distinct()
 
 
 def final_states(changes: DataFrame) -> DataFrame:
     """Each changed asset as its last change left it. A deleted asset has no sizes."""
-    states = changes.selectExpr(
+    is_deleted = is_change("delete")
+    states = changes.select(
         "asset_id",
         *SPACE,
-        *(f"IF(change_type = 'delete', NULL, new_sizes.{size}) AS {size}" for size in SIZES),
-        "changed_at AS last_checked",
-        "change_type = 'delete' AS is_deleted",
-        "change_id AS last_change_id",
+        *(F.when(~is_deleted, F.col(f"new_sizes.{size}")).alias(size) for size in SIZES),
+        F.col("changed_at").alias("last_checked"),
+        is_deleted.alias("is_deleted"),
+        F.col("change_id").alias("last_change_id"),
     )
     return latest_by(states, ["asset_id"], "last_change_id")
 
 
+def changed_assets(changes: DataFrame) -> DataFrame:
+    return changes.select("asset_id").distinct()
+
+
 def merge(image_storage: DataFrame, changes: DataFrame) -> DataFrame:
     """The storage facts after all ``changes``. Merging them a second time changes nothing."""
-    unchanged = image_storage.join(changes.select("asset_id").distinct(), "asset_id", "left_anti")
-    changed = final_states(changes).where("NOT is_deleted")
+    unchanged = image_storage.join(changed_assets(changes), "asset_id", "left_anti")
+    changed = final_states(changes).where(~F.col("is_deleted"))
     return unchanged.unionByName(changed.select(*IMAGE_STORAGE.columns))
-
-
-def touched_space_totals(image_storage: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current asset measures of each space that a change names, or took an asset away from.
-
-    A touched space without assets gets zeros. The facts are read once: the join that retires the
-    old row of a changed asset also shows which space that row was in.
-    """
-    changed_ids = changes.selectExpr("asset_id").distinct().withColumn("touches", F.lit(True))
-    copied = image_storage.join(changed_ids, "asset_id", "left").selectExpr(
-        *SPACE,
-        "touches",
-        "touches IS NULL AS is_current",
-        *(f"IF(touches, NULL, {size}) AS {size}" for size in SIZES),
-    )
-    changed = final_states(changes).selectExpr(*SPACE, "NOT is_deleted AS is_current", *SIZES)
-    named = changes.selectExpr(*SPACE, "true AS touches")
-    return (
-        placed(stack(copied, changed, named))
-        .groupBy(*SPACE)
-        .agg(
-            F.expr("bool_or(touches) AS is_touched"),
-            F.expr("count_if(is_current) AS image_count"),
-            *sums(SIZES),
-        )
-        .where("is_touched")
-        .selectExpr(
-            *SPACE,
-            "image_count",
-            *(f"IF(image_count = 0, 0, {size}) AS {size}" for size in SIZES),
-        )
-    )

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trueup.functions.logic import filled
-from trueup.operators.reconcile import match
-from trueup.operators.totals import sum_across
+from trueup.functions.logic import any_of, delta, filled
+from trueup.operators.reconcile import prefixed
+from trueup.operators.totals import counted_as, sum_across
 from trueup.sources.schemas import Table
 
 
@@ -34,7 +34,6 @@ class Reconciliation:
 
     Attributes:
         count_name: The name for the number of fact rows of a key.
-        unique_keys: No key occurs twice in ``totals``, which allows a cheaper join.
     """
 
     name: str
@@ -43,43 +42,47 @@ class Reconciliation:
     keys: Sequence[Field]
     measures: Sequence[Field]
     count_name: str = "fact_rows"
-    unique_keys: bool = False
 
     def compare(self, facts: DataFrame, totals: DataFrame) -> DataFrame:
-        """Live value, stored value and their delta per key; rows with a null key are skipped.
+        """Live value, stored value and their delta per key, in one shuffle and without a join.
 
-        ``drift_status`` is ``new`` without a stored row, ``emptied`` without facts, and else
-        ``drifted`` or ``equal``. In a delta, which is stored minus live, null counts as 0.
+        Rows with a null key are skipped, and repeated stored rows are added up. ``drift_status``
+        is ``new`` without a stored row, ``emptied`` without facts, and else ``drifted`` or
+        ``equal``. In a delta, which is stored minus live, null counts as 0.
         """
         keys, measures = _names(self.keys), _names(self.measures)
         fields = [*self.keys, *self.measures]
-        facts = facts.select(*(field.read(field.in_facts) for field in fields))
-        totals = totals.select(*(field.read(field.in_totals) for field in fields))
-        live = sum_across(keys, facts.where(filled(*keys)).withColumn("_rows", F.lit(1)))
-        matched = match(totals.where(filled(*keys)), live, keys, measures, unique=self.unique_keys)
-        deltas = {name: f"zeroifnull(stored_{name}) - zeroifnull(live_{name})" for name in measures}
-        return matched.selectExpr(
-            *keys,
-            f"zeroifnull(_rows) AS {self.count_name}",
-            *(f"{side}_{name}" for name in measures for side in ("live", "stored")),
-            *(f"{delta} AS delta_{name}" for name, delta in deltas.items()),
-            f"""CASE
-                WHEN NOT is_stored THEN 'new'
-                WHEN NOT is_live THEN 'emptied'
-                WHEN {" OR ".join(f"{delta} <> 0" for delta in deltas.values())} THEN 'drifted'
-                ELSE 'equal'
-            END AS drift_status""",
+        live = facts.select(*(field.read(field.in_facts) for field in fields), counted_as("_facts"))
+        stored = totals.select(
+            *(field.read(field.in_totals) for field in fields), counted_as("_stored")
+        )
+        deltas = {name: delta(f"stored_{name}", f"live_{name}") for name in measures}
+        status = (
+            F.when(F.isnull("_stored"), "new")
+            .when(F.isnull("_facts"), "emptied")
+            .when(any_of(difference != 0 for difference in deltas.values()), "drifted")
+            .otherwise("equal")
+        )
+        return (
+            sum_across(keys, prefixed(live, "live", measures), prefixed(stored, "stored", measures))
+            .where(filled(*keys))
+            .select(
+                *keys,
+                F.zeroifnull("_facts").alias(self.count_name),
+                *(f"{side}_{name}" for name in measures for side in ("live", "stored")),
+                *(difference.alias(f"delta_{name}") for name, difference in deltas.items()),
+                status.alias("drift_status"),
+            )
         )
 
     def corrected(self, comparison: DataFrame) -> DataFrame:
         """The totals as they should be: new keys are added, and emptied ones stand at zero."""
-        return comparison.selectExpr(
-            *_names(self.keys),
-            *(
-                f"IF(drift_status = 'emptied', 0, live_{name}) AS {name}"
-                for name in _names(self.measures)
-            ),
+        is_emptied = F.col("drift_status") == "emptied"
+        values = (
+            F.when(is_emptied, 0).otherwise(F.col(f"live_{name}")).alias(name)
+            for name in _names(self.measures)
         )
+        return comparison.select(*_names(self.keys), *values)
 
 
 def _names(fields: Sequence[Field]) -> list[str]:

@@ -11,54 +11,55 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trueup.functions.logic import any_of
 from trueup.functions.times import utc_date
+from trueup.operators.reconcile import prefixed
 from trueup.operators.totals import latest_by, stack, sum_across
 from trueup.plans.assets import placed
+from trueup.plans.feed import is_change
+from trueup.plans.measures import MAIN_MEASURES, asset_facts
 from trueup.sources.schemas import SPACE
 
-REPLAYED = ("image_count", "image_size")
-
 
 def feed_dates(changes: DataFrame) -> DataFrame:
     """Each ``run_date`` on which something changed."""
     return changes.select(utc_date("changed_at").alias("run_date")).distinct()
 
 
-def _movements(image_storage: DataFrame, changes: DataFrame, first: date, last: date) -> DataFrame:
-    """What the feed adds to and takes from spaces per night. Earlier changes fall on ``first``."""
-    nightly = latest_by(
-        changes.withColumn("run_date", F.greatest(utc_date("changed_at"), F.lit(first)))
-        .where(F.col("run_date") <= last)
-        .selectExpr(
-            "asset_id",
-            "run_date",
-            "change_id",
-            "IF(change_type = 'delete', NULL, customer_id) AS customer_id",
-            "space_id",
-            "new_sizes.image_size",
-        ),
-        ["asset_id", "run_date"],
+def _nightly_states(changes: DataFrame, first: date, last: date) -> DataFrame:
+    """Each asset as it stands on the nights on which it changes. A deleted one has no customer.
+
+    Changes before ``first`` fall on that night. One that is dated after a change with a higher id
+    never takes effect.
+    """
+    states = changes.select(
+        "asset_id",
+        F.greatest(utc_date("changed_at"), F.lit(first)).alias("run_date"),
         "change_id",
+        F.when(~is_change("delete"), F.col("customer_id")).alias("customer_id"),
+        "space_id",
+        "new_sizes.image_size",
+    ).where(F.col("run_date") <= last)
+    by_night = Window.partitionBy("asset_id").orderBy("run_date")
+    return (
+        latest_by(states, ["asset_id", "run_date"], "change_id")
+        .withColumn("newest_id", F.max("change_id").over(by_night))
+        .where(F.col("change_id") == F.col("newest_id"))
     )
-    state = "struct(customer_id, space_id, image_size)"
+
+
+def _movements(image_storage: DataFrame, states: DataFrame) -> DataFrame:
+    """Each new state is added to its space, and the state before it taken from that one's."""
+    state = F.struct(*SPACE, "image_size")
     by_night = Window.partitionBy("asset_id").orderBy("run_date")
-    copied = image_storage.selectExpr("asset_id", f"{state} AS copied")
-    # A change dated after one with a higher id never takes effect.
-    steps = (
-        nightly.withColumn("newest_id", F.max("change_id").over(by_night))
-        .where("change_id = newest_id")
-        .selectExpr("asset_id", "run_date", f"{state} AS after")
-        .withColumn("previous", F.lag("after").over(by_night))
+    copied = image_storage.select("asset_id", state.alias("copied"))
+    signed_states = F.create_map(F.lit(1), state, F.lit(-1), F.coalesce("previous", "copied"))
+    return (
+        states.withColumn("previous", F.lag(state).over(by_night))
         .join(copied, "asset_id", "left")
-    )
-    return steps.selectExpr(
-        "run_date", "stack(2, 1L, after, -1L, coalesce(previous, copied)) AS (image_count, asset)"
-    ).selectExpr(
-        "run_date",
-        "asset.customer_id",
-        "asset.space_id",
-        "image_count",
-        "image_count * asset.image_size AS image_size",
+        .select("run_date", F.explode(signed_states).alias("image_count", "state"))
+        .select("run_date", "image_count", "state.*")
+        .withColumn("image_size", F.col("image_count") * F.col("image_size"))
     )
 
 
@@ -71,47 +72,52 @@ def nightly_totals(
     have a row for each space that moved, and compare with the run before.
     """
     on_first_night = stack(
-        image_storage.selectExpr(*SPACE, "1L AS image_count", "image_size"),
-        opening.selectExpr(*SPACE, *(f"{name} AS stored_{name}" for name in REPLAYED)),
+        asset_facts(image_storage).select(*SPACE, *MAIN_MEASURES),
+        prefixed(opening.select(*SPACE, *MAIN_MEASURES), "opening", MAIN_MEASURES),
     ).withColumn("run_date", F.lit(first))
-    moved = sum_across(
-        [*SPACE, "run_date"],
-        placed(stack(on_first_night, _movements(image_storage, changes, first, last))),
-    ).fillna(0)
+    movements = placed(_movements(image_storage, _nightly_states(changes, first, last)))
     by_night = Window.partitionBy(*SPACE).orderBy("run_date")
-    return moved.withColumns(
-        {f"live_{name}": F.sum(name).over(by_night) for name in REPLAYED}
-        | {"is_first": F.col("run_date") == first}
-    ).selectExpr(
-        "run_date",
-        *SPACE,
-        *(f"live_{name}" for name in REPLAYED),
-        *(f"IF(is_first, stored_{name}, live_{name} - {name}) AS stored_{name}" for name in REPLAYED),
-        "live_image_count > image_count AS was_live",
+    after = {f"live_{name}": F.sum(name).over(by_night) for name in MAIN_MEASURES}
+    before = (
+        F.when(F.col("run_date") == first, F.col(f"opening_{name}"))
+        .otherwise(F.col(f"live_{name}") - F.col(name))
+        .alias(f"stored_{name}")
+        for name in MAIN_MEASURES
+    )
+    was_live = F.col("live_image_count") > F.col("image_count")
+    return (
+        sum_across([*SPACE, "run_date"], on_first_night, movements)
+        .fillna(0)
+        .withColumns(after)
+        .select("run_date", *SPACE, *after, *before, was_live.alias("was_live"))
     )
 
 
 def nightly_drift(totals: DataFrame, nights: Sequence[date]) -> DataFrame:
     """One row for each of the ``nights``, with the drift that its run would have reported."""
     every_night = totals.sparkSession.tvf.explode(F.lit(list(nights))).toDF("run_date")
-    per_space = totals.selectExpr(
-        "run_date",
-        "INT(live_image_count > 0) - INT(was_live) AS opened_spaces",
-        *(f"abs(live_{name} - stored_{name}) AS {name}_drift" for name in REPLAYED),
-    ).selectExpr("*", "INT(image_count_drift > 0 OR image_size_drift > 0) AS changed_spaces")
-    per_night = sum_across(["run_date"], per_space, every_night).fillna(0)
-    return per_night.selectExpr(
+    drifts = {
+        f"{name}_drift": F.abs(F.col(f"live_{name}") - F.col(f"stored_{name}"))
+        for name in MAIN_MEASURES
+    }
+    is_live = F.col("live_image_count") > 0
+    per_space = totals.select(
         "run_date",
-        "sum(opened_spaces) OVER (ORDER BY run_date) AS live_spaces",
-        "changed_spaces",
-        "image_count_drift",
-        "image_size_drift",
+        (is_live.cast("int") - F.col("was_live").cast("int")).alias("opened_spaces"),
+        any_of(drift > 0 for drift in drifts.values()).cast("int").alias("changed_spaces"),
+        *(drift.alias(name) for name, drift in drifts.items()),
+    )
+    live_spaces = F.sum("opened_spaces").over(Window.orderBy("run_date"))
+    return (
+        sum_across(["run_date"], per_space, every_night)
+        .fillna(0)
+        .select("run_date", live_spaces.alias("live_spaces"), "changed_spaces", *drifts)
     )
 
 
 def totals_on(totals: DataFrame, run_date: date) -> DataFrame:
     """The table of space totals as the run of ``run_date`` left it."""
-    so_far = totals.where(F.col("run_date") <= run_date).selectExpr(
-        *SPACE, "run_date", *(f"live_{name} AS {name}" for name in REPLAYED)
+    so_far = totals.where(F.col("run_date") <= run_date).select(
+        *SPACE, "run_date", *(F.col(f"live_{name}").alias(name) for name in MAIN_MEASURES)
     )
     return latest_by(so_far, SPACE, "run_date").drop("run_date")

@@ -20,7 +20,7 @@ def dimension(name: str) -> Column:
 def with_database(metrics: DataFrame) -> DataFrame:
     """The metrics that name their database, with ``database_name``."""
     named = metrics.withColumn("database_name", dimension(DATABASE_DIMENSION))
-    return named.where("database_name IS NOT NULL")
+    return named.where(F.isnotnull("database_name"))
 
 
 def data_points(metrics: DataFrame) -> DataFrame:
@@ -28,5 +28,5 @@ def data_points(metrics: DataFrame) -> DataFrame:
     return (
         with_database(metrics)
         .groupBy(*SERIES, "published_at")
-        .agg(F.expr("max(metric_value) AS metric_value"))
+        .agg(F.max("metric_value").alias("metric_value"))
     )

@@ -1,4 +1,4 @@
-"""The assumptions that the recalculations make about their inputs, and the rows that break them."""
+"""What the recalculations assume about their inputs, and the rows that break those assumptions."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trueup.functions.identifiers import read_decimal_text
-from trueup.operators.totals import stack
+from trueup.functions.logic import any_of
+from trueup.operators.totals import counted_as, stack, sum_across
 from trueup.plans.assets import unplaced, unreadable_adjuncts
-from trueup.plans.counters import IS_OTHER_COUNTER, IS_SPACE_COUNTER, customer_counters
-from trueup.plans.storage import MEASURE_COLUMNS
+from trueup.plans.counters import COUNTED, customer_counters, is_other_counter, space_counters
+from trueup.plans.measures import MEASURE_COLUMNS
 from trueup.sources.schemas import (
     ADJUNCTS,
     CUSTOMER_STORAGE,
@@ -35,26 +35,28 @@ class Rule:
 
 
 def _negative(*columns: str) -> Finder:
-    return lambda rows: rows.where(" OR ".join(f"{column} < 0" for column in columns))
+    return lambda rows: rows.where(any_of(F.col(column) < 0 for column in columns))
 
 
 def _repeated(*columns: str) -> Finder:
-    return lambda rows: (
-        rows.groupBy(*columns).agg(F.expr("count(*) - 1 AS bad_rows")).where("bad_rows > 0")
-    )
+    def find(rows: DataFrame) -> DataFrame:
+        surplus = rows.groupBy(*columns).agg((F.count("*") - 1).alias("bad_rows"))
+        return surplus.where(F.col("bad_rows") > 0)
+
+    return find
 
 
 def _odd_space_scopes(counters: DataFrame) -> DataFrame:
-    space_id = read_decimal_text(F.col("counter_scope"))
-    return counters.where(IS_SPACE_COUNTER).where(space_id.isNull())
+    return space_counters(counters).where(F.isnull("space_id"))
 
 
 def _unreadable_customer_scopes(counters: DataFrame) -> DataFrame:
-    return customer_counters(counters).where("counted_customer_id IS NULL")
+    return customer_counters(counters).where(F.isnull(COUNTED))
 
 
 def _bad_values(counters: DataFrame) -> DataFrame:
-    return counters.where(f"NOT ({IS_OTHER_COUNTER}) AND (next_value IS NULL OR next_value < 0)")
+    value = F.col("next_value")
+    return counters.where(~is_other_counter() & (value.isNull() | (value < 0)))
 
 
 RULES = (
@@ -73,12 +75,12 @@ RULES = (
 
 def _offences_against(rule: Rule, rows: DataFrame) -> DataFrame:
     found = rule.find(rows)
-    fields = ", ".join(name for name in rule.table.columns if name in found.columns)
-    return found.selectExpr(
-        f"'{rule.table.name}' AS table_name",
-        f"'{rule.name}' AS rule_name",
-        "bad_rows" if "bad_rows" in found.columns else "1L AS bad_rows",
-        f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS record",
+    record = F.struct(*(name for name in rule.table.columns if name in found.columns))
+    return found.select(
+        F.lit(rule.table.name).alias("table_name"),
+        F.lit(rule.name).alias("rule_name"),
+        "bad_rows" if "bad_rows" in found.columns else counted_as("bad_rows"),
+        F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
     )
 
 
@@ -89,19 +91,11 @@ def offences(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _rules_with_size(name: str, rows: DataFrame) -> DataFrame:
     rules = [rule.name for rule in RULES if rule.table.name == name]
-    return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS table_rows").withColumn(
-        "rule_name", F.explode(F.lit(rules))
-    )
+    size = rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("table_rows"))
+    return size.withColumn("rule_name", F.explode(F.lit(rules)))
 
 
 def tally(tables: Mapping[str, DataFrame], found: DataFrame) -> DataFrame:
     """``bad_rows`` out of ``table_rows`` for every rule, also for those that nothing breaks."""
     sizes = (_rules_with_size(name, rows) for name, rows in tables.items())
-    return (
-        stack(found.drop("record"), *sizes)
-        .groupBy("table_name", "rule_name")
-        .agg(
-            F.expr("zeroifnull(sum(bad_rows)) AS bad_rows"),
-            F.expr("max(table_rows) AS table_rows"),
-        )
-    )
+    return sum_across(["table_name", "rule_name"], found.drop("record"), *sizes).fillna(0)

@@ -1,9 +1,11 @@
 """What has happened to the storage facts since a backup was taken."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trueup.functions.logic import any_of, delta, differs
 from trueup.operators.joins import with_presence
-from trueup.operators.reconcile import match
+from trueup.operators.reconcile import side_by_side
 from trueup.plans.export import good_lines, last_listing, parse_lines
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, SPACE, STORAGE_EXPORT
@@ -19,24 +21,26 @@ def backup_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     lines, assets = read_tables(spark, input_dir, STORAGE_EXPORT, IMAGE_STORAGE)
     backup = checkpoint(last_listing(good_lines(parse_lines(lines))).select("asset_id", *_COMPARED))
-    is_changed = " OR ".join(f"stored_{name} IS DISTINCT FROM live_{name}" for name in _COMPARED)
+    in_backup, in_table = F.col("is_stored"), F.col("is_live")
+    difference = (
+        F.when(~in_table, "only_backup")
+        .when(~in_backup, "only_table")
+        .when(any_of(differs(f"stored_{name}", f"live_{name}") for name in _COMPARED), "changed")
+    )
+    customer = F.when(in_table, F.col("live_customer_id")).otherwise(F.col("stored_customer_id"))
     differences = (
-        match(backup, assets, ["asset_id"], _COMPARED, unique=True)
-        .selectExpr(
+        side_by_side(backup, assets, ["asset_id"], _COMPARED)
+        .select(
             "asset_id",
-            f"""CASE
-                WHEN NOT is_live THEN 'only_backup'
-                WHEN NOT is_stored THEN 'only_table'
-                WHEN {is_changed} THEN 'changed'
-            END AS difference""",
-            "IF(is_live, live_customer_id, stored_customer_id) AS customer_id",
-            "zeroifnull(live_image_size) - zeroifnull(stored_image_size) AS image_size_delta",
+            difference.alias("difference"),
+            customer.alias("customer_id"),
+            delta("live_image_size", "stored_image_size").alias("image_size_delta"),
         )
-        .where("difference IS NOT NULL")
+        .where(F.isnotnull("difference"))
     )
-    covered = backup.where("customer_id IS NOT NULL")
+    covered = backup.where(F.isnotnull("customer_id"))
     return (
         with_presence(differences, covered, ["customer_id"], "is_covered")
-        .where("is_covered OR difference <> 'only_table'")
+        .where(F.col("is_covered") | (F.col("difference") != "only_table"))
         .drop("is_covered")
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trueup.functions.logic import any_of, delta, differs
 from trueup.operators.joins import with_presence
 from trueup.operators.reconcile import prefixed
-from trueup.operators.totals import stack, sum_across
-from trueup.plans.assets import IS_HOSTED, placed, with_id_keys
-from trueup.plans.counters import numbered_space_counters
-from trueup.plans.storage import space_rows
+from trueup.operators.totals import counted_as, sum_across
+from trueup.plans.assets import is_hosted, placed, with_id_keys
+from trueup.plans.counters import space_counters
+from trueup.plans.measures import space_rows
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import (
     ADJUNCTS,
@@ -30,15 +31,14 @@ def counter_storage_crosscheck(spark: SparkSession, input_dir: str) -> DataFrame
     )
     counts = sum_across(
         SPACE,
-        placed(images).selectExpr(*SPACE, "1L AS image_rows"),
-        placed(assets).selectExpr(*SPACE, "1L AS storage_rows"),
-        numbered_space_counters(counters).selectExpr(*SPACE, "next_value AS counter_value"),
-        space_rows(stored).selectExpr(*SPACE, "image_count AS stored_images"),
-    )
-    return (
-        counts.fillna(0)
-        .selectExpr("*", "image_rows = storage_rows AS facts_agree")
-        .where("NOT facts_agree OR counter_value <> image_rows OR stored_images <> image_rows")
+        placed(images).select(*SPACE, counted_as("image_rows")),
+        placed(assets).select(*SPACE, counted_as("storage_rows")),
+        placed(space_counters(counters)).select(*SPACE, F.col("next_value").alias("counter_value")),
+        space_rows(stored).select(*SPACE, F.col("image_count").alias("stored_images")),
+    ).fillna(0)
+    numbers = [name for name in counts.columns if name not in SPACE]
+    return counts.where(F.least(*numbers) < F.greatest(*numbers)).withColumn(
+        "facts_agree", F.col("image_rows") == F.col("storage_rows")
     )
 
 
@@ -47,49 +47,16 @@ def asset_storage_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     images, assets = read_tables(spark, input_dir, IMAGES, IMAGE_STORAGE)
     images = prefixed(images, "image", SPACE).withColumn("has_image", F.lit(True))
     assets = prefixed(assets, "storage", SPACE).withColumn("has_storage", F.lit(True))
-    return (
-        images.join(assets, "asset_id", "full")
-        .selectExpr(
-            "asset_id",
-            """CASE
-                WHEN has_storage IS NULL THEN 'no_storage'
-                WHEN has_image IS NULL THEN 'no_image'
-                WHEN image_customer_id IS DISTINCT FROM storage_customer_id
-                    OR image_space_id IS DISTINCT FROM storage_space_id THEN 'key_differs'
-            END AS problem""",
-            *(f"{side}_{key}" for side in ("image", "storage") for key in SPACE),
-            "image_size",
-        )
-        .where("problem IS NOT NULL")
-    )
-
-
-def misfiled_assets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The fact rows whose customer or space is null or is not the one that their id names."""
-    tables = (IMAGES, IMAGE_STORAGE)
-    facts = stack(
-        *(
-            rows.selectExpr(f"'{table.name}' AS table_name", "asset_id", *SPACE)
-            for table, rows in zip(tables, read_tables(spark, input_dir, *tables), strict=True)
-        )
+    problem = (
+        F.when(F.isnull("has_storage"), "no_storage")
+        .when(F.isnull("has_image"), "no_image")
+        .when(any_of(differs(f"image_{key}", f"storage_{key}") for key in SPACE), "key_differs")
     )
-    # Nearly every id starts with the plain text of its keys, and needs no parsing.
-    doubtful = facts.where("startswith(asset_id, customer_id || '/' || space_id || '/') IS NOT TRUE")
-    is_unreadable = "id_customer_id IS NULL OR id_space_id IS NULL"
+    keys = (f"{side}_{key}" for side in ("image", "storage") for key in SPACE)
     return (
-        with_id_keys(doubtful, "id_")
-        .selectExpr(
-            "table_name",
-            "asset_id",
-            f"""CASE
-                WHEN {is_unreadable} THEN 'unreadable_id'
-                WHEN customer_id IS NULL OR space_id IS NULL THEN 'null_key'
-                WHEN customer_id <> id_customer_id OR space_id <> id_space_id THEN 'key_differs'
-            END AS problem""",
-            *SPACE,
-            *(f"IF({is_unreadable}, NULL, id_{key}) AS id_{key}" for key in SPACE),
-        )
-        .where("problem IS NOT NULL")
+        images.join(assets, "asset_id", "full")
+        .select("asset_id", problem.alias("problem"), *keys, "image_size")
+        .where(F.isnotnull("problem"))
     )
 
 
@@ -101,9 +68,9 @@ def orphan_adjuncts(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     adjuncts, images, assets = read_tables(spark, input_dir, ADJUNCTS, IMAGES, IMAGE_STORAGE)
     orphans = (
-        adjuncts.where(f"{IS_HOSTED} AND asset_id IS NOT NULL")
+        adjuncts.where(is_hosted() & F.isnotnull("asset_id"))
         .groupBy("asset_id")
-        .agg(F.expr("count(*) AS hosted_adjuncts"), F.expr("sum(adjunct_size) AS hosted_bytes"))
+        .agg(F.count("*").alias("hosted_adjuncts"), F.sum("adjunct_size").alias("hosted_bytes"))
         .join(images, "asset_id", "left_anti")
     )
     return with_presence(with_id_keys(orphans), placed(assets), SPACE, "still_counted").drop(*SPACE)
@@ -116,21 +83,21 @@ def adjunct_size_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     assets, adjuncts = read_tables(spark, input_dir, IMAGE_STORAGE, ADJUNCTS)
     hosted = (
-        adjuncts.where(IS_HOSTED)
+        adjuncts.where(is_hosted())
         .distinct()
         .groupBy("asset_id")
-        .agg(F.expr("count(*) AS hosted_adjuncts"), F.expr("sum(adjunct_size) AS live_size"))
+        .agg(F.count("*").alias("hosted_adjuncts"), F.sum("adjunct_size").alias("live_size"))
     )
     return (
         assets.join(hosted, "asset_id", "left")
         .fillna(0, ["hosted_adjuncts", "live_size"])
-        .selectExpr(
+        .select(
             "asset_id",
             *SPACE,
             "hosted_adjuncts",
-            "adjunct_size AS recorded_size",
+            F.col("adjunct_size").alias("recorded_size"),
             "live_size",
-            "zeroifnull(adjunct_size) - live_size AS delta",
+            delta("adjunct_size", "live_size").alias("delta"),
         )
-        .where("delta <> 0")
+        .where(F.col("delta") != 0)
     )

@@ -1,79 +1,82 @@
-"""The counter job and the cleanup one step at a time, and the counters that neither shows."""
+"""What is wrong with the counters although their drift report does not show it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.operators.totals import stack, sum_across
-from trueup.plans import cleanup
+from trueup.functions.logic import differs
+from trueup.operators.joins import lookup
+from trueup.operators.totals import counted_as, sum_across
 from trueup.plans import counters as plan
-from trueup.plans.counters import CUSTOMER_COUNTER, IS_SPACE_COUNTER, SPACE_COUNTER
-from trueup.sources.inputs import read_table, read_tables
+from trueup.plans.assets import placed
+from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import ENTITY_COUNTERS, IMAGES, SPACE
 
 
-def _counters_and_counts(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    counters, images = read_tables(spark, input_dir, ENTITY_COUNTERS, IMAGES)
-    return counters, plan.count_images(images)
-
-
-def space_image_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The number of images per customer and space. Images with a null key get rows too."""
-    return plan.count_images(read_table(spark, input_dir, IMAGES))
-
-
-def entity_counters_upserted(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The counter table with its spaces recounted, and the customer counters not yet summed."""
-    counters, image_counts = _counters_and_counts(spark, input_dir)
-    spaces = plan.new_table(plan.recount_spaces(counters, image_counts))
-    return stack(spaces, counters.where(f"NOT ({IS_SPACE_COUNTER})"))
-
-
-def customer_counter_deletion_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The customer counters that the cleanup would delete, by the customer that they count."""
-    stale = cleanup.stale_customer_counters(*_counters_and_counts(spark, input_dir))
-    return stale.select("counter_scope", "customer_id", "counted_customer_id").orderBy(
-        "counted_customer_id", "counter_scope", "customer_id"
-    )
-
-
-def space_counter_deletion_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The space counters that the cleanup would delete, by customer and by scope as text."""
-    stale = cleanup.stale_space_counters(*_counters_and_counts(spark, input_dir))
-    return stale.select(*plan.SPACE_COUNTER_KEY).orderBy(*plan.SPACE_COUNTER_KEY)
-
-
-def customer_counters_pruned(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The counter table as it would be if only the stale customer counters were deleted."""
-    counters, image_counts = _counters_and_counts(spark, input_dir)
-    return cleanup.without(counters, cleanup.stale_customer_counters(counters, image_counts))
-
-
-def space_counters_pruned(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The counter table as it would be if only the stale space counters were deleted."""
-    counters, image_counts = _counters_and_counts(spark, input_dir)
-    return cleanup.without(counters, cleanup.stale_space_counters(counters, image_counts))
-
-
 def missing_counters(spark: SparkSession, input_dir: str) -> DataFrame:
     """The space and customer counters that the images call for but the table lacks.
 
     The drift report starts from the stored counters, so it never shows these.
     """
-    counters, image_counts = _counters_and_counts(spark, input_dir)
+    counters, images = read_tables(spark, input_dir, ENTITY_COUNTERS, IMAGES)
+    levels = F.create_map(
+        F.lit(plan.SPACE_COUNTER), "space_id", F.lit(plan.CUSTOMER_COUNTER), F.lit(None)
+    )
     needed = (
-        image_counts.where("customer_id IS NOT NULL")
-        .selectExpr(
-            f"""stack(2, '{SPACE_COUNTER}', space_id, '{CUSTOMER_COUNTER}', NULL)
-                AS (counter_type, space_id)""",
+        plan.count_images(images.where(F.isnotnull("customer_id")))
+        .select(
+            F.explode(levels).alias("counter_type", "space_id"),
             "customer_id",
-            "image_count AS live_count",
+            F.col("image_count").alias("live_count"),
         )
-        .where(f"NOT ({IS_SPACE_COUNTER} AND space_id IS NULL)")
+        .where(plan.is_customer_counter() | F.isnotnull("space_id"))
+    )
+    stored = counted_as("stored")
+    for_spaces = placed(plan.space_counters(counters)).select("counter_type", *SPACE, stored)
+    for_customers = plan.readable_customer_counters(counters).select(
+        "counter_type", F.col(plan.COUNTED).alias("customer_id"), stored
     )
-    present = stack(
-        plan.numbered_space_counters(counters).select("counter_type", *SPACE),
-        plan.customer_counters(counters).selectExpr(
-            "counter_type", "counted_customer_id AS customer_id"
+    return (
+        sum_across(["counter_type", *SPACE], needed, for_spaces, for_customers)
+        .where(F.isnull("stored"))
+        .drop("stored")
+    )
+
+
+def unrepaired_counter_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The customer counters that still differ from their images after a recalculation, and why.
+
+    The rollup adds the ``imageless_value`` of space counters that have no images, misses the
+    ``spaceless_images``, and skips a customer without space counters. Running it again cannot
+    help with any of these.
+    """
+    counters, images = read_tables(spark, input_dir, ENTITY_COUNTERS, IMAGES)
+    scopes = sum_across(
+        plan.SPACE_COUNTER_KEY,
+        plan.count_images(images).select(
+            "customer_id", F.col("space_id").cast("string").alias("counter_scope"), "image_count"
         ),
-    ).withColumn("stored", F.lit(1))
-    return sum_across(["counter_type", *SPACE], needed, present).where("stored IS NULL").drop("stored")
+        counters.where(plan.is_space_counter()).drop("counter_type"),
+    )
+    has_space, images_here = F.isnotnull("counter_scope"), F.col("image_count")
+    customers = scopes.groupBy(F.col("customer_id").alias(plan.COUNTED)).agg(
+        F.bool_or(has_space).alias("is_rolled_up"),
+        F.sum(F.when(has_space, F.coalesce(images_here, "next_value"))).alias("rollup"),
+        F.sum(images_here).alias("live_count"),
+        F.sum(F.when(images_here.isNull(), F.col("next_value"))).alias("imageless_value"),
+        F.sum(F.when(~has_space, images_here)).alias("spaceless_images"),
+    )
+    amounts = ["live_count", "imageless_value", "spaceless_images"]
+    value = F.when(F.col("is_rolled_up"), F.col("rollup")).otherwise(F.col("next_value"))
+    return (
+        lookup(plan.readable_customer_counters(counters), customers, [plan.COUNTED])
+        .fillna({"is_rolled_up": False, **dict.fromkeys(amounts, 0)})
+        .select(
+            "counter_scope",
+            "customer_id",
+            plan.COUNTED,
+            value.alias("recalculated_value"),
+            *amounts,
+            "is_rolled_up",
+        )
+        .where(differs("recalculated_value", "live_count"))
+    )

@@ -2,45 +2,60 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueup.functions.times import days_between
 from trueup.options import DEFAULT_RUN_TIME
-from trueup.plans.drift import IS_DRIFTED, row_drift, space_drift
-from trueup.plans.storage import MEASURES, asset_measures, live_totals, space_rows
+from trueup.plans.drift import is_drifted, row_drift, space_drift
+from trueup.plans.measures import MEASURES, asset_facts, live_totals, space_facts, space_rows
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import ADJUNCTS, CUSTOMER_STORAGE, IMAGE_STORAGE, SPACE
 
 # The measures in the order of their characters in a signature.
 SIGNATURE = ("image_count", "image_size", "thumbnail_size", "adjunct_count", "adjunct_size")
 
-_AGE_BAND = """CASE
-    WHEN age_days IS NULL THEN 'never'
-    WHEN age_days < 7 THEN 'week'
-    WHEN age_days < 30 THEN 'month'
-    WHEN age_days < 90 THEN 'quarter'
-    ELSE 'older'
-END"""
-
 
 def _spaces(spark: SparkSession, input_dir: str) -> DataFrame:
     stored, assets = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE)
-    return space_drift(stored, asset_measures(assets))
+    return space_drift(stored, asset_facts(assets))
+
+
+def _positive_sum(amount: Column) -> Column:
+    return F.sum(F.greatest(amount, F.lit(0)))
+
+
+def _image_size_drift() -> Column:
+    return F.sum(F.abs("image_size_delta")).alias("image_size_drift")
+
+
+def _sign(delta: Column) -> Column:
+    return F.when(delta > 0, "+").when(delta < 0, "-").otherwise("=")
+
+
+def _age_band(days: Column) -> Column:
+    return (
+        F.when(days.isNull(), "never")
+        .when(days < 7, "week")
+        .when(days < 30, "month")
+        .when(days < 90, "quarter")
+        .otherwise("older")
+    )
 
 
 def drift_by_customer(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each customer's drift. Too high and too low are kept apart, so that they cannot cancel."""
+    images, size = F.col("image_count_delta"), F.col("image_size_delta")
     return (
         _spaces(spark, input_dir)
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS spaces"),
-            F.expr(f"count_if({IS_DRIFTED}) AS drifted_spaces"),
-            F.expr("sum(greatest(image_count_delta, 0)) AS images_overstated"),
-            F.expr("sum(greatest(-image_count_delta, 0)) AS images_understated"),
-            F.expr("sum(greatest(image_size_delta, 0)) AS bytes_overstated"),
-            F.expr("sum(greatest(-image_size_delta, 0)) AS bytes_understated"),
+            F.count("*").alias("spaces"),
+            F.count_if(is_drifted()).alias("drifted_spaces"),
+            _positive_sum(images).alias("images_overstated"),
+            _positive_sum(-images).alias("images_understated"),
+            _positive_sum(size).alias("bytes_overstated"),
+            _positive_sum(-size).alias("bytes_understated"),
         )
     )
 
@@ -49,13 +64,13 @@ def top_drifted_spaces(spark: SparkSession, input_dir: str, how_many: int = 100)
     """The spaces whose stored image bytes are furthest off, and their share of all such drift."""
     drifted = (
         _spaces(spark, input_dir)
-        .selectExpr(
+        .select(
             *SPACE,
-            "stored_image_size AS stored_bytes",
-            "live_image_size AS live_bytes",
-            "image_size_delta AS delta",
+            F.zeroifnull("stored_image_size").alias("stored_bytes"),
+            F.zeroifnull("live_image_size").alias("live_bytes"),
+            F.col("image_size_delta").alias("delta"),
         )
-        .where("delta <> 0")
+        .where(F.col("delta") != 0)
     )
     distance = F.abs("delta")
     worst_first = [distance.desc(), *SPACE]
@@ -77,17 +92,14 @@ def drift_signatures(spark: SparkSession, input_dir: str) -> DataFrame:
     insert too low, and a missed resize moves the sizes alone.
     """
     stored, *facts = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE, ADJUNCTS)
-    signs = ", ".join(
-        f"CASE WHEN {name}_delta > 0 THEN '+' WHEN {name}_delta < 0 THEN '-' ELSE '=' END"
-        for name in SIGNATURE
-    )
+    signature = F.concat(*(_sign(F.col(f"{name}_delta")) for name in SIGNATURE))
     return (
-        space_drift(stored, live_totals(*facts), MEASURES)
-        .groupBy(F.expr(f"concat({signs}) AS signature"))
+        space_drift(stored, live_totals(space_facts(*facts)), MEASURES)
+        .groupBy(signature.alias("signature"))
         .agg(
-            F.expr("count(*) AS spaces"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("sum(abs(image_size_delta)) AS image_size_drift"),
+            F.count("*").alias("spaces"),
+            F.count_distinct("customer_id").alias("customers"),
+            _image_size_drift(),
         )
     )
 
@@ -97,14 +109,14 @@ def drift_by_calculation_age(
 ) -> DataFrame:
     """How drift grows with the time since a space was last calculated, to choose a schedule."""
     stored, assets = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE)
+    rows, drifted = F.count("*"), F.count_if(is_drifted())
     return (
         row_drift(space_rows(stored), assets)
-        .withColumn("age_days", days_between("last_calculated", F.lit(run_time)))
-        .groupBy(F.expr(f"{_AGE_BAND} AS age_band"))
+        .groupBy(_age_band(days_between("last_calculated", F.lit(run_time))).alias("age_band"))
         .agg(
-            F.expr("count(*) AS space_rows"),
-            F.expr(f"count_if({IS_DRIFTED}) AS drifted_rows"),
-            F.expr(f"count_if({IS_DRIFTED}) / count(*) AS drifted_share"),
-            F.expr("sum(abs(image_size_delta)) AS image_size_drift"),
+            rows.alias("space_rows"),
+            drifted.alias("drifted_rows"),
+            (drifted / rows).alias("drifted_share"),
+            _image_size_drift(),
         )
     )

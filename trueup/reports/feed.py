@@ -1,17 +1,23 @@
-"""What the change feed says about daily usage, and where it has lost changes."""
+"""What the change feed says about daily usage, and how late and how complete it is."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trueup.functions.times import utc_date
+from trueup.functions.logic import any_of, differs, is_true
+from trueup.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between, utc_date
 from trueup.operators.ordered import with_previous
-from trueup.operators.totals import sum_across
+from trueup.operators.totals import counted_as, sum_across
 from trueup.plans.assets import placed
-from trueup.plans.feed import net_effects, once_each
-from trueup.sources.inputs import read_tables
+from trueup.plans.feed import is_change, net_effect, once_each
+from trueup.sources.inputs import read_table, read_tables
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, STORAGE_CHANGES
 
 
+def _state(change_id: Column, is_there: Column, sizes: Column) -> Column:
+    fields = change_id.alias("change_id"), is_there.alias("is_there"), sizes.alias("sizes")
+    return F.struct(*fields).alias("state")
+
+
 def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """The changes that do not follow from the state before them, so that one must have been lost.
 
@@ -19,77 +25,83 @@ def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     so one lost change gives one row.
     """
     changes, assets = read_tables(spark, input_dir, STORAGE_CHANGES, IMAGE_STORAGE)
-    copied = assets.selectExpr(
-        "asset_id",
-        f"""struct(
-            BIGINT(NULL) AS change_id, true AS is_there, struct({", ".join(SIZES)}) AS sizes
-        ) AS state""",
+    copied = _state(F.lit(None).cast("bigint"), F.lit(True), F.struct(*SIZES))
+    changed = _state(F.col("change_id"), ~is_change("delete"), F.col("new_sizes"))
+    steps = with_previous(
+        once_each(changes, "asset_id", is_change("insert").alias("inserts"), "old_sizes", changed),
+        ["asset_id"],
+        "change_id",
+        "state",
+        opening=assets.select("asset_id", copied),
+        spread_like=changes,
     )
-    steps = once_each(
-        changes,
-        "asset_id",
-        "change_type = 'insert' AS is_insert",
-        "old_sizes",
-        "struct(change_id, change_type <> 'delete' AS is_there, new_sizes AS sizes) AS state",
+    was_there = is_true("previous.is_there")
+    sizes_differ = any_of(differs(f"old_sizes.{size}", f"previous.sizes.{size}") for size in SIZES)
+    problem = (
+        F.when(F.col("inserts"), F.when(was_there, "already_exists"))
+        .when(~was_there, "not_there")
+        .when(sizes_differ, "sizes_differ")
     )
-    sizes_differ = " OR ".join(
-        f"old_sizes.{size} IS DISTINCT FROM previous.sizes.{size}" for size in SIZES
+    return steps.select(
+        "change_id",
+        "asset_id",
+        problem.alias("problem"),
+        F.col("previous.change_id").alias("previous_change_id"),
+    ).where(F.isnotnull("problem"))
+
+
+def change_feed_lag(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late and how often the changes of each UTC day arrived, and when the last one came.
+
+    It shows how long an incremental run has to wait before a day is complete.
+    """
+    changes = (
+        read_table(spark, input_dir, STORAGE_CHANGES)
+        .groupBy("change_id", "changed_at", "received_at")
+        .agg(F.count("*").alias("deliveries"))
     )
-    return (
-        with_previous(steps, ["asset_id"], "change_id", "state", opening=copied, spread_like=changes)
-        .selectExpr(
-            "change_id",
-            "asset_id",
-            f"""CASE
-                WHEN is_insert THEN IF(previous.is_there, 'already_exists', NULL)
-                WHEN previous.is_there IS NOT TRUE THEN 'not_there'
-                WHEN {sizes_differ} THEN 'sizes_differ'
-            END AS problem""",
-            "previous.change_id AS previous_change_id",
-        )
-        .where("problem IS NOT NULL")
+    lag = seconds_between("changed_at", "received_at")
+    return changes.groupBy(utc_date("changed_at").alias("change_date")).agg(
+        F.count("*").alias("changes"),
+        F.sum(F.col("deliveries") - 1).alias("repeated_deliveries"),
+        F.count_if(lag > SECONDS_PER_HOUR).alias("over_an_hour_late"),
+        F.count_if(lag > SECONDS_PER_DAY).alias("over_a_day_late"),
+        F.max(lag).alias("max_lag_seconds"),
+        F.max("received_at").alias("complete_at"),
     )
 
 
 def daily_storage_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each customer's images and bytes at the end of every day of the feed, quiet days included.
 
-    A customer is reduced to one row per day before anything is gathered, so the calendar bounds
-    the list of days, the maps and the window alike.
+    Balances are worked out only for the days on which a customer moves, and are then repeated up
+    to its next such day. The calendar bounds the list of days and the window alike.
     """
     assets, changes = map(placed, read_tables(spark, input_dir, IMAGE_STORAGE, STORAGE_CHANGES))
-    changes = changes.withColumn("usage_date", utc_date("changed_at"))
-    # The copied facts are the opening balance, and have no date.
+    day = utc_date("changed_at").alias("day")
+    net = net_effect("image_count").alias("images"), net_effect("image_size").alias("bytes")
+    # The copied facts are the opening balance. They have no day, and so come first.
     movements = sum_across(
-        ["customer_id", "usage_date"],
-        assets.selectExpr("customer_id", "1L AS image_count", "image_size"),
-        once_each(
-            changes, "customer_id", "usage_date", *net_effects("image_count", "image_size")
-        ).drop("change_id"),
-    ).selectExpr("customer_id", "usage_date", "struct(image_count, image_size) AS amounts")
-    customers = movements.groupBy("customer_id").agg(
-        F.expr("first(amounts) FILTER (WHERE usage_date IS NULL) AS opening"),
-        F.map_from_entries(
-            F.expr("collect_list(struct(usage_date, amounts)) FILTER (WHERE usage_date IS NOT NULL)")
-        ).alias("by_date"),
-    )
-    so_far = Window.partitionBy("customer_id").orderBy("usage_date")
-    return (
-        customers.withColumn("calendar", changes.select(F.collect_set("usage_date")).scalar())
-        .withColumn("usage_date", F.explode("calendar"))
-        .selectExpr(
-            "customer_id",
-            "usage_date",
-            "zeroifnull(by_date[usage_date].image_count) AS net_images",
-            "zeroifnull(by_date[usage_date].image_size) AS net_bytes",
-            "zeroifnull(opening.image_count) AS opening_images",
-            "zeroifnull(opening.image_size) AS opening_bytes",
-        )
-        .withColumns(
-            {
-                "closing_images": F.col("opening_images") + F.sum("net_images").over(so_far),
-                "closing_bytes": F.col("opening_bytes") + F.sum("net_bytes").over(so_far),
-            }
-        )
-        .drop("opening_images", "opening_bytes")
+        ["customer_id", "day"],
+        assets.select("customer_id", counted_as("images"), F.col("image_size").alias("bytes")),
+        once_each(changes, "customer_id", day, *net).drop("change_id"),
+    ).fillna(0)
+    in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"))
+    balances = movements.select(
+        "*",
+        F.lead("day").over(in_order).alias("next_day"),
+        F.sum("images").over(in_order).alias("closing_images"),
+        F.sum("bytes").over(in_order).alias("closing_bytes"),
+    ).withColumn("calendar", changes.select(F.sort_array(F.collect_set(day))).scalar())
+    start = F.coalesce(F.array_position("calendar", F.col("day")), F.lit(1))
+    end = F.coalesce(F.array_position("calendar", F.col("next_day")), F.size("calendar") + 1)
+    moves = F.col("usage_date") == F.col("day")
+    days_held = F.slice("calendar", start.cast("int"), (end - start).cast("int"))
+    return balances.withColumn("usage_date", F.explode(days_held)).select(
+        "customer_id",
+        "usage_date",
+        F.when(moves, F.col("images")).otherwise(0).alias("net_images"),
+        F.when(moves, F.col("bytes")).otherwise(0).alias("net_bytes"),
+        "closing_images",
+        "closing_bytes",
     )

@@ -18,9 +18,9 @@ def drift_metric_history(spark: SparkSession, input_dir: str) -> DataFrame:
         data_points(read_table(spark, input_dir, PUBLISHED_METRICS))
         .groupBy(*SERIES, utc_date("published_at").alias("metric_date"))
         .agg(
-            F.expr("count(*) AS data_points"),
-            F.expr("max(metric_value) AS max_value"),
-            F.expr("max_by(metric_value, published_at) AS latest_value"),
+            F.count("*").alias("data_points"),
+            F.max("metric_value").alias("max_value"),
+            F.max_by("metric_value", "published_at").alias("latest_value"),
         )
         .withColumn("week_average", F.avg("max_value").over(week))
     )
@@ -39,22 +39,22 @@ def missed_scheduled_runs(spark: SparkSession, input_dir: str) -> DataFrame:
             dimension(JOB_DIMENSION).alias("job_name"),
             utc_date("published_at").alias("run_date"),
         )
-        .where("job_name IS NOT NULL")
+        .where(F.isnotnull("job_name"))
     )
     in_order = Window.partitionBy("database_name", "job_name").orderBy("run_date")
+    latest_date = runs.select(F.max("run_date")).scalar()
     return (
         runs.distinct()
         .withColumn("next_run", F.lead("run_date").over(in_order))
-        .withColumn("latest_date", runs.select(F.max("run_date")).scalar())
-        .withColumn("last_missed", F.expr("coalesce(next_run - 1, latest_date)"))
-        .where("last_missed > run_date")
-        .selectExpr(
+        .withColumn("last_missed", F.coalesce(F.date_sub("next_run", 1), latest_date))
+        .where(F.col("last_missed") > F.col("run_date"))
+        .select(
             "database_name",
             "job_name",
-            "run_date + 1 AS first_missed",
+            F.date_add("run_date", 1).alias("first_missed"),
             "last_missed",
-            "datediff(last_missed, run_date) AS missed_days",
-            "next_run IS NULL AS still_missing",
+            F.datediff("last_missed", "run_date").alias("missed_days"),
+            F.isnull("next_run").alias("still_missing"),
         )
     )
 
@@ -71,11 +71,11 @@ def drift_metric_anomalies(
     return (
         with_median_and_spread(points, SERIES, "metric_value")
         .where(F.col("group_size") >= min_points)
-        .selectExpr(
+        .select(
             *points.columns,
-            "median AS usual_value",
-            "spread AS usual_spread",
-            "try_divide(metric_value - median, spread) AS score",
+            F.col("median").alias("usual_value"),
+            F.col("spread").alias("usual_spread"),
+            F.try_divide(F.col("metric_value") - F.col("median"), "spread").alias("score"),
         )
         .where(F.col("score") > max_score)
     )

@@ -1,18 +1,19 @@
 """What drift does to the quotas that are enforced on the stored totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.operators.joins import lookup
-from trueup.operators.totals import sum_across
 from trueup.plans.assets import placed
-from trueup.plans.storage import total_rows
+from trueup.plans.measures import total_rows
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE, STORAGE_POLICIES
 
 
-def _is_over(side: str) -> str:
-    return f"({side}_images > max_images OR {side}_bytes > max_image_bytes)"
+def _is_over(side: str) -> Column:
+    too_many = F.col(f"{side}_images") > F.col("max_images")
+    too_large = F.col(f"{side}_bytes") > F.col("max_image_bytes")
+    return too_many | too_large
 
 
 def quota_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,22 +25,24 @@ def quota_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     assets, stored, policies = read_tables(
         spark, input_dir, IMAGE_STORAGE, CUSTOMER_STORAGE, STORAGE_POLICIES
     )
-    usage = sum_across(
-        ["customer_id"],
-        placed(assets).selectExpr("customer_id", "1L AS live_images", "image_size AS live_bytes"),
+    usage = (
+        placed(assets)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("live_images"), F.sum("image_size").alias("live_bytes"))
     )
     limited = lookup(total_rows(stored), policies, ["storage_policy"], "inner").withColumnsRenamed(
         {"image_count": "stored_images", "image_size": "stored_bytes"}
     )
     figures = ["stored_images", "stored_bytes", "live_images", "live_bytes"]
-    verdict = f"""CASE
-        WHEN {_is_over("stored")} AND {_is_over("live")} THEN 'over'
-        WHEN {_is_over("stored")} THEN 'wrongly_blocked'
-        WHEN {_is_over("live")} THEN 'undetected'
-    END"""
+    stored_over, live_over = _is_over("stored"), _is_over("live")
+    verdict = (
+        F.when(stored_over & live_over, "over")
+        .when(stored_over, "wrongly_blocked")
+        .when(live_over, "undetected")
+    )
     return (
         lookup(limited, usage, ["customer_id"])
         .fillna(0, figures)
-        .select("customer_id", "storage_policy", *figures, F.expr(verdict).alias("verdict"))
-        .where("verdict IS NOT NULL")
+        .select("customer_id", "storage_policy", *figures, verdict.alias("verdict"))
+        .where(F.isnotnull("verdict"))
     )

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.operators.joins import with_presence
-from trueup.plans.drift import IS_DRIFTED, MAIN_MEASURES, row_drift
-from trueup.plans.storage import space_rows
+from trueup.plans.drift import is_drifted, row_drift
+from trueup.plans.measures import MAIN_MEASURES, space_rows
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE, SPACE
+from trueup.sources.scratch import checkpoint
 
 # Spaces are hashed into this many buckets. The number bounds what is broadcast.
 BUCKETS = 100_000
@@ -21,17 +22,17 @@ def sample_rows(stored_rows: DataFrame, fraction: float) -> DataFrame:
     """The sampled space rows, each with the number of its copies that were ``drawn``.
 
     Every row has the same chance, decided by a hash, so a retried task draws the same rows. The
-    hash is that of the space, which lets the facts be thinned out without a join. Only where a
+    hash is that of the space, which lets the facts be thinned out without a shuffle. Only where a
     space has differing rows do their values enter too, so that they are not drawn as one lump.
     """
-    variants = stored_rows.groupBy(*SPACE, *MAIN_MEASURES).agg(F.expr("count(*) AS copies"))
-    mixed = variants.groupBy(*SPACE).agg(F.expr("max(copies) < sum(copies) AS differs"))
+    variants = stored_rows.groupBy(*SPACE, *MAIN_MEASURES).agg(F.count("*").alias("copies"))
+    spaces = variants.groupBy(*SPACE).agg((F.max("copies") < F.sum("copies")).alias("varies"))
     lot = F.when(F.col("is_mixed"), _bucket(*SPACE, *MAIN_MEASURES)).otherwise(_bucket(*SPACE))
     drawn = F.floor(F.col("copies") * fraction + (lot + 0.5) / BUCKETS)
     return (
-        with_presence(variants, mixed.where("differs"), SPACE, "is_mixed")
+        with_presence(variants, spaces.where("varies"), SPACE, "is_mixed")
         .select(*SPACE, *MAIN_MEASURES, drawn.alias("drawn"))
-        .where("drawn > 0")
+        .where(F.col("drawn") > 0)
     )
 
 
@@ -42,20 +43,16 @@ def sampled_drift_estimate(spark: SparkSession, input_dir: str, fraction: float
     """
     stored, assets = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE)
     stored_rows = space_rows(stored)
-    sample = sample_rows(stored_rows, fraction)
+    sample = checkpoint(sample_rows(stored_rows, fraction))
     buckets = sample.select(_bucket(*SPACE).alias("bucket")).distinct()
     needed = assets.withColumn("bucket", _bucket(*SPACE)).join(
         F.broadcast(buckets), "bucket", "left_semi"
     )
-    return (
-        row_drift(sample, needed)
-        .selectExpr(
-            "zeroifnull(sum(drawn)) AS sampled_rows",
-            f"sum(IF({IS_DRIFTED}, drawn, 0)) / sum(drawn) AS drifted_share",
-        )
-        .select(
-            stored_rows.selectExpr("count(*)").scalar().alias("space_rows"),
-            "*",
-            F.expr("sqrt(drifted_share * (1 - drifted_share) / sampled_rows) AS standard_error"),
-        )
+    size = F.sum("drawn")
+    share = F.sum(F.when(is_drifted(), F.col("drawn")).otherwise(0)) / size
+    estimate = row_drift(sample, needed).agg(
+        F.zeroifnull(size).alias("sampled_rows"),
+        share.alias("drifted_share"),
+        F.sqrt(share * (1 - share) / size).alias("standard_error"),
     )
+    return estimate.select(stored_rows.select(F.count("*")).scalar().alias("space_rows"), "*")

@@ -1,68 +1,34 @@
-"""The storage job one step at a time, and what it changes without saying so in its report."""
-
-from datetime import datetime
+"""What the storage recalculation changes or leaves wrong without saying so in its report."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import lacking_keys, lookup
-from trueup.operators.reconcile import match
-from trueup.operators.totals import sum_across
-from trueup.options import DEFAULT_RUN_TIME
-from trueup.plans import storage as plan
-from trueup.plans.storage import IS_SPACE_ROW, IS_TOTAL_ROW, MEASURE_COLUMNS, MEASURES
+from trueup.functions.logic import all_of, differs
+from trueup.operators.joins import lookup, outer_lookup
+from trueup.operators.reconcile import prefixed
+from trueup.operators.totals import counted_as, sum_across
+from trueup.plans.drift import with_deltas
+from trueup.plans.measures import (
+    DEFAULT_POLICY,
+    MEASURE_COLUMNS,
+    MEASURES,
+    is_space_row,
+    is_total_row,
+    live_totals,
+    space_facts,
+    total_rows,
+)
+from trueup.plans.storage import has_drift
 from trueup.sources.inputs import read_table, read_tables
 from trueup.sources.schemas import ADJUNCTS, CUSTOMER_STORAGE, IMAGE_STORAGE, SPACE
 
 
-def _stored_and_live(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    stored, *facts = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE, ADJUNCTS)
-    return stored, plan.live_totals(*facts)
-
-
-def image_storage_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The four measures of every space that the storage facts give without the adjuncts."""
-    return plan.table_names(plan.asset_totals(read_table(spark, input_dir, IMAGE_STORAGE)))
-
-
-def fresh_space_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The five true measures of every space, from the facts alone."""
-    return plan.table_names(plan.live_totals(*read_tables(spark, input_dir, IMAGE_STORAGE, ADJUNCTS)))
-
-
-def customer_storage_upserted(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """The rows that the storage job would write for live spaces, changed or not."""
-    spaces = plan.recalculate_spaces(*_stored_and_live(spark, input_dir), run_time)
-    return plan.table_names(spaces.where("write_type <> 'zero'"), "write_type")
-
-
-def customer_storage_zeroed(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """The rows that the storage job would write for emptied spaces, changed or not."""
-    spaces = plan.recalculate_spaces(*_stored_and_live(spark, input_dir), run_time)
-    return plan.table_names(spaces.where("write_type = 'zero'"))
-
-
-def emptied_spaces(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The stored spaces without a measured asset, also those that already stand at zero."""
-    stored, assets = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE)
-    emptied = lacking_keys(plan.space_rows(stored).drop("storage_policy"), assets, SPACE)
-    holds_totals = " OR ".join(f"zeroifnull({name}) <> 0" for name in MEASURES)
-    return plan.table_names(emptied.withColumn("holds_totals", F.expr(holds_totals)), "holds_totals")
-
-
 def storage_policy_resets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The space rows whose policy the storage job would silently set back to the default."""
+    """The space rows whose policy the recalculation would silently set back to the default."""
     stored, assets = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE)
-    special = stored.where(
-        f"{IS_SPACE_ROW} AND storage_policy IS DISTINCT FROM '{plan.DEFAULT_POLICY}'"
-    )
-    return lookup(special, plan.asset_totals(assets), SPACE, "inner").selectExpr(
-        *SPACE, "storage_policy", "image_count AS storage_rows"
-    )
+    special = stored.where(is_space_row() & differs("storage_policy", F.lit(DEFAULT_POLICY)))
+    live = assets.groupBy(*SPACE).agg(F.count("*").alias("storage_rows"))
+    return lookup(special.select(*SPACE, "storage_policy"), live, SPACE, "inner")
 
 
 def customer_rollup_totals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,39 +37,47 @@ def customer_rollup_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     This reads no facts, so it is cheap enough to run at any time. All total rows equal a sum
     exactly if the least and the greatest of them do, which spares a join.
     """
-    columns = [name for name in CUSTOMER_STORAGE.columns if name in MEASURE_COLUMNS.values()]
-    space_sums = {name: f"sum({name}) FILTER (WHERE {IS_SPACE_ROW})" for name in columns}
-    in_step = " AND ".join(
-        f"{bound}(zeroifnull({name})) FILTER (WHERE {IS_TOTAL_ROW}) <=> zeroifnull({total})"
-        for name, total in space_sums.items()
-        for bound in ("min", "max")
+    in_space, in_total = is_space_row(), is_total_row()
+    columns = (name for name in CUSTOMER_STORAGE.columns if name in MEASURE_COLUMNS.values())
+    space_sums = {name: F.sum(F.when(in_space, F.col(name))) for name in columns}
+    in_step = all_of(
+        bound(F.when(in_total, F.zeroifnull(name))).eqNullSafe(F.zeroifnull(space_sum))
+        for name, space_sum in space_sums.items()
+        for bound in (F.min, F.max)
     )
     return (
         read_table(spark, input_dir, CUSTOMER_STORAGE)
         .groupBy("customer_id")
         .agg(
-            F.expr(f"count_if({IS_SPACE_ROW}) AS space_rows"),
-            *(F.expr(f"{total} AS {name}") for name, total in space_sums.items()),
-            F.expr(f"count_if({IS_TOTAL_ROW}) AS total_rows"),
-            F.expr(f"{in_step} AS in_step"),
+            F.count_if(in_space).alias("space_rows"),
+            *(space_sum.alias(name) for name, space_sum in space_sums.items()),
+            F.count_if(in_total).alias("total_rows"),
+            in_step.alias("in_step"),
         )
-        .where("space_rows > 0")
+        .where(F.col("space_rows") > 0)
     )
 
 
 def customer_total_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """The total rows that are wrong, and the customers that have assets but no total row.
 
-    The storage job corrects the former without a word and never creates the latter.
+    The recalculation corrects the former without a word and never creates the latter.
     """
-    stored, live = _stored_and_live(spark, input_dir)
-    customers = sum_across(["customer_id"], live.drop("space_id"))
+    stored, *facts = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE, ADJUNCTS)
+    totals = prefixed(total_rows(stored), "stored", MEASURES)
+    customers = sum_across(
+        ["customer_id"],
+        prefixed(live_totals(space_facts(*facts)), "live", MEASURES).drop("space_id"),
+        totals.select("customer_id", counted_as("total_rows")),
+    )
+    has_total_row = F.isnotnull("total_rows")
+    matched = outer_lookup(totals, customers, ["customer_id"], unmatched=~has_total_row)
     return (
-        match(plan.total_rows(stored), customers, ["customer_id"], MEASURES)
-        .selectExpr(
+        with_deltas(matched, MEASURES)
+        .where(~has_total_row | has_drift())
+        .select(
             "customer_id",
-            "is_stored AS has_total_row",
-            *(f"zeroifnull(stored_{m}) - zeroifnull(live_{m}) AS {m}_delta" for m in MEASURES),
+            has_total_row.alias("has_total_row"),
+            *(f"{name}_delta" for name in MEASURES),
         )
-        .where(f"NOT has_total_row OR {plan.HAS_DRIFT}")
     )

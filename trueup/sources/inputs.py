@@ -25,14 +25,10 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return map_together(spark, lambda table: read_table(spark, folder, table), tables)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """The table as a stream: the files it has now, then those that are added to it."""
     _check(spark, folder, table)
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; as a pattern it may also be a single file.
     return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}.parquet}}")
 

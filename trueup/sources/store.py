@@ -3,7 +3,7 @@
 Plain Parquet can be neither updated nor safely overwritten. So every write goes to a new folder,
 and a numbered manifest then names the folders that make up each table::
 
-    <store>/data/<table>-<id>/              written once and never changed
+    <store>/data/<number>-<table>-<id>/         written once and never changed
     <store>/versions/<number>/manifest.json
 
 The appearance of the manifest is the commit. Until then readers see the previous version, and a
@@ -13,38 +13,25 @@ stop leaves nothing but folders that no manifest names.
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from trueup.concurrency import map_together
-from trueup.operators.patches import REMOVED, Patch, apply_patch, combine_patches
+from trueup.operators.patches import Patch
 from trueup.sources.files import Files
-from trueup.sources.schemas import FLAG, Table
+from trueup.sources.parts import Layout, Parts
+from trueup.sources.schemas import Table
 from trueup.sources.scratch import Scratch, scratch_space
 
-MAX_PATCHES = 8
-
 
 class ConflictError(Exception):
     """Another run committed first, so this one worked from tables that are out of date."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The folders of a table: a full copy, and the patches made to it since, oldest first."""
-
-    schema: dict
-    base: str
-    keys: Sequence[str] = ()
-    patches: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
+@dataclass
 class Version:
     """All tables of a store at one moment.
 
@@ -65,13 +52,15 @@ class Version:
         return name in self.layouts
 
     def read(self, name: str) -> DataFrame:
-        return self.store.load(self.layouts[name])
+        if name not in self:
+            raise LookupError(f"version {self.number} of {self.store.folder} has no table {name}")
+        return self.store.parts.load(self.layouts[name])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table.name) if table.name in self else table.empty(self.store.spark)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Draft(Version):
     """The next version while it is being written. It can read its own writes; nobody else can."""
 
@@ -79,13 +68,13 @@ class Draft(Version):
 
     def write(self, **tables: DataFrame | Patch | None) -> None:
         """Write tables side by side: a DataFrame replaces, a patch amends, None leaves alone."""
+
+        def save(name: str) -> Layout:
+            prefix = f"{self.number}-{name}"
+            return self.store.parts.save(prefix, tables[name], self.layouts.get(name))
+
         names = [name for name, rows in tables.items() if rows is not None]
-        layouts = map_together(
-            self.store.spark,
-            lambda name: self.store.save(name, tables[name], self.layouts.get(name)),
-            names,
-        )
-        self.layouts.update(zip(names, layouts, strict=True))
+        self.layouts.update(zip(names, map_together(self.store.spark, save, names), strict=True))
         self.written.extend(names)
 
     def commit(self) -> Version:
@@ -99,25 +88,22 @@ class Store:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._files = Files(spark, folder)
+        self.parts = Parts(spark, self._files, f"{self.folder}/data")
+        self._newest = max(map(int, self._files.names(f"{self.folder}/versions")), default=0)
 
     def latest(self) -> Version:
-        numbers = map(int, self._files.names(f"{self.folder}/versions"))
-        return self.version(max(numbers, default=0))
+        return self.version(self._latest_number())
 
     def version(self, number: int) -> Version:
         if number == 0:
             return Version(self, 0, "", {}, [], {})
-        path = f"{self.folder}/versions/{number}/manifest.json"
-        manifest = json.loads(self._files.read_text(path))
+        manifest = json.loads(self._files.read_text(f"{self._path(number)}/manifest.json"))
         layouts = {name: Layout(**layout) for name, layout in manifest.pop("tables").items()}
         return Version(self, number, layouts=layouts, **manifest)
 
-    def history(self) -> Iterator[Version]:
-        """The committed versions, newest first."""
-        version = self.latest()
-        while version.number > 0:
-            yield version
-            version = self.version(version.number - 1)
+    def history(self, length: int) -> Iterator[Version]:
+        """The last ``length`` versions, newest first."""
+        return map(self.version, range(self._latest_number(), 0, -1)[:length])
 
     @contextmanager
     def draft(self, label: str) -> Iterator[Draft]:
@@ -134,42 +120,32 @@ class Store:
             "tables": {name: asdict(layout) for name, layout in draft.layouts.items()},
         }
         if not self._files.create_once(
-            f"{self.folder}/versions/{draft.number}",
+            self._path(draft.number),
             lambda folder: self._files.write_text(f"{folder}/manifest.json", json.dumps(manifest)),
         ):
             raise ConflictError(f"{self.folder} already has a version {draft.number}; run again")
         return self.version(draft.number)
 
-    def load(self, layout: Layout) -> DataFrame:
-        base = self._read(layout.base, StructType.fromJson(layout.schema))
-        return apply_patch(base, self._combined(layout), layout.keys) if layout.patches else base
-
-    def save(self, name: str, rows: DataFrame | Patch, old: Layout | None) -> Layout:
-        if not isinstance(rows, Patch):
-            return Layout(rows.schema.jsonValue(), self._write(name, rows))
-        if old is None:
-            return self.save(name, rows.rows, None)
-        patch = self._write(name, rows.entries())
-        layout = replace(old, keys=rows.keys, patches=[*old.patches, patch])
-        return layout if len(layout.patches) <= MAX_PATCHES else self._compact(name, layout)
-
-    def _compact(self, name: str, layout: Layout) -> Layout:
-        """Fold the patches into one. The base is rewritten only when they have outgrown it."""
-        if sum(map(self._size, layout.patches)) < self._size(layout.base):
-            return replace(layout, patches=[self._write(name, self._combined(layout))])
-        return self.save(name, self.load(layout), None)
-
-    def _combined(self, layout: Layout) -> DataFrame:
-        schema = StructType.fromJson(layout.schema).add(REMOVED, FLAG)
-        return combine_patches([self._read(patch, schema) for patch in layout.patches], layout.keys)
-
-    def _read(self, part: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"data/{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
-
-    def _size(self, part: str) -> int:
-        return self._files.size(f"{self.folder}/{part}")
+    def unused_folders(self, kept_versions: int) -> list[str]:
+        """The data folders that neither the last ``kept_versions`` nor a running draft need.
+
+        Nothing is deleted here: how long readers may hold on to a version is the owner's call.
+        """
+        kept = list(self.history(kept_versions))
+        newest = max((version.number for version in kept), default=0)
+        layouts = (layout for version in kept for layout in version.layouts.values())
+        used = {part for layout in layouts for part in layout.parts}
+        return sorted(
+            f"{self.parts.folder}/{part}"
+            for part in self._files.names(self.parts.folder)
+            if part not in used and int(part.partition("-")[0]) <= newest
+        )
+
+    def _latest_number(self) -> int:
+        # A stream adds a version per batch, so they are listed once and only probed for after.
+        while self._files.exists(self._path(self._newest + 1)):
+            self._newest += 1
+        return self._newest
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/versions/{number}"

@@ -8,12 +8,12 @@ from trueup.operators.patches import Patch
 from trueup.plans.assets import hosted_adjuncts, placed, unplaced
 from trueup.sources.schemas import ADJUNCTS, SPACE
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 
 def _apply(draft: Draft, new_counts: DataFrame) -> None:
     counts = draft.scratch.keep(new_counts)
-    quarantined = unplaced(counts).selectExpr("unreadable.*", "hosted_adjuncts AS copies")
+    quarantined = unplaced(counts).select("unreadable.*", F.col("hosted_adjuncts").alias("copies"))
     draft.write(
         counts=Patch(placed(counts).drop("unreadable"), SPACE),
         quarantined_adjuncts=Patch(quarantined, ADJUNCTS.columns),
@@ -21,7 +21,7 @@ def _apply(draft: Draft, new_counts: DataFrame) -> None:
 
 
 def stream_hosted_adjuncts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count the hosted adjuncts of each space, and quarantine those with an unreadable id.
 
@@ -33,6 +33,6 @@ def stream_hosted_adjuncts(
     counts = (
         hosted_adjuncts(run.stream(ADJUNCTS))
         .groupBy(*SPACE, unreadable.alias("unreadable"))
-        .agg(F.expr("count(*) AS hosted_adjuncts"), F.expr("max(created_at) AS newest_created_at"))
+        .agg(F.count("*").alias("hosted_adjuncts"), F.max("created_at").alias("newest_created_at"))
     )
     return run.follow(counts, _apply, "update").read("counts")

@@ -9,7 +9,7 @@ from trueup.operators.spans import extend_spans
 from trueup.plans.series import SERIES, with_database
 from trueup.sources.schemas import DATE, LONG, PUBLISHED_METRICS, TEXT, Table, struct
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 DAYS_TO_ALARM = 3
 
@@ -32,44 +32,36 @@ _KEY = (*SERIES, "first_date")
 
 
 def _as_spans(streaks: DataFrame) -> DataFrame:
-    return streaks.selectExpr(
-        *SERIES, "unix_date(first_date) AS first", "unix_date(last_date) AS last", "peak_value"
-    )
+    first, last = F.unix_date("first_date"), F.unix_date("last_date")
+    return streaks.select(*SERIES, first.alias("first"), last.alias("last"), "peak_value")
 
 
 def _as_streaks(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr(
+    first_date = F.date_from_unix_date("first")
+    return spans.select(
         *SERIES,
-        "date_from_unix_date(first) AS first_date",
-        "date_from_unix_date(last) AS last_date",
-        f"date_from_unix_date(first + {DAYS_TO_ALARM - 1}) AS alarm_date",
+        first_date.alias("first_date"),
+        F.date_from_unix_date("last").alias("last_date"),
+        F.date_add(first_date, DAYS_TO_ALARM - 1).alias("alarm_date"),
         "peak_value",
     )
 
 
 def _apply(draft: Draft, breaches: DataFrame) -> None:
-    single_days = breaches.selectExpr(
-        *SERIES, "day AS first_date", "day AS last_date", "metric_value AS peak_value"
-    )
-    spans = extend_spans(
-        _as_spans(draft.read_or_empty(STREAKS)),
-        _as_spans(single_days),
-        SERIES,
-        1,
-        F.expr("max(peak_value) AS peak_value"),
-    )
-    reopened, streaks = map(_as_streaks, spans)
-    draft.write(
-        streaks=Patch(streaks, _KEY, reopened),
-        alarms=Patch(streaks.where("alarm_date <= last_date"), _KEY, reopened),
-    )
+    peak = F.max("peak_value").alias("peak_value")
+    days = draft.scratch.keep(breaches.groupBy(*SERIES, "first_date").agg(peak))
+    new = _as_spans(days.withColumn("last_date", F.col("first_date")))
+    known = _as_spans(draft.read_or_empty(STREAKS))
+    reopened, streaks = map(_as_streaks, extend_spans(known, new, SERIES, 1, peak))
+    alarms = streaks.where(F.col("alarm_date") <= F.col("last_date"))
+    draft.write(streaks=Patch(streaks, _KEY, reopened), alarms=Patch(alarms, _KEY, reopened))
 
 
 def stream_drift_alarms(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    pace: Pace | None = None,
+    pace: Pace = CATCH_UP,
     threshold: int = 0,
 ) -> DataFrame:
     """One alarm per streak of three or more days on which a metric exceeded the ``threshold``.
@@ -78,9 +70,10 @@ def stream_drift_alarms(
     turns up later.
     """
     run = StreamRun("stream_drift_alarms", spark, input_dir, output_dir, pace)
+    value = F.col("metric_value")
     breaches = (
         with_database(run.stream(PUBLISHED_METRICS))
-        .where(F.col("metric_value") > threshold)
-        .select(*SERIES, utc_date("published_at").alias("day"), "metric_value")
+        .where(value > threshold)
+        .select(*SERIES, utc_date("published_at").alias("first_date"), value.alias("peak_value"))
     )
     return run.follow(breaches, _apply).read_or_empty(ALARMS)

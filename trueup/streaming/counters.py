@@ -9,7 +9,7 @@ from trueup.plans import counters as plan
 from trueup.plans.assets import placed
 from trueup.sources.schemas import ENTITY_COUNTERS, IMAGES
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 
 def _open(draft: Draft, counters: DataFrame) -> None:
@@ -17,17 +17,17 @@ def _open(draft: Draft, counters: DataFrame) -> None:
 
 
 def _apply(draft: Draft, new_counts: DataFrame) -> None:
-    recounted = draft.scratch.keep(plan.new_table(plan.live_space_counters(new_counts)))
+    recounted = draft.scratch.keep(plan.live_space_counters(new_counts))
     counters = draft.read(ENTITY_COUNTERS.name)
-    siblings = having_keys(counters.where(plan.IS_SPACE_COUNTER), recounted, ["customer_id"]).join(
-        recounted, list(plan.SPACE_COUNTER_KEY), "left_anti"
-    )
+    same_customer = having_keys(counters.where(plan.is_space_counter()), recounted, ["customer_id"])
+    siblings = same_customer.join(recounted, list(plan.SPACE_COUNTER_KEY), "left_anti")
     customers = plan.roll_up_customers(counters, stack(recounted, siblings)).where("has_children")
-    draft.write(entity_counters=Patch(stack(recounted, plan.new_table(customers)), plan.COUNTER_KEY))
+    moved = stack(recounted, plan.new_table(customers))
+    draft.write(entity_counters=Patch(moved, plan.COUNTER_KEY))
 
 
 def stream_entity_counters(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Set the counter of each space to the number of its streamed images, and sum up its customer.
 

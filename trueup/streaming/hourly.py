@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from trueup.functions.times import SECONDS_PER_HOUR, seconds_between, utc_hour
 from trueup.operators.patches import Patch
-from trueup.plans.feed import net_effects, once_each
+from trueup.plans.feed import is_change, net_effect, once_each
 from trueup.sources.schemas import STORAGE_CHANGES
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 _KEY = ("customer_id", "hour_start")
 
@@ -18,7 +18,7 @@ def _apply(draft: Draft, hours: DataFrame) -> None:
 
 
 def stream_hourly_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count each customer's changes and net bytes by the UTC hour in which they happened.
 
@@ -33,14 +33,14 @@ def stream_hourly_changes(
         .withColumn("is_late", seconds_between("changed_at", "received_at") > SECONDS_PER_HOUR)
     )
     hours = (
-        once_each(changes, *_KEY, "change_type", "is_late", *net_effects("image_size"))
+        once_each(changes, *_KEY, "change_type", "is_late", net_effect("image_size"))
         .groupBy(*_KEY)
         .agg(
-            F.expr("count_if(change_type = 'insert') AS inserts"),
-            F.expr("count_if(change_type = 'update') AS updates"),
-            F.expr("count_if(change_type = 'delete') AS deletes"),
-            F.expr("sum(image_size) AS net_bytes"),
-            F.expr("count_if(is_late) AS late_changes"),
+            F.count_if(is_change("insert")).alias("inserts"),
+            F.count_if(is_change("update")).alias("updates"),
+            F.count_if(is_change("delete")).alias("deletes"),
+            F.sum("image_size").alias("net_bytes"),
+            F.count_if("is_late").alias("late_changes"),
         )
     )
     return run.follow(hours, _apply, "update").read("hours")

@@ -1,17 +1,18 @@
 """Keeping a mirror of the storage facts current from the change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trueup.operators.patches import Patch
 from trueup.plans.feed import final_states
 from trueup.sources.schemas import IMAGE_STORAGE, STORAGE_CHANGES
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 
 def _open(draft: Draft, assets: DataFrame) -> None:
-    unchanged = assets.selectExpr("*", "false AS is_deleted", "BIGINT(NULL) AS last_change_id")
-    draft.write(mirror=unchanged.drop("last_checked"))
+    unchanged = {"is_deleted": F.lit(False), "last_change_id": F.lit(None).cast("bigint")}
+    draft.write(mirror=assets.drop("last_checked").withColumns(unchanged))
 
 
 def _apply(draft: Draft, states: DataFrame) -> None:
@@ -19,7 +20,7 @@ def _apply(draft: Draft, states: DataFrame) -> None:
 
 
 def stream_storage_mirror(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Mirror every asset as its change with the highest id left it.
 

@@ -14,8 +14,8 @@ from trueup.operators.ordered import with_running_total
 from trueup.operators.patches import Patch
 from trueup.operators.totals import stack
 from trueup.plans.assets import placed
-from trueup.plans.feed import NET_EFFECT
-from trueup.plans.storage import total_rows
+from trueup.plans.feed import net_effect
+from trueup.plans.measures import total_rows
 from trueup.sources.schemas import (
     CUSTOMER_STORAGE,
     IMAGE_STORAGE,
@@ -27,7 +27,7 @@ from trueup.sources.schemas import (
     struct,
 )
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 LEDGER = Table("ledger", struct(change_id=LONG, customer_id=LONG, changed_at=TIME, net_bytes=LONG))
 
@@ -56,23 +56,35 @@ def _open(draft: Draft, assets: DataFrame, stored: DataFrame, policies: DataFram
         )
         .groupBy("customer_id")
         .agg(
-            F.expr("min(max_image_bytes) AS limit_bytes"),
-            F.expr("zeroifnull(sum(image_size)) AS used_bytes"),
+            F.min("max_image_bytes").alias("limit_bytes"),
+            F.zeroifnull(F.sum("image_size")).alias("used_bytes"),
         )
-        .where("limit_bytes IS NOT NULL")
+        .where(F.isnotnull("limit_bytes"))
     )
 
 
 def _changes_to_play(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each arrival once, and the known changes that come after an arrival of their customer."""
-    earliest = arrived.groupBy("customer_id").agg(F.expr("min(change_id) AS earliest"))
+    change_id = F.col("change_id")
+    earliest = arrived.groupBy("customer_id").agg(F.min(change_id).alias("earliest"))
     # The bound over all customers reaches the scan, which then skips the older ledger files.
-    recent = ledger.where(F.col("change_id") >= earliest.select(F.min("earliest")).scalar())
-    overtaken = lookup(recent, earliest, _CUSTOMER, "inner").where("change_id >= earliest")
+    recent = ledger.where(change_id >= earliest.select(F.min("earliest")).scalar())
+    overtaken = lookup(recent, earliest, _CUSTOMER, "inner").where(change_id >= F.col("earliest"))
     return (
-        stack(arrived, overtaken.withColumn("is_known", F.lit(True)))
+        stack(overtaken.withColumn("is_known", F.lit(True)), arrived)
         .groupBy(*LEDGER.columns)
-        .agg(F.expr("count(is_known) = 0 AS is_new"))
+        .agg((F.count("is_known") == 0).alias("is_new"))
+    )
+
+
+def _crossings(played: DataFrame, rewound: DataFrame) -> DataFrame:
+    after, limit = F.col("running_total"), F.col("limit_bytes")
+    before = after - F.col("net_bytes")
+    return (
+        with_running_total(played, _CUSTOMER, "change_id", "net_bytes", opening=rewound)
+        .where((before <= limit) & (limit < after))
+        .withColumns({"bytes_before": before, "bytes_after": after})
+        .select(*ALERTS.columns)
     )
 
 
@@ -81,31 +93,26 @@ def _apply(draft: Draft, changes: DataFrame) -> None:
     played = draft.scratch.keep(
         _changes_to_play(draft.read_or_empty(LEDGER), having_keys(changes, accounts, _CUSTOMER))
     )
+    is_new, net, used = F.col("is_new"), F.col("net_bytes"), F.col("used_bytes")
     moved = played.groupBy("customer_id").agg(
-        F.expr("sum(IF(is_new, net_bytes, 0)) AS new_bytes"),
-        F.expr("sum(IF(is_new, 0, net_bytes)) AS known_bytes"),
+        F.sum(F.when(is_new, net).otherwise(0)).alias("new_bytes"),
+        F.sum(F.when(is_new, 0).otherwise(net)).alias("known_bytes"),
     )
-    balances = accounts.join(moved, _CUSTOMER).selectExpr(
+    balances = accounts.join(moved, _CUSTOMER).select(
         "customer_id",
         "limit_bytes",
-        "used_bytes + new_bytes AS used_bytes",
-        "used_bytes - known_bytes AS opening_bytes",
-    )
-    crossings = (
-        lookup(with_running_total(played, _CUSTOMER, "change_id", "net_bytes"), balances, _CUSTOMER)
-        .withColumn("bytes_after", F.expr("opening_bytes + running_total"))
-        .withColumn("bytes_before", F.expr("bytes_after - net_bytes"))
-        .where("bytes_before <= limit_bytes AND limit_bytes < bytes_after")
+        (used + F.col("new_bytes")).alias("used_bytes"),
+        (used - F.col("known_bytes")).alias("running_total"),
     )
     draft.write(
-        accounts=Patch(balances.drop("opening_bytes"), _CUSTOMER),
-        ledger=Patch(played.where("is_new").select(*LEDGER.columns)),
-        alerts=Patch(crossings.select(*ALERTS.columns), ["change_id"], played.where("NOT is_new")),
+        accounts=Patch(balances.drop("running_total"), _CUSTOMER),
+        ledger=Patch(played.where(is_new).select(*LEDGER.columns)),
+        alerts=Patch(_crossings(played, balances), ["change_id"], played.where(~is_new)),
     )
 
 
 def stream_quota_crossings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """One alert per change that lifts a customer's image bytes from within its limit to above it.
 
@@ -114,8 +121,8 @@ def stream_quota_crossings(
     run = StreamRun("stream_quota_crossings", spark, input_dir, output_dir, pace)
     changes = (
         placed(run.stream(STORAGE_CHANGES))
-        .withColumn("net_bytes", F.expr(NET_EFFECT["image_size"]))
-        .where("net_bytes <> 0")
+        .withColumn("net_bytes", net_effect("image_size"))
+        .where(F.col("net_bytes") != 0)
         .select(*LEDGER.columns)
     )
     run.start_from(_open, IMAGE_STORAGE, CUSTOMER_STORAGE, STORAGE_POLICIES)

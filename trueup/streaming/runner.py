@@ -1,48 +1,59 @@
 """Running a stream into a store, so that every batch is committed whole and exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trueup.session import set_if_open
 from trueup.sources.inputs import read_tables, stream_table
 from trueup.sources.schemas import Table
 from trueup.sources.scratch import output_folder
 from trueup.sources.store import Draft, Store, Version
 
+log = logging.getLogger(__name__)
+
 # State grows with the keys seen, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+ApplyBatch = Callable[[Draft, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: The most files of a table in one batch; by default all that are waiting.
+        files_per_batch: The most files of a table in one batch. A longer backlog is worked off
+            in several batches, so that a stop loses only part of the work.
         interval: How often to look for new files, such as ``"1 minute"``. Without it, the stream
             takes what is there and stops, which suits a scheduler.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
 
 
+CATCH_UP = Pace()
+
+
 class StreamRun:
     """One run of the stream whose tables and checkpoint lie in ``<output_dir>/<name>``."""
 
     def __init__(
-        self, name: str, spark: SparkSession, input_dir: str, output_dir: str | None, pace: Pace | None
+        self, name: str, spark: SparkSession, input_dir: str, output_dir: str | None, pace: Pace
     ):
         self._spark = spark
         self._input_dir = input_dir
-        self._pace = pace or Pace()
+        self._pace = pace
         self._store = Store(spark, f"{output_folder(spark, output_dir)}/{name}")
 
     def stream(self, table: Table) -> DataFrame:
@@ -55,13 +66,14 @@ class StreamRun:
                 build(draft, *read_tables(self._spark, self._input_dir, *tables))
             draft.commit()
 
-    def follow(
-        self, rows: DataFrame, apply: Callable[[Draft, DataFrame], None], mode: str = "append"
-    ) -> Version:
-        """Commit what ``apply`` writes for each batch of ``rows``, until the stream ends."""
+    def follow(self, rows: DataFrame, apply: ApplyBatch, mode: str = "append") -> Version:
+        """Commit what ``apply`` writes for each batch of ``rows``, until the stream ends.
+
+        If ``rows`` has state, ``apply`` must compute its batch exactly once.
+        """
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _unless_set(self._spark, _STATE_SETTINGS):
+        with _state_settings(self._spark):
             query = (
                 rows.writeStream.outputMode(mode)
                 .option("checkpointLocation", f"{self._store.folder}/checkpoint")
@@ -75,15 +87,14 @@ class StreamRun:
             query.stop()
         return self._store.latest()
 
-    def _commit(
-        self, batch: DataFrame, number: int, apply: Callable[[Draft, DataFrame], None]
-    ) -> None:
+    def _commit(self, batch: DataFrame, number: int, apply: ApplyBatch) -> None:
         last = self._store.latest().notes.get("batch", -1)
         if number == last + 1:
             with self._store.draft(f"batch-{number}") as draft:
                 draft.notes["batch"] = number
                 apply(draft, batch)
             draft.commit()
+            log.info("batch %d is version %d of %s", number, draft.number, self._store.folder)
         elif number == last:
             # Stopped between our commit and Spark's. Only Spark's state still lacks this batch.
             batch.write.format("noop").mode("append").save()
@@ -94,13 +105,11 @@ class StreamRun:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves open, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need not outlast the start."""
+    applied = set_if_open(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

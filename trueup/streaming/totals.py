@@ -6,41 +6,48 @@ from pyspark.sql import functions as F
 from trueup.operators.joins import having_keys
 from trueup.operators.patches import Patch
 from trueup.operators.reconcile import roll_up
-from trueup.operators.totals import stack, sum_across, sums
-from trueup.plans import storage as plan
+from trueup.operators.totals import counted_as, stack, sum_across, sums
 from trueup.plans.assets import placed
-from trueup.plans.feed import net_effects, once_each
+from trueup.plans.feed import net_effect, once_each
+from trueup.plans.measures import (
+    ASSET_MEASURES,
+    DEFAULT_POLICY,
+    MEASURES,
+    space_rows,
+    table_names,
+    total_rows,
+)
 from trueup.sources.schemas import CUSTOMER_STORAGE, SPACE, STORAGE_CHANGES
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
-_SUMMED = (*plan.MEASURES, "changes_applied")
+_SUMMED = (*MEASURES, "changes_applied")
 
 
 def _open(draft: Draft, stored: DataFrame) -> None:
-    draft.write(customer_storage=stored.selectExpr("*", "0L AS changes_applied"))
+    draft.write(customer_storage=stored.withColumn("changes_applied", F.lit(0).cast("bigint")))
 
 
 def _apply(draft: Draft, effects: DataFrame) -> None:
     moved = draft.scratch.keep(sum_across(SPACE, effects.drop("change_id")))
     stored = having_keys(draft.read(CUSTOMER_STORAGE.name), moved, ["customer_id"])
-    stored_spaces = plan.space_rows(stored)
+    stored_spaces = space_rows(stored)
     spaces = (
         stack(having_keys(stored_spaces, moved, SPACE), moved)
         .groupBy(*SPACE)
         .agg(
             *sums(_SUMMED),
-            F.expr(f"coalesce(min(storage_policy), '{plan.DEFAULT_POLICY}') AS storage_policy"),
-            F.expr("max(last_calculated) AS last_calculated"),
+            F.coalesce(F.min("storage_policy"), F.lit(DEFAULT_POLICY)).alias("storage_policy"),
+            F.max("last_calculated").alias("last_calculated"),
         )
     )
-    totals = roll_up(plan.total_rows(stored), stack(stored_spaces, moved), "customer_id", _SUMMED)
-    rows = plan.table_names(stack(spaces, totals), "changes_applied")
+    totals = roll_up(total_rows(stored), stack(stored_spaces, moved), "customer_id", _SUMMED)
+    rows = table_names(stack(spaces, totals), "changes_applied")
     draft.write(customer_storage=Patch(rows, SPACE))
 
 
 def stream_storage_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Add each change to its space's stored totals, and return the spaces that have had any.
 
@@ -49,9 +56,11 @@ def stream_storage_totals(
     """
     run = StreamRun("stream_storage_totals", spark, input_dir, output_dir, pace)
     effects = once_each(
-        placed(run.stream(STORAGE_CHANGES)), *SPACE, *net_effects(*plan.ASSET_MEASURES)
-    ).selectExpr("*", "0L AS adjunct_count", "1L AS changes_applied")
+        placed(run.stream(STORAGE_CHANGES)), *SPACE, *map(net_effect, ASSET_MEASURES)
+    ).select("*", F.lit(0).alias("adjunct_count"), counted_as("changes_applied"))
     run.start_from(_open, CUSTOMER_STORAGE)
-    spaces = plan.space_rows(run.follow(effects, _apply).read(CUSTOMER_STORAGE.name))
-    changed = spaces.where("changes_applied > 0").select(*SPACE, *plan.ASSET_MEASURES, "changes_applied")
-    return plan.table_names(changed, "changes_applied")
+    spaces = space_rows(run.follow(effects, _apply).read(CUSTOMER_STORAGE.name))
+    changed = spaces.where(F.col("changes_applied") > 0)
+    return table_names(
+        changed.select(*SPACE, *ASSET_MEASURES, "changes_applied"), "changes_applied"
+    )

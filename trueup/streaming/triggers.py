@@ -10,7 +10,7 @@ from trueup.plans.assets import placed
 from trueup.plans.feed import once_each
 from trueup.sources.schemas import LONG, SPACE, STORAGE_CHANGES, TIME, Table, struct
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 QUIET_MICROS = 30 * 60 * MICROS_PER_SECOND
 
@@ -28,37 +28,31 @@ TRIGGERS = Table(
 
 
 def _as_spans(bursts: DataFrame) -> DataFrame:
-    return bursts.selectExpr(
-        *SPACE, "unix_micros(burst_start) AS first", "unix_micros(burst_end) AS last", "changes"
-    )
+    first, last = F.unix_micros("burst_start"), F.unix_micros("burst_end")
+    return bursts.select(*SPACE, first.alias("first"), last.alias("last"), "changes")
 
 
 def _as_triggers(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr(
+    return spans.select(
         *SPACE,
-        "timestamp_micros(first) AS burst_start",
-        "timestamp_micros(last) AS burst_end",
+        F.timestamp_micros("first").alias("burst_start"),
+        F.timestamp_micros("last").alias("burst_end"),
         "changes",
-        f"timestamp_micros(last + {QUIET_MICROS}) AS recalculate_at",
+        F.timestamp_micros(F.col("last") + QUIET_MICROS).alias("recalculate_at"),
     )
 
 
 def _apply(draft: Draft, changes: DataFrame) -> None:
-    single_changes = draft.scratch.keep(changes.select(*SPACE, "changed_at")).selectExpr(
-        *SPACE, "changed_at AS burst_start", "changed_at AS burst_end", "1L AS changes"
-    )
-    reopened, bursts = extend_spans(
-        _as_spans(draft.read_or_empty(TRIGGERS)),
-        _as_spans(single_changes),
-        SPACE,
-        QUIET_MICROS,
-        F.expr("sum(changes) AS changes"),
-    )
-    draft.write(triggers=Patch(_as_triggers(bursts), [*SPACE, "burst_start"], _as_triggers(reopened)))
+    moments = draft.scratch.keep(changes.select(*SPACE, F.unix_micros("changed_at").alias("first")))
+    new = moments.withColumns({"last": F.col("first"), "changes": F.lit(1)})
+    known = _as_spans(draft.read_or_empty(TRIGGERS))
+    spans = extend_spans(known, new, SPACE, QUIET_MICROS, F.sum("changes").alias("changes"))
+    reopened, bursts = map(_as_triggers, spans)
+    draft.write(triggers=Patch(bursts, [*SPACE, "burst_start"], reopened))
 
 
 def stream_recalculation_triggers(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Group each space's changes into bursts, which end after half an hour without a change.
 

@@ -5,15 +5,26 @@ asset occurs once in each stream, so it can be forgotten as soon as both sides h
 Only the assets that still wait for their other side are kept.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trueup.functions.logic import filled
 from trueup.functions.times import SECONDS_PER_HOUR, seconds_between
 from trueup.operators.patches import Patch
 from trueup.operators.totals import stack
-from trueup.sources.schemas import FLAG, IMAGE_STORAGE, IMAGES, LONG, SPACE, TEXT, TIME, Table, struct
+from trueup.sources.schemas import (
+    FLAG,
+    IMAGE_STORAGE,
+    IMAGES,
+    LONG,
+    SPACE,
+    TEXT,
+    TIME,
+    Table,
+    struct,
+)
 from trueup.sources.store import Draft
-from trueup.streaming.runner import Pace, StreamRun
+from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 FINDINGS = Table(
     "findings", struct(asset_id=TEXT, customer_id=LONG, space_id=LONG, created_at=TIME, reason=TEXT)
@@ -33,17 +44,14 @@ WAITING = Table(
 )
 
 
-def _findings(assets: DataFrame) -> DataFrame:
-    reason = (
-        F.when(F.isnull("has_record"), "no_record")
+def _reason() -> Column:
+    """Why an asset is a finding, or null. One that has no creation time is none."""
+    return (
+        F.when(F.isnull("created_at"), None)
+        .when(F.isnull("has_record"), "no_record")
         .when(F.isnull("last_checked"), "no_time")
         .when(seconds_between("created_at", "last_checked") > SECONDS_PER_HOUR, "late")
     )
-    return (
-        assets.withColumn("reason", reason)
-        .where("created_at IS NOT NULL AND reason IS NOT NULL")
-        .select(*FINDINGS.columns)
-    )
 
 
 def _apply(draft: Draft, sightings: DataFrame) -> None:
@@ -53,17 +61,24 @@ def _apply(draft: Draft, sightings: DataFrame) -> None:
         .withColumn("was_waiting", F.lit(True))
     )
     details = (F.max(name).alias(name) for name in awaited.columns if name != "asset_id")
-    assets = draft.scratch.keep(stack(sightings, awaited).groupBy("asset_id").agg(*details))
-    one_sided = assets.where("has_image IS NULL OR has_record IS NULL").select(*WAITING.columns)
-    outdated = assets.where("was_waiting")
+    waits, was_waiting = ~filled("has_image", "has_record"), F.col("was_waiting")
+    is_finding = F.isnotnull("reason")
+    notable = draft.scratch.keep(
+        stack(awaited, sightings)
+        .groupBy("asset_id")
+        .agg(*details)
+        .withColumn("reason", _reason())
+        .where(waits | was_waiting | is_finding)
+    )
+    outdated = notable.where(was_waiting)
     draft.write(
-        waiting=Patch(one_sided, ["asset_id"], outdated),
-        findings=Patch(_findings(assets), ["asset_id"], outdated),
+        waiting=Patch(notable.where(waits).select(*WAITING.columns), ["asset_id"], outdated),
+        findings=Patch(notable.where(is_finding).select(*FINDINGS.columns), ["asset_id"], outdated),
     )
 
 
 def stream_unmeasured_images(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """List the images that have no sizes, or got them more than an hour after their creation.
 
@@ -71,8 +86,9 @@ def stream_unmeasured_images(
     record arrives.
     """
     run = StreamRun("stream_unmeasured_images", spark, input_dir, output_dir, pace)
+    seen = F.lit(True)
     sightings = stack(
-        run.stream(IMAGES).selectExpr("asset_id", *SPACE, "created_at", "true AS has_image"),
-        run.stream(IMAGE_STORAGE).selectExpr("asset_id", "last_checked", "true AS has_record"),
+        run.stream(IMAGES).select("asset_id", *SPACE, "created_at", seen.alias("has_image")),
+        run.stream(IMAGE_STORAGE).select("asset_id", "last_checked", seen.alias("has_record")),
     )
     return run.follow(sightings, _apply).read_or_empty(FINDINGS)
