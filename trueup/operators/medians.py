@@ -40,9 +40,7 @@ def _describe(
     return with_median(rows, keys, "spread").drop("_value")
 
 
-def with_median_and_spread(
-    rows: DataFrame, keys: Sequence[str], value: str, small_group: int = SMALL_GROUP
-) -> DataFrame:
+def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add each key's ``group_size``, ``median`` and median absolute deviation, ``spread``.
 
     Most groups share one shuffle. A group that outweighs an average shuffle partition is not
@@ -53,7 +51,7 @@ def with_median_and_spread(
     keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
     total, largest = sizes.agg(F.sum("group_size"), F.max("group_size")).fillna(0).first()
-    limit = max(small_group, total / shuffle_partitions(rows.sparkSession))
+    limit = max(SMALL_GROUP, total / shuffle_partitions(rows.sparkSession))
 
     def describe_small(small: DataFrame) -> DataFrame:
         sized = small.withColumn("group_size", F.count("*").over(Window.partitionBy(*keys)))

@@ -18,6 +18,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
 
 from trueup.concurrency import map_together
+from trueup.sources.files import Files
 from trueup.sources.schemas import INT, LONG, TIME, Table
 
 # Stored type and declared type of the conversions that lose nothing. Zoneless times are UTC.
 _WIDENINGS = ((INT, LONG), (TimestampNTZType(), TIME))
 
+# By default a stream skips a new file that is dated over a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 class InputError(Exception):
     """An input table is missing, or does not fit its declared schema."""
@@ -18,7 +22,7 @@ class InputError(Exception):
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The files that the table has now, read against its declared schema."""
     _check(spark, folder, table)
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+    return _declared(spark.read.schema(table.schema).parquet(table_path(folder, table)), table)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -28,9 +32,12 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """The table as a stream: the files it has now, then those that are added to it."""
     _check(spark, folder, table)
+    path = table_path(folder, table)
+    if not Files(spark, path).is_folder(path):
+        # A stream takes a single file only as the match of a pattern.
+        path = path.removesuffix(".parquet") + "{.parquet}"
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder; as a pattern it may also be a single file.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}.parquet}}")
+    return _declared(reader.option("maxFileAge", _ANY_AGE).parquet(path), table)
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -55,6 +62,11 @@ def schema_problems(found: DataType, declared: DataType, name: str) -> list[str]
     return [f"{name} is {found.simpleString()}, not {declared.simpleString()}"]
 
 
+def _declared(rows: DataFrame, table: Table) -> DataFrame:
+    """A partitioned folder puts its partition columns last, whether they are declared or not."""
+    return rows if rows.columns == table.columns else rows.select(*table.columns)
+
+
 def _check(spark: SparkSession, folder: str, table: Table) -> None:
     """Fail on a missing column, which Parquet would otherwise read as nulls without a word."""
     try:

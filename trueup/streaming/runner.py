@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
 
@@ -107,9 +110,10 @@ class StreamRun:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast the start."""
-    applied = set_if_open(spark, _STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    with _STARTING:
+        applied = set_if_open(spark, _STATE_SETTINGS)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import having_keys
+from trueup.operators.joins import having_keys, lookup
 from trueup.operators.patches import Patch
-from trueup.operators.reconcile import roll_up
 from trueup.operators.totals import counted_as, stack, sum_across, sums
 from trueup.plans.assets import placed
 from trueup.plans.feed import net_effect, once_each
@@ -21,6 +20,7 @@ from trueup.sources.schemas import CUSTOMER_STORAGE, SPACE, STORAGE_CHANGES
 from trueup.sources.store import Draft
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
+_CUSTOMER = ["customer_id"]
 _SUMMED = (*MEASURES, "changes_applied")
 
 
@@ -28,12 +28,10 @@ def _open(draft: Draft, stored: DataFrame) -> None:
     draft.write(customer_storage=stored.withColumn("changes_applied", F.lit(0).cast("bigint")))
 
 
-def _apply(draft: Draft, effects: DataFrame) -> None:
-    moved = draft.scratch.keep(sum_across(SPACE, effects.drop("change_id")))
-    stored = having_keys(draft.read(CUSTOMER_STORAGE.name), moved, ["customer_id"])
-    stored_spaces = space_rows(stored)
-    spaces = (
-        stack(having_keys(stored_spaces, moved, SPACE), moved)
+def _moved_spaces(stored: DataFrame, moved: DataFrame) -> DataFrame:
+    """One row per space that moved. Its stored rows, if it has several, become one."""
+    return (
+        stack(having_keys(space_rows(stored), moved, SPACE), moved)
         .groupBy(*SPACE)
         .agg(
             *sums(_SUMMED),
@@ -41,9 +39,20 @@ def _apply(draft: Draft, effects: DataFrame) -> None:
             F.max("last_calculated").alias("last_calculated"),
         )
     )
-    totals = roll_up(total_rows(stored), stack(stored_spaces, moved), "customer_id", _SUMMED)
-    rows = table_names(stack(spaces, totals), "changes_applied")
-    draft.write(customer_storage=Patch(rows, SPACE))
+
+
+def _moved_totals(stored: DataFrame, moved: DataFrame) -> DataFrame:
+    """The total rows of the customers that moved, summed anew from all their spaces."""
+    spaces = stack(having_keys(space_rows(stored), moved, _CUSTOMER), moved)
+    customers = sum_across(_CUSTOMER, spaces.select(*_CUSTOMER, *_SUMMED))
+    return lookup(total_rows(stored).drop(*_SUMMED), customers, _CUSTOMER, "inner")
+
+
+def _apply(draft: Draft, effects: DataFrame) -> None:
+    moved = draft.scratch.keep(sum_across(SPACE, effects.drop("change_id")))
+    stored = draft.read(CUSTOMER_STORAGE.name)
+    rows = stack(_moved_spaces(stored, moved), _moved_totals(stored, moved))
+    draft.write(customer_storage=Patch(table_names(rows, "changes_applied"), SPACE))
 
 
 def stream_storage_totals(
