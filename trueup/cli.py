@@ -12,6 +12,7 @@ from trueup.database.connection import Database
 from trueup.database.recalculation import recalculate_database
 from trueup.jobs.cleanup import clean_up
 from trueup.jobs.schedule import RECALCULATIONS, scheduled_run
+from trueup.models.drift_risk import drift_risks
 from trueup.options import Options
 from trueup.session import job_session
 from trueup.sources.store import Store
@@ -48,6 +49,10 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return catalog.JOBS[args.name](spark, args.input, args.output, _options(args))
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return drift_risks(spark, args.input, args.output, _options(args))
+
+
 def _rehearse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return catalog.REHEARSALS[args.name](spark, args.input, args.output)
 
@@ -153,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "run a stream", _takes_name(catalog.STREAMS), *commits)
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, metavar="N")
+    add("score", _score, "score the stored spaces with the saved drift risk model", *commits)
     add("rehearse", _rehearse, "run a drill or a replay", _takes_name(catalog.REHEARSALS), *commits)
     read = add("read", _read, "read a committed table", _takes_store, _gives_rows)
     read.add_argument("table")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trueup.jobs.runner import Job, Run
+from trueup.operators.hints import in_full_files
 from trueup.operators.totals import stack
 from trueup.options import DEFAULTS, Options
 from trueup.plans.export import bad_lines, good_lines, last_listing, parse_lines
@@ -16,7 +17,7 @@ def _load(draft: Draft, _: Options, lines: DataFrame) -> None:
     if "assets" in draft:
         good = stack(draft.read("assets"), good)
         bad = stack(draft.read("quarantined_lines"), bad).distinct()
-    draft.write(assets=last_listing(good), quarantined_lines=bad)
+    draft.write(assets=last_listing(good), quarantined_lines=in_full_files(bad))
 
 
 LOAD = Job("storage_export_load", [STORAGE_EXPORT], _load)

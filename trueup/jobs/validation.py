@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trueup.jobs import counters, storage
 from trueup.jobs.runner import Job, Run
+from trueup.operators.hints import in_full_files
 from trueup.options import DEFAULTS, Options
 from trueup.plans.validation import offences, tally
 from trueup.sources.store import Draft
@@ -13,7 +14,7 @@ INPUTS = (*counters.INPUTS, *storage.INPUTS)
 
 def _validate(draft: Draft, _: Options, *inputs: DataFrame) -> None:
     tables = {table.name: rows for table, rows in zip(INPUTS, inputs, strict=True)}
-    draft.write(offending_rows=offences(tables))
+    draft.write(offending_rows=in_full_files(offences(tables)))
     draft.write(report=tally(tables, draft.read("offending_rows")))
 
 

@@ -1,4 +1,4 @@
-"""Projections that the optimizer would otherwise make expensive."""
+"""Steps that leave the result alone, and only steer how Spark arrives at it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(parsed)))
+
+
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """For writing a few rows out of very many, which would leave a tiny file per input split."""
+    return rows.hint("rebalance")

@@ -49,3 +49,11 @@ def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     """All ``rows``, with a ``flag`` that tells whether their key occurs in ``other``."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, present, keys).fillna(False, flag)
+
+
+def not_before(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is at least its smallest value in ``other``.
+
+    The bound reaches the scan, so a join with recent rows skips the older files of a history.
+    """
+    return rows.where(F.col(column) >= other.select(F.min(column)).scalar())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trueup.functions.identifiers import customer_in_id, space_in_id
 from trueup.functions.logic import filled, is_true
-from trueup.operators.projection import with_parsed
+from trueup.operators.hints import with_parsed
 from trueup.sources.schemas import SPACE
 
 # Nearly every id starts like this, and is then sure to be readable.

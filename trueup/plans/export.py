@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trueup.functions.delimited import field_value, read_utc_time, split_fields
 from trueup.functions.identifiers import read_integer
-from trueup.operators.projection import with_parsed
+from trueup.operators.hints import with_parsed
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, SPACE, STORAGE_EXPORT
 
 LINE_KEY = ("file_name", "line_number")

@@ -26,12 +26,8 @@ def net_effect(measure: str) -> Column:
 
 
 def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
-    """``change_id`` and the given ``columns``, for each change once.
-
-    Projecting first keeps the shuffle narrow. A stream remembers nothing but the ids.
-    """
-    rows = changes.select("change_id", *columns)
-    return rows.dropDuplicates(["change_id"]) if rows.isStreaming else rows.distinct()
+    """``change_id`` and ``columns`` for each change once. Only these are shuffled."""
+    return changes.select("change_id", *columns).distinct()
 
 
 def final_states(changes: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trueup.operators.hints import with_parsed
+
 # The names of the dimensions that every metric is published with.
 DATABASE_DIMENSION = "DATABASE_NAME"
 VERSION_DIMENSION = "APP_VERSION"
@@ -19,7 +21,7 @@ def dimension(name: str) -> Column:
 
 def with_database(metrics: DataFrame) -> DataFrame:
     """The metrics that name their database, with ``database_name``."""
-    named = metrics.withColumn("database_name", dimension(DATABASE_DIMENSION))
+    named = with_parsed(metrics, database_name=dimension(DATABASE_DIMENSION))
     return named.where(F.isnotnull("database_name"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueup.functions.times import utc_date
+from trueup.operators.hints import with_parsed
 from trueup.operators.medians import with_median_and_spread
 from trueup.plans.series import JOB_DIMENSION, SERIES, data_points, dimension, with_database
 from trueup.sources.inputs import read_table
@@ -32,21 +33,18 @@ def missed_scheduled_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     A job that dies raises no drift alarm, so silence needs a report of its own. A job is
     expected daily from its first run up to the latest day on which any job published.
     """
+    metrics = with_database(read_table(spark, input_dir, PUBLISHED_METRICS))
+    in_order = Window.partitionBy("database_name", "job_name").orderBy("run_date")
     runs = (
-        with_database(read_table(spark, input_dir, PUBLISHED_METRICS))
-        .select(
-            "database_name",
-            dimension(JOB_DIMENSION).alias("job_name"),
-            utc_date("published_at").alias("run_date"),
-        )
+        with_parsed(metrics, job_name=dimension(JOB_DIMENSION))
         .where(F.isnotnull("job_name"))
+        .select("database_name", "job_name", utc_date("published_at").alias("run_date"))
+        .distinct()
+        .withColumn("next_run", F.lead("run_date").over(in_order))
     )
-    in_order = Window.partitionBy("database_name", "job_name").orderBy("run_date")
-    latest_date = runs.select(F.max("run_date")).scalar()
+    latest_date = runs.where(F.isnull("next_run")).select(F.max("run_date")).scalar()
     return (
-        runs.distinct()
-        .withColumn("next_run", F.lead("run_date").over(in_order))
-        .withColumn("last_missed", F.coalesce(F.date_sub("next_run", 1), latest_date))
+        runs.withColumn("last_missed", F.coalesce(F.date_sub("next_run", 1), latest_date))
         .where(F.col("last_missed") > F.col("run_date"))
         .select(
             "database_name",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trueup.functions.times import utc_date
 from trueup.operators.patches import Patch
-from trueup.operators.spans import extend_spans
+from trueup.operators.spans import extend_spans, merge_spans
 from trueup.plans.series import SERIES, with_database
 from trueup.sources.schemas import DATE, LONG, PUBLISHED_METRICS, TEXT, Table, struct
 from trueup.sources.store import Draft
@@ -49,8 +49,7 @@ def _as_streaks(spans: DataFrame) -> DataFrame:
 
 def _apply(draft: Draft, breaches: DataFrame) -> None:
     peak = F.max("peak_value").alias("peak_value")
-    days = draft.scratch.keep(breaches.groupBy(*SERIES, "first_date").agg(peak))
-    new = _as_spans(days.withColumn("last_date", F.col("first_date")))
+    new = draft.scratch.keep(merge_spans(breaches, SERIES, 1, peak))
     known = _as_spans(draft.read_or_empty(STREAKS))
     reopened, streaks = map(_as_streaks, extend_spans(known, new, SERIES, 1, peak))
     alarms = streaks.where(F.col("alarm_date") <= F.col("last_date"))
@@ -70,10 +69,10 @@ def stream_drift_alarms(
     turns up later.
     """
     run = StreamRun("stream_drift_alarms", spark, input_dir, output_dir, pace)
-    value = F.col("metric_value")
+    day, value = F.unix_date(utc_date("published_at")), F.col("metric_value")
     breaches = (
         with_database(run.stream(PUBLISHED_METRICS))
         .where(value > threshold)
-        .select(*SERIES, utc_date("published_at").alias("first_date"), value.alias("peak_value"))
+        .select(*SERIES, day.alias("first"), day.alias("last"), value.alias("peak_value"))
     )
     return run.follow(breaches, _apply).read_or_empty(ALARMS)

@@ -4,17 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions.times import SECONDS_PER_HOUR, seconds_between, utc_hour
+from trueup.operators.joins import having_keys, not_before
 from trueup.operators.patches import Patch
-from trueup.plans.feed import is_change, net_effect, once_each
-from trueup.sources.schemas import STORAGE_CHANGES
+from trueup.operators.totals import sum_across
+from trueup.plans.feed import is_change, net_effect
+from trueup.sources.schemas import LONG, STORAGE_CHANGES, TIME, Table, struct
 from trueup.sources.store import Draft
+from trueup.streaming.deliveries import take_unseen
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
+HOURS = Table(
+    "hours",
+    struct(
+        customer_id=LONG,
+        hour_start=TIME,
+        inserts=LONG,
+        updates=LONG,
+        deletes=LONG,
+        net_bytes=LONG,
+        late_changes=LONG,
+    ),
+)
+
 _KEY = ("customer_id", "hour_start")
 
 
-def _apply(draft: Draft, hours: DataFrame) -> None:
-    draft.write(hours=Patch(hours, _KEY))
+def _apply(draft: Draft, changes: DataFrame) -> None:
+    unseen = take_unseen(draft, changes)
+    recent = not_before(draft.read_or_empty(HOURS), unseen, "hour_start")
+    draft.write(hours=Patch(sum_across(_KEY, having_keys(recent, unseen, _KEY), unseen), _KEY))
 
 
 def stream_hourly_changes(
@@ -26,21 +44,21 @@ def stream_hourly_changes(
     also counted as late: a sign of how far the streamed totals lag behind.
     """
     run = StreamRun("stream_hourly_changes", spark, input_dir, output_dir, pace)
+    counted = {
+        "inserts": is_change("insert"),
+        "updates": is_change("update"),
+        "deletes": is_change("delete"),
+        "late_changes": seconds_between("changed_at", "received_at") > SECONDS_PER_HOUR,
+    }
     changes = (
         run.stream(STORAGE_CHANGES)
-        .where("customer_id IS NOT NULL")
-        .withColumn("hour_start", utc_hour("changed_at"))
-        .withColumn("is_late", seconds_between("changed_at", "received_at") > SECONDS_PER_HOUR)
-    )
-    hours = (
-        once_each(changes, *_KEY, "change_type", "is_late", net_effect("image_size"))
-        .groupBy(*_KEY)
-        .agg(
-            F.count_if(is_change("insert")).alias("inserts"),
-            F.count_if(is_change("update")).alias("updates"),
-            F.count_if(is_change("delete")).alias("deletes"),
-            F.sum("image_size").alias("net_bytes"),
-            F.count_if("is_late").alias("late_changes"),
+        .where(F.isnotnull("customer_id"))
+        .select(
+            "change_id",
+            "customer_id",
+            utc_hour("changed_at").alias("hour_start"),
+            net_effect("image_size").alias("net_bytes"),
+            *(applies.cast("int").alias(name) for name, applies in counted.items()),
         )
     )
-    return run.follow(hours, _apply, "update").read("hours")
+    return run.follow(changes, _apply).read_or_empty(HOURS)

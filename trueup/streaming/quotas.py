@@ -9,7 +9,7 @@ the alerts on the way. When changes arrive in order, nothing is played twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import having_keys, lookup
+from trueup.operators.joins import having_keys, lookup, not_before
 from trueup.operators.ordered import with_running_total
 from trueup.operators.patches import Patch
 from trueup.operators.totals import stack
@@ -67,8 +67,7 @@ def _changes_to_play(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each arrival once, and the known changes that come after an arrival of their customer."""
     change_id = F.col("change_id")
     earliest = arrived.groupBy("customer_id").agg(F.min(change_id).alias("earliest"))
-    # The bound over all customers reaches the scan, which then skips the older ledger files.
-    recent = ledger.where(change_id >= earliest.select(F.min("earliest")).scalar())
+    recent = not_before(ledger, arrived, "change_id")
     overtaken = lookup(recent, earliest, _CUSTOMER, "inner").where(change_id >= F.col("earliest"))
     return (
         stack(overtaken.withColumn("is_known", F.lit(True)), arrived)

@@ -7,7 +7,7 @@ from trueup.operators.joins import having_keys, lookup
 from trueup.operators.patches import Patch
 from trueup.operators.totals import counted_as, stack, sum_across, sums
 from trueup.plans.assets import placed
-from trueup.plans.feed import net_effect, once_each
+from trueup.plans.feed import net_effect
 from trueup.plans.measures import (
     ASSET_MEASURES,
     DEFAULT_POLICY,
@@ -18,6 +18,7 @@ from trueup.plans.measures import (
 )
 from trueup.sources.schemas import CUSTOMER_STORAGE, SPACE, STORAGE_CHANGES
 from trueup.sources.store import Draft
+from trueup.streaming.deliveries import take_unseen
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 _CUSTOMER = ["customer_id"]
@@ -49,7 +50,7 @@ def _moved_totals(stored: DataFrame, moved: DataFrame) -> DataFrame:
 
 
 def _apply(draft: Draft, effects: DataFrame) -> None:
-    moved = draft.scratch.keep(sum_across(SPACE, effects.drop("change_id")))
+    moved = draft.scratch.keep(sum_across(SPACE, take_unseen(draft, effects)))
     stored = draft.read(CUSTOMER_STORAGE.name)
     rows = stack(_moved_spaces(stored, moved), _moved_totals(stored, moved))
     draft.write(customer_storage=Patch(table_names(rows, "changes_applied"), SPACE))
@@ -64,9 +65,13 @@ def stream_storage_totals(
     totals start with stays in them: this spares recalculations, and does not replace them.
     """
     run = StreamRun("stream_storage_totals", spark, input_dir, output_dir, pace)
-    effects = once_each(
-        placed(run.stream(STORAGE_CHANGES)), *SPACE, *map(net_effect, ASSET_MEASURES)
-    ).select("*", F.lit(0).alias("adjunct_count"), counted_as("changes_applied"))
+    effects = placed(run.stream(STORAGE_CHANGES)).select(
+        "change_id",
+        *SPACE,
+        *map(net_effect, ASSET_MEASURES),
+        F.lit(0).alias("adjunct_count"),
+        counted_as("changes_applied"),
+    )
     run.start_from(_open, CUSTOMER_STORAGE)
     spaces = space_rows(run.follow(effects, _apply).read(CUSTOMER_STORAGE.name))
     changed = spaces.where(F.col("changes_applied") > 0)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from trueup.functions.times import MICROS_PER_SECOND
 from trueup.operators.patches import Patch
 from trueup.operators.spans import extend_spans
+from trueup.operators.totals import counted_as
 from trueup.plans.assets import placed
-from trueup.plans.feed import once_each
 from trueup.sources.schemas import LONG, SPACE, STORAGE_CHANGES, TIME, Table, struct
 from trueup.sources.store import Draft
+from trueup.streaming.deliveries import take_unseen
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
 
 QUIET_MICROS = 30 * 60 * MICROS_PER_SECOND
@@ -43,8 +44,10 @@ def _as_triggers(spans: DataFrame) -> DataFrame:
 
 
 def _apply(draft: Draft, changes: DataFrame) -> None:
-    moments = draft.scratch.keep(changes.select(*SPACE, F.unix_micros("changed_at").alias("first")))
-    new = moments.withColumns({"last": F.col("first"), "changes": F.lit(1)})
+    moment = F.unix_micros("changed_at")
+    new = take_unseen(draft, changes).select(
+        *SPACE, moment.alias("first"), moment.alias("last"), counted_as("changes")
+    )
     known = _as_spans(draft.read_or_empty(TRIGGERS))
     spans = extend_spans(known, new, SPACE, QUIET_MICROS, F.sum("changes").alias("changes"))
     reopened, bursts = map(_as_triggers, spans)
@@ -60,5 +63,5 @@ def stream_recalculation_triggers(
     a late change reopens just the bursts next to it, and may unite two of them.
     """
     run = StreamRun("stream_recalculation_triggers", spark, input_dir, output_dir, pace)
-    changes = once_each(placed(run.stream(STORAGE_CHANGES)), *SPACE, "changed_at")
+    changes = placed(run.stream(STORAGE_CHANGES)).select("change_id", *SPACE, "changed_at")
     return run.follow(changes, _apply).read_or_empty(TRIGGERS)
