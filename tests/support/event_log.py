@@ -1,7 +1,7 @@
 """What Spark really did, as its event log records it."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,15 +21,19 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 
 @dataclass
 class Work:
-    """The plan operators used, the rows read from files, and those shuffled to each task."""
+    """The plan operators used, the rows read from files, and what each stage did."""
 
     operators: set[str] = field(default_factory=set)
     rows_read: int = 0
+    runs_by_stage: Counter[int] = field(default_factory=Counter)
     shuffled_by_stage: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def add(self, event: dict) -> None:
         if "sparkPlanInfo" in event:
             self.operators.update(_operators(event["sparkPlanInfo"]))
+        elif event["Event"] == "SparkListenerStageSubmitted":
+            # A stage that runs again may get a new number, but ends in the same RDD.
+            self.runs_by_stage[event["Stage Info"]["RDD Info"][0]["RDD ID"]] += 1
         elif metrics := event.get("Task Metrics"):
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]

@@ -141,7 +141,9 @@ class OddTables:
     def _change(self, change_id: int) -> dict:
         kind = self._sometimes("Delete", self._pick("insert", "update", "update", "delete"), 0.03)
         at = self._time(self._sometimes(-30_000, self._pick(0, 0, 1, 2, 7, 9), 0.02))
-        return self._keys(self._pick(*list(self._assets)[-60:])) | {
+        newcomer = {"asset_id": "77/1/new", "customer_id": 77, "space_id": 1}
+        keys = self._keys(self._pick(*list(self._assets)[-60:]))
+        return self._sometimes(newcomer, keys, 0.02) | {
             "change_id": change_id,
             "change_type": kind,
             "old_sizes": None if kind == "insert" else self._sometimes(None, self._sizes()),

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from numpy.random import default_rng
 
 from tests.support.comparing import by_sql
 
@@ -34,11 +35,33 @@ _REPLACEMENTS = {
     "lineitem": "if(copy = 0, 1, l_orderkey * 3 + copy) AS l_orderkey",
 }
 
+_REPEATED_ROWS = {
+    "adjuncts": "origin_url <> ''",
+    "customer_storage": "space_id IS NOT NULL AND total_size_of_stored_images < 0",
+    "storage_changes": "change_type = 'insert' AND customer_id + space_id IS NOT NULL",
+    "published_metrics": "metric_value > 0 AND len(dimensions) = 3",
+}
+
+
+def _write(folder: Path, name: str, statement: str, source_dir: str) -> None:
+    rows = by_sql(statement, source_dir)
+    shuffled = rows.take(default_rng(0).permutation(rows.num_rows))
+    pq.write_table(shuffled, folder / f"{name}.parquet", row_group_size=rows.num_rows // 32 + 1)
+
 
 def write_skewed_tables(folder: Path, source_dir: str) -> str:
     for name, replacements in _REPLACEMENTS.items():
         copies = f"SELECT *, row_number() OVER () AS serial FROM {name}, range(3) AS copies(copy)"
         skewed = f"SELECT * EXCLUDE (copy, serial) REPLACE ({replacements}) FROM ({copies})"
-        shuffled = by_sql(f"{skewed} ORDER BY hash(serial)", source_dir)
-        pq.write_table(shuffled, folder / f"{name}.parquet", shuffled.num_rows // 32 + 1)
+        _write(folder, name, skewed, source_dir)
+    return str(folder)
+
+
+def write_repetitive_tables(folder: Path, source_dir: str) -> str:
+    """Where a table may repeat rows, a third of it are exact copies of one row."""
+    for name in _REPLACEMENTS:
+        row = f"FROM {name} WHERE {_REPEATED_ROWS.get(name, 'false')} LIMIT 1"
+        half = f"FROM {name} QUALIFY row_number() OVER () % 2 = 0"
+        copies = f"SELECT repeated.* FROM ({row}) repeated, ({half})"
+        _write(folder, name, f"FROM {name} UNION ALL {copies}", source_dir)
     return str(folder)

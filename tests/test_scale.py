@@ -4,16 +4,17 @@ Spark's size thresholds are turned down, so that it plans the small tables as it
 """
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.comparing import assert_same_table, by_sql
+from tests.support.comparing import assert_as_defined
 from tests.support.event_log import event_log_settings, recorded_work
 from tests.support.sessions import local_session
-from tests.support.skewed_tables import write_skewed_tables
+from tests.support.skewed_tables import write_repetitive_tables, write_skewed_tables
+from tests.support.tables import add_file, change
 from trueup.catalog import EVERYTHING
-from trueup.definitions import definition
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -25,6 +26,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.shuffle.compress": "false",
+    "spark.stage.maxConsecutiveAttempts": "30",
 }
 
 DOES_NOT_SCALE = re.compile("Cartesian|NestedLoop|Python|Pandas|InMemory")
@@ -45,6 +47,19 @@ def skewed_dir(tmp_path_factory, large_sample_dir):
     return write_skewed_tables(tmp_path_factory.mktemp("skewed"), large_sample_dir)
 
 
+@pytest.fixture(scope="module")
+def repetitive_dir(tmp_path_factory, large_sample_dir):
+    return write_repetitive_tables(tmp_path_factory.mktemp("repetitive"), large_sample_dir)
+
+
+def assert_right_and_balanced(spark, name, input_dir):
+    with recorded_work(spark) as work:
+        assert_as_defined(name, EVERYTHING[name](spark, input_dir), input_dir)
+    stages = [tasks for tasks in work.shuffled_by_stage.values() if sum(tasks) >= TELLING_ROWS]
+    assert max(max(tasks) / sum(tasks) for tasks in stages) < 0.2
+    assert not list(filter(DOES_NOT_SCALE.search, work.operators))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -65,12 +80,12 @@ def skewed_dir(tmp_path_factory, large_sample_dir):
     ],
 )
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, skewed_dir, name):
-    with recorded_work(spark) as work:
-        result = EVERYTHING[name](spark, skewed_dir).toArrow()
-    stages = [tasks for tasks in work.shuffled_by_stage.values() if sum(tasks) >= TELLING_ROWS]
-    assert max(max(tasks) / sum(tasks) for tasks in stages) < 0.2
-    assert not list(filter(DOES_NOT_SCALE.search, work.operators))
-    assert_same_table(result, by_sql(definition(name), skewed_dir))
+    assert_right_and_balanced(spark, name, skewed_dir)
+
+
+@pytest.mark.parametrize("name", ["change_feed_gaps", "stream_hourly_changes"])
+def test_copies_of_one_row_do_not_meet_in_one_task(spark, repetitive_dir, name):
+    assert_right_and_balanced(spark, name, repetitive_dir)
 
 
 def test_a_plain_window_would_not_pass(spark, skewed_dir):
@@ -96,6 +111,7 @@ def test_totals_that_are_used_twice_are_computed_once(spark, sample_dir, name, s
     with recorded_work(spark) as work:
         EVERYTHING[name](spark, sample_dir).toArrow()
     sizes = {table: pq.read_metadata(f"{sample_dir}/{table}.parquet").num_rows for table in scans}
+    assert max(work.runs_by_stage.values()) == 1
     assert 0 < work.rows_read <= sum(scans[table] * sizes[table] for table in scans)
 
 
@@ -112,3 +128,27 @@ def test_totals_that_are_used_twice_are_computed_once(spark, sample_dir, name, s
 def test_columns_and_filters_reach_the_scan(spark, sample_dir, capsys, name, wanted):
     EVERYTHING[name](spark, sample_dir).explain("formatted")
     assert wanted in capsys.readouterr().out
+
+
+def test_a_batch_of_new_changes_skips_the_ids_seen_before(spark, given, output_dir):
+    input_dir = given(storage_changes=[change(number, 1, 2) for number in range(5000)])
+    EVERYTHING["stream_hourly_changes"](spark, input_dir, output_dir)
+    add_file(input_dir, "storage_changes", [change(5000, 2, 3)])
+    with recorded_work(spark) as work:
+        EVERYTHING["stream_hourly_changes"](spark, input_dir, output_dir)
+    assert 0 < work.rows_read < 100
+
+
+@pytest.mark.parametrize("name", ["customer_storage_dry_run", "stream_quota_crossings"])
+def test_lost_shuffle_files_change_no_result(spark, sample_dir, name):
+    context = spark._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
+    with recorded_work(spark) as work, ThreadPoolExecutor(1) as pool:
+        running, disturbed = pool.submit(EVERYTHING[name], spark, sample_dir), set()
+        while wait([running], timeout=0.01).not_done and len(disturbed) < 20:
+            new_stages = set(spark.sparkContext.statusTracker().getActiveStageIds()) - disturbed
+            if new_stages:
+                context.dagScheduler().workerRemoved("worker", host, "lost by the test")
+                disturbed |= new_stages
+    assert max(work.runs_by_stage.values()) > 1
+    assert_as_defined(name, running.result(), sample_dir)

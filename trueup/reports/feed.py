@@ -80,10 +80,11 @@ def daily_storage_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     assets, changes = map(placed, read_tables(spark, input_dir, IMAGE_STORAGE, STORAGE_CHANGES))
     day = utc_date("changed_at").alias("day")
     net = net_effect("image_count").alias("images"), net_effect("image_size").alias("bytes")
-    # The copied facts are the opening balance. They have no day, and so come first.
+    # Every customer opens with its copied facts, if any. That row has no day, and so comes first.
     movements = sum_across(
         ["customer_id", "day"],
         assets.select("customer_id", counted_as("images"), F.col("image_size").alias("bytes")),
+        changes.select("customer_id"),
         once_each(changes, "customer_id", day, *net).drop("change_id"),
     ).fillna(0)
     in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"))
