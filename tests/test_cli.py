@@ -67,6 +67,12 @@ def test_reports_streams_and_rehearsals_print_their_result(cli, input_dir, folde
     assert "4321" in cli("rehearse", "daily_run_replay", *folders)
 
 
+def test_scoring_needs_a_trained_model(cli, folders):
+    assert main(["score", *folders]) == 1
+    cli("job", "drift_risk_model", *folders)
+    assert "risk" in cli("score", *folders)
+
+
 def test_the_help_names_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])

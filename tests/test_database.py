@@ -12,10 +12,12 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support.comparing import rows
 from tests.support.tables import NOW
+from trueup.cli import main
 from trueup.database import recalculation, snapshots, tables
 from trueup.database.connection import Database
 from trueup.database.recalculation import recalculate_database
 from trueup.options import Options
+from trueup.reports.monitoring import drift_metric_history
 from trueup.sources.store import ConflictError
 
 APPLICATION = """
@@ -113,6 +115,15 @@ def test_both_tables_are_repaired_and_no_work_table_is_left(spark, database, out
     assert table(database, own_tables) == [("trueup_runs",)]
 
 
+def test_the_command_line_names_the_database_in_the_metrics(
+    spark, database, output_dir, monkeypatch
+):
+    monkeypatch.setenv("CONNECTION_STRING", database.url)
+    assert main(["database", "--output", output_dir, "--only", "counters"]) == 0
+    assert (counts(database), stored_bytes(database)) == (TRUE_COUNTS, DRIFTED_BYTES)
+    assert rows(drift_metric_history(spark, output_dir), "database_name") == [(database.name,)] * 2
+
+
 def test_a_dry_run_changes_nothing(database):
     recalculate_database(database, options=Options(dry_run=True))
     assert (counts(database), stored_bytes(database)) == (DRIFTED_COUNTS, DRIFTED_BYTES)

@@ -31,14 +31,14 @@ def pairs(spark):
 
 
 def commit(store, **tables):
-    with store.draft("test") as draft:
+    with store.latest().draft("test") as draft:
         draft.write(**tables)
     return draft.commit()
 
 
 def test_a_draft_is_invisible_until_its_commit(spark, store, pairs):
     commit(store, a=pairs([1], 1))
-    with store.draft("second") as draft:
+    with store.latest().draft("second") as draft:
         draft.write(a=pairs([1], 2), b=pairs([2], 2))
     reader = Store(spark, store.folder)
     assert rows(draft.read("a")) == [(1, 2)]
@@ -66,7 +66,7 @@ def test_one_failed_table_commits_none(store, pairs):
 
 
 def test_of_two_drafts_from_one_version_only_the_first_commits(store, pairs):
-    with store.draft("slow") as slow:
+    with store.latest().draft("slow") as slow:
         slow.write(a=pairs([1], 1))
     commit(store, a=pairs([1], 2))
     with pytest.raises(ConflictError):
@@ -117,12 +117,12 @@ def test_patches_are_folded_without_changing_the_table(
 
 
 def test_unused_folders_spare_recent_versions_and_running_drafts(store, pairs):
-    with store.draft("abandoned") as abandoned:
+    with store.latest().draft("abandoned") as abandoned:
         abandoned.write(lost=pairs([1], 0))
     commit(store, a=pairs([1], 1), carried=pairs([1], 1))
     commit(store, a=pairs([1], 2))
     commit(store, a=pairs([1], 3))
-    with store.draft("running") as running:
+    with store.latest().draft("running") as running:
         running.write(a=pairs([1], 4))
     unused = [Path(folder) for folder in store.unused_folders(kept_versions=2)]
     assert [folder.name.rpartition("-")[0] for folder in unused] == ["1-a", "1-lost"]

@@ -124,7 +124,7 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, feeder):
 
 def test_a_checkpoint_that_does_not_fit_the_tables_is_refused(feeder):
     feed = feeder("stream_hourly_changes", storage_changes=[change(1, None, 5)])
-    with feed.store.draft("batch-7") as draft:
+    with feed.store.latest().draft("batch-7") as draft:
         draft.notes["batch"] = 7
     draft.commit()
     with pytest.raises(StreamingQueryException, match="at batch 0, its tables at 7"):

@@ -40,7 +40,8 @@ def storage_changes_merge(
 ) -> DataFrame:
     """Merge the change feed into the copy of the storage facts, to spare a new copy.
 
-    Later jobs with the same output folder read the merged facts.
+    Later jobs with the same output folder read the merged facts. The feed should reach back to
+    the copy, so that a late change still meets the newer ones that overrule it.
     """
     return Run(spark, input_dir, output_dir, options).execute(MERGE).read(IMAGE_STORAGE.name)
 
@@ -51,6 +52,7 @@ def touched_spaces_recalculation(
     """Recalculate only the spaces that the change feed touched, and return their new totals.
 
     They and their customers' total rows are written to the totals table. All other rows stay
-    as they were, drifted or not.
+    as they were, drifted or not. Run this before merging the feed, which forgets the space that
+    a moved asset came from.
     """
     return Run(spark, input_dir, output_dir, options).execute(TOUCHED_SPACES).read("touched_spaces")

@@ -1,8 +1,12 @@
 """Boiling a drift report down to metrics, and adding them to the metrics table exactly once."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,9 @@ from trueup.options import Options
 from trueup.plans.series import DATABASE_DIMENSION, JOB_DIMENSION, VERSION_DIMENSION, dimension
 from trueup.sources.files import Files
 from trueup.sources.schemas import PUBLISHED_METRICS
+from trueup.sources.store import Version
+
+log = logging.getLogger(__name__)
 
 
 class PublishError(Exception):
@@ -76,19 +83,30 @@ class MetricsTable:
         self._spark = spark
         self._folder = folder.rstrip("/")
 
-    def has(self, label: str) -> bool:
-        return Files(self._spark, self._folder).exists(self._path(label))
-
-    def publish(self, label: str, rows: DataFrame) -> None:
-        """Add all ``rows`` or none; nothing if ``label`` has been published before."""
-        files = Files(self._spark, self._folder)
-        files.create_once(self._path(label), rows.write.mode("append").parquet)
-
-    def read(self, label: str) -> DataFrame:
-        """What was published under ``label``, with the dimensions as columns."""
+    def has(self, version: Version) -> bool:
+        """Whether the metrics that were committed with ``version`` have been published."""
+        return "metrics" in version.written and self._files().exists(self._path(version))
+
+    def catch_up(self, history: Iterable[Version]) -> None:
+        """Publish the metrics of every version since the last published one, each all or nothing.
+
+        ``history`` is given newest first.
+        """
+        measured = (version for version in history if "metrics" in version.written)
+        try:
+            pending = list(takewhile(lambda version: not self.has(version), measured))
+            for version in reversed(pending):
+                write = version.read("metrics").write.mode("append").parquet
+                self._files().create_once(self._path(version), write)
+                log.info("published the metrics of %s", version.label)
+        except (OSError, Py4JError, PySparkException) as error:
+            raise PublishError(f"cannot publish metrics to {self._folder}") from error
+
+    def read(self, version: Version) -> DataFrame:
+        """What was published for ``version``, with the dimensions as columns."""
         rows = (
-            self._spark.read.schema(PUBLISHED_METRICS.schema).parquet(self._path(label))
-            if self.has(label)
+            self._spark.read.schema(PUBLISHED_METRICS.schema).parquet(self._path(version))
+            if self.has(version)
             else PUBLISHED_METRICS.empty(self._spark)
         )
         return rows.select(
@@ -100,5 +118,10 @@ class MetricsTable:
             dimension(JOB_DIMENSION).alias("recalculator_name"),
         )
 
-    def _path(self, label: str) -> str:
-        return f"{self._folder}/publication={label}"
+    def _files(self) -> Files:
+        """Not opened any earlier, so that an outage cannot keep a job from committing."""
+        return Files(self._spark, self._folder)
+
+    def _path(self, version: Version) -> str:
+        """The label alone would not do, as the runs of several databases may share it."""
+        return f"{self._folder}/publication={version.label}.{version.layouts['metrics'].base}"

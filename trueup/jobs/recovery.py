@@ -40,7 +40,7 @@ def _interrupt_twice(run: Run, job: Job) -> None:
     with suppress(PublishError):
         run.with_options(metrics=replace(run.options.metrics, folder=_UNREACHABLE)).execute(job)
     _expect(store.latest().label == label, job, "the commit was lost when publishing failed")
-    _expect(not run.metrics.has(label), job, "metrics appeared although publishing failed")
+    _expect(not run.metrics.has(store.latest()), job, "metrics appeared although publishing failed")
 
 
 def restart_after_stop(

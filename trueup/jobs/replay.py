@@ -80,7 +80,7 @@ def daily_run_replay(
     pending = [night for night in dates if _last_finished(version) < night <= until]
     for start in range(0, len(pending), nights_per_commit):
         nights = pending[start : start + nights_per_commit]
-        with store.draft(f"{nights[0]} to {nights[-1]}") as draft:
+        with version.draft(f"{nights[0]} to {nights[-1]}") as draft:
             _replay(draft, nights, assets, changes, stored)
         version = draft.commit()
     return version.read_or_empty(RUNS).orderBy("run_date")

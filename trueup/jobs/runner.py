@@ -11,14 +11,11 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import takewhile
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from trueup.concurrency import map_together
-from trueup.jobs.metrics import MetricsTable, PublishError
+from trueup.jobs.metrics import MetricsTable
 from trueup.options import DEFAULTS, Options
 from trueup.sources.inputs import read_table, table_path
 from trueup.sources.schemas import PUBLISHED_METRICS, Table
@@ -97,7 +94,7 @@ class Run:
 
     def prepare(self, job: Job) -> Draft:
         """Do all the work of the job, short of the commit."""
-        with self.store(job).draft(self.label(job)) as draft:
+        with self.store(job).latest().draft(self.label(job)) as draft:
             job.build(draft, self.options, *self.read_all(job.reads))
         return draft
 
@@ -110,27 +107,17 @@ class Run:
         if job.deliver and not self.options.dry_run:
             job.deliver(version)
         if self.options.metrics.enabled:
-            self._publish(store)
+            self.metrics.catch_up(store.history(RECENT_COMMITS))
         return version
 
-    def maintained(self, job: Job) -> DataFrame:
-        """Execute the job and return the table that it maintains, as that stands afterwards."""
-        version = self.execute(job)
-        table = job.maintains
+    def table_after(self, version: Version, table: Table) -> DataFrame:
+        """The table as a job left it with ``version``. A dry run leaves it as it was."""
         return self.read(table) if self.options.dry_run else version.read(table.name)
 
+    def maintained(self, job: Job) -> DataFrame:
+        """Execute the job and return the table that it maintains."""
+        return self.table_after(self.execute(job), job.maintains)
+
     def published(self, job: Job) -> DataFrame:
         """Execute the job and return its metrics, read back from the metrics table."""
-        return self.metrics.read(self.execute(job).label)
-
-    def _publish(self, store: Store) -> None:
-        """Publish, oldest first, the metrics of every commit since the last that was published."""
-        recent = store.history(RECENT_COMMITS)
-        measured = (version for version in recent if "metrics" in version.written)
-        try:
-            pending = list(takewhile(lambda version: not self.metrics.has(version.label), measured))
-            for version in reversed(pending):
-                self.metrics.publish(version.label, version.read("metrics"))
-                log.info("published the metrics of %s", version.label)
-        except (OSError, Py4JError, PySparkException) as error:
-            raise PublishError(f"cannot publish the metrics of {store.folder}") from error
+        return self.metrics.read(self.execute(job))

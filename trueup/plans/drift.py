@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trueup.functions.logic import any_of, delta
 from trueup.operators.joins import lookup
 from trueup.operators.reconcile import prefixed
-from trueup.operators.totals import sum_across
+from trueup.operators.totals import counted_as, sum_across
 from trueup.plans.measures import MAIN_MEASURES, asset_facts, space_rows
 from trueup.sources.schemas import SPACE
 
@@ -31,12 +31,15 @@ def _side(rows: DataFrame, side: str, measures: Sequence[str]) -> DataFrame:
 def space_drift(
     customer_storage: DataFrame, facts: DataFrame, measures: Sequence[str] = MAIN_MEASURES
 ) -> DataFrame:
-    """One row per space of either side, with its repeated stored rows added up.
+    """One row per stored or live space, with its repeated stored rows added up.
 
     Both sides are summed in the same shuffle, so there is no join.
     """
-    stored = _side(space_rows(customer_storage), "stored", measures)
-    return with_deltas(sum_across(SPACE, stored, _side(facts, "live", measures)), measures)
+    stored = _side(space_rows(customer_storage), "stored", measures).select("*", counted_as("rows"))
+    is_live = F.isnotnull("live_image_count")
+    live = {f"live_{name}": F.when(is_live, F.col(f"live_{name}")) for name in measures}
+    spaces = sum_across(SPACE, stored, _side(facts, "live", measures))
+    return with_deltas(spaces.where(is_live | F.isnotnull("rows")).withColumns(live), measures)
 
 
 def row_drift(stored_rows: DataFrame, image_storage: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trueup.functions.times import days_between
 from trueup.options import DEFAULT_RUN_TIME
 from trueup.plans.drift import is_drifted, row_drift, space_drift
-from trueup.plans.measures import MEASURES, asset_facts, live_totals, space_facts, space_rows
+from trueup.plans.measures import MEASURES, asset_facts, space_facts, space_rows
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import ADJUNCTS, CUSTOMER_STORAGE, IMAGE_STORAGE, SPACE
 
@@ -94,7 +94,7 @@ def drift_signatures(spark: SparkSession, input_dir: str) -> DataFrame:
     stored, *facts = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE, ADJUNCTS)
     signature = F.concat(*(_sign(F.col(f"{name}_delta")) for name in SIGNATURE))
     return (
-        space_drift(stored, live_totals(space_facts(*facts)), MEASURES)
+        space_drift(stored, space_facts(*facts), MEASURES)
         .groupBy(signature.alias("signature"))
         .agg(
             F.count("*").alias("spaces"),

@@ -59,6 +59,12 @@ class Version:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table.name) if table.name in self else table.empty(self.store.spark)
 
+    @contextmanager
+    def draft(self, label: str) -> Iterator[Draft]:
+        """Start the version after this one. Its scratch space lasts as long as the block."""
+        with scratch_space(self.store.spark) as scratch:
+            yield Draft(self.store, self.number + 1, label, dict(self.layouts), [], {}, scratch)
+
 
 @dataclass
 class Draft(Version):
@@ -105,13 +111,6 @@ class Store:
         """The last ``length`` versions, newest first."""
         return map(self.version, range(self._latest_number(), 0, -1)[:length])
 
-    @contextmanager
-    def draft(self, label: str) -> Iterator[Draft]:
-        """Start the next version from the latest. Its scratch space lasts as long as the block."""
-        latest = self.latest()
-        with scratch_space(self.spark) as scratch:
-            yield Draft(self, latest.number + 1, label, latest.layouts, [], {}, scratch)
-
     def add(self, draft: Draft) -> Version:
         manifest = {
             "label": draft.label,

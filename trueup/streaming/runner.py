@@ -22,7 +22,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _STARTING = Lock()
@@ -64,8 +63,9 @@ class StreamRun:
 
     def start_from(self, build: Callable[..., None], *tables: Table) -> None:
         """On the very first run, commit what ``build(draft, *tables)`` writes."""
-        if self._store.latest().number == 0:
-            with self._store.draft("opening") as draft:
+        latest = self._store.latest()
+        if latest.number == 0:
+            with latest.draft("opening") as draft:
                 build(draft, *read_tables(self._spark, self._input_dir, *tables))
             draft.commit()
 
@@ -91,9 +91,10 @@ class StreamRun:
         return self._store.latest()
 
     def _commit(self, batch: DataFrame, number: int, apply: ApplyBatch) -> None:
-        last = self._store.latest().notes.get("batch", -1)
+        latest = self._store.latest()
+        last = latest.notes.get("batch", -1)
         if number == last + 1:
-            with self._store.draft(f"batch-{number}") as draft:
+            with latest.draft(f"batch-{number}") as draft:
                 draft.notes["batch"] = number
                 apply(draft, batch)
             draft.commit()
