@@ -71,8 +71,8 @@ def test_an_outer_lookup_equals_a_full_join(frame):
 
 def test_a_missing_side_is_not_a_null_measure(frame):
     stored, live = frame("k m", (1, None), (2, 5)), frame("k m", (1, 4), (3, None))
-    both = side_by_side(stored, live, ["k"], ["m"])
-    assert rows(both, "k", "stored_m", "live_m", "is_stored", "is_live") == [
+    both = side_by_side(["k"], ["m"], stored=stored, live=live)
+    assert rows(both, "k", "stored_m", "live_m", "has_stored", "has_live") == [
         (1, None, 4, True, True),
         (2, 5, None, True, False),
         (3, None, None, False, True),

@@ -30,7 +30,8 @@ def session(master, checkpoint_dir):
     spark = Mock()
     spark.conf.get.return_value = checkpoint_dir
     spark.sparkContext.master = master
-    spark.sparkContext.getCheckpointDir.return_value = None
+    get_folder = spark.sparkContext.getCheckpointDir = Mock(return_value=None)
+    spark.sparkContext.setCheckpointDir = lambda path: get_folder.configure_mock(return_value=path)
     return spark
 
 
@@ -68,6 +69,12 @@ def test_the_shared_folder_is_the_one_that_the_session_names():
     assert shared_folder(session("yarn", "hdfs:///shared/")) == "hdfs:///shared"
 
 
+def test_a_single_machine_gets_a_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    spark = session("local[2]", None)
+    assert shared_folder(spark) == shared_folder(spark) == str(*tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

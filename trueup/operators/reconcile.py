@@ -17,17 +17,24 @@ def prefixed(rows: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
     return rows.withColumnsRenamed({column: f"{prefix}_{column}" for column in columns})
 
 
-def side_by_side(
-    stored: DataFrame, live: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """One row per key of either side. Each side has a key at most once, and never as null.
+def side_by_side(keys: Sequence[str], measures: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """One row per key of either of two ``sides``. Each has a key at most once, and never as null.
 
-    The flags ``is_stored`` and ``is_live`` say which sides a row has. They, not nulls, tell a
+    A side ``s`` gives the columns ``s_m`` and a flag ``has_s``. The flags, not nulls, tell a
     missing side from a measure without a value.
     """
-    stored = prefixed(stored, "stored", measures).withColumn("is_stored", F.lit(True))
-    live = prefixed(live, "live", measures).withColumn("is_live", F.lit(True))
-    return stored.join(live, list(keys), "full").fillna(False, ["is_stored", "is_live"])
+    left, right = (prefixed(rows, side, [*keys, *measures]) for side, rows in sides.items())
+    pairs = {key: [F.col(f"{side}_{key}") for side in sides] for key in keys}
+    return (
+        left.join(right, [one == other for one, other in pairs.values()], "full")
+        .withColumns(
+            {
+                **{key: F.coalesce(*pair) for key, pair in pairs.items()},
+                **{f"has_{side}": F.isnotnull(f"{side}_{keys[0]}") for side in sides},
+            }
+        )
+        .drop(*(f"{side}_{key}" for side in sides for key in keys))
+    )
 
 
 def roll_up(

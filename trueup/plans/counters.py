@@ -82,17 +82,17 @@ def readable_customer_counters(counters: DataFrame) -> DataFrame:
 def recount_spaces(counters: DataFrame, image_counts: DataFrame) -> DataFrame:
     """The outcome for space counters. Missing ones are added; those without images are kept."""
     matched = side_by_side(
-        counters.where(is_space_counter()).drop("counter_type"),
-        live_space_counters(image_counts).drop("counter_type"),
         SPACE_COUNTER_KEY,
         ["next_value"],
+        stored=counters.where(is_space_counter()).drop("counter_type"),
+        live=live_space_counters(image_counts).drop("counter_type"),
     )
     return matched.select(
         F.lit(SPACE_COUNTER).alias("counter_type"),
         *SPACE_COUNTER_KEY,
         F.coalesce("live_next_value", "stored_next_value").alias("next_value"),
         "stored_next_value",
-        "is_stored",
+        F.col("has_stored").alias("is_stored"),
         F.col("live_next_value").alias("live_count"),
     )
 

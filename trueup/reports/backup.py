@@ -9,7 +9,7 @@ from trueup.operators.reconcile import side_by_side
 from trueup.plans.export import good_lines, last_listing, parse_lines
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, SPACE, STORAGE_EXPORT
-from trueup.sources.scratch import checkpoint
+from trueup.sources.scratch import keep
 
 _COMPARED = (*SPACE, *SIZES)
 
@@ -20,21 +20,21 @@ def backup_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     A backup covers only some customers, so the assets of the others do not count as added.
     """
     lines, assets = read_tables(spark, input_dir, STORAGE_EXPORT, IMAGE_STORAGE)
-    backup = checkpoint(last_listing(good_lines(parse_lines(lines))).select("asset_id", *_COMPARED))
-    in_backup, in_table = F.col("is_stored"), F.col("is_live")
+    backup = keep(last_listing(good_lines(parse_lines(lines))).select("asset_id", *_COMPARED))
+    in_backup, in_table = F.col("has_backup"), F.col("has_table")
     difference = (
         F.when(~in_table, "only_backup")
         .when(~in_backup, "only_table")
-        .when(any_of(differs(f"stored_{name}", f"live_{name}") for name in _COMPARED), "changed")
+        .when(any_of(differs(f"backup_{name}", f"table_{name}") for name in _COMPARED), "changed")
     )
-    customer = F.when(in_table, F.col("live_customer_id")).otherwise(F.col("stored_customer_id"))
+    customer = F.when(in_table, F.col("table_customer_id")).otherwise(F.col("backup_customer_id"))
     differences = (
-        side_by_side(backup, assets, ["asset_id"], _COMPARED)
+        side_by_side(["asset_id"], _COMPARED, backup=backup, table=assets)
         .select(
             "asset_id",
             difference.alias("difference"),
             customer.alias("customer_id"),
-            delta("live_image_size", "stored_image_size").alias("image_size_delta"),
+            delta("table_image_size", "backup_image_size").alias("image_size_delta"),
         )
         .where(F.isnotnull("difference"))
     )

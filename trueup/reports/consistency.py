@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trueup.functions.logic import any_of, delta, differs
 from trueup.operators.joins import with_presence
-from trueup.operators.reconcile import prefixed
+from trueup.operators.reconcile import side_by_side
 from trueup.operators.totals import counted_as, sum_across
 from trueup.plans.assets import is_hosted, placed, with_id_keys
 from trueup.plans.counters import space_counters
@@ -45,16 +45,14 @@ def counter_storage_crosscheck(spark: SparkSession, input_dir: str) -> DataFrame
 def asset_storage_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Images never measured, sizes left by deleted images, and assets filed under two spaces."""
     images, assets = read_tables(spark, input_dir, IMAGES, IMAGE_STORAGE)
-    images = prefixed(images, "image", SPACE).withColumn("has_image", F.lit(True))
-    assets = prefixed(assets, "storage", SPACE).withColumn("has_storage", F.lit(True))
     problem = (
-        F.when(F.isnull("has_storage"), "no_storage")
-        .when(F.isnull("has_image"), "no_image")
+        F.when(~F.col("has_storage"), "no_storage")
+        .when(~F.col("has_image"), "no_image")
         .when(any_of(differs(f"image_{key}", f"storage_{key}") for key in SPACE), "key_differs")
     )
     keys = (f"{side}_{key}" for side in ("image", "storage") for key in SPACE)
     return (
-        images.join(assets, "asset_id", "full")
+        side_by_side(["asset_id"], SPACE, image=images, storage=assets)
         .select("asset_id", problem.alias("problem"), *keys, "image_size")
         .where(F.isnotnull("problem"))
     )

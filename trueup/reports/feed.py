@@ -8,7 +8,7 @@ from trueup.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_be
 from trueup.operators.ordered import with_previous
 from trueup.operators.totals import counted_as, sum_across
 from trueup.plans.assets import placed
-from trueup.plans.feed import is_change, net_effect, once_each
+from trueup.plans.feed import changed_assets, is_change, net_effect, once_each
 from trueup.sources.inputs import read_table, read_tables
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, STORAGE_CHANGES
 
@@ -32,7 +32,7 @@ def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
         ["asset_id"],
         "change_id",
         "state",
-        opening=assets.select("asset_id", copied),
+        opening=assets.join(changed_assets(changes), "asset_id", "semi").select("asset_id", copied),
         spread_like=changes,
     )
     was_there = is_true("previous.is_there")

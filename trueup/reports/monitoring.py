@@ -9,7 +9,7 @@ from trueup.operators.medians import with_median_and_spread
 from trueup.plans.series import JOB_DIMENSION, SERIES, data_points, dimension, with_database
 from trueup.sources.inputs import read_table
 from trueup.sources.schemas import PUBLISHED_METRICS
-from trueup.sources.scratch import checkpoint
+from trueup.sources.scratch import keep
 
 
 def drift_metric_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def drift_metric_anomalies(
     A score is the distance above the median, in median absolute deviations. Unlike a mean and a
     standard deviation, those two are not dragged along by the very spikes to be found.
     """
-    points = checkpoint(data_points(read_table(spark, input_dir, PUBLISHED_METRICS)))
+    points = keep(data_points(read_table(spark, input_dir, PUBLISHED_METRICS)))
     return (
         with_median_and_spread(points, SERIES, "metric_value")
         .where(F.col("group_size") >= min_points)

@@ -8,7 +8,7 @@ from trueup.plans.drift import is_drifted, row_drift
 from trueup.plans.measures import MAIN_MEASURES, space_rows
 from trueup.sources.inputs import read_tables
 from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE, SPACE
-from trueup.sources.scratch import checkpoint
+from trueup.sources.scratch import keep
 
 # Spaces are hashed into this many buckets. The number bounds what is broadcast.
 BUCKETS = 100_000
@@ -43,7 +43,7 @@ def sampled_drift_estimate(spark: SparkSession, input_dir: str, fraction: float
     """
     stored, assets = read_tables(spark, input_dir, CUSTOMER_STORAGE, IMAGE_STORAGE)
     stored_rows = space_rows(stored)
-    sample = checkpoint(sample_rows(stored_rows, fraction))
+    sample = keep(sample_rows(stored_rows, fraction))
     buckets = sample.select(_bucket(*SPACE).alias("bucket")).distinct()
     needed = assets.withColumn("bucket", _bucket(*SPACE)).join(
         F.broadcast(buckets), "bucket", "left_semi"

@@ -22,9 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="trueup-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trueup-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -33,12 +32,6 @@ def output_folder(spark: SparkSession, given: str | None) -> str:
     return given.rstrip("/") if given else f"{shared_folder(spark)}/trueup-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, for a result that is read after the function has returned."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @dataclass(frozen=True)
 class Scratch:
     """Room for tables that are needed only until a job has written its results."""
@@ -63,3 +56,9 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     parent = shared_folder(spark)
     with Files(spark, parent).temporary_folder(parent, "scratch") as folder:
         yield Scratch(spark, folder)
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """Like ``Scratch.keep``, for a table that is still read after the function has returned."""
+    spark = rows.sparkSession
+    return Scratch(spark, output_folder(spark, None)).keep(rows)
