@@ -1,6 +1,6 @@
 """Batch jobs: they read checked inputs, commit their results together and publish metrics.
 
-Every entry point takes a session, an input folder, an output folder and ``Options``, and returns
+An entry point takes a session, an input folder, an output folder and ``Options``, and returns
 its main result as it was written. Without an output folder it writes to a new folder under
 ``spark.checkpoint.dir``.
 """

@@ -34,8 +34,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     values = {name: read(F.col(f"{name}_text")) for name, read in _READERS.items()}
     split = with_parsed(records, fields=split_fields(F.col("line_text"))).withColumns(texts)
-    judged = with_parsed(split, **values).withColumn("reason", _reason())
-    return judged.select(
+    checked = with_parsed(split, **values).withColumn("reason", _reason())
+    return checked.select(
         *LINE_KEY,
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         "reason",

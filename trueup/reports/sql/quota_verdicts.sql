@@ -4,7 +4,7 @@ WITH live AS (
     FROM image_storage
     WHERE space_id IS NOT NULL
     GROUP BY customer_id
-), judged AS (
+), checked AS (
     SELECT customer_id, storage_policy,
         coalesce(number_of_stored_images, 0) AS stored_images,
         coalesce(total_size_of_stored_images, 0) AS stored_bytes,
@@ -19,5 +19,5 @@ WITH live AS (
 )
 SELECT * EXCLUDE (stored_over, live_over),
     if(live_over, if(stored_over, 'over', 'undetected'), 'wrongly_blocked') AS verdict
-FROM judged
+FROM checked
 WHERE stored_over OR live_over

@@ -1 +1 @@
-"""Where rows come from and where they go: schemas, input folders, stores and databases."""
+"""Where rows come from and where they go: schemas, input folders, scratch space and stores."""
