@@ -15,6 +15,7 @@ from trueup.jobs.metrics import PublishError
 from trueup.jobs.recovery import RecoveryError, restart_after_stop
 from trueup.jobs.runner import Run
 from trueup.jobs.schedule import scheduled_run
+from trueup.operators.patches import Patch
 from trueup.options import MetricOptions, Options
 from trueup.sources.inputs import InputError
 from trueup.sources.store import ConflictError, Store
@@ -139,3 +140,16 @@ def test_the_drill_notices_a_commit_that_is_forgotten(spark, input_dir, monkeypa
     monkeypatch.setattr(Store, "add", lambda store, draft: draft)
     with pytest.raises(RecoveryError, match="commit was lost"):
         restart_after_stop(spark, input_dir)
+
+
+def test_the_drill_notices_a_restart_that_commits_other_rows(spark, input_dir, monkeypatch):
+    add = Store.add
+
+    def add_twice_over(store, draft):
+        table = Path(store.folder).name
+        draft.write(**{table: Patch(draft.read(table))})
+        return add(store, draft)
+
+    monkeypatch.setattr(Store, "add", add_twice_over)
+    with pytest.raises(RecoveryError, match="another table"):
+        restart_after_stop(spark, input_dir)

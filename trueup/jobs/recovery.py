@@ -9,12 +9,13 @@ from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trueup.concurrency import map_together
 from trueup.jobs.metrics import PublishError
 from trueup.jobs.runner import Job, Run
 from trueup.jobs.schedule import RECALCULATIONS
-from trueup.operators.totals import stack
+from trueup.operators.totals import stack, sum_across
 from trueup.sources.scratch import output_folder
 
 # No file system has this scheme, so publishing there fails as it would in an outage.
@@ -30,17 +31,24 @@ def _expect(holds: bool, job: Job, otherwise: str) -> None:
         raise RecoveryError(f"{job.name}: {otherwise}")
 
 
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    signed = one.withColumn("surplus", F.lit(1)), other.withColumn("surplus", F.lit(-1))
+    return sum_across(one.columns, *signed).where(F.col("surplus") != 0).isEmpty()
+
+
 def _interrupt_twice(run: Run, job: Job) -> None:
     """Abandon one attempt just before its commit, and let the next fail just after it."""
-    store, label = run.store(job), run.label(job)
+    store, table = run.store(job), job.maintains.name
 
-    run.prepare(job)
+    undisturbed = run.prepare(job).read(table)
     _expect(store.latest().number == 0, job, "a draft became visible without a commit")
 
     with suppress(PublishError):
         run.with_options(metrics=replace(run.options.metrics, folder=_UNREACHABLE)).execute(job)
-    _expect(store.latest().label == label, job, "the commit was lost when publishing failed")
-    _expect(not run.metrics.has(store.latest()), job, "metrics appeared although publishing failed")
+    committed = store.latest()
+    _expect(committed.label == run.label(job), job, "the commit was lost when publishing failed")
+    _expect(_same_rows(committed.read(table), undisturbed), job, "the restart gave another table")
+    _expect(not run.metrics.has(committed), job, "metrics appeared although publishing failed")
 
 
 def restart_after_stop(
