@@ -18,7 +18,7 @@ _BLOCKS_PER_PARTITION = 4
 _MOST_BLOCKS = 4096
 
 
-def _with_blocks(rows: DataFrame, order: str, spread_like: DataFrame | None) -> DataFrame:
+def _with_blocks(rows: DataFrame, order: str, spread_like: DataFrame | None = None) -> DataFrame:
     """Add ``_block``, which never falls as ``order`` rises. Results hold for any cut points."""
     blocks = min(shuffle_partitions(rows.sparkSession) * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
     shares = [step / blocks for step in range(1, blocks)]
@@ -66,13 +66,7 @@ def with_previous(
 
 
 def with_running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    *,
-    opening: DataFrame,
-    spread_like: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, *, opening: DataFrame
 ) -> DataFrame:
     """Add ``running_total``: the key's opening total plus ``value`` up to and including each row.
 
@@ -80,9 +74,8 @@ def with_running_total(
         order: A number that is unique within a key. Neither it nor ``value`` may be null.
         opening: At most one row per key, with the ``running_total`` before its first row. Keys
             that it lacks are left out, and its other columns are added to the rows.
-        spread_like: A cheaper table from which to learn how ``order`` is spread.
     """
-    rows = _with_blocks(rows, order, spread_like)
+    rows = _with_blocks(rows, order)
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -47,7 +47,7 @@ def extend_spans(
     )
     reopened = (
         lookup(known, reach, keys, "inner")
-        .where("last >= _from AND first <= _to")
+        .where((F.col("last") >= F.col("_from")) & (F.col("first") <= F.col("_to")))
         .drop("_from", "_to")
     )
     return reopened, merge_spans(new.unionByName(reopened), keys, gap, *measures)

@@ -16,7 +16,7 @@ _DEFAULTS = {
 
 def job_session(builder: SparkSession.Builder) -> SparkSession:
     """The session of ``builder``, with suitable values for the settings that it leaves open."""
-    # Noting the Python line behind every column doubles the time it takes to build a plan.
+    # Noting the Python line behind every column nearly doubles the calls that build a plan.
     spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
     set_if_open(spark, _DEFAULTS)
     return spark
