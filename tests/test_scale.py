@@ -15,6 +15,7 @@ from tests.support.sessions import local_session
 from tests.support.skewed_tables import write_repetitive_tables, write_skewed_tables
 from tests.support.tables import add_file, change
 from trueup.catalog import EVERYTHING
+from trueup.operators.joins import lookup
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -52,11 +53,15 @@ def repetitive_dir(tmp_path_factory, large_sample_dir):
     return write_repetitive_tables(tmp_path_factory.mktemp("repetitive"), large_sample_dir)
 
 
+def largest_task_share(work):
+    stages = [tasks for tasks in work.shuffled_by_stage.values() if sum(tasks) >= TELLING_ROWS]
+    return max(max(tasks) / sum(tasks) for tasks in stages)
+
+
 def assert_right_and_balanced(spark, name, input_dir):
     with recorded_work(spark) as work:
         assert_as_defined(name, EVERYTHING[name](spark, input_dir), input_dir)
-    stages = [tasks for tasks in work.shuffled_by_stage.values() if sum(tasks) >= TELLING_ROWS]
-    assert max(max(tasks) / sum(tasks) for tasks in stages) < 0.2
+    assert largest_task_share(work) < 0.2
     assert not list(filter(DOES_NOT_SCALE.search, work.operators))
 
 
@@ -88,11 +93,18 @@ def test_copies_of_one_row_do_not_meet_in_one_task(spark, repetitive_dir, name):
     assert_right_and_balanced(spark, name, repetitive_dir)
 
 
+def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark, skewed_dir):
+    assets = spark.read.parquet(f"{skewed_dir}/image_storage.parquet")
+    with recorded_work(spark) as work:
+        lookup(assets, assets.groupBy("customer_id").count(), ["customer_id"]).toArrow()
+    assert largest_task_share(work) < 0.2
+
+
 def test_a_plain_window_would_not_pass(spark, skewed_dir):
     changes = spark.read.parquet(f"{skewed_dir}/storage_changes.parquet")
     with recorded_work(spark) as work:
         changes.selectExpr("rank() OVER (PARTITION BY asset_id ORDER BY change_id)").toArrow()
-    assert any(max(tasks) > 0.3 * sum(tasks) for tasks in work.shuffled_by_stage.values())
+    assert largest_task_share(work) > 0.3
 
 
 @pytest.mark.parametrize(
