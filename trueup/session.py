@@ -1,5 +1,8 @@
 """The Spark session that the command line runs in. The library itself works in any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs. Whatever the cluster or spark-submit has set stays as it is.
@@ -30,5 +33,16 @@ def set_if_open(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     return open_keys
 
 
+@contextmanager
+def set_for_block(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that have not been set, for the length of the block."""
+    applied = set_if_open(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

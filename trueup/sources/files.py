@@ -49,6 +49,13 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
+        """A new folder under ``parent``, which is removed again when the application ends."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
     def create_once(self, folder: str, fill: Callable[[str], None]) -> bool:
         """Make ``folder`` appear whole, unless it exists. Tell whether this call made it.
 

@@ -5,11 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trueup.sources.files import Files
 
+_SESSION_FOLDERS: dict[tuple[str, str], str] = {}
+_OPENING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -27,9 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def session_folder(spark: SparkSession) -> str:
+    """The session's own part of the shared folder. It is removed when the application ends."""
+    with _OPENING:
+        parent = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, parent)
+        if key not in _SESSION_FOLDERS:
+            _SESSION_FOLDERS[key] = Files(spark, parent).folder_until_exit(parent, "trueup")
+        return _SESSION_FOLDERS[key]
+
+
 def output_folder(spark: SparkSession, given: str | None) -> str:
-    """The ``given`` output folder or, without one, an unused one in the shared folder."""
-    return given.rstrip("/") if given else f"{shared_folder(spark)}/trueup-{uuid.uuid4().hex}"
+    """The ``given`` output folder or, without one, a new one that lasts as long as the session."""
+    return given.rstrip("/") if given else f"{session_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -53,12 +67,12 @@ class Scratch:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A new scratch folder, which is removed with its tables at the end of the block."""
-    parent = shared_folder(spark)
+    parent = session_folder(spark)
     with Files(spark, parent).temporary_folder(parent, "scratch") as folder:
         yield Scratch(spark, folder)
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Like ``Scratch.keep``, for a table that is still read after the function has returned."""
+    """Like ``Scratch.keep``, for a table that may be read until the session ends."""
     spark = rows.sparkSession
     return Scratch(spark, output_folder(spark, None)).keep(rows)

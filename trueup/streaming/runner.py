@@ -1,14 +1,13 @@
 """Running a stream into a store, so that every batch is committed whole and exactly once."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trueup.session import set_if_open
+from trueup.session import set_for_block
 from trueup.sources.inputs import read_tables, stream_table
 from trueup.sources.schemas import Table
 from trueup.sources.scratch import output_folder
@@ -76,7 +75,8 @@ class StreamRun:
         """
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_settings(self._spark):
+        # A stream copies the session's settings as it starts, so they need not outlast the start.
+        with _STARTING, set_for_block(self._spark, _STATE_SETTINGS):
             query = (
                 rows.writeStream.outputMode(mode)
                 .option("checkpointLocation", f"{self._store.folder}/checkpoint")
@@ -106,15 +106,3 @@ class StreamRun:
             raise RuntimeError(
                 f"the checkpoint in {self._store.folder} is at batch {number}, its tables at {last}"
             )
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need not outlast the start."""
-    with _STARTING:
-        applied = set_if_open(spark, _STATE_SETTINGS)
-        try:
-            yield
-        finally:
-            for key in applied:
-                spark.conf.unset(key)
