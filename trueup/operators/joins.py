@@ -1,12 +1,17 @@
 """Joins whose large side may hold one key in a large share of its rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trueup.operators.totals import stack
 
+# The Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
+_FILTER_WORDS = 2**20
+_FILTER_BITS = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key. Null keys are equal.
@@ -40,6 +45,24 @@ def having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def perhaps_having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``other``, and a few more, without shuffling ``rows``.
+
+    Put this before an exact join. It broadcasts a Bloom filter of at most ``_FILTER_WORDS`` rows,
+    however large ``other`` is. Beyond some ten million keys the filter fills up and lets more
+    through, which costs time and changes no result. The keys must have one type on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def lacking_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
