@@ -53,14 +53,14 @@ class Scratch:
     spark: SparkSession
     folder: str
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once for several uses.
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute ``rows`` once for several uses, which may each need just one partition.
 
         As Parquet, each use reads only its own columns, and Spark knows the true size when it
         decides whether to broadcast.
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
