@@ -14,7 +14,7 @@ from trueup.jobs.storage import customer_storage_rebuild
 from trueup.jobs.validation import input_validation_report
 from trueup.plans.reconciliation import Field, Reconciliation
 from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE
-from trueup.sources.store import Store
+from trueup.sources.store import Draft, Store
 
 
 @pytest.fixture
@@ -107,7 +107,28 @@ def test_any_pair_of_tables_can_be_reconciled(spark, given, output_dir, committe
 def test_a_replay_in_pieces_equals_one_in_one_go(spark, odd_dir, output_dir):
     first = daily_run_replay(spark, odd_dir, output_dir, until=date(2025, 6, 1))
     assert max(rows(first, "run_date")) == (date(2025, 6, 1),)
-    whole = daily_run_replay(spark, odd_dir, output_dir, nights_per_commit=4)
+    whole = daily_run_replay(spark, odd_dir, output_dir)
+    assert_as_defined("daily_run_replay", whole, odd_dir)
+
+
+def test_a_replay_that_is_stopped_goes_on_after_its_last_night(
+    spark, odd_dir, output_dir, committed, monkeypatch
+):
+    commit = Draft.commit
+
+    def commit_or_stop(draft):
+        if draft.number > 3:
+            monkeypatch.undo()
+            raise OSError("stopped by the test")
+        return commit(draft)
+
+    monkeypatch.setattr(Draft, "commit", commit_or_stop)
+    with pytest.raises(OSError, match="stopped by the test"):
+        daily_run_replay(spark, odd_dir, output_dir)
+    finished = rows(committed("daily_run_replay", "runs"))
+    whole = daily_run_replay(spark, odd_dir, output_dir)
+    assert finished == rows(whole)[:3]
+    assert Store(spark, f"{output_dir}/daily_run_replay").latest().number == whole.count() > 3
     assert_as_defined("daily_run_replay", whole, odd_dir)
 
 

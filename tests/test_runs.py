@@ -15,7 +15,6 @@ from trueup.jobs.metrics import PublishError
 from trueup.jobs.recovery import RecoveryError, restart_after_stop
 from trueup.jobs.runner import Run
 from trueup.jobs.schedule import scheduled_run
-from trueup.operators.patches import Patch
 from trueup.options import MetricOptions, Options
 from trueup.sources.inputs import InputError
 from trueup.sources.store import ConflictError, Store
@@ -147,7 +146,7 @@ def test_the_drill_notices_a_restart_that_commits_other_rows(spark, input_dir, m
 
     def add_twice_over(store, draft):
         table = Path(store.folder).name
-        draft.write(**{table: Patch(draft.read(table))})
+        draft.write(**{table: draft.read(table).union(draft.read(table))})
         return add(store, draft)
 
     monkeypatch.setattr(Store, "add", add_twice_over)

@@ -8,10 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.comparing import rows
-from trueup.operators.patches import Patch
-from trueup.sources import parts
 from trueup.sources.files import Files
+from trueup.sources.parts import Bucketed, Partitions
 from trueup.sources.store import ConflictError, Store
+from trueup.streaming.tables import upsert
 
 
 @pytest.fixture
@@ -86,34 +86,48 @@ def test_the_loser_of_a_race_for_a_folder_knows_it(spark, tmp_path):
     assert files.read_text(f"{target}/owner") == "winner"
 
 
-def test_a_patch_replaces_inserts_and_removes_by_key(store, pairs):
-    commit(store, t=pairs([1, 1, 2, 3, 4, None], 0))
-    patch = Patch(pairs([1, 3, 5, 5, None], 9), ["k"], removed=pairs([2, 3, 8], 0))
-    patched = commit(store, t=patch).read("t")
-    assert rows(patched) == [(None, 9), (1, 9), (3, 9), (4, 0), (5, 9), (5, 9)]
+def partition():
+    return F.zeroifnull(F.col("k") % 7)
 
 
-def test_a_patch_without_keys_appends(store, pairs):
-    for value in range(3):
-        commit(store, t=Patch(pairs([1], value)))
-    assert rows(store.latest().read("t")) == [(1, 0), (1, 1), (1, 2)]
+def commit_upsert(store, written, removed):
+    with store.latest().draft("test") as draft:
+        draft.write(t=upsert(draft, "t", partition(), written, ["k"], removed))
+    return draft.commit()
+
+
+def test_an_upsert_replaces_inserts_and_removes_by_key(store, pairs):
+    commit(store, t=Partitions(pairs([1, 1, 2, 3, 4, None], 0), partition()))
+    version = commit_upsert(store, pairs([1, 3, 5, 5, None], 9), pairs([2, 3, 8], 0))
+    assert rows(version.read("t")) == [(None, 9), (1, 9), (3, 9), (4, 0), (5, 9), (5, 9)]
+    assert rows(version.read("t", [2, 3, 4])) == [(3, 9), (4, 0)]
 
 
-@pytest.mark.parametrize(("size", "keeps_base"), [(10, False), (20_000, True)])
-def test_patches_are_folded_without_changing_the_table(
-    spark, store, pairs, monkeypatch, size, keeps_base
-):
-    monkeypatch.setattr(parts, "MAX_PATCHES", 2)
-    random, wanted = Random(1), {key: key for key in range(size)}
-    first = commit(store, t=spark.range(size, numPartitions=1).selectExpr("id AS k", "id AS v"))
-    for step in range(6):
-        written, removed = random.sample(range(14), 3), random.sample(range(14), 2)
-        version = commit(store, t=Patch(pairs(written, -step), ["k"], pairs(removed, 0)))
+def test_an_upsert_rewrites_only_the_partitions_that_it_names(store, pairs):
+    random, wanted = Random(1), dict.fromkeys(range(30), 0)
+    before = commit(store, t=Partitions(pairs(wanted, 0), partition())).layouts["t"].folders
+    for step in range(4):
+        written, removed = random.sample(range(40), 3), random.sample(range(40), 2)
+        version = commit_upsert(store, pairs(written, -step), pairs(removed, 0))
         wanted = {key: value for key, value in wanted.items() if key not in removed}
         wanted |= dict.fromkeys(written, -step)
-        assert len(version.layouts["t"].patches) <= 2
+        after = version.layouts["t"].folders
+        moved = {int(number) for number, _ in after.items() ^ before.items()}
+        assert moved == {key % 7 for key in written + removed}
+        before = after
     assert rows(version.read("t")) == sorted(wanted.items())
-    assert (version.layouts["t"].base == first.layouts["t"].base) == keeps_base
+
+
+def test_a_table_whose_partitions_were_all_emptied_keeps_its_columns(store, pairs):
+    commit(store, t=Partitions(pairs([1], 0), partition()))
+    emptied = commit_upsert(store, pairs([], 0), pairs([1], 0)).read("t")
+    assert (emptied.columns, rows(emptied)) == (["k", "v"], [])
+
+
+def test_a_bucketed_table_leaves_nothing_in_the_catalog(spark, store, pairs):
+    version = commit(store, t=Bucketed(pairs([1, 2, None], 0), "k", 4))
+    assert rows(version.read("t")) == [(None, 0), (1, 0), (2, 0)]
+    assert spark.catalog.listTables() == []
 
 
 def test_unused_folders_spare_recent_versions_and_running_drafts(store, pairs):

@@ -28,6 +28,7 @@ from tests.support.tables import (
 )
 from trueup.catalog import STREAMS
 from trueup.sources.store import Draft, Store
+from trueup.streaming.mirror import read_mirror
 from trueup.streaming.runner import Pace
 
 STREAMED_TABLES = dict.fromkeys(STREAMS, ("storage_changes",)) | {
@@ -154,11 +155,23 @@ def test_total_rows_follow_their_spaces_and_copies_count_once(feeder):
     ]
 
 
-def test_a_late_change_does_not_revive_a_deleted_asset(feeder):
+def test_total_rows_are_right_without_a_change_and_from_their_first_space_on(feeder):
+    quiet = [stored(2, 1, 1, 10), stored(2, 1, 2, 20), stored(2, None, 9, 99), stored(2, None, 8)]
+    totals = [stored(1, None, 7, 70), *quiet]
+    feed = feeder("stream_storage_totals", customer_storage=totals)
+    feed(storage_changes=[change(1, None, 5)])
+    total_rows = feed.table("customer_storage").where("space_id IS NULL")
+    columns = ("customer_id", "number_of_stored_images", "total_size_of_stored_images")
+    assert rows(total_rows, *columns) == [(1, 1, 5), (2, 3, 30), (2, 3, 30)]
+
+
+def test_a_late_change_does_not_revive_a_deleted_asset(spark, feeder, output_dir):
     feed = feeder("stream_storage_mirror", storage_changes=[change(5, 20, None)])
     feed()
-    mirror = feed(storage_changes=[change(4, 10, 20)])
-    assert rows(mirror, "image_size", "is_deleted", "last_change_id") == [(None, True, 5)]
+    for late in (change(4, 10, 20), change(3, 5, 10, received_at=after(days=2))):
+        mirror = feed(storage_changes=[late])
+        assert rows(mirror, "image_size", "is_deleted", "last_change_id") == [(None, True, 5)]
+    assert rows(read_mirror(spark, output_dir)) == rows(mirror)
 
 
 def test_a_late_change_unites_two_bursts(feeder):

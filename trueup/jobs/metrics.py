@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trueup.options import Options
 from trueup.plans.series import DATABASE_DIMENSION, JOB_DIMENSION, VERSION_DIMENSION, dimension
 from trueup.sources.files import Files
+from trueup.sources.parts import WHOLE
 from trueup.sources.schemas import PUBLISHED_METRICS
 from trueup.sources.store import Version
 
@@ -124,4 +125,5 @@ class MetricsTable:
 
     def _path(self, version: Version) -> str:
         """The label alone would not do, as the runs of several databases may share it."""
-        return f"{self._folder}/publication={version.label}.{version.layouts['metrics'].base}"
+        written_to = version.layouts["metrics"].folders[WHOLE]
+        return f"{self._folder}/publication={version.label}.{written_to}"

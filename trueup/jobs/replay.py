@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.operators.patches import Patch
 from trueup.plans import replay as plan
 from trueup.plans.measures import space_rows
 from trueup.sources.inputs import read_tables
+from trueup.sources.parts import Partitions
 from trueup.sources.schemas import (
     CUSTOMER_STORAGE,
     DATE,
@@ -19,8 +19,8 @@ from trueup.sources.schemas import (
     Table,
     struct,
 )
-from trueup.sources.scratch import output_folder
-from trueup.sources.store import Draft, Store, Version
+from trueup.sources.scratch import output_folder, scratch_space
+from trueup.sources.store import Store, Version
 
 RUNS = Table(
     "runs",
@@ -39,50 +39,48 @@ def _store(spark: SparkSession, output_dir: str | None) -> Store:
 
 
 def _last_finished(version: Version) -> date:
-    return date.fromisoformat(version.notes["last_night"]) if version.number else date.min
+    return date.fromisoformat(version.label) if version.number else date.min
 
 
-def _replay(
-    draft: Draft, nights: Sequence[date], assets: DataFrame, changes: DataFrame, stored: DataFrame
-) -> None:
-    if "space_totals" in draft:
-        opening = plan.totals_on(draft.read("space_totals"), nights[0])
-    else:
-        opening = space_rows(stored)
-    totals = plan.nightly_totals(assets, changes, opening, nights[0], nights[-1])
-    draft.write(space_totals=Patch(totals))
-    written = draft.read("space_totals").where(F.col("run_date") >= nights[0])
-    draft.write(runs=Patch(plan.nightly_drift(written, nights)))
-    draft.notes["last_night"] = nights[-1].isoformat()
+def _commit_each(version: Version, nights: Sequence[date], totals: DataFrame) -> Version:
+    """``totals`` are computed once. Each night then reads and commits just its own part of them."""
+    run_date, earlier_runs = F.col("run_date"), version.read_or_empty(RUNS)
+    with scratch_space(totals.sparkSession) as scratch:
+        totals = scratch.keep(totals.hint("rebalance", "run_date"), "run_date")
+        runs = scratch.keep(earlier_runs.unionByName(plan.nightly_drift(totals, nights)))
+        for night in nights:
+            with version.draft(night.isoformat()) as draft:
+                tonight = totals.where(run_date == night)
+                draft.write(
+                    space_totals=Partitions(tonight, F.unix_date(run_date), rebalance=False),
+                    runs=runs.where(run_date <= night),
+                )
+            version = draft.commit()
+    return version
 
 
 def daily_run_replay(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    until: date = date.max,
-    nights_per_commit: int = 92,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, until: date = date.max
 ) -> DataFrame:
     """Give the drift that the storage job would have found on each night of the change feed.
 
-    The first night compares with the stored totals, each later one with the night before. One
-    pass over the facts serves ``nights_per_commit`` nights. A later call with the same output
-    folder goes on after the last night that was committed.
+    The first night compares with the stored totals, each later one with the night before. Every
+    night is committed with its space totals, and a later call with the same output folder goes on
+    after the last one. The facts are read as often for many nights as for one.
     """
-    store = _store(spark, output_dir)
     assets, changes, stored = read_tables(
         spark, input_dir, IMAGE_STORAGE, STORAGE_CHANGES, CUSTOMER_STORAGE
     )
-    version = store.latest()
+    version = _store(spark, output_dir).latest()
     # At most one row per calendar day, however large the feed is.
     dates = sorted(row.run_date for row in plan.feed_dates(changes).collect())
-    pending = [night for night in dates if _last_finished(version) < night <= until]
-    for start in range(0, len(pending), nights_per_commit):
-        nights = pending[start : start + nights_per_commit]
-        with version.draft(f"{nights[0]} to {nights[-1]}") as draft:
-            _replay(draft, nights, assets, changes, stored)
-        version = draft.commit()
+    if nights := [night for night in dates if _last_finished(version) < night <= until]:
+        if version.number:
+            opening = plan.totals_on(version.read("space_totals"), nights[0])
+        else:
+            opening = space_rows(stored)
+        totals = plan.nightly_totals(assets, changes, opening, nights[0], nights[-1])
+        version = _commit_each(version, nights, totals)
     return version.read_or_empty(RUNS).orderBy("run_date")
 
 

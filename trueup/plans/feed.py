@@ -30,18 +30,23 @@ def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
     return changes.select("change_id", *columns).distinct()
 
 
-def final_states(changes: DataFrame) -> DataFrame:
-    """Each changed asset as its last change left it. A deleted asset has no sizes."""
+def states_after(changes: DataFrame, *extra: Column) -> DataFrame:
+    """The asset as each change leaves it. A deleted asset has no sizes."""
     is_deleted = is_change("delete")
-    states = changes.select(
+    return changes.select(
         "asset_id",
         *SPACE,
         *(F.when(~is_deleted, F.col(f"new_sizes.{size}")).alias(size) for size in SIZES),
         F.col("changed_at").alias("last_checked"),
         is_deleted.alias("is_deleted"),
         F.col("change_id").alias("last_change_id"),
+        *extra,
     )
-    return latest_by(states, ["asset_id"], "last_change_id")
+
+
+def final_states(changes: DataFrame) -> DataFrame:
+    """Each changed asset as its last change left it."""
+    return latest_by(states_after(changes), ["asset_id"], "last_change_id")
 
 
 def changed_assets(changes: DataFrame) -> DataFrame:

@@ -1,78 +1,92 @@
-"""A table as Parquet folders that are written once: a full copy, and the patches made since."""
+"""A table as Parquet folders that are written once: one for all of it, or one per partition."""
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trueup.operators.patches import REMOVED, Patch, apply_patch, combine_patches
+from trueup.sources.buckets import read_bucketed, write_bucketed
 from trueup.sources.files import Files
-from trueup.sources.schemas import FLAG
+from trueup.sources.schemas import Table
 
-MAX_PATCHES = 8
+WHOLE = "whole"
+_PARTITION = "part"
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """``rows`` overwrite the partitions that their ``number`` names, and those ``replaced``.
+
+    The table's other partitions stay where they are.
+    """
+
+    rows: DataFrame
+    number: Column
+    replaced: Collection[int] = ()
+    rebalance: bool = True
+
+
+@dataclass(frozen=True)
+class Bucketed:
+    """A whole table, laid out so that a join on ``key`` need not shuffle it."""
+
+    rows: DataFrame
+    key: str
+    buckets: int
+
+
+Content = DataFrame | Partitions | Bucketed
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The folders of a table. The ``patches`` are listed oldest first, and go by ``keys``."""
+    """The ``folders`` of a table, by partition or under ``WHOLE``; and its key and its buckets."""
 
     schema: dict
-    base: str
-    keys: Sequence[str] = ()
-    patches: Sequence[str] = ()
-
-    @property
-    def parts(self) -> list[str]:
-        return [self.base, *self.patches]
+    folders: dict[str, str]
+    bucketing: Sequence[str | int] = ()
 
 
 class Parts:
-    """Reads and adds the parts under one folder."""
+    """Reads and adds the tables' folders under one parent."""
 
     def __init__(self, spark: SparkSession, files: Files, folder: str):
         self.folder = folder
         self._spark = spark
         self._files = files
 
-    def load(self, layout: Layout) -> DataFrame:
-        base = self._read(layout.base, StructType.fromJson(layout.schema))
-        if not layout.patches:
-            return base
-        return apply_patch(base, self._combined(layout, layout.patches), layout.keys)
-
-    def save(self, prefix: str, rows: DataFrame | Patch, old: Layout | None) -> Layout:
-        """Write a new table or a patch to the ``old`` one, in folders named after ``prefix``."""
-        if not isinstance(rows, Patch):
-            return Layout(rows.schema.jsonValue(), self._write(prefix, rows))
-        if old is None:
-            return self.save(prefix, rows.rows, None)
-        patch = self._write(prefix, rows.entries())
-        layout = replace(old, keys=rows.keys, patches=[*old.patches, patch])
-        return layout if len(layout.patches) <= MAX_PATCHES else self._compact(prefix, layout)
-
-    def _compact(self, prefix: str, layout: Layout) -> Layout:
-        """Fold the newest patches into one, along with every older part that they outweigh.
-
-        So a large part is rewritten only after as much again has been written on top of it.
-        """
-        sizes = [self._files.size(f"{self.folder}/{part}") for part in layout.parts]
-        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        first = next(outweighed, len(sizes) - 2)
-        if first == 0:
-            return self.save(prefix, self.load(layout), None)
-        folded = self._write(prefix, self._combined(layout, layout.parts[first:]))
-        return replace(layout, patches=[*layout.parts[1:first], folded])
-
-    def _combined(self, layout: Layout, patches: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(layout.schema).add(REMOVED, FLAG)
-        return combine_patches([self._read(patch, schema) for patch in patches], layout.keys)
-
-    def _read(self, part: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self.folder}/{part}")
-
-    def _write(self, prefix: str, rows: DataFrame) -> str:
-        part = f"{prefix}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
+    def load(self, layout: Layout, partitions: Collection[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(layout.schema)
+        wanted = layout.folders if partitions is None else set(map(str, partitions))
+        paths = [f"{self.folder}/{path}" for key, path in layout.folders.items() if key in wanted]
+        if not paths:
+            return Table("", schema).empty(self._spark)
+        if layout.bucketing:
+            return read_bucketed(self._spark, *paths, schema, *layout.bucketing)
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def save(self, prefix: str, content: Content, old: Layout | None) -> Layout:
+        """Write a new table, or some partitions of the ``old`` one, to a folder of their own."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        folder = f"{self.folder}/{name}"
+        if isinstance(content, DataFrame):
+            content.write.parquet(folder)
+            return Layout(content.schema.jsonValue(), {WHOLE: name})
+        schema = content.rows.schema.jsonValue()
+        if isinstance(content, Bucketed):
+            key, buckets = content.key, content.buckets
+            write_bucketed(content.rows.repartition(buckets, key), folder, key, buckets)
+            return Layout(schema, {WHOLE: name}, [key, buckets])
+        rows = content.rows.withColumn(_PARTITION, content.number)
+        if content.rebalance:
+            # One file for a small partition, and several tasks for a large one.
+            rows = rows.hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(folder)
+        folders = dict(old.folders) if old else {}
+        for number in content.replaced:
+            folders.pop(str(number), None)
+        for partition in self._files.names(folder):
+            folders[partition.removeprefix(f"{_PARTITION}=")] = f"{name}/{partition}"
+        return Layout(schema, folders)

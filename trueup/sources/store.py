@@ -13,16 +13,15 @@ stop leaves nothing but folders that no manifest names.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trueup.concurrency import map_together
-from trueup.operators.patches import Patch
 from trueup.sources.files import Files
-from trueup.sources.parts import Layout, Parts
+from trueup.sources.parts import Content, Layout, Parts
 from trueup.sources.schemas import Table
 from trueup.sources.scratch import Scratch, scratch_space
 
@@ -51,13 +50,15 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self.layouts
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         if name not in self:
             raise LookupError(f"version {self.number} of {self.store.folder} has no table {name}")
-        return self.store.parts.load(self.layouts[name])
+        return self.store.parts.load(self.layouts[name], partitions)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table.name) if table.name in self else table.empty(self.store.spark)
+    def read_or_empty(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        if table.name in self:
+            return self.read(table.name, partitions)
+        return table.empty(self.store.spark)
 
     @contextmanager
     def draft(self, label: str) -> Iterator[Draft]:
@@ -72,8 +73,8 @@ class Draft(Version):
 
     scratch: Scratch
 
-    def write(self, **tables: DataFrame | Patch | None) -> None:
-        """Write tables side by side: a DataFrame replaces, a patch amends, None leaves alone."""
+    def write(self, **tables: Content | None) -> None:
+        """Write tables side by side: whole, or some partitions of them. None leaves one alone."""
 
         def save(name: str) -> Layout:
             prefix = f"{self.number}-{name}"
@@ -133,7 +134,7 @@ class Store:
         kept = list(self.history(kept_versions))
         newest = max((version.number for version in kept), default=0)
         layouts = (layout for version in kept for layout in version.layouts.values())
-        used = {part for layout in layouts for part in layout.parts}
+        used = {path.partition("/")[0] for layout in layouts for path in layout.folders.values()}
         return sorted(
             f"{self.parts.folder}/{part}"
             for part in self._files.names(self.parts.folder)

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions.logic import filled
-from trueup.operators.patches import Patch
 from trueup.plans.assets import hosted_adjuncts, placed, unplaced
 from trueup.sources.schemas import ADJUNCTS, SPACE
 from trueup.sources.store import Draft
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import by_hash, upsert
 
 
 def _apply(draft: Draft, new_counts: DataFrame) -> None:
     counts = draft.scratch.keep(new_counts)
     quarantined = unplaced(counts).select("unreadable.*", F.col("hosted_adjuncts").alias("copies"))
-    draft.write(
-        counts=Patch(placed(counts).drop("unreadable"), SPACE),
-        quarantined_adjuncts=Patch(quarantined, ADJUNCTS.columns),
-    )
+    tables = {
+        "counts": (placed(counts).drop("unreadable"), SPACE),
+        "quarantined_adjuncts": (quarantined, ADJUNCTS.columns),
+    }
+    for name, (rows, keys) in tables.items():
+        draft.write(**{name: upsert(draft, name, by_hash(draft, *keys), rows, keys)})
 
 
 def stream_hosted_adjuncts(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions.times import utc_date
-from trueup.operators.patches import Patch
-from trueup.operators.spans import extend_spans, merge_spans
+from trueup.operators.spans import merge_spans
 from trueup.plans.series import SERIES, with_database
 from trueup.sources.schemas import DATE, LONG, PUBLISHED_METRICS, TEXT, Table, struct
 from trueup.sources.store import Draft
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import Touched, by_hash
 
 DAYS_TO_ALARM = 3
 
@@ -28,8 +28,6 @@ ALARMS = Table(
 # Every streak is kept, because a late value can join two that were too short for an alarm.
 STREAKS = Table("streaks", ALARMS.schema)
 
-_KEY = (*SERIES, "first_date")
-
 
 def _as_spans(streaks: DataFrame) -> DataFrame:
     first, last = F.unix_date("first_date"), F.unix_date("last_date")
@@ -50,10 +48,11 @@ def _as_streaks(spans: DataFrame) -> DataFrame:
 def _apply(draft: Draft, breaches: DataFrame) -> None:
     peak = F.max("peak_value").alias("peak_value")
     new = draft.scratch.keep(merge_spans(breaches, SERIES, 1, peak))
-    known = _as_spans(draft.read_or_empty(STREAKS))
-    reopened, streaks = map(_as_streaks, extend_spans(known, new, SERIES, 1, peak))
+    touched = Touched.of(draft, STREAKS, by_hash(draft, *SERIES), new)
+    spans = new.unionByName(_as_spans(touched.rows))
+    streaks = draft.scratch.keep(_as_streaks(merge_spans(spans, SERIES, 1, peak)))
     alarms = streaks.where(F.col("alarm_date") <= F.col("last_date"))
-    draft.write(streaks=Patch(streaks, _KEY, reopened), alarms=Patch(alarms, _KEY, reopened))
+    draft.write(streaks=touched.replaced_by(streaks), alarms=touched.replaced_by(alarms))
 
 
 def stream_drift_alarms(

@@ -1,29 +1,62 @@
-"""Keeping the image counters current while images arrive."""
+"""Keeping the image counters current while images arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+A customer counter carries the sum of its customer's space counters beside its value. A batch
+moves that sum by what it changed, so it never reads the other spaces of a customer.
+"""
 
-from trueup.operators.joins import having_keys
-from trueup.operators.patches import Patch
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trueup.functions.logic import delta
+from trueup.operators.joins import lookup
 from trueup.operators.totals import stack
 from trueup.plans import counters as plan
 from trueup.plans.assets import placed
+from trueup.plans.counters import COUNTED
+from trueup.sources.parts import Partitions
 from trueup.sources.schemas import ENTITY_COUNTERS, IMAGES
 from trueup.sources.store import Draft
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import Touched, by_hash
+
+_SUM = "space_counter_sum"
+
+# The partition of the counters that no image can move.
+_UNMOVED = -1
+
+
+def _partition(draft: Draft) -> Column:
+    return (
+        F.when(plan.is_space_counter(), by_hash(draft, *plan.SPACE_COUNTER_KEY))
+        .when(F.isnotnull(COUNTED), by_hash(draft, COUNTED))
+        .otherwise(_UNMOVED)
+    )
+
+
+def _per_customer(spaces: DataFrame, value: Column) -> DataFrame:
+    return spaces.groupBy(F.col("customer_id").alias(COUNTED)).agg(value)
 
 
 def _open(draft: Draft, counters: DataFrame) -> None:
-    draft.write(entity_counters=counters)
+    sums = _per_customer(counters.where(plan.is_space_counter()), F.sum("next_value").alias(_SUM))
+    customers = lookup(plan.customer_counters(counters), sums, [COUNTED])
+    rows = stack(counters.where(~plan.is_customer_counter()), customers)
+    draft.write(entity_counters=Partitions(rows, _partition(draft)))
 
 
 def _apply(draft: Draft, new_counts: DataFrame) -> None:
-    recounted = draft.scratch.keep(plan.live_space_counters(new_counts))
-    counters = draft.read(ENTITY_COUNTERS.name)
-    same_customer = having_keys(counters.where(plan.is_space_counter()), recounted, ["customer_id"])
-    siblings = same_customer.join(recounted, list(plan.SPACE_COUNTER_KEY), "left_anti")
-    customers = plan.roll_up_customers(counters, stack(recounted, siblings)).where("has_children")
-    moved = stack(recounted, plan.new_table(customers))
-    draft.write(entity_counters=Patch(moved, plan.COUNTER_KEY))
+    counts = draft.scratch.keep(new_counts)
+    named = stack(plan.live_space_counters(counts), counts.selectExpr(f"customer_id AS {COUNTED}"))
+    touched = Touched.of(draft, ENTITY_COUNTERS, _partition(draft), named)
+    spaces = plan.recount_spaces(touched.rows, counts)
+    is_moved = F.isnotnull("live_count")
+    move = F.sum(F.when(is_moved, delta("live_count", "stored_next_value"))).alias("move")
+    new_sum = F.zeroifnull(_SUM) + F.col("move")
+    customers = touched.rows.where(plan.is_customer_counter())
+    customers = lookup(customers, _per_customer(spaces, move), [COUNTED]).withColumns(
+        {name: F.coalesce(new_sum, name) for name in ("next_value", _SUM)}
+    )
+    draft.write(entity_counters=touched.replaced_by(stack(spaces, customers)))
 
 
 def stream_entity_counters(
@@ -31,10 +64,10 @@ def stream_entity_counters(
 ) -> DataFrame:
     """Set the counter of each space to the number of its streamed images, and sum up its customer.
 
-    The running counts are Spark's state. A batch writes only the counters that it moved, and the
-    counters of spaces that the stream never names stay as they were stored.
+    The running counts are Spark's state. A batch rewrites only the partitions of the counters that
+    it moved, and the counters of spaces that the stream never names stay as they were stored.
     """
     run = StreamRun("stream_entity_counters", spark, input_dir, output_dir, pace)
     counts = plan.count_images(placed(run.stream(IMAGES)))
     run.start_from(_open, ENTITY_COUNTERS)
-    return run.follow(counts, _apply, "update").read(ENTITY_COUNTERS.name)
+    return plan.new_table(run.follow(counts, _apply, "update").read(ENTITY_COUNTERS.name))

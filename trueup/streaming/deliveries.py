@@ -1,23 +1,46 @@
 """Taking each change of the feed once, however often and however late it is delivered.
 
 A stream's ``dropDuplicates`` would send all copies of a change to one task, and keep every id in
-the executors' state. Here copies collapse on the map side, and the ids go to a table that is
-committed together with whatever the changes did.
+the executors' state. Here copies collapse on the map side, and the ids are appended to a Parquet
+table that is partitioned by the day of the change. Each id is noted with its batch, so those that
+an attempt wrote before it was stopped do not count against its own retry.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trueup.operators.joins import not_before
-from trueup.operators.patches import Patch
-from trueup.sources.schemas import LONG, Table, struct
+from trueup.operators.joins import perhaps_having_keys
+from trueup.sources.files import Files
 from trueup.sources.store import Draft
+from trueup.streaming.tables import by_day
 
-SEEN = Table("seen_changes", struct(change_id=LONG))
+_ID = ["change_id"]
 
 
 def take_unseen(draft: Draft, changes: DataFrame) -> DataFrame:
-    """The ``changes`` that no earlier batch had, each once. They are noted as seen in ``draft``."""
-    seen = not_before(draft.read_or_empty(SEEN), changes, "change_id")
-    unseen = draft.scratch.keep(changes.distinct().join(seen, "change_id", "left_anti"))
-    draft.write(seen_changes=Patch(unseen.select("change_id")))
-    return unseen.drop("change_id")
+    """The ``changes`` that no earlier batch had, each once. They need their ``changed_at``."""
+    folder, batch = f"{draft.store.folder}/seen_changes", draft.notes["batch"]
+    changes = changes.withColumn("day", by_day("changed_at"))
+    unseen = changes.distinct()
+    if batch and (seen := _seen_on_same_days(changes, folder)):
+        seen = perhaps_having_keys(seen.where(F.col("batch") < batch), changes, _ID)
+        unseen = unseen.join(seen, _ID, "left_anti")
+    unseen = draft.scratch.keep(unseen)
+    noted = unseen.select("change_id", F.lit(batch).cast("long").alias("batch"), "day")
+    noted.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+    return unseen.drop("change_id", "day")
+
+
+def _seen_on_same_days(changes: DataFrame, folder: str) -> DataFrame | None:
+    """Within those days, the range of the batch's ids lets the scan skip files."""
+    spark = changes.sparkSession
+    files = Files(spark, folder)
+    # At most one row per calendar day.
+    days = changes.groupBy("day").agg(F.min("change_id"), F.max("change_id")).collect()
+    known = [row for row in days if files.exists(f"{folder}/day={row.day}")]
+    if not known:
+        return None
+    numbers, lowest, highest = zip(*known, strict=True)
+    paths = [f"{folder}/day={number}" for number in numbers]
+    seen = spark.read.schema("change_id long, batch long").parquet(*paths)
+    return seen.where(F.col("change_id").between(min(lowest), max(highest)))

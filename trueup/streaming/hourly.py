@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions.times import SECONDS_PER_HOUR, seconds_between, utc_hour
-from trueup.operators.joins import having_keys, not_before
-from trueup.operators.patches import Patch
 from trueup.operators.totals import sum_across
 from trueup.plans.feed import is_change, net_effect
 from trueup.sources.schemas import LONG, STORAGE_CHANGES, TIME, Table, struct
 from trueup.sources.store import Draft
 from trueup.streaming.deliveries import take_unseen
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import Touched, by_day
 
 HOURS = Table(
     "hours",
@@ -30,9 +29,9 @@ _KEY = ("customer_id", "hour_start")
 
 
 def _apply(draft: Draft, changes: DataFrame) -> None:
-    unseen = take_unseen(draft, changes)
-    recent = not_before(draft.read_or_empty(HOURS), unseen, "hour_start")
-    draft.write(hours=Patch(sum_across(_KEY, having_keys(recent, unseen, _KEY), unseen), _KEY))
+    unseen = take_unseen(draft, changes).drop("changed_at")
+    touched = Touched.of(draft, HOURS, by_day("hour_start"), unseen)
+    draft.write(hours=touched.replaced_by(sum_across(_KEY, touched.rows, unseen)))
 
 
 def stream_hourly_changes(
@@ -55,6 +54,7 @@ def stream_hourly_changes(
         .where(F.isnotnull("customer_id"))
         .select(
             "change_id",
+            "changed_at",
             "customer_id",
             utc_hour("changed_at").alias("hour_start"),
             net_effect("image_size").alias("net_bytes"),

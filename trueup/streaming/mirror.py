@@ -1,22 +1,42 @@
-"""Keeping a mirror of the storage facts current from the change feed."""
+"""Keeping a mirror of the storage facts current from the change feed.
+
+The mirror has two parts. The ``copied`` facts are written once, bucketed by asset, and are never
+shuffled or written again. ``changed`` holds the last state of each asset for each day on which a
+change of it arrived, so a batch merges into just the day of its arrival.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.operators.patches import Patch
-from trueup.plans.feed import final_states
-from trueup.sources.schemas import IMAGE_STORAGE, STORAGE_CHANGES
-from trueup.sources.store import Draft
+from trueup.operators.totals import latest_by, stack
+from trueup.plans.feed import states_after
+from trueup.sources.parts import Bucketed
+from trueup.sources.schemas import IMAGE_STORAGE, STORAGE_CHANGES, Table
+from trueup.sources.store import Draft, Store, Version
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import Touched, by_day
+
+_NAME = "stream_storage_mirror"
 
 
 def _open(draft: Draft, assets: DataFrame) -> None:
     unchanged = {"is_deleted": F.lit(False), "last_change_id": F.lit(None).cast("bigint")}
-    draft.write(mirror=assets.drop("last_checked").withColumns(unchanged))
+    rows = assets.drop("last_checked").withColumns(unchanged)
+    draft.write(copied=Bucketed(rows, "asset_id", draft.notes["partitions"]))
 
 
 def _apply(draft: Draft, states: DataFrame) -> None:
-    draft.write(mirror=Patch(states, ["asset_id"]))
+    touched = Touched.of(draft, Table("changed", states.schema), F.col("day"), states)
+    merged = latest_by(stack(touched.rows, states), ["asset_id", "day"], "last_change_id")
+    draft.write(changed=touched.replaced_by(merged))
+
+
+def _mirror(version: Version) -> DataFrame:
+    copied = version.read("copied")
+    if "changed" not in version:
+        return copied
+    changed = latest_by(version.read("changed").drop("day"), ["asset_id"], "last_change_id")
+    return copied.join(changed, "asset_id", "left_anti").unionByName(changed)
 
 
 def stream_storage_mirror(
@@ -25,9 +45,14 @@ def stream_storage_mirror(
     """Mirror every asset as its change with the highest id left it.
 
     A deleted asset stays, marked as such, so that an older change that arrives late can neither
-    overwrite nor revive it. A batch writes only the assets that it names.
+    overwrite nor revive it.
     """
-    run = StreamRun("stream_storage_mirror", spark, input_dir, output_dir, pace)
-    states = final_states(run.stream(STORAGE_CHANGES)).drop("last_checked")
+    run = StreamRun(_NAME, spark, input_dir, output_dir, pace)
+    states = states_after(run.stream(STORAGE_CHANGES), by_day("received_at").alias("day"))
     run.start_from(_open, IMAGE_STORAGE)
-    return run.follow(states, _apply, "update").read("mirror")
+    return _mirror(run.follow(states.drop("last_checked"), _apply))
+
+
+def read_mirror(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The mirror after the last whole batch, also while the stream is running."""
+    return _mirror(Store(spark, f"{output_dir}/{_NAME}").latest())

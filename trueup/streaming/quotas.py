@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from trueup.operators.joins import having_keys, lookup, not_before
 from trueup.operators.ordered import with_running_total
-from trueup.operators.patches import Patch
 from trueup.operators.totals import stack
 from trueup.plans.assets import placed
 from trueup.plans.feed import net_effect
 from trueup.plans.measures import total_rows
+from trueup.sources.parts import Partitions
 from trueup.sources.schemas import (
     CUSTOMER_STORAGE,
     IMAGE_STORAGE,
@@ -28,7 +28,9 @@ from trueup.sources.schemas import (
 )
 from trueup.sources.store import Draft
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import Touched, by_day, by_hash, upsert
 
+ACCOUNTS = Table("accounts", struct(customer_id=LONG, limit_bytes=LONG, used_bytes=LONG))
 LEDGER = Table("ledger", struct(change_id=LONG, customer_id=LONG, changed_at=TIME, net_bytes=LONG))
 
 ALERTS = Table(
@@ -49,8 +51,8 @@ _CUSTOMER = ["customer_id"]
 def _open(draft: Draft, assets: DataFrame, stored: DataFrame, policies: DataFrame) -> None:
     """Open an account for each customer with a limit. Of several limits, the strictest holds."""
     limits = lookup(total_rows(stored), policies, ["storage_policy"], "inner")
-    draft.write(
-        accounts=stack(
+    accounts = (
+        stack(
             limits.select("customer_id", "max_image_bytes"),
             placed(assets).select("customer_id", "image_size"),
         )
@@ -61,6 +63,7 @@ def _open(draft: Draft, assets: DataFrame, stored: DataFrame, policies: DataFram
         )
         .where(F.isnotnull("limit_bytes"))
     )
+    draft.write(accounts=Partitions(accounts, by_hash(draft, *_CUSTOMER)))
 
 
 def _changes_to_play(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -88,7 +91,8 @@ def _crossings(played: DataFrame, rewound: DataFrame) -> DataFrame:
 
 
 def _apply(draft: Draft, changes: DataFrame) -> None:
-    accounts = draft.read("accounts")
+    touched = Touched.of(draft, ACCOUNTS, by_hash(draft, *_CUSTOMER), changes)
+    accounts = touched.rows
     played = draft.scratch.keep(
         _changes_to_play(draft.read_or_empty(LEDGER), having_keys(changes, accounts, _CUSTOMER))
     )
@@ -103,10 +107,12 @@ def _apply(draft: Draft, changes: DataFrame) -> None:
         (used + F.col("new_bytes")).alias("used_bytes"),
         (used - F.col("known_bytes")).alias("running_total"),
     )
+    alerts, day = draft.scratch.keep(_crossings(played, balances)), by_day("changed_at")
+    ledger = Touched.of(draft, LEDGER, day, played.where(is_new))
     draft.write(
-        accounts=Patch(balances.drop("running_total"), _CUSTOMER),
-        ledger=Patch(played.where(is_new).select(*LEDGER.columns)),
-        alerts=Patch(_crossings(played, balances), ["change_id"], played.where(~is_new)),
+        accounts=touched.upserted(balances, _CUSTOMER),
+        ledger=ledger.replaced_by(stack(ledger.rows, played.where(is_new))),
+        alerts=upsert(draft, ALERTS.name, day, alerts, ["change_id"], played.where(~is_new)),
     )
 
 

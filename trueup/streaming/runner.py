@@ -1,13 +1,14 @@
 """Running a stream into a store, so that every batch is committed whole and exactly once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trueup.session import set_for_block
+from trueup.session import set_for_block, shuffle_partitions
 from trueup.sources.inputs import read_tables, stream_table
 from trueup.sources.schemas import Table
 from trueup.sources.scratch import output_folder
@@ -15,8 +16,10 @@ from trueup.sources.store import Draft, Store, Version
 
 log = logging.getLogger(__name__)
 
-# State grows with the keys seen, so it belongs on disk and not on the executors' heaps.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # The standard Parquet type, by which a batch can skip the files of other days.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State grows with the keys seen, so it belongs on disk and not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,6 +28,9 @@ _STATE_SETTINGS = {
 
 _STARTING = Lock()
 
+# A stream cuts its tables into as many partitions as a shuffle has when it begins, or into these.
+_FEWEST_PARTITIONS = 32
+
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
 
@@ -64,7 +70,7 @@ class StreamRun:
         """On the very first run, commit what ``build(draft, *tables)`` writes."""
         latest = self._store.latest()
         if latest.number == 0:
-            with latest.draft("opening") as draft:
+            with self._draft(latest, "opening") as draft:
                 build(draft, *read_tables(self._spark, self._input_dir, *tables))
             draft.commit()
 
@@ -76,7 +82,7 @@ class StreamRun:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A stream copies the session's settings as it starts, so they need not outlast the start.
-        with _STARTING, set_for_block(self._spark, _STATE_SETTINGS):
+        with _STARTING, set_for_block(self._spark, _STREAM_SETTINGS):
             query = (
                 rows.writeStream.outputMode(mode)
                 .option("checkpointLocation", f"{self._store.folder}/checkpoint")
@@ -90,11 +96,18 @@ class StreamRun:
             query.stop()
         return self._store.latest()
 
+    @contextmanager
+    def _draft(self, latest: Version, label: str) -> Iterator[Draft]:
+        partitions = max(shuffle_partitions(self._spark), _FEWEST_PARTITIONS)
+        with latest.draft(label) as draft:
+            draft.notes["partitions"] = latest.notes.get("partitions", partitions)
+            yield draft
+
     def _commit(self, batch: DataFrame, number: int, apply: ApplyBatch) -> None:
         latest = self._store.latest()
         last = latest.notes.get("batch", -1)
         if number == last + 1:
-            with latest.draft(f"batch-{number}") as draft:
+            with self._draft(latest, f"batch-{number}") as draft:
                 draft.notes["batch"] = number
                 apply(draft, batch)
             draft.commit()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import having_keys, lookup
-from trueup.operators.patches import Patch
+from trueup.operators.joins import lookup
+from trueup.operators.reconcile import prefixed, roll_up
 from trueup.operators.totals import counted_as, stack, sum_across, sums
 from trueup.plans.assets import placed
 from trueup.plans.feed import net_effect
@@ -12,48 +12,59 @@ from trueup.plans.measures import (
     ASSET_MEASURES,
     DEFAULT_POLICY,
     MEASURES,
+    is_space_row,
     space_rows,
     table_names,
     total_rows,
 )
+from trueup.sources.parts import Partitions
 from trueup.sources.schemas import CUSTOMER_STORAGE, SPACE, STORAGE_CHANGES
 from trueup.sources.store import Draft
 from trueup.streaming.deliveries import take_unseen
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import Touched, by_hash
 
 _CUSTOMER = ["customer_id"]
 _SUMMED = (*MEASURES, "changes_applied")
 
 
-def _open(draft: Draft, stored: DataFrame) -> None:
-    draft.write(customer_storage=stored.withColumn("changes_applied", F.lit(0).cast("bigint")))
+def _one_row_each(spaces: DataFrame) -> DataFrame:
+    """Add up the rows of each space. One that has had a change and has no policy gets one."""
+    has_changed = F.sum("changes_applied") > 0
+    policy = F.coalesce(F.min("storage_policy"), F.when(has_changed, DEFAULT_POLICY))
+    return spaces.groupBy(*SPACE).agg(
+        *sums(_SUMMED),
+        policy.alias("storage_policy"),
+        F.max("last_calculated").alias("last_calculated"),
+    )
 
 
-def _moved_spaces(stored: DataFrame, moved: DataFrame) -> DataFrame:
-    """One row per space that moved. Its stored rows, if it has several, become one."""
-    return (
-        stack(having_keys(space_rows(stored), moved, SPACE), moved)
-        .groupBy(*SPACE)
-        .agg(
-            *sums(_SUMMED),
-            F.coalesce(F.min("storage_policy"), F.lit(DEFAULT_POLICY)).alias("storage_policy"),
-            F.max("last_calculated").alias("last_calculated"),
-        )
-    )
+def _open(draft: Draft, stored: DataFrame) -> None:
+    """Sum every total row from its spaces. One without any keeps a null ``changes_applied``."""
+    stored = stored.withColumn("changes_applied", F.when(is_space_row(), F.lit(0).cast("bigint")))
+    spaces = space_rows(stored)
+    rows = stack(_one_row_each(spaces), roll_up(total_rows(stored), spaces, "customer_id", _SUMMED))
+    table = table_names(rows, "changes_applied")
+    draft.write(customer_storage=Partitions(table, by_hash(draft, *SPACE)))
 
 
-def _moved_totals(stored: DataFrame, moved: DataFrame) -> DataFrame:
-    """The total rows of the customers that moved, summed anew from all their spaces."""
-    spaces = stack(having_keys(space_rows(stored), moved, _CUSTOMER), moved)
-    customers = sum_across(_CUSTOMER, spaces.select(*_CUSTOMER, *_SUMMED))
-    return lookup(total_rows(stored).drop(*_SUMMED), customers, _CUSTOMER, "inner")
+def _moved_totals(totals: DataFrame, moves: DataFrame) -> DataFrame:
+    """Move total rows as far as their spaces moved. One that gets its first space starts anew."""
+    customers = prefixed(sum_across(_CUSTOMER, moves.drop("space_id")), "moved", _SUMMED)
+    has_spaces = F.isnotnull("changes_applied")
+    summed = {name: F.zeroifnull(F.when(has_spaces, F.col(name))) for name in _SUMMED}
+    return lookup(totals, customers, _CUSTOMER).withColumns(
+        {name: F.coalesce(summed[name] + F.col(f"moved_{name}"), name) for name in _SUMMED}
+    )
 
 
 def _apply(draft: Draft, effects: DataFrame) -> None:
-    moved = draft.scratch.keep(sum_across(SPACE, take_unseen(draft, effects)))
-    stored = draft.read(CUSTOMER_STORAGE.name)
-    rows = stack(_moved_spaces(stored, moved), _moved_totals(stored, moved))
-    draft.write(customer_storage=Patch(table_names(rows, "changes_applied"), SPACE))
+    moves = take_unseen(draft, effects).drop("changed_at")
+    named = stack(moves.select(*SPACE), moves.select(*_CUSTOMER))
+    touched = Touched.of(draft, CUSTOMER_STORAGE, by_hash(draft, *SPACE), named)
+    spaces = _one_row_each(stack(space_rows(touched.rows), moves))
+    rows = stack(spaces, _moved_totals(total_rows(touched.rows), moves))
+    draft.write(customer_storage=touched.replaced_by(table_names(rows, "changes_applied")))
 
 
 def stream_storage_totals(
@@ -61,12 +72,13 @@ def stream_storage_totals(
 ) -> DataFrame:
     """Add each change to its space's stored totals, and return the spaces that have had any.
 
-    The same commit sets the customer's total rows to the sum of its spaces. Drift that the stored
-    totals start with stays in them: this spares recalculations, and does not replace them.
+    In every commit, each total row that has spaces equals their sum. Drift that the stored space
+    rows start with stays in them: this spares recalculations, and does not replace them.
     """
     run = StreamRun("stream_storage_totals", spark, input_dir, output_dir, pace)
     effects = placed(run.stream(STORAGE_CHANGES)).select(
         "change_id",
+        "changed_at",
         *SPACE,
         *map(net_effect, ASSET_MEASURES),
         F.lit(0).alias("adjunct_count"),

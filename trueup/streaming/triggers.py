@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions.times import MICROS_PER_SECOND
-from trueup.operators.patches import Patch
 from trueup.operators.spans import extend_spans
 from trueup.operators.totals import counted_as
 from trueup.plans.assets import placed
@@ -12,6 +11,7 @@ from trueup.sources.schemas import LONG, SPACE, STORAGE_CHANGES, TIME, Table, st
 from trueup.sources.store import Draft
 from trueup.streaming.deliveries import take_unseen
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import by_day, upsert
 
 QUIET_MICROS = 30 * 60 * MICROS_PER_SECOND
 
@@ -43,15 +43,23 @@ def _as_triggers(spans: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(bursts: DataFrame, new: DataFrame) -> DataFrame:
+    """The bounds reach the scan, which skips the days that lie wholly before or after them."""
+    first, last = new.agg(F.min("first") - QUIET_MICROS, F.max("last") + QUIET_MICROS).first()
+    since, until = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
+    return bursts.where((F.col("burst_end") >= since) & (F.col("burst_start") <= until))
+
+
 def _apply(draft: Draft, changes: DataFrame) -> None:
     moment = F.unix_micros("changed_at")
     new = take_unseen(draft, changes).select(
         *SPACE, moment.alias("first"), moment.alias("last"), counted_as("changes")
     )
-    known = _as_spans(draft.read_or_empty(TRIGGERS))
+    known = _as_spans(_within_reach(draft.read_or_empty(TRIGGERS), new))
     spans = extend_spans(known, new, SPACE, QUIET_MICROS, F.sum("changes").alias("changes"))
     reopened, bursts = map(_as_triggers, spans)
-    draft.write(triggers=Patch(bursts, [*SPACE, "burst_start"], reopened))
+    bursts, key = draft.scratch.keep(bursts), [*SPACE, "burst_start"]
+    draft.write(triggers=upsert(draft, TRIGGERS.name, by_day("burst_end"), bursts, key, reopened))
 
 
 def stream_recalculation_triggers(

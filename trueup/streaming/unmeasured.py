@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from trueup.functions.logic import filled
 from trueup.functions.times import SECONDS_PER_HOUR, seconds_between
-from trueup.operators.patches import Patch
 from trueup.operators.totals import stack
 from trueup.sources.schemas import (
     FLAG,
@@ -25,6 +24,7 @@ from trueup.sources.schemas import (
 )
 from trueup.sources.store import Draft
 from trueup.streaming.runner import CATCH_UP, Pace, StreamRun
+from trueup.streaming.tables import Touched, by_hash, upsert
 
 FINDINGS = Table(
     "findings", struct(asset_id=TEXT, customer_id=LONG, space_id=LONG, created_at=TIME, reason=TEXT)
@@ -55,11 +55,9 @@ def _reason() -> Column:
 
 
 def _apply(draft: Draft, sightings: DataFrame) -> None:
-    awaited = (
-        draft.read_or_empty(WAITING)
-        .join(sightings, "asset_id", "left_semi")
-        .withColumn("was_waiting", F.lit(True))
-    )
+    key, partition = ["asset_id"], by_hash(draft, "asset_id")
+    waiting = Touched.of(draft, WAITING, partition, sightings)
+    awaited = waiting.rows.join(sightings, key, "left_semi").withColumn("was_waiting", F.lit(True))
     details = (F.max(name).alias(name) for name in awaited.columns if name != "asset_id")
     waits, was_waiting = ~filled("has_image", "has_record"), F.col("was_waiting")
     is_finding = F.isnotnull("reason")
@@ -71,9 +69,10 @@ def _apply(draft: Draft, sightings: DataFrame) -> None:
         .where(waits | was_waiting | is_finding)
     )
     outdated = notable.where(was_waiting)
+    findings = notable.where(is_finding).select(*FINDINGS.columns)
     draft.write(
-        waiting=Patch(notable.where(waits).select(*WAITING.columns), ["asset_id"], outdated),
-        findings=Patch(notable.where(is_finding).select(*FINDINGS.columns), ["asset_id"], outdated),
+        waiting=waiting.upserted(notable.where(waits), key, outdated),
+        findings=upsert(draft, FINDINGS.name, partition, findings, key, outdated),
     )
 
 
