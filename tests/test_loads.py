@@ -66,6 +66,19 @@ def test_merged_facts_are_stable_and_feed_later_jobs(spark, given, output_dir):
     assert rows(rebuilt, "space_id", "total_size_of_stored_images") == [(None, 31), (1, 31)]
 
 
+def test_merged_facts_do_not_hide_a_newer_input(spark, given, output_dir):
+    def total_bytes(input_dir):
+        rebuilt = customer_storage_rebuild(spark, input_dir, output_dir)
+        return rows(rebuilt.where("space_id IS NULL"), "total_size_of_stored_images")
+
+    input_dir = given(image_storage=[asset(1, 1, 10)], storage_changes=[change(1, None, 5)])
+    storage_changes_merge(spark, input_dir, output_dir)
+    assert total_bytes(input_dir) == [(15,)]
+    assert total_bytes(given(image_storage=[asset(1, 1, 400), asset(1, 1, 600)])) == [(1000,)]
+    add_file(input_dir, "image_storage", [asset(1, 1, 70)])
+    assert total_bytes(input_dir) == [(80,)]
+
+
 def test_offending_rows_are_written_with_their_rule(spark, given, output_dir, committed):
     input_dir = given(images=[image(1, None, asset_id="a")], adjuncts=[adjunct("1/1/b")] * 3)
     report = input_validation_report(spark, input_dir, output_dir)

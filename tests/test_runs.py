@@ -81,6 +81,38 @@ def test_metrics_that_failed_are_published_by_the_next_run(recount, commits, cou
     assert counter_drift_by_run() == [("a", 2), ("b", 0)]
 
 
+def test_no_number_of_commits_makes_a_run_or_its_metrics_forgotten(
+    spark, output_dir, recount, commits, counter_drift_by_run
+):
+    recount("a")
+    with pytest.raises(PublishError):
+        recount("late", metrics=OUTAGE)
+    store = Store(spark, f"{output_dir}/entity_counters")
+    for number in range(150):
+        with store.latest().draft(f"other-{number}") as draft:
+            draft.commit()
+    for _ in range(2):
+        recount("a")
+        assert commits("entity_counters") == 152
+        assert counter_drift_by_run() == [("a", 2), ("late", 0)]
+
+
+def test_only_delivered_runs_are_published(spark, input_dir, output_dir, counter_drift_by_run):
+    def refuse(version):
+        raise OSError("refused by the test")
+
+    def execute(run_id, deliver):
+        run = Run(spark, input_dir, output_dir, Options(run_id=run_id))
+        run.execute(replace(counters.MEASUREMENT, deliver=deliver))
+
+    with pytest.raises(OSError, match="refused by the test"):
+        execute("failed", refuse)
+    execute("next", lambda version: None)
+    assert counter_drift_by_run() == [("next", 2)]
+    execute("failed", lambda version: None)
+    assert counter_drift_by_run() == [("failed", 2), ("next", 2)]
+
+
 def test_an_overtaken_run_fails(spark, input_dir, output_dir, recount, counter_drift_by_run):
     def slow_build(*arguments):
         counters.RECALCULATION.build(*arguments)

@@ -71,6 +71,8 @@ def test_of_two_drafts_from_one_version_only_the_first_commits(store, pairs):
     commit(store, a=pairs([1], 2))
     with pytest.raises(ConflictError):
         slow.commit()
+    assert store.labelled("slow") is None
+    assert store.labelled("test").number == 1
     assert rows(store.latest().read("a")) == [(1, 2)]
 
 

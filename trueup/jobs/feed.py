@@ -40,8 +40,9 @@ def storage_changes_merge(
 ) -> DataFrame:
     """Merge the change feed into the copy of the storage facts, to spare a new copy.
 
-    Later jobs with the same output folder read the merged facts. The feed should reach back to
-    the copy, so that a late change still meets the newer ones that overrule it.
+    Later jobs with the same output folder read the merged facts, until they are given a new copy.
+    The feed should reach back to the copy, so that a late change still meets the newer ones that
+    overrule it.
     """
     return Run(spark, input_dir, output_dir, options).execute(MERGE).read(IMAGE_STORAGE.name)
 

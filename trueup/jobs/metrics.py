@@ -1,9 +1,8 @@
 """Boiling a drift report down to metrics, and adding them to the metrics table exactly once."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -88,17 +87,11 @@ class MetricsTable:
         """Whether the metrics that were committed with ``version`` have been published."""
         return "metrics" in version.written and self._files().exists(self._path(version))
 
-    def catch_up(self, history: Iterable[Version]) -> None:
-        """Publish the metrics of every version since the last published one, each all or nothing.
-
-        ``history`` is given newest first.
-        """
-        measured = (version for version in history if "metrics" in version.written)
+    def publish(self, version: Version) -> None:
+        """Add the metrics that were committed with ``version``, all or nothing, and only once."""
         try:
-            pending = list(takewhile(lambda version: not self.has(version), measured))
-            for version in reversed(pending):
-                write = version.read("metrics").write.mode("append").parquet
-                self._files().create_once(self._path(version), write)
+            write = version.read("metrics").write.mode("append").parquet
+            if self._files().create_once(self._path(version), write):
                 log.info("published the metrics of %s", version.label)
         except (OSError, Py4JError, PySparkException) as error:
             raise PublishError(f"cannot publish metrics to {self._folder}") from error

@@ -2,7 +2,8 @@
 
 A job can be stopped anywhere. Before the commit nothing is visible, and the job starts over.
 After it, the metrics lie in the committed version, measured against the old table, and whichever
-run comes next publishes them.
+run comes next publishes them. If the version has to be delivered to another system, they wait
+for that: drift that was not repaired is found again by the next run, and is not to count twice.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from trueup.concurrency import map_together
 from trueup.jobs.metrics import MetricsTable
 from trueup.options import DEFAULTS, Options
-from trueup.sources.inputs import read_table, table_path
-from trueup.sources.schemas import PUBLISHED_METRICS, Table
+from trueup.sources.inputs import read_table, table_identity, table_path
+from trueup.sources.schemas import FACT_TABLES, PUBLISHED_METRICS, Table
 from trueup.sources.scratch import output_folder
 from trueup.sources.store import Draft, Store, Version
 
 log = logging.getLogger(__name__)
 
-# How many commits a run looks back for an attempt of its own, and for unpublished metrics.
-RECENT_COMMITS = 100
+# The marks of a version that has reached the other system, and of one with nothing left to publish.
+_DELIVERED, _SETTLED = "delivered", "settled"
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,8 @@ class Job:
         maintains: Jobs that maintain the same table commit to the same store, so each starts from
             what the last one left and none can overwrite another unseen. Any other job has a
             store of its own.
-        deliver: Hands a committed version on to another system. A restart calls it again, and a
-            dry run does not call it at all.
+        deliver: Hands a committed version on to another system. A restart may call it again, and
+            a dry run does not call it at all.
     """
 
     name: str
@@ -71,10 +72,13 @@ class Run:
         return Run(self.spark, self.input_dir, self.output_dir, replace(self.options, **changes))
 
     def read(self, table: Table) -> DataFrame:
-        """The table as last committed to the output folder or, failing that, the input."""
+        """The table as last committed to the output folder or, failing that, the input.
+
+        Committed facts stand in only for the input that they were made from, not for a newer one.
+        """
         if not self.options.from_input:
             committed = Store(self.spark, f"{self.output_dir}/{table.name}").latest()
-            if table.name in committed:
+            if table.name in committed and not self._is_superseded(committed, table):
                 return committed.read(table.name)
         if table.name not in self._inputs:
             self._inputs[table.name] = read_table(self.spark, self.input_dir, table)
@@ -95,19 +99,22 @@ class Run:
     def prepare(self, job: Job) -> Draft:
         """Do all the work of the job, short of the commit."""
         with self.store(job).latest().draft(self.label(job)) as draft:
+            if job.maintains in FACT_TABLES:
+                draft.notes["input"] = table_identity(self.spark, self.input_dir, job.maintains)
+            draft.notes["awaits_delivery"] = bool(job.deliver) and not self.options.dry_run
             job.build(draft, self.options, *self.read_all(job.reads))
         return draft
 
     def execute(self, job: Job) -> Version:
         """Take the job to its end, from wherever an earlier attempt of this run stopped."""
         store, label = self.store(job), self.label(job)
-        attempts = (version for version in store.history(RECENT_COMMITS) if version.label == label)
-        version = next(attempts, None) or self.prepare(job).commit()
+        version = store.labelled(label) or self.prepare(job).commit()
         log.info("%s is version %d of %s", label, version.number, store.folder)
         if job.deliver and not self.options.dry_run:
             job.deliver(version)
+            store.mark(version.number, _DELIVERED)
         if self.options.metrics.enabled:
-            self.metrics.catch_up(store.history(RECENT_COMMITS))
+            self._publish_all_due(store)
         return version
 
     def table_after(self, version: Version, table: Table) -> DataFrame:
@@ -121,3 +128,17 @@ class Run:
     def published(self, job: Job) -> DataFrame:
         """Execute the job and return its metrics, read back from the metrics table."""
         return self.metrics.read(self.execute(job))
+
+    def _is_superseded(self, committed: Version, table: Table) -> bool:
+        if "input" not in committed.notes:
+            return False
+        given = table_identity(self.spark, self.input_dir, table)
+        return given is not None and given != committed.notes["input"]
+
+    def _publish_all_due(self, store: Store) -> None:
+        delivered = store.marked(_DELIVERED)
+        for version in store.unmarked(_SETTLED):
+            if version.number in delivered or not version.notes.get("awaits_delivery"):
+                if "metrics" in version.written:
+                    self.metrics.publish(version)
+                store.mark(version.number, _SETTLED)

@@ -28,8 +28,9 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return [name for name in names if not name.startswith((".", "_"))]
 
-    def size(self, folder: str) -> int:
-        return self._system.getContentSummary(self._path(folder)).getLength()
+    def make_folder(self, folder: str) -> None:
+        if not self._system.mkdirs(self._path(folder)):
+            raise OSError(f"cannot create {folder}")
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:

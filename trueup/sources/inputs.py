@@ -2,6 +2,7 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
 
 from trueup.concurrency import map_together
@@ -40,6 +41,15 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     return _declared(reader.option("maxFileAge", _ANY_AGE).parquet(path), table)
 
 
+def table_identity(spark: SparkSession, folder: str, table: Table) -> str | None:
+    """A hash of the paths, sizes and times of the table's files; None if it is missing."""
+    path = table_path(folder, table)
+    if not Files(spark, path).exists(path):
+        return None
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 

@@ -76,6 +76,9 @@ ADJUNCTS = Table(
     struct(asset_id=TEXT, adjunct_name=TEXT, origin_url=TEXT, adjunct_size=LONG, created_at=TIME),
 )
 
+# The truth, as opposed to the totals that are derived from it.
+FACT_TABLES = (IMAGES, IMAGE_STORAGE, ADJUNCTS)
+
 ENTITY_COUNTERS = Table(
     "entity_counters",
     struct(counter_type=TEXT, counter_scope=TEXT, customer_id=LONG, next_value=LONG),

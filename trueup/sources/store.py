@@ -5,6 +5,7 @@ and a numbered manifest then names the folders that make up each table::
 
     <store>/data/<number>-<table>-<id>/         written once and never changed
     <store>/versions/<number>/manifest.json
+    <store>/marks/<mark>/<number>/              empty; notes a fact about that version
 
 The appearance of the manifest is the commit. Until then readers see the previous version, and a
 stop leaves nothing but folders that no manifest names.
@@ -12,6 +13,7 @@ stop leaves nothing but folders that no manifest names.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -112,7 +114,26 @@ class Store:
         """The last ``length`` versions, newest first."""
         return map(self.version, range(self._latest_number(), 0, -1)[:length])
 
+    def labelled(self, label: str) -> Version | None:
+        """The version that was committed under ``label``, however long ago."""
+        attempted = self.marked(_label_mark(label))
+        versions = (self.version(number) for number in attempted if number <= self._latest_number())
+        return next((version for version in versions if version.label == label), None)
+
+    def mark(self, number: int, mark: str) -> None:
+        self._files.make_folder(f"{self.folder}/marks/{mark}/{number}")
+
+    def marked(self, mark: str) -> set[int]:
+        return set(map(int, self._files.names(f"{self.folder}/marks/{mark}")))
+
+    def unmarked(self, mark: str) -> Iterator[Version]:
+        """All versions that lack the ``mark``, oldest first."""
+        numbers = set(range(1, self._latest_number() + 1)) - self.marked(mark)
+        return map(self.version, sorted(numbers))
+
     def add(self, draft: Draft) -> Version:
+        # Marked first, so that no commit is without it. The manifest tells whether it holds.
+        self.mark(draft.number, _label_mark(draft.label))
         manifest = {
             "label": draft.label,
             "written": draft.written,
@@ -149,3 +170,7 @@ class Store:
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/versions/{number}"
+
+
+def _label_mark(label: str) -> str:
+    return f"labels/{hashlib.sha256(label.encode()).hexdigest()}"
