@@ -6,7 +6,7 @@ from trueup.jobs.runner import Job, Run
 from trueup.options import DEFAULTS, Options
 from trueup.plans.feed import merge
 from trueup.plans.measures import short_names, table_names
-from trueup.plans.touched import refresh, touched_spaces
+from trueup.plans.touched import refresh, replaced_rows, touched_spaces
 from trueup.sources.schemas import CUSTOMER_STORAGE, IMAGE_STORAGE, STORAGE_CHANGES
 from trueup.sources.store import Draft
 
@@ -18,7 +18,8 @@ def _merge(draft: Draft, _: Options, assets: DataFrame, changes: DataFrame) -> N
 def _recalculate_touched(
     draft: Draft, options: Options, assets: DataFrame, changes: DataFrame, stored: DataFrame
 ) -> None:
-    spaces = touched_spaces(assets, changes, stored)
+    replaced = draft.scratch.keep(replaced_rows(assets, changes))
+    spaces = touched_spaces(assets, replaced, changes, stored)
     draft.write(touched_spaces=table_names(spaces, "had_stored_row"))
     written = short_names(draft.read("touched_spaces"))
     draft.write(customer_storage=refresh(stored, written, options.run_time))

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import having_keys, outer_lookup
+from trueup.operators.joins import having_keys, outer_lookup, perhaps_having_keys
 from trueup.operators.reconcile import prefixed, roll_up
-from trueup.operators.totals import stack, sum_across, sums
+from trueup.operators.totals import counted_as, stack, sum_across
 from trueup.plans.assets import placed
 from trueup.plans.feed import changed_assets, final_states
 from trueup.plans.measures import (
@@ -21,42 +21,47 @@ from trueup.plans.measures import (
 from trueup.sources.schemas import SIZES, SPACE
 
 
+def replaced_rows(image_storage: DataFrame, changes: DataFrame) -> DataFrame:
+    """The copied rows of the changed assets. A filter keeps the others out of the shuffle."""
+    changed = changed_assets(changes)
+    candidates = perhaps_having_keys(placed(image_storage), changes, ["asset_id"])
+    return candidates.join(changed, "asset_id", "left_semi").select(*SPACE, *SIZES)
+
+
+def _signed(assets: DataFrame, sign: int) -> DataFrame:
+    """What the assets add to their spaces. Sizes are counted too, to know when none is left."""
+    return assets.select(
+        *SPACE,
+        F.lit(sign).alias("image_count"),
+        *((sign * F.col(size)).alias(size) for size in SIZES),
+        *(F.when(F.isnotnull(size), sign).alias(f"known_{size}") for size in SIZES),
+    )
+
+
 def touched_spaces(
-    image_storage: DataFrame, changes: DataFrame, customer_storage: DataFrame
+    image_storage: DataFrame, replaced: DataFrame, changes: DataFrame, customer_storage: DataFrame
 ) -> DataFrame:
     """The current asset measures of each space that a change names, or took an asset away from.
 
-    A touched space without assets gets zeros. The facts are read once: the join that retires the
-    old row of a changed asset also shows which space that row was in.
+    A touched space without assets gets zeros. The copied facts are summed on the map side; the
+    ``replaced`` rows are then taken off the sums, and the assets' new states added.
     """
-    yes = F.lit(True)
-    changed_ids = changed_assets(changes).withColumn("touches", yes)
-    is_unchanged = F.isnull("touches")
-    copied = image_storage.join(changed_ids, "asset_id", "left").select(
-        *SPACE,
-        "touches",
-        is_unchanged.alias("is_current"),
-        *(F.when(is_unchanged, F.col(size)).alias(size) for size in SIZES),
+    touched = stack(changes.select(*SPACE), replaced.select(*SPACE))
+    known = stack(_signed(image_storage, 1), customer_storage.select(*SPACE, counted_as("stored")))
+    totals = sum_across(
+        SPACE,
+        perhaps_having_keys(known, touched, SPACE),
+        _signed(replaced, -1),
+        _signed(final_states(changes).where(~F.col("is_deleted")), 1),
+        touched.select(*SPACE, counted_as("touches")),
     )
-    mentions = stack(
-        copied,
-        final_states(changes).select(*SPACE, (~F.col("is_deleted")).alias("is_current"), *SIZES),
-        changes.select(*SPACE, yes.alias("touches")),
-        customer_storage.select(*SPACE, yes.alias("is_stored")),
+    count = F.zeroifnull("image_count")
+    sizes = (
+        F.when(count == 0, 0).when(F.col(f"known_{size}") > 0, F.col(size)).alias(size)
+        for size in SIZES
     )
-    is_empty = F.col("image_count") == 0
-    return (
-        placed(mentions)
-        .groupBy(*SPACE)
-        .agg(
-            F.count_if("is_current").alias("image_count"),
-            *sums(SIZES),
-            (F.count("is_stored") > 0).alias("had_stored_row"),
-            F.bool_or("touches").alias("is_touched"),
-        )
-        .where("is_touched")
-        .drop("is_touched")
-        .withColumns({size: F.when(is_empty, 0).otherwise(F.col(size)) for size in SIZES})
+    return placed(totals.where(F.isnotnull("touches"))).select(
+        *SPACE, count.alias("image_count"), *sizes, F.isnotnull("stored").alias("had_stored_row")
     )
 
 
