@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_AT_ONCE = 10_000
+
 
 def stack(*sources: DataFrame) -> DataFrame:
     """All rows of all ``sources``, by column name; a column that a source lacks is null."""
@@ -22,6 +24,14 @@ def counted_as(name: str) -> Column:
     return F.lit(1).alias(name)
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Undo a count: each row so many times. The copies of one row are made in many tasks."""
+    lots = F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    lot = F.array_repeat(F.lit(True), F.least("_left", F.lit(_COPIES_AT_ONCE)).cast("int"))
+    spread = rows.withColumn("_left", lots).hint("rebalance")
+    return spread.withColumn("_left", F.explode(lot)).drop("_left")
+
+
 def sum_across(keys: Sequence[str], *sources: DataFrame) -> DataFrame:
     """One row per key of any source, with the sum of every other column.
 
