@@ -9,6 +9,7 @@ from tests.support.tables import add_file, adjunct, after, asset, change, export
 from trueup.jobs.export import storage_export_load
 from trueup.jobs.feed import storage_changes_merge
 from trueup.jobs.reconciliation import reconcile
+from trueup.jobs.repair import storage_facts_repair
 from trueup.jobs.replay import daily_run_replay, replayed_totals
 from trueup.jobs.storage import customer_storage_rebuild
 from trueup.jobs.validation import input_validation_report
@@ -79,6 +80,36 @@ def test_merged_facts_do_not_hide_a_newer_input(spark, given, output_dir):
     assert total_bytes(input_dir) == [(80,)]
 
 
+def test_repaired_facts_come_with_their_old_values_and_stay_repaired(
+    spark, given, output_dir, committed
+):
+    input_dir = given(
+        images=[
+            image(1, 2, asset_id="moved"),
+            image(9, None, asset_id="resized"),
+            image(1, 1, asset_id="right"),
+            image(1, 1, asset_id="unmeasured"),
+        ],
+        image_storage=[
+            asset(1, 1, 10, 1, 4, asset_id="moved"),
+            asset(1, 1, 20, 2, None, asset_id="resized"),
+            asset(1, 1, 30, 3, None, asset_id="right"),
+            asset(1, 1, 40, 4, 5, asset_id="Right"),
+        ],
+        adjuncts=[adjunct("resized", adjunct_size=7)] * 2 + [adjunct("right", "", adjunct_size=9)],
+    )
+    columns = ("asset_id", "customer_id", "space_id", "adjunct_size")
+    old_values = [
+        ("Right", 1, 1, 5, "removed"),
+        ("moved", 1, 1, 4, "changed"),
+        ("resized", 1, 1, None, "changed"),
+    ]
+    for repairs in (old_values, []):
+        repaired = rows(storage_facts_repair(spark, input_dir, output_dir), *columns)
+        assert repaired == [("moved", 1, 2, 0), ("resized", 1, 1, 7), ("right", 1, 1, None)]
+        assert rows(committed("image_storage", "repaired_rows"), *columns, "repair") == repairs
+
+
 def test_offending_rows_are_written_with_their_rule(spark, given, output_dir, committed):
     input_dir = given(images=[image(1, None, asset_id="a")], adjuncts=[adjunct("1/1/b")] * 3)
     report = input_validation_report(spark, input_dir, output_dir)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from trueup.jobs import cleanup, export, reconciliation, schedule, total_rows, validation
+from trueup.jobs import cleanup, export, reconciliation, repair, schedule, total_rows, validation
 from trueup.jobs import counters as counter_jobs
 from trueup.jobs import feed as feed_jobs
 from trueup.jobs import storage as storage_jobs
@@ -56,6 +56,7 @@ JOBS = _by_name(
     total_rows.total_row_repair,
     feed_jobs.storage_changes_merge,
     feed_jobs.touched_spaces_recalculation,
+    repair.storage_facts_repair,
     export.storage_export_load,
     validation.input_validation_report,
     reconciliation.order_totals_reconciliation,

@@ -29,6 +29,16 @@ def hosted_adjuncts(adjuncts: DataFrame) -> DataFrame:
     return with_id_keys(adjuncts.where(is_hosted()))
 
 
+def adjunct_bytes(adjuncts: DataFrame) -> DataFrame:
+    """Each asset's ``hosted_adjuncts`` and their ``live_size``. A repeated row is one file."""
+    return (
+        adjuncts.where(is_hosted())
+        .distinct()
+        .groupBy("asset_id")
+        .agg(F.count("*").alias("hosted_adjuncts"), F.sum("adjunct_size").alias("live_size"))
+    )
+
+
 def placed(facts: DataFrame) -> DataFrame:
     """The rows that count for a space."""
     return facts.where(filled(*SPACE))

@@ -7,7 +7,7 @@ from trueup.functions.logic import any_of, delta, differs
 from trueup.operators.joins import with_presence
 from trueup.operators.reconcile import side_by_side
 from trueup.operators.totals import counted_as, sum_across
-from trueup.plans.assets import is_hosted, placed, with_id_keys
+from trueup.plans.assets import adjunct_bytes, is_hosted, placed, with_id_keys
 from trueup.plans.counters import space_counters
 from trueup.plans.measures import space_rows
 from trueup.sources.inputs import read_tables
@@ -80,14 +80,8 @@ def adjunct_size_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     A repeated adjunct row is one file, and counts once.
     """
     assets, adjuncts = read_tables(spark, input_dir, IMAGE_STORAGE, ADJUNCTS)
-    hosted = (
-        adjuncts.where(is_hosted())
-        .distinct()
-        .groupBy("asset_id")
-        .agg(F.count("*").alias("hosted_adjuncts"), F.sum("adjunct_size").alias("live_size"))
-    )
     return (
-        assets.join(hosted, "asset_id", "left")
+        assets.join(adjunct_bytes(adjuncts), "asset_id", "left")
         .fillna(0, ["hosted_adjuncts", "live_size"])
         .select(
             "asset_id",
