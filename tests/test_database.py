@@ -4,21 +4,26 @@ The database is the Derby that ships with Spark. It runs inside the session's ow
 """
 
 import os
+import re
 import uuid
+from dataclasses import replace
 from unittest.mock import MagicMock
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support.comparing import rows
 from tests.support.tables import NOW
 from trueup.cli import main
-from trueup.database import recalculation, snapshots, tables
+from trueup.database import corrections, recalculation, snapshots, tables
+from trueup.database.cleanup import deletion_statements
 from trueup.database.connection import Database
 from trueup.database.recalculation import recalculate_database
+from trueup.jobs.live_cleanup import clean_up_live
 from trueup.options import Options
 from trueup.reports.monitoring import drift_metric_history
-from trueup.sources.store import ConflictError
+from trueup.sources.store import ConflictError, Draft
 
 APPLICATION = """
     CREATE TABLE "Images" ("Id" VARCHAR(500) PRIMARY KEY, "Customer" INT, "Space" INT);
@@ -58,6 +63,13 @@ UPLOAD = """
     WHERE "Space" = 1 OR "Space" IS NULL
 """
 
+# Three stale counters, of which an upload then revives the last.
+STALE = """
+    INSERT INTO "EntityCounters" VALUES
+        ('customer-images', '5', 0, 0), ('space-images', '8', 1, 0), ('space-images', '9', 1, 0)
+"""
+REVIVAL = """UPDATE "EntityCounters" SET "Next" = 1 WHERE "Scope" = '9'"""
+
 DRIFTED_COUNTS, TRUE_COUNTS = [7, 7], [3, 2, 1]
 DRIFTED_BYTES, TRUE_BYTES = {None: 160, 1: 70, 9: 90}, {None: 40, 1: 10, 2: 30, 9: 0}
 
@@ -166,6 +178,86 @@ def test_a_run_that_was_overtaken_does_not_correct_twice(database, monkeypatch):
     assert counts(database) == TRUE_COUNTS
 
 
+def test_work_tables_can_be_kept_in_a_schema_of_their_own(database):
+    run_script(database, 'CREATE SCHEMA "work"')
+    for _ in range(2):
+        recalculate_database(replace(database, work_schema="work"), jobs=["counters"])
+    assert counts(database) == TRUE_COUNTS
+    assert len(table(database, '"work"."trueup_runs"')) == 2
+
+
+def test_text_is_never_cut_to_fit(spark, database):
+    with pytest.raises(ValueError, match="too long"):
+        corrections.load_table(database, "t", spark.sql("SELECT repeat('x', 40000) AS name"))
+    assert corrections.text_type(Database(spark, "jdbc:postgresql://host/assets")) == "TEXT"
+
+
+def test_the_cleanup_previews_and_then_spares_a_revived_counter(
+    spark, database, output_dir, monkeypatch
+):
+    def stop():
+        raise OSError("stopped by the test")
+
+    run_script(database, STALE)
+    arguments = (spark, database, output_dir, Options(run_id="reviewed"))
+    assert rows(clean_up_live(*arguments), "is_deleted") == [(False,)] * 3
+    assert len(counts(database)) == 5
+
+    run_script(database, REVIVAL)
+    once_before(monkeypatch, Draft, "commit", stop)
+    with pytest.raises(OSError, match="stopped by the test"):
+        clean_up_live(*arguments, delete=True)
+    assert rows(clean_up_live(*arguments, delete=True)) == [
+        ("customer-images", "5", 0, 0, True),
+        ("space-images", "8", 1, 0, True),
+        ("space-images", "9", 1, 1, False),
+    ]
+    assert counts(database) == [7, 7, 1]
+
+
+@pytest.fixture
+def dialect():
+    """The application's tables in DuckDB, which runs in this process and speaks as PostgreSQL."""
+    with duckdb.connect() as connection:
+        connection.execute(APPLICATION)
+        connection.execute('CREATE UNIQUE INDEX spaces ON "CustomerStorage" ("Customer", "Space")')
+        yield connection
+
+
+def test_postgresql_upserts_keep_uploads_to_old_and_new_spaces(database, dialect, monkeypatch):
+    def write_back(_, merges, **__):
+        for merge, fixes in merges:
+            dialect.register("fixes", fixes.toArrow())
+            for statement in merge.upsert_statements("fixes"):
+                # DuckDB has no partial indexes, so its conflicts name no condition.
+                dialect.execute(re.sub(r"WHERE .* IS NOT NULL\n", "", statement))
+
+    dialect.execute(UPLOAD)
+    dialect.execute("""
+        INSERT INTO "EntityCounters" VALUES ('space-images', '2', 1, 1);
+        INSERT INTO "CustomerStorage" VALUES (1, 2, 'default', 1, 500, 0, 0, 0, NULL)
+    """)
+    monkeypatch.setattr(recalculation, "write_back", write_back)
+    recalculate_database(database)
+    counters = dialect.sql('SELECT "Next" FROM "EntityCounters" ORDER BY "Type", "Scope"')
+    assert counters.fetchall() == [(4,), (3,), (2,)]
+    sizes = dialect.sql('SELECT "Space", "TotalSizeOfStoredImages" FROM "CustomerStorage"')
+    assert dict(sizes.fetchall()) == {None: 1040, 1: 1010, 2: 530, 9: 0}
+
+
+def test_postgresql_can_run_the_deletion(dialect):
+    dialect.execute(f"""{STALE};
+        CREATE TABLE listed (counter_type, counter_scope, customer_id) AS
+            SELECT "Type", "Scope", "Customer" FROM "EntityCounters" WHERE "Next" = 0;
+        CREATE TABLE noted AS SELECT '' AS label, 0 AS place, *, 0 AS value FROM listed LIMIT 0;
+        {REVIVAL}
+    """)
+    lock, note, delete = deletion_statements("listed", "noted")
+    dialect.execute(lock).execute(note, ["run"]).execute(delete)
+    assert sorted(dialect.sql("SELECT value FROM noted").fetchall()) == [(0,), (0,), (1,)]
+    assert dialect.sql('SELECT min("Next"), count(*) FROM "EntityCounters"').fetchall() == [(1, 3)]
+
+
 @pytest.mark.parametrize(("size", "count"), [(0, 4), (3, 8), (100, 7)])
 def test_slices_hold_every_position_once(spark, size, count):
     conditions = snapshots.slices("id", size, count)

@@ -11,6 +11,7 @@ from tests.support.tables import add_file, asset, images, space_counter, stored
 from trueup.catalog import JOBS
 from trueup.jobs import counters
 from trueup.jobs.counters import entity_counter_recalculation
+from trueup.jobs.live_cleanup import clean_up_live
 from trueup.jobs.metrics import PublishError
 from trueup.jobs.recovery import RecoveryError, restart_after_stop
 from trueup.jobs.runner import Run
@@ -113,6 +114,28 @@ def test_only_delivered_runs_are_published(spark, input_dir, output_dir, counter
     assert counter_drift_by_run() == [("failed", 2), ("next", 2)]
 
 
+def test_a_live_cleanup_deletes_only_what_was_listed_and_is_still_zero(
+    spark, given, output_dir, commits
+):
+    listed = [space_counter(1, scope, 0) for scope in ("1", "2", "3")]
+    input_dir = given(entity_counters=[*listed, space_counter(1, "4", 1)])
+    arguments = (spark, input_dir, output_dir, Options(run_id="reviewed"))
+    assert rows(clean_up_live(*arguments), "current_value", "is_deleted") == [(0, False)] * 3
+    assert commits("entity_counters") == 0
+
+    survivors = [space_counter(1, "2", -1), space_counter(1, "4", 0), space_counter(1, "5", 0)]
+    written = given(entity_counters=[listed[0], *survivors])
+    store = Store(spark, f"{output_dir}/entity_counters")
+    with store.latest().draft("application") as draft:
+        draft.write(entity_counters=spark.read.parquet(f"{written}/entity_counters.parquet"))
+    draft.commit()
+    report = clean_up_live(*arguments, delete=True)
+    columns = ("counter_scope", "current_value", "is_deleted")
+    assert rows(report, *columns) == [("1", 0, True), ("2", -1, False), ("3", None, False)]
+    assert rows(store.latest().read("entity_counters")) == expected(*survivors)
+    assert rows(store.latest().read("deleted_space_counters")) == [(1, "1")]
+
+
 def test_an_overtaken_run_fails(spark, input_dir, output_dir, recount, counter_drift_by_run):
     def slow_build(*arguments):
         counters.RECALCULATION.build(*arguments)
@@ -134,6 +157,7 @@ def test_an_overtaken_run_fails(spark, input_dir, output_dir, recount, counter_d
         "total_row_repair",
         "storage_changes_merge",
         "touched_spaces_recalculation",
+        "storage_facts_repair",
     ],
 )
 def test_no_dry_run_touches_a_table(spark, input_dir, output_dir, name):

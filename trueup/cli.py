@@ -11,6 +11,7 @@ from trueup import catalog
 from trueup.database.connection import Database
 from trueup.database.recalculation import recalculate_database
 from trueup.jobs.cleanup import clean_up
+from trueup.jobs.live_cleanup import clean_up_live
 from trueup.jobs.schedule import RECALCULATIONS, scheduled_run
 from trueup.models.drift_risk import drift_risks
 from trueup.options import Options
@@ -45,6 +46,11 @@ def _cleanup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return clean_up(spark, args.input, args.output, _options(args), delete=args.delete).stale
 
 
+def _live_cleanup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    source = args.input or Database.from_environment(spark, os.environ)
+    return clean_up_live(spark, source, args.output, _options(args), delete=args.delete)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return catalog.JOBS[args.name](spark, args.input, args.output, _options(args))
 
@@ -153,6 +159,16 @@ def build_parser() -> argparse.ArgumentParser:
     )
     cleanup = add("cleanup", _cleanup, "list the counters at zero that have no images", *job)
     cleanup.add_argument("--delete", action="store_true", help="delete them too")
+    live = add(
+        "live-cleanup",
+        _live_cleanup,
+        "do the same while the application writes; reuse a run id to delete just what it listed",
+        *(_takes_output, _gives_rows, _takes_options),
+    )
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder with one <table>.parquet per table")
+    source.add_argument("--database", action="store_true", help="use that of CONNECTION_STRING")
+    live.add_argument("--delete", action="store_true", help="delete those that are still at zero")
     add("job", _job, "run any batch job", _takes_name(catalog.JOBS), *job)
     add("report", _report, "run a report", _takes_name(catalog.REPORTS), _takes_input, _gives_rows)
     stream = add("stream", _stream, "run a stream", _takes_name(catalog.STREAMS), *commits)
