@@ -1,6 +1,7 @@
 """What Spark really did, as its event log records it."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ def event_log_settings(folder: Path) -> dict[str, str]:
         "spark.eventLog.dir": str(folder),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
 
 
@@ -25,12 +27,15 @@ class Work:
 
     operators: set[str] = field(default_factory=set)
     rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_by_table: Counter[str] = field(default_factory=Counter)
+    tables_by_metric: dict[int, str] = field(default_factory=dict)
     runs_by_stage: Counter[int] = field(default_factory=Counter)
     shuffled_by_stage: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def add(self, event: dict) -> None:
         if "sparkPlanInfo" in event:
-            self.operators.update(_operators(event["sparkPlanInfo"]))
+            self._add_plan(event["sparkPlanInfo"])
         elif event["Event"] == "SparkListenerStageSubmitted":
             # A stage that runs again may get a new number, but ends in the same RDD.
             self.runs_by_stage[event["Stage Info"]["RDD Info"][0]["RDD ID"]] += 1
@@ -38,12 +43,18 @@ class Work:
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
             self.shuffled_by_stage[event["Stage ID"]].append(shuffled)
+            self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            for metric in event["Task Info"]["Accumulables"]:
+                if table := self.tables_by_metric.get(metric["ID"]):
+                    self.rows_by_table[table] += int(metric["Update"])
 
-
-def _operators(plan: dict) -> Iterator[str]:
-    yield plan["nodeName"]
-    for child in plan["children"]:
-        yield from _operators(child)
+    def _add_plan(self, plan: dict) -> None:
+        self.operators.add(plan["nodeName"])
+        if scanned := re.search(r"/(\w+)\.parquet]", plan["metadata"].get("Location", "")):
+            [rows] = [each for each in plan["metrics"] if each["name"] == "number of output rows"]
+            self.tables_by_metric[rows["accumulatorId"]] = scanned[1]
+        for child in plan["children"]:
+            self._add_plan(child)
 
 
 @contextmanager

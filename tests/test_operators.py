@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import rows
+from trueup.operators import joins
 from trueup.operators.joins import having_keys, lacking_keys, lookup, outer_lookup, with_presence
 from trueup.operators.medians import with_median_and_spread
 from trueup.operators.ordered import with_previous, with_running_total
 from trueup.operators.reconcile import roll_up, side_by_side
 from trueup.operators.spans import extend_spans, merge_spans
-from trueup.operators.totals import latest_by, sum_across
+from trueup.operators.totals import latest_by, repeated, sum_across
 
 
 @pytest.fixture
@@ -146,3 +147,18 @@ def test_a_new_span_reopens_only_its_neighbours(frame):
     reopened, replacing = extend_spans(known, frame("k first last", (1, 15, 15)), ["k"], 10)
     assert rows(reopened) == [(1, 0, 5), (1, 25, 30)]
     assert rows(replacing) == [(1, 0, 30)]
+
+
+@pytest.mark.parametrize(("words", "most_extra"), [(2**20, 10), (4, 100_000)])
+def test_a_bloom_filter_loses_no_key_even_when_it_is_full(spark, monkeypatch, words, most_extra):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    numbers = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("k"))
+    wanted = numbers.where("k IS NULL OR k % 100 = 0")
+    passed = joins.perhaps_having_keys(numbers, wanted, ["k"])
+    assert wanted.exceptAll(passed).isEmpty()
+    assert passed.count() <= 1000 + most_extra
+
+
+def test_counted_rows_are_repeated_exactly(spark):
+    counts = spark.sql("SELECT explode(array(1L, 10000L, 10001L, 25000L)) AS n")
+    assert rows(repeated(counts, "n").groupBy("n").count()) == [(n, n) for (n,) in rows(counts)]

@@ -4,6 +4,7 @@ Spark's size thresholds are turned down, so that it plans the small tables as it
 """
 
 import re
+import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import pyarrow.parquet as pq
@@ -13,9 +14,10 @@ from tests.support.comparing import assert_as_defined
 from tests.support.event_log import event_log_settings, recorded_work
 from tests.support.sessions import local_session
 from tests.support.skewed_tables import write_repetitive_tables, write_skewed_tables
-from tests.support.tables import add_file, change
+from tests.support.tables import add_file, after, change, image
 from trueup.catalog import EVERYTHING
 from trueup.operators.joins import lookup
+from trueup.streaming.mirror import read_mirror
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -53,6 +55,23 @@ def repetitive_dir(tmp_path_factory, large_sample_dir):
     return write_repetitive_tables(tmp_path_factory.mktemp("repetitive"), large_sample_dir)
 
 
+@pytest.fixture
+def extendable(given, large_sample_dir):
+    """Makes an input folder with these tables of the large sample, to which files can be added."""
+
+    def build(*tables):
+        folder = given()
+        for table in tables:
+            shutil.copy(f"{large_sample_dir}/{table}.parquet", f"{folder}/{table}.parquet")
+        return folder
+
+    return build
+
+
+def row_count(folder, table):
+    return pq.read_metadata(f"{folder}/{table}.parquet").num_rows
+
+
 def largest_task_share(work):
     stages = [tasks for tasks in work.shuffled_by_stage.values() if sum(tasks) >= TELLING_ROWS]
     return max(max(tasks) / sum(tasks) for tasks in stages)
@@ -122,11 +141,72 @@ def test_a_plain_window_would_not_pass(spark, skewed_dir):
 def test_totals_that_are_used_twice_are_computed_once(spark, sample_dir, name, scans):
     with recorded_work(spark) as work:
         EVERYTHING[name](spark, sample_dir).toArrow()
-    sizes = {table: pq.read_metadata(f"{sample_dir}/{table}.parquet").num_rows for table in scans}
+    sizes = {table: row_count(sample_dir, table) for table in scans}
     assert max(work.runs_by_stage.values()) == 1
     assert 0 < work.rows_read <= sum(scans[table] * sizes[table] for table in scans)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("entity_counter_recalculation", {"images": 1}),
+        ("customer_storage_recalculation", {"image_storage": 1, "adjuncts": 1}),
+        ("customer_storage_rebuild", {"image_storage": 1, "adjuncts": 1}),
+        ("hosted_adjunct_counts", {"adjuncts": 1}),
+        ("storage_facts_repair", {"images": 1, "image_storage": 1, "adjuncts": 1}),
+        ("daily_run_replay", {"image_storage": 2}),
+    ],
+)
+def test_jobs_with_many_results_do_not_read_the_facts_for_each(spark, sample_dir, name, scans):
+    with recorded_work(spark) as work:
+        EVERYTHING[name](spark, sample_dir).toArrow()
+    for table, times in scans.items():
+        assert work.rows_by_table[table] == times * row_count(sample_dir, table)
+
+
+def test_assets_that_did_not_change_are_not_shuffled(spark, extendable, large_sample_dir):
+    input_dir, name = extendable("image_storage"), "touched_spaces_recalculation"
+    feed = pq.read_table(f"{large_sample_dir}/storage_changes.parquet")
+    add_file(input_dir, "storage_changes", feed.slice(0, 100).to_pylist())
+    with recorded_work(spark) as work:
+        assert_as_defined(name, EVERYTHING[name](spark, input_dir), input_dir)
+    assert work.rows_shuffled < row_count(large_sample_dir, "image_storage") / 50
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_entity_counters", ["images", "entity_counters"]),
+        ("stream_storage_totals", ["storage_changes", "customer_storage"]),
+        ("stream_storage_mirror", ["image_storage", "storage_changes"]),
+        ("stream_hourly_changes", ["storage_changes"]),
+        ("stream_recalculation_triggers", ["storage_changes"]),
+    ],
+)
+def test_a_batch_of_one_row_costs_little_however_late_it_is(
+    spark, extendable, large_sample_dir, output_dir, name, tables
+):
+    input_dir, size = extendable(*tables), row_count(large_sample_dir, tables[-1])
+    EVERYTHING[name](spark, input_dir, output_dir)
+    for change_id, moment in ((10**9, after(days=40)), (-1, after(hours=1))):
+        add_file(input_dir, "storage_changes", [change(change_id, None, 5, moment)])
+        add_file(input_dir, "images", [image(1, 1)])
+        with recorded_work(spark) as work:
+            result = EVERYTHING[name](spark, input_dir, output_dir)
+        assert 0 < work.rows_read < size / 4
+        assert work.rows_shuffled < size / 4
+    assert_as_defined(name, result, input_dir)
+
+
+def test_reading_the_mirror_does_not_shuffle_the_copied_facts(spark, extendable, output_dir):
+    input_dir = extendable("image_storage")
+    add_file(input_dir, "storage_changes", [change(1, None, 5)])
+    EVERYTHING["stream_storage_mirror"](spark, input_dir, output_dir)
+    with recorded_work(spark) as work:
+        assert_as_defined("stream_storage_mirror", read_mirror(spark, output_dir), input_dir)
+    assert work.rows_shuffled < 10
+
+
 @pytest.mark.parametrize(
     ("name", "wanted"),
     [

@@ -1,6 +1,10 @@
 """Reading input tables, and where intermediate results go."""
 
+import subprocess
+import sys
+import time
 from pathlib import Path
+from textwrap import dedent
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -91,6 +95,26 @@ def test_scratch_space_removes_its_own_folder_and_no_other(spark):
         assert rows(kept) == [(0,), (1,), (2,)]
 
 
+def test_kept_tables_go_when_their_application_ends(tmp_path):
+    (tmp_path / "another").mkdir()
+    program = f"""
+        from glob import glob
+        from tests.support.sessions import local_session
+        from trueup.sources.scratch import keep
+        with local_session(None, {{"spark.checkpoint.dir": {str(tmp_path)!r}}}) as spark:
+            assert keep(spark.range(2)).count() + keep(spark.range(3)).count() == 5
+            assert len(glob("{tmp_path}/trueup-*")) == 1
+    """
+    subprocess.run(
+        [sys.executable, "-c", dedent(program)], check=True, cwd=Path(__file__).parents[1]
+    )
+    deadline = time.monotonic() + 60
+    while any(tmp_path.glob("trueup-*")) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not any(tmp_path.glob("trueup-*"))
+    assert (tmp_path / "another").exists()
+
+
 def test_a_failed_action_does_not_cut_the_others_short(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
