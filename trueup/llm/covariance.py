@@ -42,15 +42,17 @@ def robust_estimates(
     """
     edge = _RINGS_PER_UNIT * math.log1p(chi_squared_quantile(_REWEIGHTING_SHARE, len(floors)))
 
-    def nearest(_: np.ndarray, counts: np.ndarray) -> float:
-        return support * counts.sum()
+    def concentrated(estimates: DataFrame, share: float) -> DataFrame:
+        return _step(rows, estimates, floors, lambda _, counts: share * counts.sum(), share)
 
     def plausible(rings: np.ndarray, counts: np.ndarray) -> float:
         return max(counts[rings <= edge].sum(), support * counts.sum())
 
-    estimates = scratch.keep(_quartile_estimates(rows, floors, min_rows))
+    # Quartiles know nothing of correlations, so only the nearer half is trusted to show them.
+    start = concentrated(_quartile_estimates(rows, floors, min_rows), 0.5)
+    estimates = scratch.keep(start.withColumn("log_det", F.lit(math.inf)))
     for _ in range(_MOST_STEPS):
-        estimates = scratch.keep(_step(rows, estimates, floors, nearest, support))
+        estimates = scratch.keep(concentrated(estimates, support))
         if estimates.where(F.col("gain") > _LEAST_GAIN).isEmpty():
             break
     return _step(rows, estimates, floors, plausible, _REWEIGHTING_SHARE)
