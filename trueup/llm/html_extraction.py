@@ -7,6 +7,7 @@ LSTM reads all blocks of a page, so each is judged with the whole page in view.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -107,17 +108,24 @@ def fit_block_labeller(
     The sample has at most ``max_pages``, drawn by the hash of their id, less those of over
     ``max_page_bytes``. With labels of your own, use ``BlockLabeller.trained``.
     """
+
+    def train(samples: pa.Array) -> pa.Array:
+        parsed = [parse(html) for html in sorted(samples.flatten().to_pylist())]
+        generator = Layouts([block for page in parsed for block in page.blocks])
+        examples = [*filter(None, map(self_labelled, parsed))]
+        labeller = BlockLabeller.trained(examples + [generator.example() for _ in range(layouts)])
+        return pa.array([pickle.dumps(vars(labeller))])
+
     chosen = sample_by_hash(pages.select("page_id").distinct(), "page_id", max_pages)
     sample = (
         pages.join(F.broadcast(chosen), "page_id", "left_semi")
         .where(F.octet_length("html") <= max_page_bytes)
         .groupBy("page_id")
-        .agg(F.min("html"))
+        .agg(F.min("html").alias("html"))
     )
-    parsed = [parse(html) for _, html in sorted(sample.collect())]
-    generator = Layouts([block for page in parsed for block in page.blocks])
-    examples = [*filter(None, map(self_labelled, parsed))]
-    return BlockLabeller.trained(examples + [generator.example() for _ in range(layouts)])
+    # In a task numpy keeps to one thread, which for matrices this small is many times faster.
+    trained = by_batch(pages.sparkSession, train, "binary")(F.collect_list("html"))
+    return BlockLabeller(**pickle.loads(sample.select(trained).first()[0]))
 
 
 def with_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
