@@ -100,7 +100,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
-        """Read a byte-level BPE file of the ``tokenizers`` library, which only the driver needs."""
+        """Read a byte-level BPE file of the ``tokenizers`` library. Executors need not see it."""
         file = json.loads(Path(path).read_text(encoding="utf-8"))
         model, added, cutting = file["model"], file["added_tokens"], {n: file[n] for n in _KEEPING}
         decoder = file["decoder"] and file["decoder"]["type"]

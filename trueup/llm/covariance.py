@@ -55,7 +55,10 @@ def robust_estimates(
         estimates = scratch.keep(concentrated(estimates, support))
         if estimates.where(F.col("gain") > _LEAST_GAIN).isEmpty():
             break
-    return _step(rows, estimates, floors, plausible, _REWEIGHTING_SHARE)
+    # Outliers leave the scale too large. Taking all plausible rows, twice over, corrects it.
+    for _ in range(2):
+        estimates = scratch.keep(_step(rows, estimates, floors, plausible, _REWEIGHTING_SHARE))
+    return estimates
 
 
 def squared_distance(columns: Sequence[str]) -> Column:

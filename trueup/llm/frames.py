@@ -27,7 +27,7 @@ def numbered(
 ) -> DataFrame:
     """Number all ``rows`` from 0 in ``order``, which must leave no ties.
 
-    Unlike a window, this sorts in many tasks. Only a count per task reaches the driver.
+    Unlike a window, this sorts in many tasks. Only a count per task is collected.
     """
     ids = scratch.keep(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")

@@ -77,7 +77,7 @@ def quality_verdicts(
     with workspace(docs.sparkSession) as scratch:
         rows = keep(text_statistics(docs)).withColumns({"base_failed": fails, **vector})
         pooled = rows.where(~fails).select(F.explode(F.array(*_groups())).alias("group"), *vector)
-        estimates = scratch.keep(robust_estimates(pooled, floors, support, min_group, scratch))
+        estimates = robust_estimates(pooled, floors, support, min_group, scratch)
         yardsticks = keep(_finest_estimates(rows.select("lang", "source").distinct(), estimates))
     limit = chi_squared_quantile(1 - false_alarms, len(vector)) ** 0.5
     return (
