@@ -199,7 +199,7 @@ def test_the_cleanup_previews_and_then_spares_a_revived_counter(
         raise OSError("stopped by the test")
 
     run_script(database, STALE)
-    arguments = (spark, database, output_dir, Options(run_id="reviewed"))
+    arguments = (spark, database, output_dir, Options(run_id="june"))
     assert rows(clean_up_live(*arguments), "is_deleted") == [(False,)] * 3
     assert len(counts(database)) == 5
 

@@ -162,3 +162,14 @@ def test_a_bloom_filter_loses_no_key_even_when_it_is_full(spark, monkeypatch, wo
 def test_counted_rows_are_repeated_exactly(spark):
     counts = spark.sql("SELECT explode(array(1L, 10000L, 10001L, 25000L)) AS n")
     assert rows(repeated(counts, "n").groupBy("n").count()) == [(n, n) for (n,) in rows(counts)]
+
+
+@pytest.mark.parametrize("capacity", [0, 1000])
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sparse_lookup_equals_a_plain_one(spark, monkeypatch, capacity, how):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 4)
+    monkeypatch.setattr(joins, "_FILTER_KEYS", capacity)
+    numbers = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("k"))
+    table = numbers.where("k IS NULL OR k % 20 = 0").withColumn("v", F.lit(1))
+    plain = rows(lookup(numbers, table, ["k"], how))
+    assert rows(joins.sparse_lookup(numbers, table, ["k"], how)) == plain

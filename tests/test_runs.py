@@ -119,7 +119,7 @@ def test_a_live_cleanup_deletes_only_what_was_listed_and_is_still_zero(
 ):
     listed = [space_counter(1, scope, 0) for scope in ("1", "2", "3")]
     input_dir = given(entity_counters=[*listed, space_counter(1, "4", 1)])
-    arguments = (spark, input_dir, output_dir, Options(run_id="reviewed"))
+    arguments = (spark, input_dir, output_dir, Options(run_id="june"))
     assert rows(clean_up_live(*arguments), "current_value", "is_deleted") == [(0, False)] * 3
     assert commits("entity_counters") == 0
 

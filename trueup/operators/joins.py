@@ -11,6 +11,7 @@ from trueup.operators.totals import stack
 # The Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
 _FILTER_WORDS = 2**20
 _FILTER_BITS = 4
+_FILTER_KEYS = 16 * _FILTER_WORDS
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,6 +53,24 @@ def perhaps_having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str])
     however large ``other`` is. Beyond some ten million keys the filter fills up and lets more
     through, which costs time and changes no result. The keys must have one type on both sides.
     """
+    return _filtered(rows, other, keys, "left_semi")
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``left`` or ``left_anti`` lookup for wide ``rows``, of which most are not in ``table``.
+
+    Those are read a second time instead of being shuffled. That pays only while the filter that
+    tells them apart is not full, so ``table`` is counted first.
+    """
+    if table.count() > _FILTER_KEYS:
+        return lookup(rows, table, keys, how)
+    looked_up = lookup(perhaps_having_keys(rows, table, keys), table, keys, how)
+    return stack(looked_up, _filtered(rows, table, keys, "left_anti"))
+
+
+def _filtered(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, F.lit(_FILTER_WORDS))
     places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS))
@@ -60,7 +79,7 @@ def perhaps_having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str])
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     words = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def lacking_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
