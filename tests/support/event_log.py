@@ -50,7 +50,8 @@ class Work:
 
     def _add_plan(self, plan: dict) -> None:
         self.operators.add(plan["nodeName"])
-        if scanned := re.search(r"/(\w+)\.parquet]", plan["metadata"].get("Location", "")):
+        scanned = re.search(r"/(\w+)\.parquet]", plan["metadata"].get("Location", ""))
+        if scanned and plan["metadata"]["Format"] == "Parquet":
             [rows] = [each for each in plan["metrics"] if each["name"] == "number of output rows"]
             self.tables_by_metric[rows["accumulatorId"]] = scanned[1]
         for child in plan["children"]:

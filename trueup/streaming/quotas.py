@@ -101,16 +101,16 @@ def _apply(draft: Draft, changes: DataFrame) -> None:
         F.sum(F.when(is_new, net).otherwise(0)).alias("new_bytes"),
         F.sum(F.when(is_new, 0).otherwise(net)).alias("known_bytes"),
     )
-    balances = accounts.join(moved, _CUSTOMER).select(
+    balances = accounts.join(moved, _CUSTOMER, "left").select(
         "customer_id",
         "limit_bytes",
-        (used + F.col("new_bytes")).alias("used_bytes"),
+        (used + F.zeroifnull("new_bytes")).alias("used_bytes"),
         (used - F.col("known_bytes")).alias("running_total"),
     )
     alerts, day = draft.scratch.keep(_crossings(played, balances)), by_day("changed_at")
     ledger = Touched.of(draft, LEDGER, day, played.where(is_new))
     draft.write(
-        accounts=touched.upserted(balances, _CUSTOMER),
+        accounts=touched.replaced_by(balances),
         ledger=ledger.replaced_by(stack(ledger.rows, played.where(is_new))),
         alerts=upsert(draft, ALERTS.name, day, alerts, ["change_id"], played.where(~is_new)),
     )

@@ -16,10 +16,8 @@ from trueup.sources.store import Draft, Store, Version
 
 log = logging.getLogger(__name__)
 
-_STREAM_SETTINGS = {
-    # The standard Parquet type, by which a batch can skip the files of other days.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # State grows with the keys seen, so it belongs on disk and not on the executors' heaps.
+# State grows with the keys seen, so it belongs on disk and not on the executors' heaps.
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -82,7 +80,7 @@ class StreamRun:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A stream copies the session's settings as it starts, so they need not outlast the start.
-        with _STARTING, set_for_block(self._spark, _STREAM_SETTINGS):
+        with _STARTING, set_for_block(self._spark, _STATE_SETTINGS):
             query = (
                 rows.writeStream.outputMode(mode)
                 .option("checkpointLocation", f"{self._store.folder}/checkpoint")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions.times import MICROS_PER_SECOND
+from trueup.operators.joins import perhaps_having_keys
 from trueup.operators.spans import extend_spans
 from trueup.operators.totals import counted_as
 from trueup.plans.assets import placed
@@ -24,13 +25,14 @@ TRIGGERS = Table(
         burst_end=TIME,
         changes=LONG,
         recalculate_at=TIME,
+        first=LONG,
+        last=LONG,
     ),
 )
 
-
-def _as_spans(bursts: DataFrame) -> DataFrame:
-    first, last = F.unix_micros("burst_start"), F.unix_micros("burst_end")
-    return bursts.select(*SPACE, first.alias("first"), last.alias("last"), "changes")
+# A burst's ends once more, in microseconds. Parquet can skip files by numbers, but not by times
+# in the form that Spark writes by default.
+_ENDS = ("first", "last")
 
 
 def _as_triggers(spans: DataFrame) -> DataFrame:
@@ -40,14 +42,15 @@ def _as_triggers(spans: DataFrame) -> DataFrame:
         F.timestamp_micros("last").alias("burst_end"),
         "changes",
         F.timestamp_micros(F.col("last") + QUIET_MICROS).alias("recalculate_at"),
+        *_ENDS,
     )
 
 
 def _within_reach(bursts: DataFrame, new: DataFrame) -> DataFrame:
-    """The bounds reach the scan, which skips the days that lie wholly before or after them."""
-    first, last = new.agg(F.min("first") - QUIET_MICROS, F.max("last") + QUIET_MICROS).first()
-    since, until = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
-    return bursts.where((F.col("burst_end") >= since) & (F.col("burst_start") <= until))
+    """The spans that ``new`` may extend. The scan skips days that lie wholly before or after."""
+    since, until = new.agg(F.min("first") - QUIET_MICROS, F.max("last") + QUIET_MICROS).first()
+    in_time = bursts.where((F.col("last") >= F.lit(since)) & (F.col("first") <= F.lit(until)))
+    return perhaps_having_keys(in_time, new, SPACE).select(*new.columns)
 
 
 def _apply(draft: Draft, changes: DataFrame) -> None:
@@ -55,7 +58,7 @@ def _apply(draft: Draft, changes: DataFrame) -> None:
     new = take_unseen(draft, changes).select(
         *SPACE, moment.alias("first"), moment.alias("last"), counted_as("changes")
     )
-    known = _as_spans(_within_reach(draft.read_or_empty(TRIGGERS), new))
+    known = draft.scratch.keep(_within_reach(draft.read_or_empty(TRIGGERS), new))
     spans = extend_spans(known, new, SPACE, QUIET_MICROS, F.sum("changes").alias("changes"))
     reopened, bursts = map(_as_triggers, spans)
     bursts, key = draft.scratch.keep(bursts), [*SPACE, "burst_start"]
@@ -72,4 +75,4 @@ def stream_recalculation_triggers(
     """
     run = StreamRun("stream_recalculation_triggers", spark, input_dir, output_dir, pace)
     changes = placed(run.stream(STORAGE_CHANGES)).select("change_id", *SPACE, "changed_at")
-    return run.follow(changes, _apply).read_or_empty(TRIGGERS)
+    return run.follow(changes, _apply).read_or_empty(TRIGGERS).drop(*_ENDS)
