@@ -1,16 +1,31 @@
-"""Samples and row numbers that come out the same however the rows are partitioned."""
+"""Scratch space for many steps, and samples and row numbers that no partitioning can change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.sources.scratch import Scratch
+from trueup.session import set_for_block
+from trueup.sources.scratch import Scratch, scratch_space
 
 # An increasing id holds the number of its partition above this many bits.
 _ROW_BITS = 33
 
+_STEP_SETTINGS = {
+    # A step ends in a table in the shared folder, after which its shuffle files serve nobody.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for an operator of many steps, which holds no more disk than it must."""
+    with set_for_block(spark, _STEP_SETTINGS), scratch_space(spark) as scratch:
+        yield scratch
+
 
 def sample_by_hash(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows whose ``key`` has the smallest hashes; all rows if there are no more.

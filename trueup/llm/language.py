@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trueup.llm.tasks import by_batch, map_batches, utf8, with_computed, workspace
+from trueup.llm.frames import workspace
+from trueup.llm.tasks import by_batch, map_batches, utf8, with_computed
 from trueup.llm.texts import Texts, expanded, mixed, offsets_of, window_hashes
 from trueup.operators.joins import lookup
 

@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trueup.llm.frames import numbered
-from trueup.llm.tasks import workspace
+from trueup.llm.frames import numbered, workspace
 from trueup.llm.texts import WORD_PATTERN
 from trueup.operators.joins import lookup
 from trueup.operators.totals import stack

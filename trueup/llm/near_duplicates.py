@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trueup.llm.components import components, followed
+from trueup.llm.frames import workspace
 from trueup.llm.shingles import Similarity
-from trueup.llm.tasks import by_batch, map_groups, utf8, workspace
+from trueup.llm.tasks import by_batch, map_groups, utf8
 from trueup.llm.texts import offsets_of, run_starts
 from trueup.operators.joins import lookup, perhaps_having_keys
 from trueup.sources.scratch import Scratch, keep

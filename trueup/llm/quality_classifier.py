@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trueup.llm.frames import sample_by_hash
-from trueup.llm.tasks import by_batch, utf8, with_computed, workspace
+from trueup.llm.frames import sample_by_hash, workspace
+from trueup.llm.tasks import by_batch, utf8, with_computed
 from trueup.llm.texts import Texts, mixed, offsets_of, run_starts, window_hashes
 
 _FEATURE_BITS = 19

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trueup.llm.covariance import chi_squared_quantile, robust_estimates, squared_distance
-from trueup.llm.tasks import by_batch, utf8, workspace
+from trueup.llm.frames import workspace
+from trueup.llm.tasks import by_batch, utf8
 from trueup.llm.texts import Spans, Texts, mixed, window_hashes
 from trueup.operators.joins import lookup
 from trueup.sources.scratch import keep

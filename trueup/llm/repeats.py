@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trueup.llm.frames import workspace
 from trueup.llm.suffix_index import SuffixIndex
 from trueup.llm.suffixes import Windows
-from trueup.llm.tasks import map_groups, utf8, workspace
+from trueup.llm.tasks import map_groups, utf8
 from trueup.llm.texts import WORD_PATTERN, run_starts
 from trueup.operators.joins import lookup, perhaps_having_keys
 from trueup.operators.totals import stack

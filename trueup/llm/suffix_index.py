@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from trueup.llm.frames import workspace
 from trueup.llm.suffixes import Windows
-from trueup.llm.tasks import map_batches, utf8, workspace
+from trueup.llm.tasks import map_batches, utf8
 from trueup.operators.joins import having_keys, perhaps_having_keys
 from trueup.operators.totals import stack
 from trueup.session import set_for_block, shuffle_partitions

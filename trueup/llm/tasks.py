@@ -1,8 +1,7 @@
-"""Running Arrow and numpy code in Spark's tasks, and keeping what one step hands to the next."""
+"""Running Arrow and numpy code in Spark's tasks."""
 
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.session import set_for_block, set_if_open
-from trueup.sources.scratch import Scratch, scratch_space
+from trueup.session import set_if_open
 
 # Tasks carry their code along, so the executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -19,19 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 # A worker's memory is a multiple of its batch, and rows differ too much in size to count them.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
-_STEP_SETTINGS = {
-    # A step ends in a table in the shared folder, after which its shuffle files serve nobody.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
-
-
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for an operator of many steps, which holds no more disk than it must."""
-    with set_for_block(spark, _STEP_SETTINGS), scratch_space(spark) as scratch:
-        yield scratch
-
 
 def utf8(column: str) -> Column:
     """The bytes of a text column; none for null."""
