@@ -26,7 +26,7 @@ from trueup.llm.frames import workspace
 from trueup.llm.shingles import Similarity
 from trueup.llm.tasks import by_batch, map_groups, utf8
 from trueup.llm.texts import offsets_of, run_starts
-from trueup.operators.joins import lookup, perhaps_having_keys
+from trueup.operators.joins import lookup, perhaps_having_keys, sparse_lookup
 from trueup.sources.scratch import Scratch, keep
 
 _ID = ["doc_id"]
@@ -80,9 +80,15 @@ def near_duplicate_groups(
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of near copies, with all its columns. Repeated rows become one."""
-    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    named = docs.where(F.isnotnull("doc_id")).dropDuplicates(_ID).join(dropped, _ID, "left_anti")
-    return docs.where(F.isnull("doc_id")).unionByName(named)
+    doubtful = keep(
+        near_duplicate_groups(docs, similarity)
+        .groupBy(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "kept")
+        .count()
+        .where(F.isnotnull("doc_id") & (~F.col("kept") | (F.col("count") > 1)))
+    )
+    repeated = doubtful.where("kept")
+    copies = perhaps_having_keys(docs, repeated, _ID).join(repeated, _ID, "left_semi")
+    return sparse_lookup(docs, doubtful, _ID, "left_anti").unionByName(copies.dropDuplicates(_ID))
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
