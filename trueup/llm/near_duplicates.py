@@ -8,9 +8,9 @@ No step lists the pairs of a bucket, since one bucket may hold a large part of t
 3. Each document is compared in one circle, with the pivot and a bounded block of others. That
    unites nearly all of a large group at a cost in proportion to it.
 4. Circles that still hold several components are worked off exactly: all outside the largest
-   component are held against all, block by block. A circle of many blocks is first replaced by
-   circles of the rare shingles of its members. Those lose no link, and they vanish where
-   documents have only a template in common.
+   component are held against all, block by block. A circle of many blocks is first narrowed by
+   the rare shingles of its members. That loses no link, and dissolves a circle whose documents
+   have only a template in common.
 """
 
 from itertools import pairwise
@@ -26,15 +26,20 @@ from trueup.llm.frames import workspace
 from trueup.llm.shingles import Similarity
 from trueup.llm.tasks import by_batch, map_groups, utf8
 from trueup.llm.texts import offsets_of, run_starts
-from trueup.operators.joins import lookup, perhaps_having_keys, sparse_lookup
+from trueup.operators.joins import lacking_keys, lookup, perhaps_having_keys, sparse_lookup
+from trueup.operators.totals import stack
 from trueup.sources.scratch import Scratch, keep
 
 _ID = ["doc_id"]
 _PIVOT = ["pivot"]
+_BUCKET = ["bucket"]
 
 # In a block, a document weighs so much more than its shingles, which bounds the number of them.
 _DOCUMENT_WEIGHT = 500
 
+# A shingle is rare if at most so many documents of large circles have it. Any value is exact.
+_RARE_HOLDERS = 64
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 250_000
@@ -115,7 +120,7 @@ def _circles(buckets: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    shared = lookup(perhaps_having_keys(buckets, pivots, ["bucket"]), pivots, ["bucket"], "inner")
+    shared = lookup(perhaps_having_keys(buckets, pivots, _BUCKET), pivots, _BUCKET, "inner")
     return shared.select("pivot", "doc_id", "n_shingles").distinct()
 
 
@@ -167,7 +172,7 @@ class _Comparison:
         members = self._divided(circles, known)
         crowded = members.where(F.col("blocks") > 1)
         if not crowded.isEmpty():
-            narrowed = self._divided(_circles(self._rare_shingles(crowded)), known)
+            narrowed = self._divided(self._narrowed(crowded), known)
             members = members.where(F.col("blocks") == 1).unionByName(narrowed)
         strays = members.where(F.col("label") != F.col("main_label"))
         probes = strays.withColumn("row", _own("stray_blocks"))
@@ -200,11 +205,37 @@ class _Comparison:
         )
         return self._scratch.keep(lookup(members, divided, _PIVOT, "inner"))
 
-    def _rare_shingles(self, members: DataFrame) -> DataFrame:
-        """The shared shingles of each document, less as many of its commonest as no link can lack.
+    def _narrowed(self, members: DataFrame) -> DataFrame:
+        """Smaller circles that still hold every link among the ``members`` of large ones.
 
-        Two near copies share more shingles than either leaves out, so both keep the rarest.
+        A near copy can lack only a few of a document's shingles. So the rarest shingle that two
+        near copies share is among the rarest few of each: its *prefix*. Either that shingle is
+        rare, and its holders make a small circle; or both documents have too few rare shingles to
+        fill their prefix, and only such documents stay in the large circles.
         """
+        shingles, holders = self._shingles(members), F.col("holders")
+        rare = self._scratch.keep(
+            shingles.groupBy("bucket")
+            .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
+            .where(holders <= _RARE_HOLDERS)
+        )
+        shared = rare.where(holders > 1)
+        shared = lookup(perhaps_having_keys(shingles, shared, _BUCKET), shared, _BUCKET, "inner")
+        unique = rare.where(holders == 1).groupBy(F.col("pivot").alias("doc_id"), holders).count()
+        sizes = members.select("doc_id", "n_shingles").distinct()
+        document = Window.partitionBy("doc_id")
+        left = F.col("n_shingles") - F.sum("count").over(document.orderBy(holders, "bucket"))
+        ranked = self._scratch.keep(
+            stack(unique, shared.withColumn("count", F.lit(1)))
+            .join(sizes, _ID)
+            .select("pivot", "doc_id", "n_shingles", left.alias("left"))
+        )
+        needed = self._similarity.percent * F.col("n_shingles")
+        prefixes = ranked.where(F.isnotnull("pivot") & (100 * (F.col("left") + 1) >= needed))
+        plain = lacking_keys(members, ranked.where(100 * F.col("left") < needed), _ID)
+        return stack(prefixes, plain).select("pivot", "doc_id", "n_shingles").distinct()
+
+    def _shingles(self, members: DataFrame) -> DataFrame:
         similarity = self._similarity
 
         def listed(texts: pa.Array) -> pa.Array:
@@ -212,16 +243,8 @@ class _Comparison:
             return pa.array(sets, pa.list_(pa.int64()))
 
         shingle = F.explode(by_batch(members.sparkSession, listed, "array<long>")("text"))
-        texts = self._texts.join(members.select("doc_id", "n_shingles").distinct(), _ID)
-        shingles = self._scratch.keep(texts.select("doc_id", "n_shingles", shingle.alias("bucket")))
-        shared = shingles.groupBy("bucket").count().where(F.col("count") > 1)
-        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
-        return self._scratch.keep(
-            lookup(shingles, shared, ["bucket"], "inner")
-            .withColumn("rank", F.row_number().over(commonest_first).cast("long"))
-            .where(100 * F.col("rank") >= similarity.percent * F.col("n_shingles"))
-            .select("doc_id", "n_shingles", "bucket")
-        )
+        texts = self._texts.join(members, _ID, "left_semi")
+        return self._scratch.keep(texts.select("doc_id", shingle.alias("bucket")))
 
     def _components(self, seats: DataFrame) -> DataFrame:
         """In each ``tile``, unite the ``label`` of every probe with those of its near copies."""
