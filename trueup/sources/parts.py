@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trueup.session import set_for_block
 from trueup.sources.buckets import read_bucketed, write_bucketed
 from trueup.sources.files import Files
 from trueup.sources.schemas import Table
@@ -14,6 +15,9 @@ from trueup.sources.schemas import Table
 WHOLE = "whole"
 _PARTITION = "part"
 
+# Each file takes its time however small it is, so one task is not left to write them all.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class Partitions:
@@ -83,7 +87,8 @@ class Parts:
         if content.rebalance:
             # One file for a small partition, and several tasks for a large one.
             rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(folder)
+        with set_for_block(rows.sparkSession, _MANY_WRITERS):
+            rows.write.partitionBy(_PARTITION).parquet(folder)
         folders = dict(old.folders) if old else {}
         for number in content.replaced:
             folders.pop(str(number), None)
