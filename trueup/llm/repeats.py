@@ -23,7 +23,7 @@ from trueup.llm.suffix_index import SuffixIndex
 from trueup.llm.suffixes import Windows
 from trueup.llm.tasks import map_groups, utf8
 from trueup.llm.texts import WORD_PATTERN, run_starts
-from trueup.operators.joins import lookup, perhaps_having_keys
+from trueup.operators.joins import lookup, perhaps_having_keys, sparse_lookup
 from trueup.operators.totals import stack
 from trueup.sources.scratch import keep
 
@@ -70,31 +70,29 @@ def confirmed_spans(
     with workspace(corpus.sparkSession) as scratch:
         found = [matches.where(F.isnull("anchor")).select(*_SPAN)]
         pieces = _pieces(corpus, matches.where(F.isnotnull("anchor")), windows)
-        leads = windows.leads
+        pieces, leads, comparable = scratch.keep(pieces), windows.leads, []
         while True:
-            pieces = scratch.keep(pieces)
             sizes = pieces.groupBy("group").count()
             crowded = scratch.keep(sizes.where(F.col("count") > max_group).select("group"))
-            comparable = lookup(pieces, crowded, _GROUP, "left_anti")
-            found.append(scratch.keep(_compared(comparable, windows)))
+            comparable.append(lookup(pieces, crowded, _GROUP, "left_anti"))
             if crowded.isEmpty():
                 break
             pieces = lookup(pieces, crowded, _GROUP, "left_semi")
             variants = scratch.keep(_variants(pieces))
             copied = lookup(pieces, variants.where(F.col("copies") > 1), _VARIANT, "left_semi")
-            found.append(
-                copied.withColumn("end", F.col("start") + F.length("piece")).select(*_SPAN)
-            )
+            end = F.col("start") + F.length("piece")
+            found.append(copied.withColumn("end", end).select(*_SPAN))
             if leads == 1:
                 break
             leads = math.ceil(leads / _PARTS)
             pieces = _cut(variants, leads, windows)
-        return keep(_maximal_runs(stack(*found)))
+        return keep(_maximal_runs(stack(*found, _compared(stack(*comparable), windows))))
 
 
 def with_repeats_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``spans``, empty where there are none, and ``kept_parts``: the bytes around them."""
-    rows = lookup(docs.drop("spans"), spans, _ID)
+    spans = spans.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    rows = sparse_lookup(docs.drop("spans"), spans, _ID)
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     text = utf8("text")
     starts = F.array_prepend(F.col("spans")["end"], 0)
@@ -186,10 +184,11 @@ def _cut(pieces: DataFrame, leads: int, windows: Windows) -> DataFrame:
     last_lead = lead + windows.size - F.length(piece)
     low, high = part * leads, part * leads + leads - 1
     largest, smallest = F.least(lead, high), F.greatest(last_lead, low)
+    core = _between(piece, lead - low, lead - high + windows.size)
     parts = F.sequence((last_lead / leads).cast("int"), (lead / leads).cast("int"))
     return pieces.withColumn("part", F.explode(parts)).select(
         "doc_id",
-        F.xxhash64(part, _between(piece, lead - low, lead - high + windows.size)).alias("group"),
+        F.xxhash64(low, high, core).alias("group"),
         (F.col("start") + lead - largest).alias("start"),
         largest.alias("lead"),
         _between(piece, lead - largest, lead - smallest + windows.size).alias("piece"),

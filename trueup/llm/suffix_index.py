@@ -97,7 +97,7 @@ class SuffixIndex:
             levels = [self._level(first, size) for first, size in level_ranges(number)]
             met = (level.join(array.hint("merge"), _HEAD, "left_semi") for level in levels)
             shared = scratch.keep(stack(array.where(F.isnull("doc_id")), *met))
-            new = having_keys(perhaps_having_keys(suffixes, shared, _HEAD), shared, _HEAD)
+            new = perhaps_having_keys(suffixes, shared, _HEAD).join(shared, _HEAD, "left_semi")
             old, headless = shared.where(F.isnotnull("doc_id")), suffixes.where(F.isnull("head"))
             stack(new, old, headless).write.parquet(f"{folder}/matches")
 
