@@ -46,7 +46,7 @@ def robust_estimates(
         return _step(rows, estimates, floors, lambda _, counts: share * counts.sum(), share)
 
     def plausible(rings: np.ndarray, counts: np.ndarray) -> float:
-        return max(counts[rings <= edge].sum(), support * counts.sum())
+        return max(counts @ np.clip(edge - rings, 0, 1), support * counts.sum())
 
     # Quartiles know nothing of correlations, so only the nearer half is trusted to show them.
     start = concentrated(_quartile_estimates(rows, floors, min_rows), 0.5)
