@@ -10,9 +10,10 @@ No step gathers a conversation, or the replies to one message, in a single task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trueup.llm.frames import numbered
+from trueup.llm.frames import numbered, workspace
 from trueup.operators.joins import having_keys, lookup
-from trueup.sources.scratch import Scratch, keep, scratch_space
+from trueup.operators.totals import stack
+from trueup.sources.scratch import Scratch, keep
 
 UNKNOWN_ROLE = "unknown"
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -45,14 +46,19 @@ def linked_replies(messages: DataFrame) -> DataFrame:
     messages = messages.select(
         "conv_id", "turn", "role", F.unhex(F.sha2(text, 256)).alias("digest"), _parsed(text)
     )
-    with scratch_space(messages.sparkSession) as scratch:
+    with workspace(messages.sparkSession) as scratch:
         outlines = messages.select(*_MESSAGE, _passages(F.col("lines")).alias("passages"))
         outlines = numbered(outlines.distinct(), [*map(F.asc_nulls_last, _MESSAGE)], "id", scratch)
         replies = scratch.keep(_with_parents(outlines))
         placed = keep(_with_positions(replies, scratch))
-    contents = messages.select(*_MESSAGE, _own_words(F.col("lines")).alias("content")).distinct()
-    return lookup(placed, contents, _MESSAGE, "inner").select(
-        "conv_id", "position", "turn", "role", "reply_to", "quote_level", "content"
+    contents = messages.select(*_MESSAGE, _own_words(F.col("lines")).alias("content"))
+    # One aggregate both joins the texts to their places and drops their copies.
+    details = ("position", "reply_to", "quote_level", "content")
+    return (
+        stack(placed, contents)
+        .groupBy(*_MESSAGE)
+        .agg(*(F.max(name).alias(name) for name in details))
+        .select("conv_id", "position", "turn", "role", "reply_to", "quote_level", "content")
     )
 
 
