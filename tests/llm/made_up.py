@@ -12,7 +12,7 @@ ODD_TEXTS = [
     "a",
     "\0",
     "...",
-    "É́ İ ΣΑΣ ǅ ß 漢字 🙂 � \U0010ffff",
+    "É\u0301 İ ΣΑΣ ǅ\u00a0ß 漢字 🙂\u2028\ufffd \U0010ffff",
     "x" * 3000,
 ]
 

@@ -54,7 +54,7 @@ def labeller(spark, sample_dir):
         ('<title>t</title><script>"</p>x"</SCRIPT ><style>p{}</style>a<!-- <p>b -->c', ["ac"]),
         ("<p title='a > b'>1 < 2 <3</div></p><ul><li>x<li>y</ul>z<hr>w", ["1 < 2 <3", *"xyzw"]),
         ("a<script>never closed", ["a"]),
-        (f"a &#{'9' * 5000}; <a href='", ["a �"]),
+        (f"a &#{'9' * 5000}; <a href='", ["a \ufffd"]),
     ],
 )
 def test_blocks_of_untidy_markup(html, blocks):
