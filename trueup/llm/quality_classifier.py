@@ -8,8 +8,9 @@ word, and whether it repeats the word before. Shapes carry over to words that no
 
 from __future__ import annotations
 
+import pickle
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -79,6 +80,14 @@ def fit_quality_model(
     Args:
         cost: The weight of the hinge loss against the regularisation.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            sample = pa.Table.from_batches(batches).sort_by("draw")
+            texts = [features.values.to_numpy() for features in sample["features"]]
+            model = _calibrated(texts, 2.0 * sample["quality"].to_numpy() - 1, cost)
+            yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
     spark = docs.sparkSession
     marks = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1))
     marks = marks.groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -96,9 +105,11 @@ def fit_quality_model(
         fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_indicators, "right")
         if fitting < len(sizes):
             examples = examples.where(F.col("draw") < sizes[fitting].draw)
-        sample = examples.toArrow().sort_by("draw")
-    texts = [features.values.to_numpy() for features in sample["features"]]
-    return _calibrated(texts, 2.0 * sample["quality"].to_numpy() - 1, cost)
+        # The bounded sample goes to one task, and only the model is collected.
+        fitted = examples.coalesce(1).mapInArrow(fit, "model binary").collect()
+    if not fitted:
+        return _calibrated([], np.zeros(0), cost)
+    return QualityModel(**pickle.loads(fitted[0].model))
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
