@@ -173,3 +173,10 @@ def test_a_sparse_lookup_equals_a_plain_one(spark, monkeypatch, capacity, how):
     table = numbers.where("k IS NULL OR k % 20 = 0").withColumn("v", F.lit(1))
     plain = rows(lookup(numbers, table, ["k"], how))
     assert rows(joins.sparse_lookup(numbers, table, ["k"], how)) == plain
+
+
+def test_a_sparse_lookup_may_filter_by_some_of_its_keys(spark):
+    numbers = spark.range(1000).selectExpr("nullif(id div 100, 0) AS hundred", "id")
+    table = numbers.where("id < 300 AND id % 2 = 0").withColumn("v", F.lit(1))
+    found = joins.sparse_lookup(numbers, table, ["hundred", "id"], filter_keys=["hundred"])
+    assert rows(found) == rows(lookup(numbers, table, ["hundred", "id"]))

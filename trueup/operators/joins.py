@@ -57,17 +57,25 @@ def perhaps_having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str])
 
 
 def sparse_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    filter_keys: Sequence[str] = (),
 ) -> DataFrame:
     """A ``left`` or ``left_anti`` lookup for wide ``rows``, of which most are not in ``table``.
 
     Those are read a second time instead of being shuffled. That pays only while the filter that
-    tells them apart is not full, so ``table`` is counted first.
+    tells them apart is not full, so its entries are counted first.
+
+    Args:
+        filter_keys: Those of the ``keys`` to filter by, if ``table`` has few values of them.
     """
-    if table.count() > _FILTER_KEYS:
+    entries = table.select(*filter_keys).distinct() if filter_keys else table.select(*keys)
+    if entries.count() > _FILTER_KEYS:
         return lookup(rows, table, keys, how)
-    looked_up = lookup(perhaps_having_keys(rows, table, keys), table, keys, how)
-    return stack(looked_up, _filtered(rows, table, keys, "left_anti"))
+    looked_up = lookup(perhaps_having_keys(rows, entries, entries.columns), table, keys, how)
+    return stack(looked_up, _filtered(rows, entries, entries.columns, "left_anti"))
 
 
 def _filtered(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
