@@ -39,6 +39,16 @@ LAYOUTS = {
         <div class="ad banner">{REMARK}</div><p>{SECOND}</p><footer>{LINKS}</footer></article>""",
     "unnamed": f"<div class=x7>{LINKS}</div><div class=k2>{BODY}</div><div>{LINKS}</div>",
     "bare": BODY,
+    "wrapped": f"""<div class="page has-sidebar no-ads"><nav>{LINKS}</nav><article>{BODY}</article>
+        <div class=sidebar><p>{REMARK}</p></div></div>""",
+    "tagged": f"""<nav>{LINKS}</nav><article class="post category-legal tag-social">{BODY}</article>
+        <div id=comments><p>{REMARK}</p></div>""",
+    "posted back": f"""<body><form id=page><div id=menu>{LINKS}</div><div id=content>{BODY}</div>
+        <div class=newsletter><p>{REMARK}</p></div><div id=footer>Imprint</div></form>""",
+    "framed": f"""<nav>{LINKS}</nav><div class=content-sidebar-wrap><main>{BODY}</main>
+        <div class=sidebar><p>{REMARK}</p></div></div><footer>Imprint</footer>""",
+    "icons": f"""<article><h1>Flood</h1><p>{FIRST[:14]}<svg><title>Up</title><path d=M0/></svg>
+        {FIRST[14:]}<p>{SECOND}</p><video src=a.mp4>This video cannot be played.</video>""",
 }
 
 
@@ -96,6 +106,12 @@ def test_the_article_is_found_in_other_layouts(labeller, name):
     assert labeller.main_texts(pa.array([LAYOUTS[name].encode()])).to_pylist() == [MAIN]
 
 
+@pytest.mark.parametrize("container", ["form", "div class=comments", "div class=cookie-notice"])
+def test_a_page_of_nothing_but_boilerplate_has_no_text(labeller, container):
+    html = f"<body><{container}><h2>Have your say</h2><p>{REMARK}</p><button>Send</button>"
+    assert labeller.main_texts(pa.array([html.encode()])).to_pylist() == [""]
+
+
 def test_accuracy_on_unseen_generated_pages(labeller):
     layouts = Layouts([prose(seed, 60) for seed in range(50)], seed=99)
     pages, labels = zip(*(layouts.example() for _ in range(300)), strict=True)

@@ -8,13 +8,14 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
-# Kinds of elements: those whose content is never shown, those that stay within a line of text,
-# and those without content that end a block.
-_UNSEEN = "script style title textarea noscript template iframe noembed noframes"
+# Kinds of elements: those whose content is not shown as text, those that stay within a line of
+# text, and those without content that end a block.
+_UNSEEN = """audio canvas iframe noembed noframes noscript script style svg template textarea title
+    video"""
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em embed font i img input ins kbd link
-    mark meta nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u
-    var wbr""".split()
+    mark meta nobr picture q rp rt ruby s samp small source span strike strong sub sup svg time tt
+    u var wbr""".split()
 )
 _EMPTY = frozenset("area base col frame hr param track".split())
 
@@ -38,6 +39,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING = ("class", "id", "role", "itemprop")
+# Names like "has-sidebar" and "tag-social" tell what an element holds, and not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_][\w-]*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -71,9 +74,29 @@ def parse(html: str) -> Page:
         if text:
             reader.text(text)
     reader.end_block()
+    for path in _frames(reader.page):
+        reader.page.features[path] = ("div",)
     return reader.page
 
 
+def _frames(page: Page) -> list[int]:
+    """The containers around the ``main`` element, or around all of a page with title and prose.
+
+    They only lay the page out, even if they are forms or are named after a sidebar in them.
+    """
+    tags = [features[0] if features else "" for features in page.features]
+    held, has_main = Counter(page.paths), [tag == "main" for tag in tags]
+    for path in range(len(tags) - 1, 0, -1):
+        held[page.parents[path]] += held[path]
+        has_main[page.parents[path]] |= has_main[path]
+    has_prose = "h1" in tags and "p" in tags
+    return [
+        path
+        for path, tag in enumerate(tags)
+        if tag in ("div", "form") and (has_main[path] or (has_prose and held[path] == held[0]))
+    ]
+
+
 class _Reader:
     def __init__(self):
         self.page = Page()
@@ -130,11 +153,11 @@ class _Reader:
 
 
 def _names(tag: str, attributes: str) -> list[str]:
-    """The names of the whole page, such as ``has-sidebar``, tell nothing about a block."""
+    """The names of the whole page, such as ``sidebar-left``, tell nothing about a block."""
     names = []
     for key, value in _ATTRIBUTE.findall(attributes) if tag not in ("html", "body") else ():
         if key.lower() in _NAMING:
-            names += [f".{word.lower()}" for word in _NAME_WORD.findall(value)]
+            names += [f".{word.lower()}" for word in _NAME_WORD.findall(_MODIFIER.sub("", value))]
         elif key.lower() == "hidden" or "display:none" in value.replace(" ", ""):
             names.append(".hidden")
     return names
