@@ -1,5 +1,7 @@
 """Quotation linking. All chat turns here are made up for the tests."""
 
+from hashlib import sha256
+from itertools import product
 from random import Random
 
 from tests.llm.made_up import prose, with_clashes
@@ -45,8 +47,8 @@ def test_a_long_thread_equals_a_recursive_walk_and_comes_in_parts(table):
         return [turn, *(x for child in parents if parents[child] == turn for x in walk(child))]
 
     records = [(7, n, "user", f"> Remark {parent}.\nRemark {n}.") for n, parent in parents.items()]
-    replies = linked_replies(table([(7, 0, "user", "Remark 0."), *records], MESSAGES))
-    parts = rows(formatted_chats(replies, part_messages=128), "part", "messages.turn")
+    messages = table([(7, 0, "user", "Remark 0."), *records], MESSAGES)
+    parts = rows(formatted_chats(messages, part_messages=128), "part", "messages.turn")
     assert parts == [(n, walk(0)[128 * n : 128 * (n + 1)]) for n in range(3)]
 
 
@@ -55,12 +57,32 @@ def test_odd_rows_have_their_place(table):
     records = [(None, None, "b", "last"), (None, 1, None, "second"), *[(None, 1, "a", "first")] * 3]
     records += [(None, 0, "a", None), (5, 0, "a", long), (5, 1, "b", f"{'>' * 5000} x\n%s")]
     messages = with_clashes(table(records, MESSAGES), "id digest lines position content")
-    chats = formatted_chats(linked_replies(messages), "%s: %s;")
+    chats = formatted_chats(messages, "%s: %s;")
     assert rows(chats, "conv_id", "n_messages", "text") == [
         (None, 4, "a: first;unknown: second;b: last;"),
         (5, 2, f"a: {long};b: %s;"),
     ]
-    assert rows(formatted_chats(linked_replies(table([], MESSAGES)))) == []
+    assert rows(formatted_chats(table([], MESSAGES))) == []
+
+
+def test_tied_and_repeated_messages_keep_their_own_links_in_every_part(table):
+    answers = {
+        "Yes.": ("Yes.", None),
+        "> Is it so?\nYes.": ("Yes.", 1),
+        "> > Is it so?\nNo.": ("No.", 2),
+    }
+    by_hash = sorted(answers, key=lambda text: sha256(text.encode()).digest())
+    turns = [(0, "a", "Is it so?"), *product((1, None), ("a", None), by_hash)]
+    conversations = {number: turns[: 1 + number % len(turns)] for number in range(400)}
+    records = [(number, *turn) for number, own in conversations.items() for turn in own] * 2
+    Random(1).shuffle(records)
+    chats = formatted_chats(table(records, MESSAGES), part_messages=5)
+    found = chats.selectExpr("conv_id", "part", "inline(messages)")
+    assert rows(found, "conv_id", "part", "position", "turn", "role", "content", "quote_level") == [
+        (number, place // 5, place, turn, role, *answers.get(text, (text, None)))
+        for number, own in conversations.items()
+        for place, (turn, role, text) in enumerate(own)
+    ]
 
 
 def test_the_sample_has_no_quotes_and_keeps_its_order(spark, sample_dir):

@@ -15,7 +15,7 @@ from tests.support.comparing import rows
 from tests.support.event_log import event_log_settings, recorded_work
 from tests.support.sessions import local_session
 from trueup.llm.near_duplicates import near_duplicate_groups
-from trueup.llm.quotations import formatted_chats, linked_replies
+from trueup.llm.quotations import formatted_chats
 from trueup.llm.shingles import Similarity
 from trueup.llm.suffix_index import SuffixIndex
 
@@ -64,7 +64,7 @@ def test_one_conversation_that_all_quotes_one_message_is_spread(spark):
         "if(id = 0, 'The question', '> The question\\nAnswer ' || id) AS text",
     )
     with recorded_work(spark) as work:
-        chats = formatted_chats(linked_replies(messages)).selectExpr("inline(messages)")
+        chats = formatted_chats(messages).selectExpr("inline(messages)")
         assert chats.where("reply_to = 0 AND position = turn / 2").count() == 14_999
     assert_balanced(work, 10_000)
     assert not re.search("Python|Pandas|Arrow", " ".join(work.operators))

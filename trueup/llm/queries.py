@@ -20,7 +20,7 @@ from trueup.llm.near_duplicates import near_duplicate_groups
 from trueup.llm.neighbours import build_index, search
 from trueup.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_score
 from trueup.llm.quality_rules import quality_verdicts
-from trueup.llm.quotations import formatted_chats, linked_replies
+from trueup.llm.quotations import formatted_chats
 from trueup.llm.repeats import repeated_spans, with_repeats_removed
 from trueup.llm.shingles import Similarity
 from trueup.llm.tables import corpus_table, is_held_out
@@ -134,7 +134,7 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def reply_ordered_chats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every conversation as a chat, in the order of its replies and without quotes."""
-    return formatted_chats(linked_replies(corpus_table(spark, input_dir, "conversations")))
+    return formatted_chats(corpus_table(spark, input_dir, "conversations"))
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ A quote says which message a reply answers, and as training text it is a duplica
 passages are traced to the messages that first had them, the conversation is put in the order of
 its replies, and the quotes are left out.
 
-No step gathers a conversation, or the replies to one message, in a single task.
+No step gathers a long conversation, or the replies to one message, in a single task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trueup.llm.frames import numbered, workspace
-from trueup.operators.joins import having_keys, lookup
+from trueup.operators.joins import having_keys, lookup, perhaps_having_keys, sparse_lookup
 from trueup.operators.totals import stack
 from trueup.sources.scratch import Scratch, keep
 
@@ -20,6 +20,9 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _MESSAGE = ["conv_id", "turn", "role", "digest"]
 _CONVERSATION = ["conv_id"]
+_PART = ["conv_id", "part"]
+_PASSAGE = ["conv_id", "key"]
+_DIGEST_BYTES = 16
 
 _QUOTE_MARKS = r"^(?:[ \t]*>)*+"
 # A line like "On Monday, Kim wrote:" that stands right before a quote.
@@ -42,32 +45,16 @@ def linked_replies(messages: DataFrame) -> DataFrame:
     come last. A null text is empty, a null ``conv_id`` is one conversation, and other columns are
     ignored.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    messages = messages.select(
-        "conv_id", "turn", "role", F.unhex(F.sha2(text, 256)).alias("digest"), _parsed(text)
-    )
-    with workspace(messages.sparkSession) as scratch:
-        outlines = messages.select(*_MESSAGE, _passages(F.col("lines")).alias("passages"))
-        outlines = numbered(outlines.distinct(), [*map(F.asc_nulls_last, _MESSAGE)], "id", scratch)
-        replies = scratch.keep(_with_parents(outlines))
-        placed = keep(_with_positions(replies, scratch))
-    contents = messages.select(*_MESSAGE, _own_words(F.col("lines")).alias("content"))
-    # One aggregate both joins the texts to their places and drops their copies.
-    details = ("position", "reply_to", "quote_level", "content")
-    return (
-        stack(placed, contents)
-        .groupBy(*_MESSAGE)
-        .agg(*(F.max(name).alias(name) for name in details))
-        .select("conv_id", "position", "turn", "role", "reply_to", "quote_level", "content")
-    )
+    return formatted_chats(messages).select("conv_id", F.inline("messages"))
 
 
 def formatted_chats(
-    replies: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 256
+    messages: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 256
 ) -> DataFrame:
-    """A row per conversation of ``linked_replies``, with its ``messages`` and their ``text``.
+    """A row per conversation, with its ``linked_replies`` as ``messages`` and as one ``text``.
 
     A conversation of more than ``part_messages`` goes on in further rows, numbered by ``part``.
+    Only its texts are joined to their parts first; all others are shuffled just once.
     ``template`` takes a role and a content. A message without content adds nothing to the text.
     """
 
@@ -75,14 +62,55 @@ def formatted_chats(
         role = F.coalesce(message["role"], F.lit(UNKNOWN_ROLE))
         return F.when(message["content"] != "", F.format_string(template, role, message["content"]))
 
-    message = F.struct("position", "turn", "role", "reply_to", "quote_level", "content")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    digest = F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES)).alias("digest")
+    messages = messages.select("conv_id", "turn", "role", digest, text.alias("text"))
+    places = _places(messages, part_messages)
+    continued = places.where(F.col("part") > 0).select(*_MESSAGE, "part")
+    contents = (
+        sparse_lookup(messages, continued, _MESSAGE, filter_keys=_CONVERSATION)
+        .select(*_MESSAGE, F.zeroifnull("part").alias("part"), _parsed(F.col("text")))
+        .select(*_MESSAGE, "part", _own_words(F.col("lines")).alias("content"))
+    )
+    chats = _gathered(places, contents)
+    return chats.withColumn("text", F.array_join(F.transform("messages", rendered), ""))
+
+
+def _places(messages: DataFrame, part_messages: int) -> DataFrame:
+    """Where each distinct message goes. Only those beyond a first ``part`` keep their digest."""
+    with workspace(messages.sparkSession) as scratch:
+        outlines = messages.select(*_MESSAGE, _parsed(F.col("text")))
+        outlines = outlines.select(*_MESSAGE, _passages(F.col("lines")).alias("passages"))
+        outlines = numbered(outlines.distinct(), [*map(F.asc_nulls_last, _MESSAGE)], "id", scratch)
+        return keep(
+            _with_positions(scratch.keep(_with_parents(outlines)), scratch)
+            .withColumn("part", F.floor(F.col("position") / part_messages))
+            .withColumn("digest", F.when(F.col("part") > 0, F.col("digest")))
+        )
+
+
+def _gathered(places: DataFrame, contents: DataFrame) -> DataFrame:
+    """The ``messages`` of each part. Sorted as they were numbered, contents pair off with places.
+
+    Copies of a content collapse on the map side.
+    """
+
+    def paired(place: Column, content: Column) -> Column:
+        sides = (place, content, content, place, place, content)
+        names = ("position", "turn", "role", "reply_to", "quote_level", "content")
+        return F.struct(*(side[name].alias(name) for side, name in zip(sides, names, strict=True)))
+
+    place = F.struct("id", "position", "reply_to", "quote_level").alias("place")
+    content = F.struct(F.isnull("turn"), "turn", F.isnull("role"), "role", "digest", "content")
     return (
-        replies.groupBy("conv_id", F.floor(F.col("position") / part_messages).alias("part"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.sort_array(F.collect_list(message)).alias("messages"),
+        stack(places.select(*_PART, place), contents.select(*_PART, content.alias("content")))
+        .groupBy(*_PART)
+        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in ("place", "content")))
+        .select(
+            *_PART,
+            F.size("place").cast("long").alias("n_messages"),
+            F.sort_array(F.zip_with("place", "content", paired)).alias("messages"),
         )
-        .withColumn("text", F.array_join(F.transform("messages", rendered), ""))
     )
 
 
@@ -130,10 +158,11 @@ def _with_parents(outlines: DataFrame) -> DataFrame:
     level, own_id = F.col("level"), F.col("id")
     passages = outlines.select("conv_id", "id", F.inline("passages"))
     quotes, own_words = passages.where(level > 0), passages.where(level == 0)
-    originals = own_words.groupBy("conv_id", "key").agg(F.min("id").alias("quoted"))
+    own_words = perhaps_having_keys(own_words, quotes, _PASSAGE)
+    originals = own_words.groupBy(*_PASSAGE).agg(F.min("id").alias("quoted"))
     best = F.struct(-level, "length", "quoted")
     links = (
-        lookup(quotes, originals, ["conv_id", "key"], "inner")
+        lookup(quotes, originals, _PASSAGE, "inner")
         .where(F.col("quoted") < own_id)
         .groupBy("id", "level", "quoted")
         .agg(F.sum("length").alias("length"))
@@ -154,7 +183,7 @@ def _with_positions(replies: DataFrame, scratch: Scratch) -> DataFrame:
     answered = replies.select(F.col("id").alias("parent"), F.col("turn").alias("reply_to"))
     position = F.coalesce("position", F.col("id") - F.col("first"))
     rows = lookup(lookup(replies, _depth_first(trees, scratch), ["id"]), answered, ["parent"])
-    return rows.select(*_MESSAGE, position.alias("position"), "reply_to", "quote_level")
+    return rows.select(*_MESSAGE, "id", position.alias("position"), "reply_to", "quote_level")
 
 
 def _enter(message: str) -> Column:
