@@ -25,6 +25,7 @@ SECOND = "Engineers expect the water to fall again by the end of the week."
 BODY, MAIN = f"<h1>Flood</h1><p>{FIRST}<p>{SECOND}", f"Flood\n\n{FIRST}\n\n{SECOND}"
 LINKS = "<a href=/>Home</a> <a href=/n>News</a> <a href=/s>Sport</a> <a href=/c>Contact</a>"
 REMARK = "I have lived by that river for forty years, and never seen anything like it before."
+ARTICLE, THREAD = f"<article>{BODY}</article>", f"<div><p>{REMARK}</p></div>" * 400
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>
@@ -49,6 +50,26 @@ LAYOUTS = {
         <div class=sidebar><p>{REMARK}</p></div></div><footer>Imprint</footer>""",
     "icons": f"""<article><h1>Flood</h1><p>{FIRST[:14]}<svg><title>Up</title><path d=M0/></svg>
         {FIRST[14:]}<p>{SECOND}</p><video src=a.mp4>This video cannot be played.</video>""",
+    "inline adverts": f"""<article><h1>Flood</h1><p>{FIRST}</p><span class=advert>{REMARK}</span>
+        <p><span class=share>{SECOND[:9]}</span><span>{SECOND[9:]}</span></p>
+        <ins class=adslot>Buy now</ins><object data=a.pdf>This cannot be shown.</object>""",
+    "nameless parts": f"""<div class=x1><p>{REMARK}</p></div><main>{ARTICLE}<section>
+        <h2>Readers</h2><p>{REMARK}</p><p>{REMARK}</p></section></main><div>Imprint</div>""",
+    "nameless threads": f"<div>{THREAD}</div>{ARTICLE}<div>{THREAD}</div>",
+    "thread after main": f"<main>{BODY}</main><div>{THREAD}</div>",
+    "glued names": f"""<div id=topnav>{LINKS}</div><div class=cookiebar><p>{REMARK}</p></div>
+        <div id=maincontent>{BODY}<div class=adbox>{REMARK}</div></div>
+        <ol class=commentlist><li><p>{REMARK}</p></ol><div id=pagefooter><p>Imprint</p></div>""",
+    "teasers": f"""<main>{ARTICLE}<section><article><h2><a href=/1>Another story</a></h2>
+        <p>{REMARK}</p></article></section></main>""",
+    "title above": f"""<nav>{LINKS}</nav><main><h1>Flood</h1>
+        <article><p>{FIRST}<p>{SECOND}</article></main>""",
+    "misleading names": f"""<header>{LINKS}</header><div class="layout sidebar-right">
+        <article class=comments-open>{BODY}</article><aside>{REMARK}</aside></div>""",
+    "harmless names": f"""<nav>{LINKS}</nav><div class="commentary overflow-hidden">
+        <h1 id=legal-notice>Flood</h1><p>{FIRST}<p>{SECOND}</div>""",
+    "left open": f"<nav>{LINKS}<div class=ad>{REMARK}{ARTICLE}<footer>Imprint",
+    "unquoted": f"<article>{BODY}<form action=/search/><p>{REMARK}</p></form></article>",
 }
 
 
@@ -112,6 +133,13 @@ def test_a_page_of_nothing_but_boilerplate_has_no_text(labeller, container):
     assert labeller.main_texts(pa.array([html.encode()])).to_pylist() == [""]
 
 
+@pytest.mark.parametrize("container", ["body", "div", "div class=content", "main"])
+def test_a_long_article_without_a_title_stays_whole(labeller, container):
+    paragraphs = [prose(seed, 30) for seed in range(500)]
+    html = f"<nav>{LINKS}</nav><{container}><p>{'<p>'.join(paragraphs)}<footer>Imprint"
+    assert labeller.main_texts(pa.array([html.encode()])).to_pylist() == ["\n\n".join(paragraphs)]
+
+
 def test_accuracy_on_unseen_generated_pages(labeller):
     layouts = Layouts([prose(seed, 60) for seed in range(50)], seed=99)
     pages, labels = zip(*(layouts.example() for _ in range(300)), strict=True)

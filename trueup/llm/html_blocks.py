@@ -9,15 +9,22 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # Kinds of elements: those whose content is not shown as text, those that stay within a line of
-# text, and those without content that end a block.
-_UNSEEN = """audio canvas iframe noembed noframes noscript script style svg template textarea title
-    video"""
+# text, those without content that end a block, and headings.
+_UNSEEN = """audio canvas iframe noembed noframes noscript object script style svg template textarea
+    title video"""
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em embed font i img input ins kbd link
     mark meta nobr picture q rp rt ruby s samp small source span strike strong sub sup svg time tt
     u var wbr""".split()
 )
 _EMPTY = frozenset("area base col frame hr param track".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Inline elements that count as part of the path where they hold a whole block.
+_WRAPPERS = ("a", "ins", "small", "span")
+
+# The features of the ``article`` that a page is about, and of a page with that or a ``main``.
+LEAD, _HAS_LEAD, _HAS_MAIN = "#lead", "#has-lead", "#has-main"
 
 # The open elements that a start tag closes, besides a paragraph and the page's head.
 _CLOSES = {
@@ -38,10 +45,17 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A slash at the end of an unquoted value belongs to the value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _NAMING = ("class", "id", "role", "itemprop")
 # Names like "has-sidebar" and "tag-social" tell what an element holds, and not what it is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_][\w-]*+")
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag|overflow)[-_][\w-]*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that are also looked for within names like "commentlist" and "topnav".
+_STEM = re.compile(
+    r"advert|banner|breadcrumb|comment(?!a)|consent|content|cookie|footer|header|menu|popup"
+    r"|sidebar|sponsor|widget|^related|^nav(?![aey])|nav$|^ads?(?=box|by|sense|slot|unit|wrap)"
+)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -74,9 +88,41 @@ def parse(html: str) -> Page:
         if text:
             reader.text(text)
     reader.end_block()
-    for path in _frames(reader.page):
-        reader.page.features[path] = ("div",)
-    return reader.page
+    page = reader.page
+    for path in _frames(page):
+        page.features[path] = ("div",)
+    if lead := _lead_article(page):
+        page.parents[lead], page.features[lead] = 0, ("article", LEAD)
+        page.features[0] = (_HAS_LEAD,)
+    elif "main" in _tags(page):
+        page.features[0] = (_HAS_MAIN,)
+    return page
+
+
+def _tags(page: Page) -> list[str]:
+    return [features[0] if features else "" for features in page.features]
+
+
+def _summed_up(page: Page, amounts: Counter) -> Counter:
+    """For each path, its own amount and those of all paths below it."""
+    for path in range(len(page.parents) - 1, 0, -1):
+        amounts[page.parents[path]] += amounts[path]
+    return amounts
+
+
+def _lead_article(page: Page) -> int | None:
+    """The first ``article`` with all top headings of the page, or with one and most of the text.
+
+    It is the article whatever it is named, and whatever was left open before it.
+    """
+    tags, sizes = _tags(page), Counter()
+    for path, block in zip(page.paths, page.blocks, strict=True):
+        sizes[path] += len(block)
+    titles = _summed_up(page, Counter(path for path, tag in enumerate(tags) if tag == "h1"))
+    sizes = _summed_up(page, sizes)
+    headed = (path for path, tag in enumerate(tags) if tag == "article" and titles[path])
+    leading = (path for path in headed if titles[path] == titles[0] or 2 * sizes[path] > sizes[0])
+    return next(leading, None)
 
 
 def _frames(page: Page) -> list[int]:
@@ -84,11 +130,8 @@ def _frames(page: Page) -> list[int]:
 
     They only lay the page out, even if they are forms or are named after a sidebar in them.
     """
-    tags = [features[0] if features else "" for features in page.features]
-    held, has_main = Counter(page.paths), [tag == "main" for tag in tags]
-    for path in range(len(tags) - 1, 0, -1):
-        held[page.parents[path]] += held[path]
-        has_main[page.parents[path]] |= has_main[path]
+    tags, held = _tags(page), _summed_up(page, Counter(page.paths))
+    has_main = _summed_up(page, Counter(path for path, tag in enumerate(tags) if tag == "main"))
     has_prose = "h1" in tags and "p" in tags
     return [
         path
@@ -106,14 +149,21 @@ class _Reader:
         self._texts = []
         self._in_link = False
         self._link_chars = 0
+        # The features of the inline element around all text of the block; None before any text.
+        self._wrapper = None
+        self._wrapper_depth = 0
 
     def text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._texts.append(text)
         self._link_chars += self._in_link * len(text)
+        if not self._wrapper_depth and not text.isspace():
+            self._wrapper = ()
 
     def tag(self, tag: str, attributes: str, closes: bool) -> None:
+        if tag in _WRAPPERS:
+            self._wrap(tag, attributes, closes)
         if tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
         elif tag == "br":
@@ -124,27 +174,39 @@ class _Reader:
             if closes:
                 while self._open_tags[tag] and self._close() != tag:
                     pass
-            elif tag not in _EMPTY and not attributes.endswith("/"):
+            elif tag not in _EMPTY and not _SELF_CLOSING.search(attributes[-2:]):
                 self._start(tag, attributes)
 
     def end_block(self) -> None:
         if block := " ".join("".join(self._texts).split()):
             self.page.blocks.append(block)
-            self.page.paths.append(self._open[-1][1])
+            path = self._path(self._wrapper) if self._wrapper else self._open[-1][1]
+            self.page.paths.append(path)
             self.page.link_chars.append(self._link_chars)
             self._in_link = False
         self._texts, self._link_chars = [], 0
+        self._wrapper, self._wrapper_depth = None, 0
+
+    def _wrap(self, tag: str, attributes: str, closes: bool) -> None:
+        if self._wrapper is None and not closes and (names := _names(tag, attributes)):
+            self._wrapper, self._wrapper_depth = (tag, *names), 1
+        elif self._wrapper_depth and tag == self._wrapper[0]:
+            self._wrapper_depth += -1 if closes else 1
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1][0] in ("p", "head", *_CLOSES.get(tag, ())):
             self._close()
-        parent, features = self._open[-1][1], (tag, *_names(tag, attributes))
+        self._open.append((tag, self._path((tag, *_names(tag, attributes)))))
+        self._open_tags[tag] += 1
+
+    def _path(self, features: tuple[str, ...]) -> int:
+        """The path of an element with these ``features`` within the one that is open."""
+        parent = self._open[-1][1]
         path = self._known_paths.setdefault((parent, features), len(self.page.parents))
         if path == len(self.page.parents):
             self.page.parents.append(parent)
             self.page.features.append(features)
-        self._open.append((tag, path))
-        self._open_tags[tag] += 1
+        return path
 
     def _close(self) -> str:
         tag, _ = self._open.pop()
@@ -153,11 +215,12 @@ class _Reader:
 
 
 def _names(tag: str, attributes: str) -> list[str]:
-    """The names of the whole page, such as ``sidebar-left``, tell nothing about a block."""
-    names = []
+    """The names of the whole page tell nothing about a block, and a heading's id is its text."""
+    names, ignored = [], "id" if tag in _HEADINGS else None
     for key, value in _ATTRIBUTE.findall(attributes) if tag not in ("html", "body") else ():
-        if key.lower() in _NAMING:
-            names += [f".{word.lower()}" for word in _NAME_WORD.findall(_MODIFIER.sub("", value))]
+        if key.lower() in _NAMING and key.lower() != ignored:
+            for word in map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))):
+                names += [f".{stem}" for stem in _STEM.findall(word) or [word]]
         elif key.lower() == "hidden" or "display:none" in value.replace(" ", ""):
             names.append(".hidden")
     return names

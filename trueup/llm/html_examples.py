@@ -2,14 +2,15 @@
 
 Pages that mark their article label themselves. They show few layouts, though, and none in which
 the article is unmarked. So their texts are also poured into layouts put together at random, where
-it is known what went where.
+it is known what went where. Beside a marked article, the other parts often go without a name,
+so that only the rest of the page tells them from an unmarked article.
 """
 
 from collections.abc import Sequence
 from html import escape
 from random import Random
 
-from trueup.llm.html_blocks import Page, parse
+from trueup.llm.html_blocks import LEAD, Page, parse
 
 Example = tuple[Page, list[bool]]
 
@@ -19,17 +20,23 @@ _PARTS = {
     "menu": ("nav menu", "nav navbar navigation menu main-menu breadcrumb pagination", "Home"),
     "header": ("header", "header site-header masthead banner topbar logo", "Sign in"),
     "footer": ("footer", "footer site-footer contentinfo copyright legal", "All rights reserved"),
-    "sidebar": ("aside", "sidebar side aside complementary widget related recommended", "More"),
+    "sidebar": (
+        "aside", "sidebar side aside complementary widget related recommended trending", "More"
+    ),
     "notice": (
-        "dialog", "notice cookie cookies consent alert popup modal hidden", "We use cookies"
+        "dialog",
+        "notice notification cookie consent gdpr alert dialog popup modal hidden",
+        "We use cookies",
     ),
-    "advert": ("", "ad ads advert advertisement sponsor sponsored promo share social", "Sponsored"),
+    "advert": ("", "ad ads advert sponsor promo share social", "Sponsored"),
     "form": ("form", "newsletter subscribe signup search login", "Subscribe to our newsletter"),
-    "comments": ("", "comments comment comment-list replies responses discussion", "Leave a reply"),
+    "comments": ("", "comment comment-list reply replies responses discussion disqus", "Replies"),
 }
 _PROSE_PATHS = (*["p"] * 12, "div", "blockquote", "blockquote p", "section p", "")
 _SHORT_PATHS = ("h2", "h3", "h4", "pre", "figure figcaption", "ul li", "ol li", "dl dt", "dl dd")
 _CELL_PATHS = ("table tr td", "table tbody tr td", "table thead tr th")
+_REMARK_PATHS = ("p", "div", "div p", "ul li", "section p", "")
+_CONTAINER_PATHS = (*["div"] * 4, "section", "ul", "ol li", "table tr td")
 _ARTICLE_TAGS = ("article", "main")
 _ARTICLE_NAMES = """article article-body content entry entry-content main main-content post
     post-body story text""".split()
@@ -42,6 +49,9 @@ _BOILERPLATE = {"button", "label", "select"} | {
 }
 _HEADERS = {"header", ".header"}
 
+# A few articles and threads go on for so many paragraphs, so that the network's state must hold.
+_LONG_RUN = 50
+
 # Stands before the article's blocks until a generated page has been parsed.
 _MARK = "\ue000"
 
@@ -49,9 +59,10 @@ _MARK = "\ue000"
 def self_labelled(page: Page) -> Example | None:
     """The page with the labels that its markup gives; None unless it marks an article."""
     in_article, is_aside = [False], [False]
+    marks = {LEAD} if any(LEAD in features for features in page.features) else {*_ARTICLE_TAGS}
     for parent, features in zip(page.parents[1:], page.features[1:], strict=True):
         signs = _BOILERPLATE.intersection(features) - (_HEADERS if in_article[parent] else set())
-        in_article.append(in_article[parent] or features[0] in _ARTICLE_TAGS)
+        in_article.append(in_article[parent] or not marks.isdisjoint(features))
         is_aside.append(is_aside[parent] or bool(signs))
     labels = [in_article[path] and not is_aside[path] for path in page.paths]
     return (page, labels) if any(labels) else None
@@ -65,35 +76,50 @@ class Layouts:
         self._random = Random(seed)
 
     def example(self) -> Example:
-        before = self._parts("header menu menu notice advert sidebar form", 4)
-        after = self._parts("comments comments sidebar advert form notice menu", 3)
-        middle = self._wrapped(self._article() + after)
-        html = self._wrapped(before + middle + self._parts("footer", 1))
+        tag = self._pick(*_ARTICLE_TAGS) * self._chance(0.6)
+        name = self._pick(*_ARTICLE_NAMES) * self._chance(0.5)
+        heading = self._pick("h1", "h1", "h1", "h2", "")
+        nameless = self._pick(0, 0.3, 1) if tag else 0
+        before = self._parts("header menu menu notice advert sidebar form", 4, nameless)
+        after = self._parts("comments comments sidebar advert form notice menu", 3, nameless)
+        article = self._article(tag, name, heading)
+        if (tag, heading) == ("article", "h1") and self._chance(0.3):
+            article += self._teasers()
+        if tag and self._chance(0.3):
+            beside = self._parts("comments sidebar", 2, nameless * (tag == "article"))
+            article = self._in("main", article + beside)
+        middle = self._wrapped(article + after)
+        html = self._wrapped(before + middle + self._parts("footer", 1, nameless))
         page = parse(f"<html><body>{html}" if self._chance(0.85) else html)
         labels = [_MARK in block for block in page.blocks]
         page.blocks = [block.replace(_MARK, "") for block in page.blocks]
         return page, labels
 
-    def _article(self) -> str:
-        is_marked = self._chance(0.6)
-        title = self._in(self._pick("h1", "h1", "h2"), self._content(10)) * self._chance(0.8)
-        if is_marked and self._chance(0.25):
+    def _article(self, tag: str, name: str, heading: str) -> str:
+        above, title = "", self._in(heading, self._content(10)) if heading else ""
+        if heading == "h1" and self._chance(0.15):
+            above, title = title, ""
+        elif tag and self._chance(0.25):
             title = self._in("header", title, self._pick("", "", "entry-header", "post-header"))
         body = ""
         for _ in range(self._pick(1, 1, 2, 3, 5, 8, 20)):
             body += self._passage()
             if self._chance(0.2):
                 body += self._parts("advert advert sidebar form notice menu", 1)
+        if self._chance(0.02 if tag else 0.06):
+            body += "".join(self._in("p", self._content(60)) for _ in range(_LONG_RUN))
         if self._chance(0.25):
             body = self._in(self._pick("div", "section"), body, self._pick("", *_ARTICLE_NAMES))
         html = title + body + self._parts("footer comments advert", 2 * self._chance(0.4))
-        name = self._pick(*_ARTICLE_NAMES) * self._chance(0.5)
-        if not is_marked:
-            return self._in(self._pick("div", "div", "section", "table tr td", ""), html, name)
-        html = self._in(self._pick(*_ARTICLE_TAGS), html, name)
-        if self._chance(0.3):
-            return self._in("main", html + self._parts("comments sidebar", 2))
-        return html
+        container = tag or self._pick("div", "div", "section", "table tr td", "div" if name else "")
+        return above + self._in(container, html, name)
+
+    def _teasers(self) -> str:
+        html = ""
+        for _ in range(self._random.randint(1, 3)):
+            title = self._in(self._pick("h2", "h3"), f"<a href=#>{self._words(8)}</a>")
+            html += self._in("article", title * self._chance(0.7) + self._in("p", self._words(60)))
+        return self._in(self._pick("div", "section"), html)
 
     def _passage(self) -> str:
         if self._chance(0.6):
@@ -103,29 +129,36 @@ class Layouts:
         items = range(self._random.randint(1, 4) if outer else 1)
         return self._in(outer, "".join(self._in(inner, self._content(12)) for _ in items))
 
-    def _parts(self, kinds: str, most: int) -> str:
-        count = self._random.randint(0, most)
-        return "".join(map(self._part, self._random.choices(kinds.split(), k=count)))
+    def _parts(self, kinds: str, most: int, nameless: float = 0) -> str:
+        chosen = self._random.choices(kinds.split(), k=self._random.randint(0, most))
+        return "".join(self._part(kind, not self._chance(nameless)) for kind in chosen)
 
-    def _part(self, kind: str) -> str:
+    def _part(self, kind: str, is_named: bool) -> str:
+        """Only a part that ``is_named`` may hold elements and names that suggest an article."""
         if kind in ("menu", "footer", "sidebar") and self._chance(0.15):
             return self._in("div", self._links())
         tags, names, phrase = _PARTS[kind]
         html, name = "", self._pick(*names.split())
         if self._chance(0.35):
-            html += self._in(self._pick("h1", "h2", "h3", "p"), self._pick(phrase, self._words(5)))
+            heading = self._pick("h1" if is_named else "h4", "h2", "h3", "p")
+            html += self._in(heading, self._pick(phrase, self._words(5)))
         if kind != "menu" and self._chance(0.8):
             for _ in range(self._random.randint(1, 8 if kind == "comments" else 2)):
-                path = self._pick("p", "div", "div p", "ul li", "article p", "section p", "")
-                misnomer = self._pick(*_ARTICLE_NAMES) * self._chance(0.2)
+                path = self._pick(*_REMARK_PATHS, "article p" if is_named else "p")
+                misnomer = self._pick(*_ARTICLE_NAMES) * self._chance(0.2 * is_named)
                 html += self._in(path, self._words(self._pick(8, 60, 200)) + " ", misnomer)
+        if kind == "comments" and not is_named and self._chance(0.08):
+            path = self._pick("p", "div p")
+            html += "".join(self._in(path, self._words(60)) for _ in range(_LONG_RUN))
         if kind == "menu" or self._chance(0.3):
             html += self._links()
         if kind in ("form", "notice"):
             html += self._in(self._pick("button", "label", "select option"), self._words(3))
-        if tags and self._chance(0.55):
+        if not is_named:
+            name = self._pick(*_NEUTRAL_NAMES) * self._chance(0.3)
+        elif tags and self._chance(0.55):
             return self._in(self._pick(*tags.split()), html, name * self._chance(0.2))
-        return self._in(self._pick("div", "div", "div", "section", "ul", "table tr td"), html, name)
+        return self._in(self._pick(*_CONTAINER_PATHS), html, name)
 
     def _links(self) -> str:
         most = self._pick(1, 2, 8)
@@ -146,7 +179,7 @@ class Layouts:
         words = self._random.choice(self._texts).split(" ", count)[:count]
         return escape(" ".join(words).replace(_MARK, "?"))
 
-    def _pick(self, *choices: str | int) -> str | int:
+    def _pick(self, *choices: str | float) -> str | float:
         return self._random.choice(choices)
 
     def _chance(self, chance: float) -> bool:

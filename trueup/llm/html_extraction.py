@@ -30,7 +30,7 @@ _WORD_BUCKETS = 64
 _INPUTS = 48
 _HIDDEN = 24
 
-_STEPS = 500
+_STEPS = 700
 _BATCH_PAGES = 24
 _RATE = 0.02
 # The share of blocks that are trained on without their words, so that paths carry the decision.
@@ -90,10 +90,10 @@ class BlockLabeller:
         """The distinct path vectors, which of them each block has, and each block's text vector."""
         numbers, path_of = {}, []
         for page in pages:
-            masks = [0]
-            for parent, features in zip(page.parents[1:], page.features[1:], strict=True):
+            masks = [0] * len(page.parents)
+            for path, features in enumerate(page.features):
                 known = {self.vocabulary[name] for name in features if name in self.vocabulary}
-                masks.append(masks[parent] | sum(1 << place for place in known))
+                masks[path] = masks[page.parents[path]] | sum(1 << place for place in known)
             path_of += [numbers.setdefault(masks[path], len(numbers)) for path in page.paths]
         packed = b"".join(mask.to_bytes(_PATH_FEATURES // 8) for mask in numbers)
         paths = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, _PATH_FEATURES)
