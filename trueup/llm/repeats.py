@@ -12,6 +12,7 @@ the same result. A row without an id is left as it is.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -89,8 +90,14 @@ def confirmed_spans(
         return keep(_maximal_runs(stack(*found, _compared(stack(*comparable), windows))))
 
 
-def with_repeats_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``spans``, empty where there are none, and ``kept_parts``: the bytes around them."""
+def with_repeats_removed(
+    docs: DataFrame, spans: DataFrame, only: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Add ``spans``, empty where there are none, and ``kept_parts``: the bytes around them.
+
+    Args:
+        only: Tells by the bytes of a span whether it goes. Without it, all go.
+    """
     spans = spans.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     rows = sparse_lookup(docs.drop("spans"), spans, _ID)
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
@@ -98,17 +105,34 @@ def with_repeats_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
     starts = F.array_prepend(F.col("spans")["end"], 0)
     ends = F.array_append(F.col("spans")["start"], F.length(text))
     rows = rows.withColumn("kept_parts", F.explode(F.array(text)))
-    parts = F.zip_with(starts, ends, lambda start, end: _between(F.col("kept_parts"), start, end))
+    whole = F.col("kept_parts")
+    if only:
+        chosen = F.filter("spans", lambda span: only(_between(whole, span["start"], span["end"])))
+        rows = rows.withColumn("spans", F.explode(F.array(chosen)))
+    parts = F.zip_with(starts, ends, lambda start, end: _between(whole, start, end))
     return rows.withColumn("kept_parts", parts)
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def long_passages(min_words: int, min_bytes: int) -> Callable[[Column], Column]:
+    """Chooses the spans of so many words and, for scripts without spaces, of so many bytes."""
+
+    def is_long(passage: Column) -> Column:
+        words = F.regexp_count(F.make_valid_utf8(passage.cast("string")), F.lit(WORD_PATTERN))
+        return (F.length(passage) >= min_bytes) | (words >= min_words)
+
+    return is_long
+
+
+def without_repeats(
+    docs: DataFrame, min_bytes: int = 400, only: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """``docs`` with the repeats cut out of ``text``, less those that have no word left after it.
 
-    A character that a span ends in goes whole.
+    A character that a span ends in goes whole. ``only`` is as in ``with_repeats_removed``.
     """
     spans = repeated_spans(docs, min_bytes)
-    rows = with_repeats_removed(docs.select("doc_id", "text", F.struct("*").alias("row")), spans)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = with_repeats_removed(rows, spans, only)
     is_cut = F.size("spans") > 0
     rest = F.array_join(F.transform("kept_parts", _whole_characters), "")
     text = F.when(is_cut, rest).otherwise(F.col("text"))
