@@ -11,12 +11,15 @@ from trueup.llm.mixing import cycling_weights, mixed_documents, plan_mix, word_c
 from trueup.llm.near_duplicates import without_near_duplicates
 from trueup.llm.quality_classifier import with_quality_score
 from trueup.llm.queries import GOOD_SCORE, SOURCE_WEIGHTS, quality_model, with_round_trip
-from trueup.llm.repeats import without_repeats
+from trueup.llm.repeats import long_passages, without_repeats
 from trueup.llm.tables import corpus_table
 from trueup.sources.scratch import keep
 
-# Fifty words of prose take more than this, so no repeated passage of that many gets through.
-REPEAT_BYTES = 250
+# A repeated passage goes if it has so many words, or so many bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 400
+
+# The shortest repeat that is looked for: fifty words of three letters, which prose exceeds.
+REPEAT_BYTES = 4 * PASSAGE_WORDS - 1
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all copies of repeated passages, drop what that empties, and recount ``n_chars``."""
-    return without_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out all copies of long passages, drop what that empties, and recount ``n_chars``.
+
+    Shorter repeats, such as a quoted sentence, stay. So do null and empty texts.
+    """
+    cut = without_repeats(docs, REPEAT_BYTES, long_passages(PASSAGE_WORDS, PASSAGE_BYTES))
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
