@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.made_up import ODD_TEXTS, with_clashes
+from tests.llm.made_up import ODD_TEXTS, prose, with_clashes
 from tests.support.comparing import rows
 from trueup.llm.tables import corpus_table
 from trueup.sources.scratch import keep
@@ -14,6 +14,10 @@ def texts_of(docs):
     return dict(rows(docs, "doc_id", "text"))
 
 
+def is_long(passage):
+    return len(passage.split()) >= 50 or len(passage) >= 400
+
+
 def test_every_stage_does_its_work_on_what_the_last_one_kept(spark, sample_dir, sample, documents):
     quality, texts = sample("labels", "quality"), sample("documents", "text")
     long = " ".join(reversed(" ".join(texts[n] for n in quality if quality[n]).split()))
@@ -33,7 +37,8 @@ def test_every_stage_does_its_work_on_what_the_last_one_kept(spark, sample_dir,
 
     before, after = texts_of(distinct), texts_of(cut)
     spans = brute_force.repeated_spans(before, corpus_pipeline.REPEAT_BYTES)
-    assert {n for n in before if after.get(n, "gone") != before[n]} == set(spans) != set()
+    wanted = {n for n in spans if any(is_long(before[n].encode()[a:b]) for a, b in spans[n])}
+    assert {n for n in before if after.get(n, "gone") != before[n]} == wanted != set()
     assert cut.where("n_chars <> length(text)").isEmpty()
 
     taken = rows(mixed, "doc_id", "text")
@@ -45,6 +50,17 @@ def test_every_stage_does_its_work_on_what_the_last_one_kept(spark, sample_dir,
     assert rows(tokens, *columns) == brute_force.token_digests_of(taken)
 
 
+def test_a_passage_goes_by_its_words_or_else_by_its_bytes(spark, sample_dir, documents):
+    terse = " ".join(f"w{n:02}" for n in range(50))
+    wordy = " ".join(f"words{n:02}" for n in range(49))
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 134)))
+    passages = [terse, terse, unspaced, unspaced, wordy, wordy]
+    texts = [f"{prose(n, 9)} {n}{passage}{n}" for n, passage in enumerate(passages)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(texts), sample_dir)
+    wanted = [text.replace(terse, "").replace(unspaced, "") for text in texts]
+    assert texts_of(cut) == dict(enumerate(wanted))
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         corpus_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
