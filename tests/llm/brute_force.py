@@ -92,3 +92,13 @@ def repeated_spans(texts: dict[int, str | None], size: int) -> dict[int, list[tu
         if any(covered):
             spans[number] = [run.span() for run in re.finditer(b"x+", covered)]
     return spans
+
+
+def repeated_words(texts: dict[int, str | None], size: int) -> dict[int, list[int]]:
+    """Per text, the places of the words in runs of ``size`` that start twice."""
+    runs = {number: windows(tuple(words(text)), size) for number, text in texts.items()}
+    seen, places = Counter(run for own in runs.values() for run in own), {}
+    for number, own in runs.items():
+        starts = (start for start, run in enumerate(own) if seen[run] > 1)
+        places[number] = sorted({start + step for start in starts for step in range(size)})
+    return places

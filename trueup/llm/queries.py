@@ -21,10 +21,11 @@ from trueup.llm.neighbours import build_index, search
 from trueup.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_score
 from trueup.llm.quality_rules import quality_verdicts
 from trueup.llm.quotations import formatted_chats
-from trueup.llm.repeats import repeated_spans, with_repeats_removed
+from trueup.llm.repeats import repeated_spans, repeated_word_spans, with_repeats_removed
 from trueup.llm.shingles import Similarity
 from trueup.llm.tables import corpus_table, is_held_out
 from trueup.llm.tasks import by_batch
+from trueup.operators.joins import lookup
 
 GOOD_SCORE = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -119,17 +120,26 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What remains of each document without all strings of 400 bytes that the corpus has twice."""
+    """What remains of each document without all strings of 400 bytes that the corpus has twice.
+
+    A copied passage of fifty words is often shorter than that, and stays. ``n_repeated_words``
+    counts the words in all runs of fifty that the corpus has twice, whether they are cut or not.
+    """
     docs = corpus_table(spark, input_dir, "documents")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     kept = F.array_join(F.col("kept_parts").cast("array<string>"), "")
-    return with_repeats_removed(docs, repeated_spans(docs, min_bytes=400)).select(
+    digests = with_repeats_removed(docs, repeated_spans(docs, min_bytes=400)).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length(kept)).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+    n_words = F.aggregate("word_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    counts = repeated_word_spans(docs, min_words=50).select(
+        "doc_id", n_words.cast("long").alias("n_repeated_words")
+    )
+    return lookup(digests, counts, ["doc_id"]).fillna(0, "n_repeated_words")
 
 
 def reply_ordered_chats(spark: SparkSession, input_dir: str) -> DataFrame:

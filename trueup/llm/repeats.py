@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from trueup.llm.frames import workspace
 from trueup.llm.suffix_index import SuffixIndex
 from trueup.llm.suffixes import Windows
-from trueup.llm.tasks import map_groups, utf8
-from trueup.llm.texts import WORD_PATTERN, run_starts
+from trueup.llm.tasks import by_batch, map_groups, utf8
+from trueup.llm.texts import WORD_PATTERN, Texts, offsets_of, run_starts
 from trueup.operators.joins import lookup, perhaps_having_keys, sparse_lookup
 from trueup.operators.totals import stack
 from trueup.sources.scratch import keep
@@ -36,6 +36,8 @@ _VARIANT = ["group", "lead", "piece"]
 # Into how many parts one step cuts the leads of a piece.
 _PARTS = 7
 
+_HASH_BYTES = 8
+
 
 def repeated_spans(
     docs: DataFrame, min_bytes: int = 400, *, batches: int = 4, max_group: int = 1000
@@ -58,6 +60,24 @@ def repeated_spans(
         return confirmed_spans(docs, matches, index.windows, max_group)
 
 
+def repeated_word_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """The ``word_spans`` of each ``doc_id`` that runs of ``min_words`` which start twice cover.
+
+    Their ``start`` and exclusive ``end`` count words. The index is given the 64-bit hashes of the
+    words, so neither their lengths nor the white space between them matters.
+    """
+    spark = docs.sparkSession
+    hashes = by_batch(spark, _word_hashes, "binary")(utf8("text"))
+    docs = docs.where(F.isnotnull("doc_id")).select("doc_id", hashes.alias("text"))
+    # Heads made of hashes do not compress. Their digests are small enough for a single batch.
+    digest = F.when(F.isnotnull("head"), F.unhex(F.hex(F.xxhash64("head"))))
+    with workspace(spark) as scratch:
+        index = SuffixIndex(spark, f"{scratch.folder}/index", min_words * _HASH_BYTES)
+        index.add(0, scratch.keep(index.suffixes(docs).withColumn("head", digest)))
+        spans = confirmed_spans(docs, scratch.keep(index.matches().drop("head")), index.windows)
+    return spans.select("doc_id", F.transform("spans", _whole_words).alias("word_spans"))
+
+
 def confirmed_spans(
     corpus: DataFrame, matches: DataFrame, windows: Windows, max_group: int = 1000
 ) -> DataFrame:
@@ -86,7 +106,7 @@ def confirmed_spans(
             if leads == 1:
                 break
             leads = math.ceil(leads / _PARTS)
-            pieces = _cut(variants, leads, windows)
+            pieces = scratch.keep(_cut(variants, leads, windows))
         return keep(_maximal_runs(stack(*found, _compared(stack(*comparable), windows))))
 
 
@@ -141,6 +161,20 @@ def without_repeats(
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _word_hashes(batch: pa.Array) -> pa.Array:
+    texts = Texts(batch)
+    words = texts.words()
+    firsts = offsets_of(texts.count_owners(words.owners))
+    hashes = np.split(texts.hashes(words).astype("<u8"), firsts[1:-1])
+    return pa.array([own.tobytes() for own in hashes], pa.binary())
+
+
+def _whole_words(span: Column) -> Column:
+    """A span of hashes can reach into those of its neighbours, which begin or end alike."""
+    start, end = F.ceil(span["start"] / _HASH_BYTES), F.floor(span["end"] / _HASH_BYTES)
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
 def _whole_characters(part: Column) -> Column:
     text = part.cast("string")
     trimmed = F.btrim(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
