@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import ArithmeticException
 
-from tests.support.comparing import expected, rows
-from tests.support.tables import add_file, asset, images, space_counter, stored
+from tests.support.comparing import assert_as_defined, expected, rows
+from tests.support.tables import add_file, adjunct, asset, images, space_counter, stored
 from trueup.catalog import JOBS
 from trueup.jobs import counters
 from trueup.jobs.counters import entity_counter_recalculation
@@ -191,6 +191,31 @@ def test_sums_that_overflow_fail_their_own_job_only(spark, input_dir, output_dir
     assert (commits("entity_counters"), commits("customer_storage")) == (1, 0)
 
 
+def test_every_attempt_of_the_drill_writes_all_results_of_odd_rows(spark, given, output_dir):
+    # Made up for the test: facts without a space, unreadable ids and repeated rows.
+    input_dir = given(
+        images=[*images(1, 1, 3), *images(None, 1, 1), *images(1, None, 1)],
+        entity_counters=[space_counter(1, "1", 1), space_counter(1, "01", None)],
+        image_storage=[asset(1, 1, 10), asset(1, 1, None), asset(1, None, 7)],
+        adjuncts=[adjunct("1/1/a"), adjunct(None), adjunct("")] * 2,
+        customer_storage=[stored(1, 1)] * 2,
+    )
+    metrics = restart_after_stop(spark, input_dir, output_dir)
+    assert_as_defined("restart_after_stop", metrics, input_dir)
+
+    [folder] = Path(output_dir).iterdir()
+    set_aside = {
+        "entity_counters": {"quarantined_images": 2},
+        "customer_storage": {"quarantined_storage": 1, "quarantined_adjuncts": 4},
+    }
+    for table, counts in set_aside.items():
+        for name in (table, "report", "metrics", "summary", *counts):
+            written = folder.glob(f"{table}/data/*-{name}-*")
+            assert sorted(part.name.partition("-")[0] for part in written) == ["1", "1", "2"]
+        for version in Store(spark, f"{folder}/{table}").history(2):
+            assert {name: version.read(name).count() for name in counts} == counts
+
+
 def test_the_drill_notices_a_commit_that_is_forgotten(spark, input_dir, monkeypatch):
     monkeypatch.setattr(Store, "add", lambda store, draft: draft)
     with pytest.raises(RecoveryError, match="commit was lost"):

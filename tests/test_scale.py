@@ -155,6 +155,7 @@ def test_totals_that_are_used_twice_are_computed_once(spark, sample_dir, name, s
         ("hosted_adjunct_counts", {"adjuncts": 1}),
         ("storage_facts_repair", {"images": 1, "image_storage": 1, "adjuncts": 1}),
         ("daily_run_replay", {"image_storage": 2}),
+        ("restart_after_stop", {"images": 1, "image_storage": 1, "adjuncts": 1}),
     ],
 )
 def test_jobs_with_many_results_do_not_read_the_facts_for_each(spark, sample_dir, name, scans):

Sum the facts once in restart_after_stop

Symptom: restart_after_stop read images, image_storage and adjuncts three times each, although all its attempts work from the same facts.
Evidence: On 0.08 GB the abandoned attempt, the restart and the second run each ran the same scan and aggregate over 2,815,122 fact rows, over half of all rows read; the three costliest stages were three runs of one storage tally.
Fix: The recalculations name their two steps, summing the facts and correcting the table, and the drill sums once into scratch space that ends with the call. Every attempt still reads the stored table, recalculates it and writes all its results.
Effect: at 1 GB of input CPU 679 -> 596 s, shuffle 1.20 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.84 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 1737 -> 1257 s, shuffle 7.33 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 20.25 -> 10.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 704 -> 649 s, shuffle 1.22 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.94 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -7,6 +7,7 @@ trusting a new one with the real tables.
 import uuid
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from trueup.jobs.metrics import PublishError
 from trueup.jobs.runner import Job, Run
 from trueup.jobs.schedule import RECALCULATIONS
 from trueup.operators.totals import stack, sum_across
-from trueup.sources.scratch import output_folder
+from trueup.sources.scratch import Scratch, output_folder, scratch_space
 
 # No file system has this scheme, so publishing there fails as it would in an outage.
 _UNREACHABLE = "unreachable://metrics"
@@ -36,6 +37,13 @@ def _same_rows(one: DataFrame, other: DataFrame) -> bool:
     return sum_across(one.columns, *signed).where(F.col("surplus") != 0).isEmpty()
 
 
+def _with_facts_summed(run: Run, job: Job, scratch: Scratch) -> Job:
+    """The recalculation ``job`` for the facts as they are now, which it need not read again."""
+    *facts, _ = run.read_all(job.reads)
+    tally = scratch.keep(job.build.tally(*facts))
+    return replace(job, reads=[job.maintains], build=partial(job.build.recalculate, tally=tally))
+
+
 def _interrupt_twice(run: Run, job: Job) -> None:
     """Abandon one attempt just before its commit, and let the next fail just after it."""
     store, table = run.store(job), job.maintains.name
@@ -59,11 +67,15 @@ def restart_after_stop(
     Run 1 must show the drift of the input tables, once. Run 2 starts from what run 1 committed,
     and must show nothing but the counters without images, which no recalculation removes.
     The drill works in a new folder of its own, and never touches tables in ``output_dir``.
+
+    All attempts work from the same facts, so those are summed once. Each attempt reads the stored
+    table, recalculates it and writes all its results for itself.
     """
     folder = f"{output_folder(spark, output_dir)}/drill-{uuid.uuid4().hex}"
     first, second = (Run(spark, input_dir, folder) for _ in range(2))
 
-    def drill(job: Job) -> DataFrame:
+    def drill(scratch: Scratch, recalculation: Job) -> DataFrame:
+        job = _with_facts_summed(first, recalculation, scratch)
         _interrupt_twice(first, job)
         published = [
             run.published(job).selectExpr(f"{number} AS run_number", "metric_name", "metric_value")
@@ -72,4 +84,5 @@ def restart_after_stop(
         _expect(second.store(job).latest().number == 2, job, "a restart committed a second time")
         return stack(*published)
 
-    return stack(*map_together(spark, drill, RECALCULATIONS.values()))
+    with scratch_space(spark) as scratch:
+        return stack(*map_together(spark, partial(drill, scratch), RECALCULATIONS.values()))
