@@ -104,6 +104,24 @@ def test_previous_values_cross_blocks(frame, events):
     assert rows(found, "k", "at", "previous") == wanted
 
 
+@pytest.mark.parametrize("null_key", [0, 1], ids=["crowded", "rare"])
+def test_previous_values_take_null_as_a_key_and_as_a_value(frame, null_key):
+    keys = [position // 6 if position % 2 else 0 for position in range(3000)]
+    events = [
+        (None if key == null_key else key, position, position % 7 or None)
+        for position, key in enumerate(keys)
+    ]
+    opening = {None: 1000, 2: None, 3: 2000}
+    last, wanted = dict(opening), []
+    for key, position, value in events:
+        wanted.append((position, last.get(key)))
+        last[key] = value
+    found = with_previous(
+        frame("k at v", *events), ["k"], "at", "v", opening=frame("k v", *opening.items())
+    )
+    assert rows(found, "at", "previous") == wanted
+
+
 def test_running_totals_cross_blocks(frame, events):
     opening = {key: 100 * key + 1 for key in range(30)}
     wanted = []

@@ -1,10 +1,12 @@
 """The finer points of the reports, on hand-worked rows."""
 
 from datetime import date
+from random import Random
 
-from tests.support.comparing import rows
+from tests.support.comparing import assert_as_defined, rows
 from tests.support.tables import (
     NOW,
+    add_file,
     adjunct,
     after,
     asset,
@@ -126,6 +128,27 @@ def test_each_lost_change_gives_one_gap(spark, given):
     assert rows(gaps) == [(1, "already_exists", None), (3, "sizes_differ", 2), (5, "not_there", 4)]
 
 
+def test_busy_and_quiet_assets_have_their_gaps_among_odd_changes(spark, given):
+    # Made up for the test: empty and look-alike ids, null sizes, unknown types and repeated rows.
+    random = Random(3)
+    names = ["", "1/1/busy", "1/1/BUSY", *(f"1/1/{number}" for number in range(500))]
+    sizes = [None, {}, {"image_size": 1}, {"thumbnail_size": 1}, {"adjunct_size": -1}]
+    feed = []
+    for number in range(-1000, 1000):
+        odd = {
+            "asset_id": random.choice(["1/1/busy", random.choice(names)]),
+            "change_type": random.choice(["insert", "update", "update", "delete", "DELETE", ""]),
+            "old_sizes": random.choice(sizes),
+            "new_sizes": random.choice(sizes),
+        }
+        feed += [change(number, None, None, customer_id=None, **odd)] * random.randint(1, 3)
+    random.shuffle(feed)
+    assets = [asset(1, None, random.choice([None, 1]), asset_id=name) for name in names[:250]]
+    input_dir = given(image_storage=assets, storage_changes=feed[::2])
+    add_file(input_dir, "storage_changes", feed[1::2])
+    assert_as_defined("change_feed_gaps", change_feed_gaps(spark, input_dir), input_dir)
+
+
 def test_lag_is_counted_per_change_and_not_per_delivery(spark, given):
     late = change(2, 1, 2, received_at=after(days=1))
     feed = [change(1, None, 1, received_at=after(hours=1)), late, late]

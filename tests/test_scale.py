@@ -17,6 +17,7 @@ from tests.support.skewed_tables import write_repetitive_tables, write_skewed_ta
 from tests.support.tables import add_file, after, change, image
 from trueup.catalog import EVERYTHING
 from trueup.operators.joins import lookup
+from trueup.operators.ordered import with_previous
 from trueup.streaming.mirror import read_mirror
 
 AS_IF_LARGE = {
@@ -119,6 +120,14 @@ def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark, skewed_dir):
     assert largest_task_share(work) < 0.2
 
 
+def test_only_a_crowded_key_is_shuffled_twice_for_its_previous_values(spark):
+    events = spark.range(50_000).selectExpr("if(id % 5 = 0, -1, id div 3) AS k", "id", "id AS v")
+    with recorded_work(spark) as work:
+        with_previous(events, ["k"], "id", "v", opening=events.limit(0)).toArrow()
+    assert work.rows_shuffled < 1.3 * 50_000
+    assert max(max(tasks) for tasks in work.shuffled_by_stage.values()) < 50_000 / 10
+
+
 def test_a_plain_window_would_not_pass(spark, skewed_dir):
     changes = spark.read.parquet(f"{skewed_dir}/storage_changes.parquet")
     with recorded_work(spark) as work:

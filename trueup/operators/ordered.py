@@ -8,7 +8,7 @@ row or two per block is needed to connect the blocks of a key.
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trueup.operators.totals import stack
@@ -16,11 +16,28 @@ from trueup.session import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
 _MOST_BLOCKS = 4096
+_BUCKETS_PER_BLOCK = 4
+
+
+def _block_count(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession) * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
+
+
+def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for every key that has more of the ``rows`` than one block holds, and for a few others.
+
+    Keys are counted by hash bucket, so the number of counts is bounded however many keys there are.
+    """
+    blocks = _block_count(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(blocks * _BUCKETS_PER_BLOCK))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    block_size = sum(sizes.values()) / blocks
+    return bucket.isin([number for number, size in sizes.items() if size > block_size])
 
 
 def _with_blocks(rows: DataFrame, order: str, spread_like: DataFrame | None = None) -> DataFrame:
     """Add ``_block``, which never falls as ``order`` rises. Results hold for any cut points."""
-    blocks = min(shuffle_partitions(rows.sparkSession) * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
+    blocks = _block_count(rows)
     shares = [step / blocks for step in range(1, blocks)]
     measured = rows if spread_like is None else spread_like
     cuts = sorted(set(measured.approxQuantile(order, shares, 0.25 / blocks))) or [0.0]
@@ -39,13 +56,18 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before, by ``order``, within the key.
 
+    Only crowded keys are cut into blocks, which takes a shuffle of its own. The rows of all other
+    keys are shuffled once.
+
     Args:
         order: A number that is never null, and unique within a key.
         opening: At most one row per key, with the ``value`` that comes before its first row.
-        spread_like: A cheaper table from which to learn how ``order`` is spread.
+        spread_like: A cheaper table from which to learn how ``keys`` and ``order`` are spread.
     """
+    measured = rows if spread_like is None else spread_like
+    is_crowded = _is_crowded(measured, keys)
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
-    rows = _with_blocks(rows, order, spread_like).withColumns(
+    crowded = _with_blocks(rows.where(is_crowded), order, measured.where(is_crowded)).withColumns(
         {
             "previous": F.lag(value).over(in_block),
             "_opens_block": F.lag(order).over(in_block).isNull(),
@@ -53,12 +75,14 @@ def with_previous(
         }
     )
     # The rows at the ends of a key's blocks meet in one lane; all others stay spread by block.
-    opens_block = F.col("_opens_block")
-    rows = rows.withColumn("_lane", F.when(~opens_block & ~F.col("_closes_block"), F.col("_block")))
+    # A key that was not cut lies in one lane as a whole.
+    has_previous = ~F.col("_opens_block")
+    is_inside = has_previous & ~F.col("_closes_block")
+    crowded = crowded.withColumn("_lane", F.when(is_inside, F.col("_block")))
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(F.asc_nulls_first(order))
-    previous = F.when(opens_block, F.lag(value).over(in_lane)).otherwise(F.col("previous"))
+    previous = F.when(has_previous, F.col("previous")).otherwise(F.lag(value).over(in_lane))
     return (
-        stack(rows, opening.select(*keys, value))
+        stack(crowded, rows.where(~is_crowded), opening.select(*keys, value))
         .withColumn("previous", previous)
         .where(F.isnotnull(order))
         .drop("_block", "_lane", "_opens_block", "_closes_block")
