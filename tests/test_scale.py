@@ -232,6 +232,13 @@ def test_columns_and_filters_reach_the_scan(spark, sample_dir, capsys, name, wan
     assert wanted in capsys.readouterr().out
 
 
+def test_repeated_changes_are_merged_on_plain_columns(spark, large_sample_dir, capsys):
+    EVERYTHING["change_feed_gaps"](spark, large_sample_dir).explain("formatted")
+    shuffled = re.findall(r"hashpartitioning\(.*change_id.*", capsys.readouterr().out)
+    assert shuffled
+    assert not any(re.search("sizes|state", columns) for columns in shuffled)
+
+
 def test_a_batch_of_new_changes_skips_the_ids_seen_before(spark, given, output_dir):
     input_dir = given(storage_changes=[change(number, 1, 2) for number in range(5000)])
     EVERYTHING["stream_hourly_changes"](spark, input_dir, output_dir)

@@ -13,8 +13,8 @@ from trueup.sources.inputs import read_table, read_tables
 from trueup.sources.schemas import IMAGE_STORAGE, SIZES, STORAGE_CHANGES
 
 
-def _state(change_id: Column, is_there: Column, sizes: Column) -> Column:
-    fields = change_id.alias("change_id"), is_there.alias("is_there"), sizes.alias("sizes")
+def _state(change_id: Column, is_there: Column) -> Column:
+    fields = change_id.alias("change_id"), is_there.alias("is_there"), *SIZES
     return F.struct(*fields).alias("state")
 
 
@@ -25,10 +25,13 @@ def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     so one lost change gives one row.
     """
     changes, assets = read_tables(spark, input_dir, STORAGE_CHANGES, IMAGE_STORAGE)
-    copied = _state(F.lit(None).cast("bigint"), F.lit(True), F.struct(*SIZES))
-    changed = _state(F.col("change_id"), ~is_change("delete"), F.col("new_sizes"))
+    copied = _state(F.lit(None).cast("bigint"), F.lit(True))
+    changed = _state(F.col("change_id"), ~F.col("deletes"))
+    kinds = is_change("insert").alias("inserts"), is_change("delete").alias("deletes")
+    # The sizes take less room in a shuffle as plain columns than as structs.
+    old_sizes = (F.col(f"old_sizes.{size}").alias(f"old_{size}") for size in SIZES)
     steps = with_previous(
-        once_each(changes, "asset_id", is_change("insert").alias("inserts"), "old_sizes", changed),
+        once_each(changes, "asset_id", *kinds, *old_sizes, "new_sizes.*").select("*", changed),
         ["asset_id"],
         "change_id",
         "state",
@@ -36,7 +39,7 @@ def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
         spread_like=changes,
     )
     was_there = is_true("previous.is_there")
-    sizes_differ = any_of(differs(f"old_sizes.{size}", f"previous.sizes.{size}") for size in SIZES)
+    sizes_differ = any_of(differs(f"old_{size}", f"previous.{size}") for size in SIZES)
     problem = (
         F.when(F.col("inserts"), F.when(was_there, "already_exists"))
         .when(~was_there, "not_there")
